@@ -33,13 +33,15 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def read_json(text: Column, declared: T.StructType | T.ArrayType) -> Column:
+def read_json(
+    text: Column, declared: T.StructType | T.ArrayType, report_types: bool = False
+) -> Column:
     """Decode ``text`` into a struct of ``content`` and ``fault``.
 
     Undeclared members are dropped. A value of another type than declared becomes null on its own
     and its siblings stay. ``fault`` is ``MALFORMED`` unless the text is one complete UTF-8 JSON
-    object (or array, if one is declared), ``WRONG_TYPE`` if a declared number, object or array
-    holds something else, and otherwise null.
+    object (or array, if one is declared). With ``report_types`` it is ``WRONG_TYPE`` if a
+    declared number, object or array holds something else. Otherwise it is null.
     """
     envelope = record(_values=T.ArrayType(declared), _end=BOOLEAN, _error=TEXT)
     enclosed = F.concat(F.lit('{"_values":['), text, F.lit('],"_end":true}'))
@@ -54,7 +56,7 @@ def read_json(text: Column, declared: T.StructType | T.ArrayType) -> Column:
             & ~_has_doubtful_text(content, declared)
             & F.is_valid_utf8(text)
         )
-        walked = let(parse_json(text), lambda value: _read_variant(value, declared))
+        walked = let(parse_json(text), lambda value: _read_variant(value, declared, report_types))
         return F.when(clean, _reading(content, F.lit(None).cast(TEXT))).otherwise(walked)
 
     return let(F.from_json(enclosed, envelope, _STANDARD_JSON), choose)
@@ -135,9 +137,11 @@ def _has_doubtful_text(content: Column, declared: T.DataType) -> Column:
     return content.rlike(_PERHAPS_NOT_TEXT).eqNullSafe(True)
 
 
-def _read_variant(value: Column, declared: T.StructType | T.ArrayType) -> Column:
+def _read_variant(value: Column, declared: T.DataType, report_types: bool) -> Column:
     def read(outline: Column) -> Column:
-        fault = F.when(outline.isNull(), MALFORMED).when(_misfit(value, declared), WRONG_TYPE)
+        fault = F.when(outline.isNull(), MALFORMED)
+        if report_types:
+            fault = fault.when(_misfit(value, declared), WRONG_TYPE)
         return _reading(_typed(outline, declared), fault)
 
     return let(value.try_cast(_outline(declared)), read)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import value_statistics
 from orderflow.operators.documents import is_flagged, order_date
+from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
 from orderflow.schemas import STORED_ORDER
-from orderflow.sources.archive import Archive
 from orderflow.sources.store import Store
-from orderflow.sources.table import Mark, Table
+from orderflow.sources.table import Table
+from orderflow.sources.versions import Mark
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ class ArchivePolicy:
 
     retention_days: an order is old once its date is more than this before the run date.
     size_limit_mb: if no order is old but the table as compact JSON is larger, all are taken.
+        Without a limit the table isn't measured, which saves reading its documents once more.
     skip_flagged: leave flagged rows alone. Otherwise every run takes and summarises them again
         until they are purged, and sets all flags afresh.
     purge: drop the rows that the run takes at once instead of flagging them.
@@ -52,11 +54,11 @@ class ArchivePolicy:
 
 @dataclass(frozen=True)
 class ArchiveReport:
-    """The state in which a run found the live table, and how many rows it took for what reason."""
+    """How a run found the live table, and how many rows it took for what reason."""
 
     live_rows: int
     old_rows: int
-    size_mb: float
+    size_mb: float | None
     reason: Literal["age", "size", "none"]
     archived_rows: int
 
@@ -74,13 +76,14 @@ class ArchiveRun:
         live = store.live.read(self._version)
         is_eligible = ~is_flagged() if policy.skip_flagged else F.lit(True)
 
-        days = _measure_by_date(live, is_eligible)
-        size_mb = sum(day.characters for day in days) / 2**20
+        has_limit = policy.size_limit_mb is not None
+        days = _measure_by_date(live, is_eligible, has_limit)
+        size_mb = sum(day.characters for day in days) / 2**20 if has_limit else None
         eligible = {day.order_date: day.eligible for day in days if day.eligible}
         old = {day: n for day, n in eligible.items() if day and day < policy.cutoff(run_date)}
         if old:
             reason, chosen, self._is_chosen = "age", old, is_eligible & policy.is_old(run_date)
-        elif eligible and policy.size_limit_mb is not None and size_mb > policy.size_limit_mb:
+        elif eligible and has_limit and size_mb > policy.size_limit_mb:
             reason, chosen, self._is_chosen = "size", eligible, is_eligible
         else:
             reason, chosen, self._is_chosen = "none", {}, F.lit(False)
@@ -96,8 +99,7 @@ class ArchiveRun:
         """Append the chosen documents that the archive lacks."""
         archive = self._store.archive
         dates = None if self._policy.search_whole_archive else self._chosen_dates
-        present = archive.read(dates).select("doc_id").distinct()
-        archive.append(self._chosen.join(present, "doc_id", "left_anti"))
+        archive.append(without_keys(self._chosen, archive.read(dates), "doc_id"))
 
     def summarise(self) -> None:
         """Record the totals, under an id that all attempts since the last finished run share."""
@@ -134,14 +136,13 @@ def run_archive(
     return run.report
 
 
-def _measure_by_date(live: DataFrame, is_eligible: Column) -> list[Row]:
+def _measure_by_date(live: DataFrame, is_eligible: Column, with_size: bool) -> list[Row]:
     """Rows, eligible rows and characters of compact JSON: one pass, one row per calendar day."""
-    days = live.groupBy(order_date().alias("order_date")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_eligible).alias("eligible"),
-        F.sum(F.length(F.to_json(F.struct(*STORED_ORDER.names)))).alias("characters"),
-    )
-    return days.collect()
+    figures = [F.count("*").alias("rows"), F.count_if(is_eligible).alias("eligible")]
+    if with_size:
+        text = F.to_json(F.struct(*STORED_ORDER.names))
+        figures.append(F.sum(F.length(text)).alias("characters"))
+    return live.groupBy(order_date().alias("order_date")).agg(*figures).collect()
 
 
 def record_summary(summaries: Table, documents: DataFrame, run_date: date, summary_id: str) -> None:

@@ -25,11 +25,13 @@ def compact_archive(archive: Archive, dates: Collection[date | None] | None = No
     The new files take over only after each date's documents have been checked. Returns
     ``order_date``, ``rows`` and ``documents`` as found before the rewrite.
     """
-    census = materialize(_census(archive.read(dates)))
-    fragmented = archive.fragmented_dates(SMALL_FILE_BYTES, dates)
+    stored = archive.read(dates)
+    census = materialize(_census(stored))
+    days = census.collect()
+    fragmented = _fragmented_dates(stored) if days else set()
     untidy = {
         day.order_date: day
-        for day in census.collect()
+        for day in days
         if day.rows > day.documents or day.order_date in fragmented
     }
     if untidy:
@@ -52,6 +54,14 @@ def _census(rows: DataFrame) -> DataFrame:
     )
 
 
+def _fragmented_dates(stored: DataFrame) -> set[date | None]:
+    """The dates with several files that are small on average."""
+    files = stored.select("order_date", "_metadata.file_path", "_metadata.file_size").distinct()
+    is_fragmented = (F.count("*") > 1) & (F.avg("file_size") < SMALL_FILE_BYTES)
+    days = files.groupBy("order_date").agg(is_fragmented)
+    return {day for day, fragmented in days.collect() if fragmented}
+
+
 def _verify(rewritten: DataFrame, before: dict[date | None, Row]) -> None:
     found = {day.order_date: (day.rows, day.checksum) for day in _census(rewritten).collect()}
     expected = {day.order_date: (day.documents, day.checksum) for day in before.values()}

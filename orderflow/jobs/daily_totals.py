@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderflow.schemas import DATE, DOUBLE, LONG, TEXT, record
 from orderflow.sources.store import Store
-from orderflow.sources.table import KeyedTable, Mark, Table
+from orderflow.sources.table import KeyedTable, Table
+from orderflow.sources.versions import Mark
 
 MERGE_WRITER = "merge"
 COUNTED_ORDER = record(doc_id=TEXT, order_date=DATE, total_amount=DOUBLE, merge_no=LONG)
@@ -61,6 +62,7 @@ class DailyTotals:
             .filter(F.col("added_orders") > 0)
         )
         self._days.upsert(touched, Mark(MERGE_WRITER, merge_no))
+        self._ledger.combine_small_writes()
 
     def read(self) -> DataFrame:
         """The totals per day; ``added_orders`` are those of the last merge."""

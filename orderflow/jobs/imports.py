@@ -1,37 +1,58 @@
-"""Load delivered CSV files. Bad lines go to the store's ``rejected_lines`` with their fault."""
+"""Load delivered files. Bad CSV lines go to the table's ``rejected_lines`` with their fault."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import csv_records
+from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
 from orderflow.schemas import DIMENSIONS
 from orderflow.session import materialize
-from orderflow.sources.files import read_text_lines
-from orderflow.sources.store import Store
+from orderflow.sources.files import read_orders_json, read_text_lines
+from orderflow.sources.store import LIVE, Store
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RecordCounts:
+    """How many records of a delivery were valid, and how many were set apart."""
+
+    valid: int
+    rejected: int
 
 
 @dataclass(frozen=True)
 class DimensionLoad:
     """What a load did. ``actions`` has the id and ``merge_action`` of every loaded row."""
 
-    valid_records: int
-    rejected_records: int
+    records: RecordCounts
     actions: DataFrame
 
 
-def import_order_files(store: Store, path: str) -> None:
+def import_documents(store: Store, documents: DataFrame) -> None:
+    """Append the documents whose ``doc_id`` the live table lacks, so that a retry adds nothing."""
+    store.live.append(without_keys(documents, store.live.read(), "doc_id"))
+
+
+def import_order_json(store: Store, path: str) -> None:
+    """Load an export of JSON lines into the live table, with its ids, dates and flags."""
+    import_documents(store, read_orders_json(store.spark, path))
+
+
+def import_order_files(store: Store, path: str) -> RecordCounts:
     """Append the orders in the CSV files at ``path`` to the live table."""
-    import_order_lines(store, read_text_lines(store.spark, path))
+    return import_order_lines(store, read_text_lines(store.spark, path))
 
 
-def import_order_lines(store: Store, lines: DataFrame) -> None:
+def import_order_lines(store: Store, lines: DataFrame) -> RecordCounts:
     """Append the orders in these CSV lines to the live table, except those already in it."""
-    records = _set_rejects_apart(store, csv_records.parse_order_lines(lines))
-    valid = records.filter(F.col("fault").isNull())
-    store.live.append(valid.join(store.live.read().select("doc_id"), "doc_id", "left_anti"))
+    valid, counts = _set_rejects_apart(store, LIVE, csv_records.parse_order_lines(lines))
+    import_documents(store, valid)
+    return counts
 
 
 def load_dimension_files(store: Store, name: str, path: str) -> DimensionLoad:
@@ -43,20 +64,25 @@ def load_dimension_lines(store: Store, name: str, lines: DataFrame) -> Dimension
     """Upsert CSV lines into a dimension. An id's last record replaces its whole row."""
     schema = DIMENSIONS[name]
     key = schema[0].name
-    records = _set_rejects_apart(store, csv_records.parse_dimension_lines(lines, schema))
-    updates = csv_records.last_valid_records(records, schema)
+    records = csv_records.parse_dimension_lines(lines, schema)
+    valid, counts = _set_rejects_apart(store, name, records)
+    updates = csv_records.last_records(valid, schema)
 
     table = store.table(name)
     version = table.version()
     before = table.read(version)
     table.replace(upsert(before, updates, key), of=version)
-    valid, rejected = records.agg(F.count_if(F.isnull("fault")), F.count("fault")).first()
-    return DimensionLoad(valid, rejected, merge_actions(before, updates, key))
+    return DimensionLoad(counts, merge_actions(before, updates, key))
 
 
-def _set_rejects_apart(store: Store, records: DataFrame) -> DataFrame:
-    """Parse once, keeping the text of faulty lines only, and store those lines."""
+def _set_rejects_apart(
+    store: Store, name: str, records: DataFrame
+) -> tuple[DataFrame, RecordCounts]:
+    """Parse once, keeping the text of faulty lines only; store those and return the others."""
     is_faulty = F.col("fault").isNotNull()
     parsed = materialize(records.withColumn("line_text", F.when(is_faulty, F.col("line_text"))))
-    store.rejected_lines.upsert(parsed.filter(is_faulty))
-    return parsed
+    counts = RecordCounts(*parsed.agg(F.count_if(~is_faulty), F.count_if(is_faulty)).first())
+    if counts.rejected:
+        store.rejected_lines(name).upsert(parsed.filter(is_faulty))
+    log.info("Records for %s: %s", name, counts)
+    return parsed.filter(~is_faulty), counts

@@ -30,4 +30,6 @@ def maintenance_cycle(
         running.stop()
     run_until_done(start_ingest(topic, store.live, checkpoint, DRAIN))
     run_archive(store, run_date, policy, run_id)
+    for table in (store.live, store.summaries):
+        table.combine_small_writes()
     return start_ingest(topic, store.live, checkpoint, restart) if restart else None

@@ -1,12 +1,14 @@
 """Predict at ordering time how long a delivery takes and whether it will be late.
 
 Both models are linear over hashed features, so their size doesn't grow with the number of
-couriers or towns, and unknown ones simply add nothing.
+couriers or towns, and unknown ones simply add nothing. They are ordinary Spark ML pipelines,
+which one job can fit and save and another can load.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,93 +18,130 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import clamp
 from orderflow.functions.times import HOUR, seconds_between
-from orderflow.operators.delivery import delivered
+from orderflow.operators.delivery import delivered, undelivered
 from orderflow.operators.joins import lookup
 from orderflow.schemas import DOUBLE, TEXT
 from orderflow.session import materialize
 
 HASHED_FEATURES = 2**14
-ORDER_FEATURES = ("courier", "region", "location", "rating_offset", "basket_size")
+# The expected time is what the hours model is meant to supply, so only lateness may use it.
+HOURS_FEATURES = ("courier", "region", "location", "rating_offset", "basket_size")
+LATENESS_FEATURES = (*HOURS_FEATURES, "promise_offset")
 TYPICAL_RATING = 4
 TYPICAL_PROMISE_DAYS = 1.5
 MAX_ITERATIONS = 20
 
 
-def _hours_since_order(time: str) -> Column:
-    return seconds_between(F.col("order_time"), F.col(time)) / HOUR
-
-
-def _examples(
-    orders: DataFrame, couriers: DataFrame, users: DataFrame, **columns: Column
+def delivery_features(
+    orders: DataFrame, couriers: DataFrame, users: DataFrame, *keep: str
 ) -> DataFrame:
-    """Delivered, dated orders with ``ORDER_FEATURES`` and the given non-null ``columns``."""
-    known = delivered(orders).withColumns(columns).dropna(subset=["order_date", *columns])
-    known = known.select("doc_id", "order_date", "courier_id", "user_id", "line_count", *columns)
-    known = lookup(known, couriers.select("courier_id", "region", "rating"), ["courier_id"], "left")
-    known = lookup(known, users.select("user_id", "location"), ["user_id"], "left")
-    rating = clamp(F.coalesce("rating", F.lit(TYPICAL_RATING)), 1, 5)
-    examples = known.select(
+    """What is known of each order when it is placed, beside ``doc_id`` and the ``keep`` columns."""
+    promise = F.coalesce(_hours_since_order("expected_time") / 24, F.lit(TYPICAL_PROMISE_DAYS))
+    rating = F.coalesce("rating", F.lit(TYPICAL_RATING))
+    known = orders.select(
         "doc_id",
-        "order_date",
-        *columns,
+        "courier_id",
+        "user_id",
+        *keep,
         F.col("courier_id").cast(TEXT).alias("courier"),
-        "region",
-        "location",
-        (rating - TYPICAL_RATING).alias("rating_offset"),
         F.log1p("line_count").alias("basket_size"),
+        (clamp(promise, 0, 7) - TYPICAL_PROMISE_DAYS).alias("promise_offset"),
     )
-    return materialize(examples.fillna("", ["courier", "region", "location"]))
+    known = lookup(known, couriers.select("courier_id", "region", "rating"), ["courier_id"], "left")
+    known = lookup(known, users.select("user_id", "location"), ["user_id"], "left")
+    known = known.withColumn("rating_offset", clamp(rating, 1, 5) - TYPICAL_RATING)
+    return known.drop("user_id", "rating").fillna("", ["courier", "region", "location"])
 
 
-def _split(
-    examples: DataFrame, features: Sequence[str], first_scored: date
-) -> tuple[DataFrame, DataFrame]:
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    vectors = hasher.transform(examples)
-    is_earlier = F.col("order_date") < first_scored
-    return vectors.filter(is_earlier), vectors.filter(~is_earlier)
+def lateness_examples(orders: DataFrame, couriers: DataFrame, users: DataFrame) -> DataFrame:
+    """The features of dated, delivered orders, with ``order_date`` and ``is_late``."""
+    is_late = F.col("actual_time") > F.col("expected_time")
+    return _examples(orders.withColumn("is_late", is_late), couriers, users, "is_late")
+
+
+def hours_examples(orders: DataFrame, couriers: DataFrame, users: DataFrame) -> DataFrame:
+    """The features of dated, delivered orders, with ``order_date`` and ``actual_hours``."""
+    hours = _hours_since_order("actual_time")
+    return _examples(orders.withColumn("actual_hours", hours), couriers, users, "actual_hours")
+
+
+def fit_lateness(examples: DataFrame) -> PipelineModel | None:
+    """Learn from ``lateness_examples``; ``None`` without any."""
+    if examples.isEmpty():
+        return None
+    learner = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4)
+    return _fit(learner, examples, LATENESS_FEATURES, F.col("is_late").cast(DOUBLE))
+
+
+def fit_hours(examples: DataFrame) -> PipelineModel | None:
+    """Learn from ``hours_examples``; ``None`` without any."""
+    usual_range = examples.approxQuantile("actual_hours", [0.01, 0.99], 0.002)
+    if not usual_range:
+        return None
+    learner = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs")
+    # Clamping keeps a few misdated orders from pulling the fit away.
+    return _fit(learner, examples, HOURS_FEATURES, clamp(F.col("actual_hours"), *usual_range))
+
+
+def score_lateness(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    """Add ``late_probability``, which is one half without a model."""
+    if model is None:
+        return features.withColumn("late_probability", F.lit(0.5))
+    probability = vector_to_array("probability")[1]
+    return model.transform(features).withColumn("late_probability", probability)
 
 
-def predict_lateness(
+def score_hours(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    """Add ``predicted_hours``, which is the typical promise without a model."""
+    if model is None:
+        return features.withColumn("predicted_hours", F.lit(24 * TYPICAL_PROMISE_DAYS))
+    return model.transform(features).withColumnRenamed("prediction", "predicted_hours")
+
+
+def backtest_lateness(
     orders: DataFrame, couriers: DataFrame, users: DataFrame, first_scored: date
 ) -> DataFrame:
     """Learn from orders before ``first_scored``; give the others a ``late_probability``."""
-    promised_days = F.coalesce(_hours_since_order("expected_time") / 24, F.lit(TYPICAL_PROMISE_DAYS))
-    examples = _examples(
-        orders,
-        couriers,
-        users,
-        is_late=F.col("actual_time") > F.col("expected_time"),
-        promise_offset=clamp(promised_days, 0, 7) - TYPICAL_PROMISE_DAYS,
-    )
-    earlier, later = _split(examples, [*ORDER_FEATURES, "promise_offset"], first_scored)
-    earlier = earlier.withColumn("label", F.col("is_late").cast(DOUBLE))
+    earlier, later = _split(lateness_examples(orders, couriers, users), first_scored)
+    scored = score_lateness(fit_lateness(earlier), later)
+    return scored.select("doc_id", "is_late", "late_probability")
 
-    late_share = earlier.agg(F.avg("label")).first()[0]
-    if late_share in (None, 0, 1):
-        probability = F.lit(0.5 if late_share is None else late_share)
-    else:
-        model = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4).fit(earlier)
-        later, probability = model.transform(later), vector_to_array("probability")[1]
-    return later.select("doc_id", "is_late", probability.alias("late_probability"))
 
-
-def predict_hours(
+def backtest_hours(
     orders: DataFrame, couriers: DataFrame, users: DataFrame, first_scored: date
 ) -> DataFrame:
-    """Learn from orders before ``first_scored``; give the others their ``predicted_hours``.
+    """Learn from orders before ``first_scored``; give the others their ``predicted_hours``."""
+    earlier, later = _split(hours_examples(orders, couriers, users), first_scored)
+    scored = score_hours(fit_hours(earlier), later)
+    return scored.select("doc_id", "actual_hours", "predicted_hours")
 
-    The expected time is what this model is meant to supply, so it is no feature.
-    """
-    examples = _examples(orders, couriers, users, actual_hours=_hours_since_order("actual_time"))
-    earlier, later = _split(examples, list(ORDER_FEATURES), first_scored)
 
-    # Clamping keeps a few misdated orders from pulling the fit away.
-    low, high = earlier.approxQuantile("actual_hours", [0.01, 0.99], 0.002) or (0.0, 0.0)
-    if low == high:
-        later = later.withColumn("prediction", F.lit(low))
-    else:
-        labelled = earlier.withColumn("label", clamp(F.col("actual_hours"), low, high))
-        learner = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs")
-        later = learner.fit(labelled).transform(later)
-    return later.select("doc_id", "actual_hours", F.col("prediction").alias("predicted_hours"))
+def open_delivery_risks(
+    orders: DataFrame, past_orders: DataFrame, couriers: DataFrame, users: DataFrame
+) -> DataFrame:
+    """The ``late_probability`` of each undelivered order, learned from ``past_orders``."""
+    model = fit_lateness(lateness_examples(past_orders, couriers, users))
+    features = delivery_features(undelivered(orders), couriers, users, "status", "expected_time")
+    scored = score_lateness(model, features)
+    return scored.select("doc_id", "status", "courier_id", "expected_time", "late_probability")
+
+
+def _hours_since_order(time: str) -> Column:
+    return seconds_between(F.col("order_time"), F.col(time)) / HOUR
+
+
+def _examples(orders: DataFrame, couriers: DataFrame, users: DataFrame, label: str) -> DataFrame:
+    known = delivered(orders).dropna(subset=["order_date", label])
+    return materialize(delivery_features(known, couriers, users, "order_date", label))
+
+
+def _split(examples: DataFrame, first_scored: date) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("order_date") < first_scored
+    return examples.filter(is_earlier), examples.filter(~is_earlier)
+
+
+def _fit(
+    learner: Estimator, examples: DataFrame, features: Sequence[str], label: Column
+) -> PipelineModel:
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    return Pipeline(stages=[hasher, learner]).fit(examples.withColumn("label", label))

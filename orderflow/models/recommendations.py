@@ -20,6 +20,7 @@ MIN_CONFIDENCE = 0.02
 # Added to a product's baskets, so that rules resting on few of them count for less.
 PRIOR_BASKETS = 10
 POPULARITY_WEIGHT = 0.5
+PLACES_PER_BLOCK = 10_000
 
 
 def association_rules(baskets: Baskets) -> DataFrame:
@@ -48,9 +49,7 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
 
     rules = materialize(association_rules(Baskets(orders, MIN_RULE_BASKETS)))
     by_rule = lookup(purchases.toDF("user_id", "bought"), rules, ["bought"])
-    # Among the ``top + owned`` most popular products, at least ``top`` are new to the user.
-    places = buyers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
-    by_popularity = join_popular(places, popular, ["place"], "inner")
+    by_popularity = join_popular(_leading_places(buyers, top), popular, ["place"], "inner")
 
     candidates = (
         by_rule.select("user_id", "product_id", "confidence")
@@ -71,6 +70,18 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def _leading_places(buyers: DataFrame, top: int) -> DataFrame:
+    """Each user's first ``top + owned`` places, of which at least ``top`` hold something new.
+
+    A user who owns most of the catalogue gets them in blocks, which go to different tasks.
+    """
+    last = F.col("owned") + top
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK)))
+    blocks = buyers.withColumn("start", starts).repartition("user_id", "start")
+    places = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
+    return blocks.select("user_id", F.explode(places).alias("place"))
+
+
 def _popularity(purchases: DataFrame, buyer_count: int) -> DataFrame:
     """Each product's ``buyer_share`` and its ``place`` by that share, from 1."""
     share = F.count("*") / max(buyer_count, 1)

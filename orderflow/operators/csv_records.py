@@ -1,6 +1,8 @@
 """From lines of CSV text to typed records. A record's ``fault`` is null if it is valid."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,15 @@ def _with_cells(lines: DataFrame, names: list[str]) -> DataFrame:
     return records.select(*schemas.TEXT_LINE.names, cells.alias("cells"))
 
 
+@cache
+def _order_cell_readings() -> Column:
+    readings = [
+        json_values.read_json(F.col(f"cells.{member.name}"), member.dataType).alias(member.name)
+        for member in schemas.WIRE_DOCUMENT
+    ]
+    return computed_once(F.struct(*readings))
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Records of three JSON cells as documents. Only the order's cell is required.
 
@@ -24,10 +35,6 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """
     json_values.allow_repeated_names(lines.sparkSession)
     cells = F.col("cells")
-    readings = [
-        json_values.read_json(cells[member.name], member.dataType).alias(member.name)
-        for member in schemas.WIRE_DOCUMENT
-    ]
     fault = F.when(cells.isNull(), "cell_count").when(cells["order"].isNull(), "empty_order")
     for name in schemas.WIRE_DOCUMENT.names:
         unreadable = F.col(f"read.{name}.fault") == json_values.MALFORMED
@@ -35,7 +42,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     doc_id = F.substring(F.sha2(F.concat_ws("\n", *schemas.TEXT_LINE.names), 256), 1, 32)
     return (
         _with_cells(lines, schemas.WIRE_DOCUMENT.names)
-        .withColumn("read", computed_once(F.struct(*readings)))
+        .withColumn("read", _order_cell_readings())
         .select(
             *schemas.TEXT_LINE.names,
             fault.alias("fault"),
@@ -56,9 +63,8 @@ def parse_dimension_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return _with_cells(lines, schema.names).withColumns({"fault": fault, **values}).drop("cells")
 
 
-def last_valid_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Per id the last valid record, by file name and then line."""
+def last_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Per id the last record, by file name and then line."""
     key, *others = schema.names
     last = F.max_by(F.struct(*others), F.struct("file_name", "line_no"))
-    valid = records.filter(F.col("fault").isNull())
-    return valid.groupBy(key).agg(last.alias("last")).select(key, "last.*")
+    return records.groupBy(key).agg(last.alias("last")).select(key, "last.*")

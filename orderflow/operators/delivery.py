@@ -19,12 +19,21 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("status") == DELIVERED)
 
 
+def undelivered(orders: DataFrame) -> DataFrame:
+    """Orders that are known to be still on their way."""
+    return orders.filter(F.col("status").isin(PENDING, SHIPPED))
+
+
 def delay_by_courier(orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Per courier, by how many whole minutes deliveries missed their expected time."""
+    """Per courier, by how many whole minutes deliveries missed their expected time.
+
+    The percentile is exact. It comes from counts per minute, of which only the calendar and not
+    the number of deliveries decides how many there are.
+    """
     delay = whole_units_between(F.col("expected_time"), F.col("actual_time"), MINUTE)
     delays = delivered(orders).select("courier_id", delay.alias("delay")).dropna()
     figures = (
-        value_distribution(delays, ["courier_id"], "delay")
+        value_distribution(delays, ["courier_id"], "delay", few_values=True)
         .groupBy("courier_id")
         .agg(
             F.sum("copies").alias("delivery_count"),
@@ -40,7 +49,7 @@ def delay_by_courier(orders: DataFrame, couriers: DataFrame) -> DataFrame:
 def overdue(orders: DataFrame, couriers: DataFrame, check_time: datetime) -> DataFrame:
     """Undelivered orders past their expected time, queued per courier, longest overdue first."""
     now = time_literal(check_time)
-    waiting = orders.filter(F.col("status").isin(PENDING, SHIPPED) & (F.col("expected_time") < now))
+    waiting = undelivered(orders).filter(F.col("expected_time") < now)
     queued = accumulate(
         waiting.select("doc_id", "status", "courier_id", "expected_time"),
         group=["courier_id"],

@@ -1,13 +1,35 @@
 """From nested order documents to flat rows."""
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from orderflow.functions.arrays import sum_of_counts
 from orderflow.functions.times import parse_time
 from orderflow.schemas import DATE, DOCUMENT
 
+# The columns of ``order_facts``, each with the document field that it comes from.
+FACT_FIELDS = {
+    "order_id": "order_info.order_id",
+    "user_id": "order_info.user_id",
+    "order_time_text": "order_info.order_time",
+    "order_time": "order_info.order_time",
+    "total_amount": "order_info.total_amount",
+    "discount": "order_info.discount",
+    "payment_type": "order_info.payment_type",
+    "status": "delivery.status",
+    "courier_id": "delivery.courier_id",
+    "expected_time": "delivery.expected_time",
+    "actual_time": "delivery.actual_time",
+    "line_count": "order_items.quantity",
+    "line_product_id": "order_items.product_id",
+    "line_quantity": "order_items.quantity",
+    "line_price": "order_items.price",
+}
+
 
 def is_flagged() -> Column:
     """Whether a live row is archived and waits for the purge. A null flag means no."""
@@ -22,7 +44,7 @@ def order_date() -> Column:
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Turn struct fields, at any depth, into columns like ``delivery_status``. Arrays stay."""
 
-    def leaves(value: Column, name: str, kind) -> list[Column]:
+    def leaves(value: Column, name: str, kind: DataType) -> list[Column]:
         if not isinstance(kind, StructType):
             return [value.alias(name)]
         nested = (leaves(value[f.name], name + separator + f.name, f.dataType) for f in kind)
@@ -70,30 +92,22 @@ def digest(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def order_facts(documents: DataFrame) -> DataFrame:
+def order_facts(documents: DataFrame, facts: Iterable[str] = FACT_FIELDS) -> DataFrame:
     """The flat, typed view of documents that reports work on; they call its rows "orders".
 
     Times are parsed, and each line field is an array of its own. Spark drops unused columns all
     the way down to the Parquet leaves, so a report reads and shuffles only what it names.
     """
-    return documents.select(
-        *[name for name in documents.columns if name not in DOCUMENT.names],
-        "order_info.order_id",
-        "order_info.user_id",
-        F.col("order_info.order_time").alias("order_time_text"),
-        parse_time(F.col("order_info.order_time")).alias("order_time"),
-        "order_info.total_amount",
-        "order_info.discount",
-        "order_info.payment_type",
-        "delivery.status",
-        "delivery.courier_id",
-        parse_time(F.col("delivery.expected_time")).alias("expected_time"),
-        parse_time(F.col("delivery.actual_time")).alias("actual_time"),
-        F.coalesce(F.array_size("order_items.quantity"), F.lit(0)).alias("line_count"),
-        F.col("order_items.product_id").alias("line_product_id"),
-        F.col("order_items.quantity").alias("line_quantity"),
-        F.col("order_items.price").alias("line_price"),
-    )
+    beside = [name for name in documents.columns if name not in DOCUMENT.names]
+    return documents.select(*beside, *map(_fact, facts))
+
+
+@cache
+def _fact(name: str) -> Column:
+    field = F.col(FACT_FIELDS[name])
+    if name == "line_count":
+        return F.coalesce(F.array_size(field), F.lit(0)).alias(name)
+    return (parse_time(field) if name.endswith("_time") else field).alias(name)
 
 
 def order_lines(orders: DataFrame, *fields: str) -> DataFrame:
@@ -102,17 +116,20 @@ def order_lines(orders: DataFrame, *fields: str) -> DataFrame:
     return orders.select("*", F.inline(zipped).alias(*fields))
 
 
-def count_elements(rows: DataFrame, array: str, name: str) -> DataFrame:
+def count_elements(rows: DataFrame, array: str, name: str, weight: str | None = None) -> DataFrame:
     """Per array element, its ``occurrences`` and its ``holders`` (rows with at least one).
 
-    Repeats are told apart inside each row, so no row id has to be shuffled.
+    Repeats are told apart inside each row, so no row id has to be shuffled. A row stands for
+    ``weight`` rows, by default one.
     """
-    with_distinct = rows.select(array, F.array_distinct(array).alias("distinct"))
+    with_distinct = rows.withColumn("distinct", F.array_distinct(array))
     elements = with_distinct.select(
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
         F.array_size(array).alias("size"),
         F.posexplode(F.concat(array, "distinct")).alias("place", name),
     )
+    is_original = F.col("place") < F.col("size")
     return elements.groupBy(name).agg(
-        F.count_if(F.col("place") < F.col("size")).alias("occurrences"),
-        F.count_if(F.col("place") >= F.col("size")).alias("holders"),
+        F.sum(F.when(is_original, F.col("weight"))).alias("occurrences"),
+        F.sum(F.when(~is_original, F.col("weight"))).alias("holders"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import Join, join_for
+from orderflow.operators.joins import Join, join_for, repeated_lookup
 from orderflow.session import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -68,11 +68,11 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     nodes = materialize(edges.groupBy("node").agg(*figures))
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    join = join_for(scores)
+    edges_with = repeated_lookup(edges, scores, ["node"])
     received = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
     for step in range(1, steps + 1):
         scores = (
-            join(edges, scores, ["node"], "inner")
+            edges_with(scores)
             .groupBy(F.col("neighbour").alias("node"))
             .agg(*figures, ((1 - damping) * even_share + damping * received).alias("score"))
         )

@@ -9,7 +9,10 @@ from orderflow.functions.amounts import total
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate
-from orderflow.schemas import DATE
+from orderflow.schemas import DATE, DOUBLE
+
+# Standard deviations of demand held as safety stock; enough for 95 of 100 lead times.
+SAFETY_FACTOR = 1.645
 
 
 def demand_lines(orders: DataFrame) -> DataFrame:
@@ -61,11 +64,17 @@ def misplaced_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _recent_demand(orders: DataFrame, today: date, days: int) -> DataFrame:
+    """The ``demand_lines`` of the ``days`` before ``today``, each with its ``day``."""
+    dated = orders.withColumn("day", F.col("order_time").cast(DATE))
+    period = (today - timedelta(days), today - timedelta(1))
+    return demand_lines(dated.filter(F.col("day").between(*period)))
+
+
 def cover_days(orders: DataFrame, inventory: DataFrame, today: date, days: int = 28) -> DataFrame:
     """How many days each stock lasts at the rate of sale of the ``days`` before ``today``."""
-    period = (today - timedelta(days), today - timedelta(1))
-    recent = orders.filter(F.col("order_time").cast(DATE).between(*period))
-    sold = demand_lines(recent).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    demand = _recent_demand(orders, today, days)
+    sold = demand.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     return (
         inventory.select("product_id", "stock_quantity")
         .join(sold, "product_id", "left")
@@ -75,6 +84,33 @@ def cover_days(orders: DataFrame, inventory: DataFrame, today: date, days: int =
     )
 
 
+def restock_needs(
+    orders: DataFrame, inventory: DataFrame, today: date, lead_days: int = 7, days: int = 28
+) -> DataFrame:
+    """The stocks that may not last until a delivery ordered ``today`` arrives.
+
+    ``reorder_point`` is the mean demand of ``lead_days`` plus a safety stock for the spread of
+    daily demand, both learned from the ``days`` before. ``missing_units`` is the gap to it.
+    """
+    per_day = _recent_demand(orders, today, days).groupBy("product_id", "day")
+    units = F.col("units").cast(DOUBLE)
+    mean = F.sum(units) / days
+    # Days without sales have no row but count in the variance.
+    variance = F.greatest(F.sum(units * units) / days - mean * mean, F.lit(0))
+    point = F.ceil(mean * lead_days + SAFETY_FACTOR * F.sqrt(variance * lead_days))
+    needs = (
+        per_day.agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(mean.alias("daily_units"), point.alias("reorder_point"))
+    )
+    return (
+        inventory.select("product_id", "warehouse_id", "stock_quantity")
+        .join(needs, "product_id")
+        .withColumn("missing_units", F.col("reorder_point") - F.col("stock_quantity"))
+        .filter(F.col("missing_units") > 0)
+    )
+
+
 def run_out_orders(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product, the first order that its stock since the last restock could not cover."""
     stock = inventory.select("product_id", "stock_quantity", "last_restock_time").dropna()

@@ -1,7 +1,7 @@
-"""Joins of many rows to a table with one or a few rows per key, safe when some keys dominate.
+"""Joins that hold up when the dimension is large and a few keys carry most of the rows.
 
 Most reports aggregate by the key first and then need no more than a plain join. These are for
-the cases where each row needs its match.
+the cases where each row needs its match. A table is broadcast only after its size is checked.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,44 +11,68 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.schemas import TEXT
+from orderflow.session import materialize
 
 BROADCAST_SETTING = "spark.orderflow.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds at least one in this many rows, so there are at most this many.
 HOT_KEY_ODDS = 500
+# Fewer salts than this would collide in too few partitions.
+MIN_SALTS = 64
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to the flat ``table``: broadcast if it measures small, else salted."""
+    """Inner or left join to a flat ``table`` with few rows per key: broadcast or else salted."""
+    if _spark_would_broadcast(table):
+        return rows.join(table, list(on), how)
     return join_for(table)(rows, table, on, how)
 
 
 def join_for(table: DataFrame) -> Join:
     """Measure ``table`` and choose the join for it, or for any table that is no larger."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for column in table.schema:
-        if column.dataType == TEXT:
-            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
-    fits = table.agg(total(row_bytes)).first()[0] <= limit
-    return _broadcast_join if fits else salted_join
+    return _broadcast_join if _measures_small(table) else salted_join
 
 
-def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return rows.join(F.broadcast(table), list(on), how)
+def repeated_lookup(
+    rows: DataFrame, first_table: DataFrame, on: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """The inner join of the same ``rows`` to one table after another, all of the same size.
+
+    Size and hot keys are found once, not in every iteration.
+    """
+    if _measures_small(first_table):
+        return lambda table: _broadcast_join(rows, table, on, "inner")
+    hot = hot_key_hashes(rows, on)
+    return lambda table: salted_join(rows, table, on, "inner", hot)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` doesn't occur in ``others``.
+
+    The shared keys are found by shuffling keys alone. Usually they are few, and then the wide
+    rows are filtered where they lie.
+    """
+    taken = others.select(key)
+    if not _spark_would_broadcast(taken):
+        taken = materialize(taken.distinct().join(rows.select(key), key, "left_semi"))
+        if _measures_small(taken):
+            taken = F.broadcast(taken)
+    return rows.join(taken, key, "left_anti")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: list[int] | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over all partitions.
 
     Only the table's rows for hot keys are copied. The salt is a hash of the row, not a random
     number, so a task that is run again sends its rows to the same places.
     """
-    is_hot = F.xxhash64(*on).isin(hot_key_hashes(rows, on))
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(is_hot, ways).otherwise(1)
+    is_hot = F.xxhash64(*on).isin(hot_key_hashes(rows, on) if hot is None else hot)
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    copies = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
@@ -60,3 +84,24 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     keys = rows.select(F.xxhash64(*key).alias("key"))
     frequent, row_count = keys.agg(sketch, F.count("*")).first()
     return [key_hash for key_hash, count in frequent if count * HOT_KEY_ODDS >= row_count]
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(table), list(on), how)
+
+
+def _measures_small(table: DataFrame) -> bool:
+    """Whether the rows, counted in a job of their own, fit the limit for a broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    row_bytes = F.lit(8 * (len(table.columns) + 1))
+    for column in table.schema:
+        if column.dataType == TEXT:
+            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
+    return table.agg(total(row_bytes)).first()[0] <= limit
+
+
+def _spark_would_broadcast(table: DataFrame) -> bool:
+    """Whether the table's files pass Spark's own size check, which saves measuring its rows."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate == 0 or (estimate <= threshold and bool(table.inputFiles()))

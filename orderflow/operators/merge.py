@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import without_keys
+
 
 def upsert(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``base`` with each update replacing the whole row of its unique key, or added."""
-    kept = base.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)
+    return without_keys(base, updates, key).unionByName(updates, allowMissingColumns=True)
 
 
 def merge_actions(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:

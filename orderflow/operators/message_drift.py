@@ -8,20 +8,36 @@ from orderflow.functions.arrays import computed_once, let
 from orderflow.operators.documents import count_elements
 from orderflow.schemas import LONG, TEXT
 
+# The grammar of JSON strings and numbers.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\w.+-])"
+# From the end of the last value, past punctuation and member names, to the end of the next one.
+_NEXT_VALUE = rf'\G(?<before>(?:[^"\d-]++|{_STRING}\s*+:)*+)(?:(?=(?<quote>")){_STRING}|{_NUMBER})'
 
-def _json_objects(messages: DataFrame) -> DataFrame:
-    """``text`` and variant ``root`` of the messages that are one complete JSON object."""
-    jv.allow_repeated_names(messages.sparkSession)
-    texts = messages.select(F.col("value").cast(TEXT).alias("text"))
+
+def _json_objects(texts: DataFrame) -> DataFrame:
+    """The rows whose ``text`` is one complete JSON object, with its variant as ``root``."""
+    jv.allow_repeated_names(texts.sparkSession)
     parsed = texts.withColumn("root", computed_once(jv.parse_json(F.col("text"))))
     return parsed.filter(jv.is_object(F.col("root")))
 
 
+def _shapes(messages: DataFrame) -> DataFrame:
+    """Each distinct ``text`` once all values are ``0`` or ``"0"``, and its ``messages``.
+
+    Only well-formed values are replaced, so a shape is valid JSON exactly if its messages are.
+    """
+    text = F.col("value").cast(TEXT)
+    shape = F.regexp_replace(text, _NEXT_VALUE, "${before}${quote}0${quote}")
+    readable = messages.filter(F.is_valid_utf8(text))
+    return readable.groupBy(shape.alias("text")).agg(F.count("*").alias("messages"))
+
+
 def observed_schema(messages: DataFrame) -> DataFrame:
     """Count every member and array element, at any depth, by path and JSON type.
 
-    Each message is unfolded level by level inside its own row, so one scan and one small
-    aggregation cover any depth.
+    Millions of messages share a few shapes, and only those are parsed. Each is unfolded level by
+    level inside its own row, so one scan covers any depth.
     """
 
     def descend(state: Column, _level: Column) -> Column:
@@ -34,11 +50,11 @@ def observed_schema(messages: DataFrame) -> DataFrame:
     root = _node(F.lit(""), F.col("root"), F.lit("object"))
     start = F.struct(F.array(root).alias("nodes"), F.array().cast("array<string>").alias("seen"))
     levels = F.sequence(F.lit(1), _depth_bound(F.col("text")))
-    seen = _json_objects(messages).select(
-        computed_once(F.aggregate(levels, start, descend)["seen"]).alias("seen")
+    seen = _json_objects(_shapes(messages)).select(
+        "messages", computed_once(F.aggregate(levels, start, descend)["seen"]).alias("seen")
     )
     type_and_path = F.split("label", r"\.", 2)
-    return count_elements(seen, "seen", "label").select(
+    return count_elements(seen, "seen", "label", weight="messages").select(
         type_and_path[1].alias("field_path"),
         type_and_path[0].alias("json_type"),
         F.col("occurrences").alias("value_count"),
@@ -72,7 +88,7 @@ def lines_by_lenient_product_id(messages: DataFrame) -> DataFrame:
 
     ``recovered_lines`` counts the lines whose id the strict ingest stores as null.
     """
-    lines = _json_objects(messages).select(
+    lines = _json_objects(messages.select(F.col("value").cast(TEXT).alias("text"))).select(
         F.explode(jv.elements(jv.member(F.col("root"), "order_items"))).alias("line")
     )
     sent = lines.select(computed_once(jv.member(F.col("line"), "product_id")).alias("id"))

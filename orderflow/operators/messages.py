@@ -1,45 +1,51 @@
-"""Order messages: to and from documents, and what the raw topic reveals about its producers."""
+"""Order messages to documents and back. Everything here works on streams too."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from orderflow import schemas
 from orderflow.functions import json_values
-from orderflow.functions.amounts import total
 from orderflow.functions.arrays import computed_once
-from orderflow.functions.times import HOUR, hour_start, seconds_between
-from orderflow.operators.documents import order_facts
-from orderflow.operators.ordering import median_of, value_distribution
+from orderflow.operators.documents import FACT_FIELDS, order_facts
 
 ACCEPTED = "accepted"
-
-
-@cache
-def _message_reading() -> Column:
-    return json_values.read_json(F.col("value").cast(schemas.TEXT), schemas.WIRE_DOCUMENT)
+WRONG_TYPE = "wrong_type"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the document in each message's ``value`` and an ``outcome``; works on streams too.
+    """Add the document in each message's ``value``.
 
     No message is dropped: wrong-typed fields are null, and anything but a JSON object gives an
-    all-null document. ``outcome`` is the first that applies of ``empty``, ``not_json_object``,
-    ``wrong_type``, ``no_order`` and ``accepted``.
+    all-null document.
+    """
+    return _decode(messages, schemas.WIRE_DOCUMENT).drop("fault")
+
+
+def message_facts(messages: DataFrame, facts: Collection[str]) -> DataFrame:
+    """Add these columns of ``order_facts``, decoding only the fields that they come from."""
+    declared = _narrowed_document({FACT_FIELDS[name] for name in facts})
+    return order_facts(_decode(messages, declared).drop("fault"), facts)
+
+
+def screen_messages(messages: DataFrame) -> DataFrame:
+    """Add the document and an ``outcome`` that says whether the message is fit to be stored.
+
+    It is the first that applies of ``empty``, ``not_json_object``, ``wrong_type`` (a declared
+    number, object or array holds something else), ``no_order`` and ``accepted``.
     """
-    json_values.allow_repeated_names(messages.sparkSession)
-    fault = F.col("reading.fault")
     outcome = (
         F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
-        .when(fault == json_values.MALFORMED, "not_json_object")
-        .when(fault == json_values.WRONG_TYPE, "wrong_type")
-        .when(F.col("reading.content.order").isNull(), "no_order")
+        .when(F.col("fault") == json_values.MALFORMED, "not_json_object")
+        .when(F.col("fault") == json_values.WRONG_TYPE, WRONG_TYPE)
+        .when(F.col("order_info").isNull(), "no_order")
         .otherwise(ACCEPTED)
     )
-    read = messages.withColumn("reading", computed_once(_message_reading()))
-    decoded = read.select(*messages.columns, "reading.content.*", outcome.alias("outcome"))
-    return decoded.withColumnsRenamed(schemas.STORED_NAMES)
+    decoded = _decode(messages, schemas.WIRE_DOCUMENT, report_types=True)
+    return decoded.withColumn("outcome", outcome).drop("fault")
 
 
 def with_doc_id(messages: DataFrame, topic_name: str) -> DataFrame:
@@ -55,25 +61,35 @@ def encode_documents(documents: DataFrame) -> DataFrame:
     return sent.select(text.cast("binary").alias("value"))
 
 
-def lag_by_hour(messages: DataFrame, late_after_seconds: int = HOUR) -> DataFrame:
-    """Per hour of arrival, how long after their order time the messages came, in seconds."""
-    lags = order_facts(decode_messages(messages)).select(
-        hour_start(F.col("msg_time")).alias("hour_start"),
-        seconds_between(F.col("order_time"), F.col("msg_time")).alias("lag"),
-    )
+def unquote_numbers(value: Column) -> Column:
+    """A message's bytes with ``"17"`` turned into ``17`` wherever a number is declared."""
+    fields = schemas.record(schemas.ORDER, schemas.LINE, schemas.DELIVERY)
+    names = "|".join(sorted({f.name for f in fields if isinstance(f.dataType, NumericType)}))
+    quoted = rf'("(?:{names})"\s*:\s*)" *(-?(?:0|[1-9]\d*)(?:\.\d+)?) *"'
+    return F.regexp_replace(value.cast(schemas.TEXT), quoted, "$1$2").cast("binary")
 
-    def messages_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("copies")))
-
-    return (
-        value_distribution(lags, ["hour_start"], "lag")
-        .groupBy("hour_start")
-        .agg(
-            F.sum("copies").alias("message_count"),
-            messages_where(F.col("lag").isNull()).alias("undated_count"),
-            messages_where(F.col("lag") < 0).alias("early_count"),
-            messages_where(F.col("lag") > late_after_seconds).alias("late_count"),
-            median_of("lag").alias("median_lag"),
-            F.max("lag").alias("max_lag"),
-        )
-    )
+
+def _decode(messages: DataFrame, declared: StructType, report_types: bool = False) -> DataFrame:
+    json_values.allow_repeated_names(messages.sparkSession)
+    read = messages.withColumn("reading", _reading(declared, report_types))
+    decoded = read.select("*", "reading.content.*", "reading.fault").drop("reading")
+    return decoded.withColumnsRenamed(schemas.STORED_NAMES)
+
+
+@cache
+def _reading(declared: StructType, report_types: bool) -> Column:
+    text = F.col("value").cast(schemas.TEXT)
+    return computed_once(json_values.read_json(text, declared, report_types))
+
+
+def _narrowed_document(fields: Collection[str]) -> StructType:
+    """The schema of a message, cut down to fields named like ``order_info.user_id``."""
+    members = {}
+    for member in schemas.DOCUMENT:
+        is_array = isinstance(member.dataType, ArrayType)
+        whole = member.dataType.elementType if is_array else member.dataType
+        part = StructType([field for field in whole if f"{member.name}.{field.name}" in fields])
+        if part.fields:
+            wire_name = schemas.WIRE_NAMES.get(member.name, member.name)
+            members[wire_name] = ArrayType(part) if is_array else part
+    return schemas.record(**members)

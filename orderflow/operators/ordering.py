@@ -81,15 +81,22 @@ def _carries(
     return spanning.filter(F.col("_pieces") > 1).drop("_pieces")
 
 
-def value_distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_distribution(
+    rows: DataFrame, group: Sequence[str], value: str, few_values: bool = False
+) -> DataFrame:
     """One row per group and distinct value, null included.
 
     ``copies`` counts the rows with that value, ``reached`` the non-null values up to and
-    including it, and ``population`` all non-null values of the group.
+    including it, and ``population`` all non-null values of the group. With ``few_values``, for
+    values whose number doesn't grow with the rows, a plain window is enough.
     """
     counted = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
-    return accumulate(histogram, group, [value], {"reached": counted}, {"population": counted})
+    if not few_values:
+        return accumulate(histogram, group, [value], {"reached": counted}, {"population": counted})
+    whole = Window.partitionBy(*group)
+    reached, population = F.sum(counted).over(whole.orderBy(value)), F.sum(counted).over(whole)
+    return histogram.withColumns({"reached": reached, "population": population})
 
 
 def percentile_of(value: str, percent: int) -> Column:

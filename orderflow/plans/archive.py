@@ -21,7 +21,11 @@ from orderflow.sources.store import load_table, load_tables
 def archive_old_orders(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, retention_days: int = 1
 ) -> DataFrame:
-    """Archive old orders whatever their flag; list the live rows and their rows in the archive."""
+    """Archive old orders whatever their flag; list the live rows and their rows in the archive.
+
+    This keeps the live table small. An order is old if it is dated more than ``retention_days``
+    before ``run_date``; if none is and the table exceeds 5 MiB, all are archived.
+    """
     store = scratch_store(spark, data_dir, "live_orders")
     archiving.run_archive(store, run_date, ArchivePolicy(retention_days, skip_flagged=False))
     return audits.with_archive_rows(store.live.read(), store.archive.read()).select(
@@ -32,7 +36,11 @@ def archive_old_orders(
 def archive_on_size_limit(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, size_limit_mb: float = 5.0
 ) -> DataFrame:
-    """Run the archive job with a year's retention, so that size decides, and give its report."""
+    """Run the archive job with a year's retention, so that size decides, and give its report.
+
+    Size is that of the rows as compact JSON. ``reason`` is ``age`` if any order is old after all,
+    ``size`` if the limit made the run take everything, and otherwise ``none``.
+    """
     store = scratch_store(spark, data_dir, "live_orders")
     policy = ArchivePolicy(retention_days=365, size_limit_mb=size_limit_mb, skip_flagged=False)
     report = archiving.run_archive(store, run_date, policy)
@@ -48,11 +56,16 @@ def archive_on_size_limit(
 def archive_resume_after_stop(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Stop a run after its archive write, run it again, and count all three tables by date."""
+    """Stop a run after its archive write, run it again, and count all three tables by date.
+
+    The second run finishes the work and a third finds nothing to do. ``archived_count`` is the
+    flagged live rows, the archive's distinct documents, or the orders that the summaries claim.
+    """
     store = scratch_store(spark, data_dir, "live_orders", "archived_orders", "archive_summaries")
     policy = ArchivePolicy(size_limit_mb=None, search_whole_archive=True)
     archiving.ArchiveRun(store, run_date, policy).copy_to_archive()
-    archiving.run_archive(store, run_date, policy)
+    for _ in range(2):
+        archiving.run_archive(store, run_date, policy)
 
     def counted(name: str, rows: DataFrame, day: Column, archived: Column) -> DataFrame:
         groups = rows.groupBy(F.lit(name).alias("table_name"), day.alias("row_date"))
@@ -69,7 +82,11 @@ def archive_resume_after_stop(
 def archive_run_summary(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Append the summary of a run over all old orders, and list the summaries afterwards."""
+    """Append the summary of a run over all old orders, and list the summaries afterwards.
+
+    The summaries keep archived orders in the dashboard's totals. ``is_new`` marks the added row; a
+    run without orders adds none.
+    """
     store = scratch_store(spark, data_dir, "archive_summaries")
     live = load_table(spark, data_dir, "live_orders")
     old = live.filter(ArchivePolicy().is_old(run_date))
@@ -80,7 +97,10 @@ def archive_run_summary(
 
 
 def purge_archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the flagged rows from the live table, and list the rest with the number deleted."""
+    """Delete the flagged rows from the live table, and list the rest with the number deleted.
+
+    Only a true flag counts, and the archive isn't consulted; ``purge_without_loss`` does that.
+    """
     live = scratch_store(spark, data_dir, "live_orders").live
     deleted = archiving.purge_flagged(live)
     return live.read().select(
@@ -100,7 +120,11 @@ def restore_archived_orders(
     first: date = date(2025, 3, 20),
     last: date = date(2025, 4, 1),
 ) -> DataFrame:
-    """Bring a range of archived dates back, and list the live rows with what happened to each."""
+    """Bring a range of archived dates back, and list the live rows with what happened to each.
+
+    For inquiries into orders that are already purged. They come back flagged, so they aren't
+    archived or summarised again, and the next purge removes them.
+    """
     live = scratch_store(spark, data_dir, "live_orders").live
     archive = load_table(spark, data_dir, "archived_orders")
     actions = archiving.restore_orders(live, archive, first, last)
@@ -116,13 +140,20 @@ def read_archive_date_range(
     first: date = date(2025, 2, 10),
     last: date = date(2025, 2, 16),
 ) -> DataFrame:
-    """Daily figures for a range of the partitioned archive, without touching its other dates."""
+    """Daily figures for a range of the partitioned archive, without touching its other dates.
+
+    Only the folders of the dates from ``first`` to ``last`` are listed and read, so the cost
+    doesn't grow with the archive's age. A document archived twice counts once.
+    """
     archive = scratch_store(spark, data_dir, "archived_orders").archive
     return sales.daily_figures(history.archived_orders(archive.read_range(first, last)))
 
 
 def read_archive_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add files with the ``archived`` column to an archive without it, and count all as one."""
+    """Add files with the ``archived`` column to an archive without it, and count all as one.
+
+    Shows that writers can add a column without rewriting older files: these read as null there.
+    """
     archive = scratch_store(spark, data_dir, "archived_orders").archive
     archive.append(load_table(spark, data_dir, "live_orders").dropna(subset="archived"))
     return (
@@ -137,7 +168,11 @@ def read_archive_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the archive, and compare each date's rows before and after."""
+    """Compact the archive, and compare each date's rows before and after.
+
+    Hourly appends leave small files, and runs before a purge leave repeated rows. The rewritten
+    dates take over only once they are found to hold exactly the same documents.
+    """
     archive = scratch_store(spark, data_dir, "archived_orders").archive
     before = compaction.compact_archive(archive)
     before = before.select(F.col("order_date").alias("day"), F.col("rows").alias("rows_before"))
@@ -155,7 +190,11 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build daily totals from the archive, then merge in the live orders that it lacks."""
+    """Build daily totals from the archive, then merge in the live orders that it lacks.
+
+    Late orders correct the days that they belong to, and only those days are written.
+    ``added_orders`` tells how many the merge brought.
+    """
     totals = DailyTotals(scratch_store(spark, data_dir))
     totals.merge(archived_orders(spark, data_dir))
     live = live_orders(spark, data_dir)
@@ -164,11 +203,19 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_archived_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders whose flag disagrees with the archive; worth a look before a purge."""
+    """Live orders whose flag disagrees with the archive; worth a look before a purge.
+
+    A purge would lose those that are ``flagged_not_archived``. ``archived_not_flagged`` is the
+    trace of a stopped run, and ``archived_repeatedly`` that of a missed purge.
+    """
     return audits.flag_findings(*load_tables(spark, data_dir, "live_orders", "archived_orders"))
 
 
 def audit_archive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries' totals beside those of the archive's rows and distinct documents."""
+    """The summaries' totals beside those of the archive's rows and distinct documents.
+
+    The dashboard trusts the summaries. ``excess_orders`` tells by how many orders each basis
+    overstates the distinct documents.
+    """
     tables = load_tables(spark, data_dir, "archived_orders", "archive_summaries")
     return audits.summary_agreement(*tables)

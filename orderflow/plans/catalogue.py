@@ -18,6 +18,7 @@ from orderflow.plans import (
     logistics,
     predictions,
     quality,
+    repairs,
     sales,
     streams,
 )
@@ -28,6 +29,7 @@ AREAS = (
     ingest,
     archive,
     lifecycle,
+    repairs,
     exchange,
     streams,
     quality,

@@ -9,33 +9,55 @@ from orderflow.sources.store import load_table
 
 
 def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's scores from 1 to 5 for recency, frequency and spend."""
+    """Each buyer's scores from 1 to 5 for recency, frequency and spend.
+
+    Each score is the buyer's fifth among all buyers, 5 being the best, for choosing whom to
+    address.
+    """
     return customers.value_scores(all_orders(spark, data_dir))
 
 
 def repeat_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's place among its user's orders and the time since the one before."""
+    """Each order's place among its user's orders and the time since the one before.
+
+    The base for questions such as how soon first-time buyers return. Gaps are in whole seconds.
+    """
     return customers.order_gaps(all_orders(spark, data_dir))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each monthly signup cohort that orders in each later month."""
+    """The share of each monthly signup cohort that orders in each later month.
+
+    ``months_since`` is 0 in the month of signing up. Users who never order count in
+    ``cohort_size``.
+    """
     users = load_table(spark, data_dir, "users")
     return customers.cohort_retention(all_orders(spark, data_dir), users)
 
 
 def revenue_by_location_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and revenue by the users' town and decade of age."""
+    """Orders, buyers and revenue by the users' town and decade of age.
+
+    Unknown users, towns and ages form null groups, so the rows add up to all orders.
+    """
     users = load_table(spark, data_dir, "users")
     return customers.revenue_by_location_and_age(all_orders(spark, data_dir), users)
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per archived day, trailing week and to date."""
+    """Estimated distinct buyers per archived day, trailing week and to date.
+
+    Distinct counts can't be added across days, but their sketches can. The usual error is below 1
+    percent.
+    """
     return estimates.active_buyers(order_facts(load_table(spark, data_dir, "archived_orders")))
 
 
 def link_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person behind each account, with that person's accounts and archived orders."""
+    """The person behind each account, with that person's accounts and archived orders.
+
+    Accounts are linked by their email address, ignoring case and outer spaces, or by equal name,
+    town and age, and then by any chain of such links. A person is named by their least user id.
+    """
     users = load_table(spark, data_dir, "users")
     return accounts.link_accounts(users, archived_orders(spark, data_dir))

@@ -9,49 +9,81 @@ from orderflow.sources.store import load_table, load_tables
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, revenue and average value over live rows plus summaries, and delivery counts."""
+    """Orders, revenue and average value over live rows plus summaries, and delivery counts.
+
+    The dashboard's top row, and one row even without data. The archive is never read, only its
+    summaries, and the average is revenue over orders, not a mean of the runs' means.
+    """
     summaries = load_table(spark, data_dir, "archive_summaries")
     return dashboard.kpi_totals(live_orders(spark, data_dir), summaries)
 
 
 def kpi_totals_without_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline totals that don't count orders twice while they wait for the purge."""
+    """Headline totals that don't count orders twice while they wait for the purge.
+
+    Between an archive run and the purge an order is both in a summary and in the live table. Of
+    the rows ``live``, ``archived`` and ``combined``, the first leaves such orders out.
+    """
     summaries = load_table(spark, data_dir, "archive_summaries")
     return dashboard.kpi_totals_without_flagged(live_orders(spark, data_dir), summaries)
 
 
 def payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders per payment type, with share and rank."""
+    """Live orders per payment type, with share and rank.
+
+    Types are compared exactly, so a misspelt one shows up as a type of its own. Orders without a
+    type are left out and the shares add up to 1.
+    """
     return dashboard.payment_breakdown(live_orders(spark, data_dir))
 
 
 def top_products(
     spark: SparkSession, data_dir: str, *, top: int = dashboard.TOP_PRODUCTS
 ) -> DataFrame:
-    """The product names with most units in live orders."""
+    """The product names with most units in live orders.
+
+    Products that share a name count together, as a shopper would see them; unlisted and unnamed
+    ones are left out. Ties are broken by name.
+    """
     products = load_table(spark, data_dir, "products")
     return dashboard.top_products(live_orders(spark, data_dir), products, top)
 
 
 def delivery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders per hour of ordering and delivery status, in time order."""
+    """Live orders per hour of ordering and delivery status, in time order.
+
+    Shows whether pending orders pile up. Orders without a readable time or a status are left out,
+    and hours without orders have no row.
+    """
     return dashboard.delivery_timeline(live_orders(spark, data_dir)).orderBy("hour_start", "status")
 
 
 def orders_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders per listed courier."""
+    """Live orders per listed courier.
+
+    Shows how the work is spread. Orders of unknown couriers are left out;
+    ``find_orphan_references`` lists those.
+    """
     couriers = load_table(spark, data_dir, "couriers")
     return dashboard.orders_by_courier(live_orders(spark, data_dir), couriers).orderBy("courier_id")
 
 
 def orders_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live order lines and orders per warehouse location."""
+    """Live order lines and orders per warehouse location.
+
+    A line belongs to the warehouse that the catalogue gives for its product, so an order with
+    several lines can count at several locations.
+    """
     catalog = load_tables(spark, data_dir, "products", "warehouses")
     return dashboard.orders_by_warehouse(live_orders(spark, data_dir), *catalog).orderBy("location")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all six panels in one refresh and return the stored rows."""
+    """Store all six panels in one refresh and return the stored rows.
+
+    A front end then reads one small table of ``panel``, ``label`` and ``amount`` and never the
+    orders. All panels come from the same state of the live table.
+    """
     panels = scratch_store(spark, data_dir).panels
     refresh_dashboard(spark, data_dir, panels)
     return panels.read()

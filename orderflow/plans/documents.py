@@ -10,23 +10,38 @@ from orderflow.sources.store import load_table, load_tables
 
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live document as one row with underscore-joined column names."""
+    """Each live document as one row with underscore-joined column names.
+
+    Values stay as stored and the lines stay an array. The added ``order_time`` is the order's time
+    as a timestamp, null where its text is unreadable.
+    """
     return documents.flatten_orders(load_table(spark, data_dir, "live_orders"))
 
 
 def list_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per live order line, and one for each order without lines."""
+    """One row per live order line, and one for each order without lines.
+
+    ``line_no`` counts from 1 and is 0 for an order without lines, so no order gets lost.
+    """
     return documents.list_lines(load_table(spark, data_dir, "live_orders"))
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live order lines with their product and warehouse details."""
+    """Live order lines with their product and warehouse details.
+
+    An unknown product or warehouse gives nulls and never drops the line. ``price`` is what was
+    charged and ``list_price`` what the catalogue asks.
+    """
     tables = load_tables(spark, data_dir, "live_orders", "products", "warehouses")
     return catalog.enrich_lines(*tables)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document once, with where it is held: live, in the archive or both."""
+    """Every document once, with where it is held: live, in the archive or both.
+
+    The base of all long-term reports, which archiving and purging therefore don't change. Where
+    both hold a document, the live row counts.
+    """
     return all_orders(spark, data_dir).select(
         "doc_id",
         "held_in",

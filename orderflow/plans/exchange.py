@@ -12,7 +12,7 @@ from orderflow.operators.merge import with_merge_action
 from orderflow.operators.messages import decode_messages, encode_documents
 from orderflow.plans.inputs import scratch_store
 from orderflow.schemas import DIMENSIONS, DOUBLE, INT, LONG, TEXT, TIME
-from orderflow.session import scratch_folder
+from orderflow.session import concurrently, scratch_folder
 from orderflow.sources import files
 from orderflow.sources.store import load_table
 from orderflow.sources.topics import FolderTopic
@@ -36,28 +36,42 @@ def _dimension_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def import_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the waiting CSV lines with JSON cells into a new live table, and list it."""
+    """Import the waiting CSV lines with JSON cells into a new live table, and list it.
+
+    A record needs three cells: the order as an object, the lines as an array or nothing, the
+    delivery as an object or nothing. Other lines are set apart with their fault.
+    """
     store = scratch_store(spark, data_dir)
     imports.import_order_lines(store, load_table(spark, data_dir, "order_csv_lines"))
     return digest(store.live.read())
 
 
 def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the live orders as CSV with three JSON cells, and list what reads back."""
+    """Write the live orders as CSV with three JSON cells, and list what reads back.
+
+    This is the format that the import takes. Ids and flags aren't part of it.
+    """
     path = f"{scratch_folder(spark)}/orders"
     files.write_orders_csv(load_table(spark, data_dir, "live_orders"), path)
     return digest(files.read_orders_csv(spark, path))
 
 
 def export_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the live orders as JSON lines, and list what reads back."""
+    """Write the live orders as JSON lines, and list what reads back.
+
+    A backup that a document database can load too: the id is ``_id``, and date and flag are kept.
+    """
     path = f"{scratch_folder(spark)}/orders"
     files.write_orders_json(load_table(spark, data_dir, "live_orders"), path)
     return digest(files.read_orders_json(spark, path), "doc_id", "order_date", "archived")
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each archived order once to a new topic, and list what a consumer decodes."""
+    """Publish each archived order once to a new topic, and list what a consumer decodes.
+
+    Feeds history to a new consumer through the same path as live traffic, in the producer's
+    format.
+    """
     topic = FolderTopic(spark, scratch_folder(spark))
     archive = load_table(spark, data_dir, "archived_orders")
     topic.publish(encode_documents(archive.dropDuplicates(["doc_id"])))
@@ -66,7 +80,11 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting CSV lines into five new dimensions, and account for every record."""
+    """Load the waiting CSV lines into five new dimensions, and account for every record.
+
+    Each record is loaded, replaced by a later one with its id, or rejected for its number of
+    cells, an empty id or a cell that doesn't fit its column's type.
+    """
     store = scratch_store(spark, data_dir)
 
     def load(name: str) -> DataFrame:
@@ -75,17 +93,21 @@ def load_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("dim_name"),
             F.count("*").alias("loaded_rows"),
-            (done.valid_records - F.count("*")).alias("replaced_rows"),
-            F.lit(done.rejected_records).cast(LONG).alias("rejected_rows"),
+            (done.records.valid - F.count("*")).alias("replaced_rows"),
+            F.lit(done.records.rejected).cast(LONG).alias("rejected_rows"),
             total(_null_cells(rows)).alias("null_cells"),
             F.max(rows.columns[0]).alias("max_id"),
         )
 
-    return reduce(DataFrame.unionByName, map(load, DIMENSIONS))
+    return reduce(DataFrame.unionByName, concurrently(spark, load, DIMENSIONS))
 
 
 def merge_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the waiting product lines, and list the products with what happened to each."""
+    """Upsert the waiting product lines, and list the products with what happened to each.
+
+    An id's last valid record replaces the product's whole row or adds it. Nothing is deleted, and
+    loading the same delivery again changes nothing.
+    """
     store = scratch_store(spark, data_dir, "products")
     lines = _dimension_lines(spark, data_dir, "products")
     done = imports.load_dimension_lines(store, "products", lines)
@@ -93,7 +115,11 @@ def merge_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five dimensions as CSV, and list every record that reads back."""
+    """Write the five dimensions as CSV, and list every record that reads back.
+
+    Each record is shown by a text, a number and a time of its table, and its count of nulls. CSV
+    can't tell empty text from null; every other value survives exactly.
+    """
     folder = scratch_folder(spark)
 
     def export(name: str) -> DataFrame:
@@ -109,4 +135,4 @@ def export_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
             _null_cells(rows).alias("null_cells"),
         )
 
-    return reduce(DataFrame.unionByName, map(export, DIMENSIONS))
+    return reduce(DataFrame.unionByName, concurrently(spark, export, DIMENSIONS))

@@ -19,7 +19,11 @@ from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caugh
 
 
 def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new live table and list its documents, one per message."""
+    """Stream the topic into a new live table and list its documents, one per message.
+
+    Nothing is dropped: a wrong-typed field is stored as null, an unreadable message as an all-null
+    document. ``doc_id`` derives from the message's position, so a replay gives the same ids.
+    """
     store, topic = scratch_store(spark, data_dir), recorded_topic(spark, data_dir)
     run_until_done(start_ingest(topic, store.live, store.checkpoint("ingest"), DRAIN))
     return digest(store.live.read(), *POSITION.names, "doc_id")
@@ -28,7 +32,10 @@ def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, *, stop_time: datetime = STOP_TIME
 ) -> DataFrame:
-    """Ingest up to a stop, go on, and start once more in vain; show what each run stored."""
+    """Ingest up to a stop, go on, and start once more in vain; show what each run stored.
+
+    The offsets per run and partition show that the checkpoint neither skips nor repeats a message.
+    """
     store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
 
     def run(run_no: int) -> None:
@@ -60,7 +67,11 @@ def ingest_from_latest_offsets(
     stop_time: datetime = STOP_TIME,
     restart_time: datetime = datetime(2025, 5, 5),
 ) -> DataFrame:
-    """Start at the topic's end, stop and restart: only the first backlog is left out."""
+    """Start at the topic's end, stop and restart: only the first backlog is left out.
+
+    This is how a new consumer joins a topic without taking in its history. What arrives while it
+    is stopped is stored, because the checkpoint then overrides the starting position.
+    """
     store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
     for start_time, end_time in ((first_start, stop_time), (restart_time, datetime.max)):
         topic.advance_to(start_time)
@@ -72,7 +83,11 @@ def ingest_from_latest_offsets(
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest only sound messages, quarantine the rest, and give every message's outcome."""
+    """Ingest only sound messages, quarantine the rest, and give every message's outcome.
+
+    The quarantine keeps position and raw bytes, so a faulty producer can be traced and its
+    messages repaired. Order number and amount are given for accepted messages only.
+    """
     store, topic = scratch_store(spark, data_dir), recorded_topic(spark, data_dir)
     checkpoint = store.checkpoint("ingest")
     run_until_done(start_screened_ingest(topic, store.live, store.quarantine, checkpoint, DRAIN))
@@ -87,7 +102,11 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest so that an order sent several times is stored once, and list the documents."""
+    """Ingest so that an order sent several times is stored once, and list the documents.
+
+    A resend has exactly the same bytes. An equal order number isn't enough, since numbers start
+    again when the producer restarts. Messages without an order number are left out.
+    """
     store, topic = scratch_store(spark, data_dir), recorded_topic(spark, data_dir)
     run_until_done(start_deduplicating_ingest(topic, store.live, store.checkpoint("ingest"), DRAIN))
     return digest(store.live.read())

@@ -9,8 +9,7 @@ from orderflow.functions.times import time_literal
 from orderflow.operators import history
 from orderflow.operators.documents import order_facts
 from orderflow.session import scratch_folder
-from orderflow.sources.folder import Folder
-from orderflow.sources.store import Store, load_table, load_tables
+from orderflow.sources.store import Store, load_table, load_tables, snapshot_path
 from orderflow.sources.topics import FolderTopic
 
 # Defaults for the plans that need a day to run on or a moment to stop a stream at.
@@ -37,15 +36,16 @@ def scratch_store(spark: SparkSession, data_dir: str, *names: str) -> Store:
     """A new store in the shared scratch folder, with copies of the named tables."""
     store = Store(spark, scratch_folder(spark))
     for name in names:
-        store.adopt(name, load_table(spark, data_dir, name))
+        store.copy_table(data_dir, name)
     return store
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The snapshot of the order topic, streamed where it lies."""
-    if not Folder(spark, data_dir).has("order_messages.parquet"):
-        raise FileNotFoundError(f"{data_dir} has no order_messages.parquet")
-    return FolderTopic(spark, f"{data_dir}/order_messages.parquet")
+    recording = snapshot_path(spark, data_dir, "order_messages")
+    if recording is None:
+        raise FileNotFoundError(f"{data_dir} has no snapshot of order_messages")
+    return FolderTopic(spark, recording)
 
 
 class ReplayedTopic(FolderTopic):

@@ -30,7 +30,11 @@ DAY_BALANCE = record(
 def hourly_maintenance_cycle(
     spark: SparkSession, data_dir: str, *, cycle_time: datetime = STOP_TIME
 ) -> DataFrame:
-    """Ingest, stop, archive and ingest the rest; count the live rows by date and flag."""
+    """Ingest, stop, archive and ingest the rest; count the live rows by date and flag.
+
+    The routine that a scheduler repeats. The stream goes on from its checkpoint into the rewritten
+    table, where the rows that it adds have no flag until the next cycle.
+    """
     store, topic = scratch_store(spark, data_dir, "live_orders"), ReplayedTopic(spark, data_dir)
     policy = ArchivePolicy(size_limit_mb=None, skip_flagged=False)
     topic.advance_to(cycle_time)
@@ -44,7 +48,11 @@ def hourly_maintenance_cycle(
 
 
 def daily_ingest_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, archive and purge day by day from empty tables, with the totals after each day."""
+    """Ingest, archive and purge day by day from empty tables, with the totals after each day.
+
+    The whole life of an order, as a check of the books: live rows plus summaries must equal the
+    messages ingested so far, whatever has been archived.
+    """
     store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
     policy = ArchivePolicy(size_limit_mb=None, purge=True)
     arrivals = load_table(spark, data_dir, "order_messages").select(F.col("msg_time").cast(DATE))

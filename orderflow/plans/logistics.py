@@ -10,7 +10,11 @@ from orderflow.sources.store import load_table, load_tables
 
 
 def delivery_delay_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, 95th percentile and worst delay of each courier, in minutes."""
+    """Mean, 95th percentile and worst delay of each courier, in minutes.
+
+    Only delivered orders count, since the producer fills the actual time whatever the status.
+    Early deliveries have a negative delay.
+    """
     couriers = load_table(spark, data_dir, "couriers")
     return delivery.delay_by_courier(all_orders(spark, data_dir), couriers)
 
@@ -18,40 +22,76 @@ def delivery_delay_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_deliveries(
     spark: SparkSession, data_dir: str, *, check_time: datetime = datetime(2025, 4, 30, 18)
 ) -> DataFrame:
-    """Live orders not delivered by their expected time, as a queue per courier."""
+    """Live orders not delivered by their expected time, as a queue per courier.
+
+    The list to chase: ``queue_no`` 1 is the order that a courier has owed longest.
+    """
     couriers = load_table(spark, data_dir, "couriers")
     return delivery.overdue(live_orders(spark, data_dir), couriers, check_time)
 
 
 def courier_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most deliveries that each courier ever had open at once."""
+    """The most deliveries that each courier ever had open at once.
+
+    A measure of the capacity that a courier has shown. A delivered order is open from its order
+    time until just before its actual time.
+    """
     return delivery.peak_load(all_orders(spark, data_dir))
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow of goods from warehouse locations to users' locations."""
+    """The flow of goods from warehouse locations to users' locations.
+
+    Shows which routes carry the volume, and in ``split_orders`` how often an order has to be sent
+    from more than one warehouse.
+    """
     dimensions = load_tables(spark, data_dir, "products", "warehouses", "users")
     return delivery.shipping_lanes(all_orders(spark, data_dir), *dimensions)
 
 
 def inventory_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock, its cost and the capacity used in each warehouse."""
+    """Stock, its cost and the capacity used in each warehouse.
+
+    Stock counts where the catalogue places its product. Empty warehouses are listed too.
+    """
     tables = load_tables(spark, data_dir, "inventory", "products", "warehouses")
     return inventory.stock_by_warehouse(*tables)
 
 
 def check_inventory_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products on which the catalogue and the inventory disagree."""
+    """Products on which the catalogue and the inventory disagree.
+
+    A product has ``no_inventory``, a stock has ``no_product``, or it lies in an
+    ``other_warehouse`` than the one that orders are routed to.
+    """
     return inventory.misplaced_stock(*load_tables(spark, data_dir, "inventory", "products"))
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str, *, today: date = RUN_DATE) -> DataFrame:
-    """How many days each stock lasts at the rate of the last four weeks."""
+    """How many days each stock lasts at the rate of the last four weeks.
+
+    The period ends the day before ``today``. A product that didn't sell in it has no figure.
+    """
     stock = load_table(spark, data_dir, "inventory")
     return inventory.cover_days(live_orders(spark, data_dir), stock, today)
 
 
 def stock_run_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order at which each product ran out after its last restock, and the shortfall."""
+    """The order at which each product ran out after its last restock, and the shortfall.
+
+    That order and all later ones for the product can't be filled from stock.
+    """
     stock = load_table(spark, data_dir, "inventory")
     return inventory.run_out_orders(live_orders(spark, data_dir), stock)
+
+
+def suggest_restock(
+    spark: SparkSession, data_dir: str, *, today: date = RUN_DATE, lead_days: int = 7
+) -> DataFrame:
+    """Products to reorder now, with the units that their stock is short of a safe level.
+
+    The safe level covers the usual demand of ``lead_days`` and its ups and downs, as seen in the
+    last four weeks. Products that didn't sell then, or whose stock is unknown, are left out.
+    """
+    stock = load_table(spark, data_dir, "inventory")
+    return inventory.restock_needs(live_orders(spark, data_dir), stock, today, lead_days)

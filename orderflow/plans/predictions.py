@@ -16,23 +16,44 @@ HELD_OUT_FROM = date(2025, 3, 18)
 def predict_late_delivery(
     spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """The probability that each later delivery misses its expected time, and whether it did."""
+    """The probability that each later delivery misses its expected time, and whether it did.
+
+    A backtest of the model behind ``score_open_deliveries``, which uses only what is known when an
+    order is placed.
+    """
     dimensions = load_tables(spark, data_dir, "couriers", "users")
-    return delivery.predict_lateness(archived_orders(spark, data_dir), *dimensions, held_out_from)
+    return delivery.backtest_lateness(archived_orders(spark, data_dir), *dimensions, held_out_from)
 
 
 def predict_delivery_hours(
     spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """The hours to quote for each later delivery, and the hours that it took."""
+    """The hours to quote for each later delivery, and the hours that it took.
+
+    A backtest of a model on courier, town and basket size. The expected time isn't used.
+    """
+    dimensions = load_tables(spark, data_dir, "couriers", "users")
+    return delivery.backtest_hours(archived_orders(spark, data_dir), *dimensions, held_out_from)
+
+
+def score_open_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each pending or shipped live order arrives late.
+
+    Learned from all archived deliveries, to warn buyers or change the courier in time.
+    """
+    live, past = live_orders(spark, data_dir), archived_orders(spark, data_dir)
     dimensions = load_tables(spark, data_dir, "couriers", "users")
-    return delivery.predict_hours(archived_orders(spark, data_dir), *dimensions, held_out_from)
+    return delivery.open_delivery_risks(live, past, *dimensions)
 
 
 def forecast_category_units(
     spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Two weeks of daily demand per category, forecast and actual."""
+    """Two weeks of daily demand per category, forecast and actual.
+
+    For planning stock and staff. The forecast follows recent demand and the weekday, and isn't
+    misled by a single sale day.
+    """
     products = load_table(spark, data_dir, "products")
     return demand.forecast_units(archived_orders(spark, data_dir), products, held_out_from)
 
@@ -40,19 +61,30 @@ def forecast_category_units(
 def recommend_products(
     spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Ten products for each buyer that they haven't bought yet."""
+    """Ten products for each buyer that they haven't bought yet.
+
+    Products that others bought together with the user's own come first, then the most popular.
+    """
     archive = load_table(spark, data_dir, "archived_orders")
     earlier = history.archived_orders(archive.filter(F.col("order_date") < held_out_from))
     return recommendations.recommend(earlier)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of buyers by order frequency, basket size and discounts."""
+    """Four segments of buyers by order frequency, basket size and discounts.
+
+    Found by k-means on the three traits, each scaled to equal weight. The numbers of the segments
+    carry no order.
+    """
     return segments.segment_buyers(archived_orders(spark, data_dir))
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All live orders ranked by how much amount, basket and discount differ from the archive's."""
+    """All live orders ranked by how much amount, basket and discount differ from the archive's.
+
+    The top of the list is where to look for fraud and producer faults. ``main_reason`` names the
+    trait that stands out most.
+    """
     products = load_table(spark, data_dir, "products")
     normal = archived_orders(spark, data_dir)
     return anomalies.rank_unusual(live_orders(spark, data_dir), normal, products)

@@ -2,58 +2,103 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.operators import message_drift, messages, quality
+from orderflow.operators import message_drift, quality, topic_health
 from orderflow.plans.inputs import all_orders, live_orders
 from orderflow.sources.store import load_table, load_tables
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders whose total is more than a cent off their lines, or can't be checked."""
+    """Live orders whose total is more than a cent off their lines, or can't be checked.
+
+    The total should be price times quantity over all lines, less the discount. A ``mismatch``
+    points to a pricing fault; an ``uncheckable`` order lacks one of those numbers.
+    """
     return quality.unreconciled_totals(live_orders(spark, data_dir))
 
 
 def check_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders that state another number of lines than they carry."""
+    """Live orders that state another number of lines than they carry.
+
+    The order's ``quantity`` counts lines, not units. A difference means lost or repeated lines.
+    """
     return quality.wrong_line_counts(load_table(spark, data_dir, "live_orders"))
 
 
 def validate_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field rule that each live document breaks."""
+    """Every field rule that each live document breaks.
+
+    The ingest stores whatever arrives, so this is where bad ids, times, amounts, discounts,
+    payment types, statuses and lines come to light. A clean document has no row.
+    """
     return quality.broken_rules(load_table(spark, data_dir, "live_orders"))
 
 
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted users, couriers, products and warehouses, whose orders the panels leave out."""
+    """Unlisted users, couriers, products and warehouses, whose orders the panels leave out.
+
+    Each missing id comes with its references and the orders affected, to tell which gap in a
+    dimension matters most.
+    """
     dimensions = load_tables(spark, data_dir, "users", "products", "couriers", "warehouses")
     return quality.orphan_ids(live_orders(spark, data_dir), *dimensions)
 
 
 def find_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that are further copies of an order, each with its original."""
+    """Documents that are further copies of an order, each with its original.
+
+    Copies inflate revenue. They share order number, user and time text; the one with the least
+    ``doc_id`` is taken as the original.
+    """
     return quality.resent_copies(all_orders(spark, data_dir))
 
 
 def find_reused_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order numbers that a restarted producer gave to different orders."""
+    """Order numbers that a restarted producer gave to different orders.
+
+    Shows where a join or a lookup by ``order_id`` would mix orders up. Resent copies count in
+    ``doc_count`` but not in ``order_count``.
+    """
     return quality.reused_order_ids(all_orders(spark, data_dir))
 
 
 def find_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that live orders bought at other prices than the list price."""
+    """Products that live orders bought at other prices than the list price.
+
+    Either the catalogue or the shop is out of date. Half a cent of difference is tolerated.
+    """
     products = load_table(spark, data_dir, "products")
     return quality.price_drift(live_orders(spark, data_dir), products)
 
 
 def recover_text_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per product in the raw messages, including ids sent as text or fractions."""
+    """Lines per product in the raw messages, including ids sent as text or fractions.
+
+    The ingest stores such ids as null. ``recovered_lines`` tells how much demand that hides.
+    """
     return message_drift.lines_by_lenient_product_id(load_table(spark, data_dir, "order_messages"))
 
 
 def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field paths and JSON types that occur in the topic, and how often."""
+    """The field paths and JSON types that occur in the topic, and how often.
+
+    The ingest silently drops undeclared members and nulls wrong-typed ones, so this is how a
+    change in the producer gets noticed. Paths read like ``order_items[].price``.
+    """
     return message_drift.observed_schema(load_table(spark, data_dir, "order_messages"))
 
 
 def message_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival, how long after their order time the messages came."""
-    return messages.lag_by_hour(load_table(spark, data_dir, "order_messages"))
+    """Per hour of arrival, how long after their order time the messages came.
+
+    Tells how long an hour must stay open. A message is early if it came before its order time and
+    late if more than an hour after it. The median is exact.
+    """
+    return topic_health.lag_by_hour(load_table(spark, data_dir, "order_messages"))
+
+
+def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, its offsets, arrival times and bytes, and the offsets missing.
+
+    Missing offsets are messages lost from the recording, and uneven bytes show a hot partition.
+    """
+    return topic_health.partition_coverage(load_table(spark, data_dir, "order_messages"))

@@ -9,47 +9,79 @@ from orderflow.sources.store import load_table
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per day over the whole history, with weekly and running totals."""
+    """Orders and revenue per day over the whole history, with weekly and running totals.
+
+    Orders are dated by their order time. ``revenue_7d`` spans calendar days, with or without
+    sales.
+    """
     return sales.revenue_trend(all_orders(spark, data_dir))
 
 
 def category_margin_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cost and margin per month and category, with subtotals and a grand total."""
+    """Revenue, cost and margin per month and category, with subtotals and a grand total.
+
+    Revenue is after the order's discount, if that lies between 0 and 1. A null month or category
+    marks a subtotal.
+    """
     products = load_table(spark, data_dir, "products")
     return sales.category_margins(all_orders(spark, data_dir), products)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
-    """The best-selling products of each category in each archived week."""
+    """The best-selling products of each category in each archived week.
+
+    Weeks start on Monday. Products are ranked by units, ties by id, and equal names stay apart.
+    """
     products = load_table(spark, data_dir, "products")
     return sales.weekly_category_leaders(archived_orders(spark, data_dir), products, top)
 
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by archived sales value, with their running share of it."""
+    """All products ranked by archived sales value, with their running share of it.
+
+    Tells how few products bring most of the value. Sums are in whole cents before discounts.
+    """
     return sales.revenue_concentration(archived_orders(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of the order amount per payment type."""
+    """Estimated median and upper quantiles of the order amount per payment type.
+
+    Unlike the mean, these aren't moved by a few wholesale orders. Each estimate is a real amount
+    whose rank is off by at most 0.05 percent.
+    """
     return estimates.order_value_quantiles(all_orders(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least three archived orders, with their lift."""
+    """Pairs of products that share at least three archived orders, with their lift.
+
+    Candidates for cross-selling: a lift above 1 means that they meet more often than by chance.
+    """
     return baskets.bought_together(Baskets(archived_orders(spark, data_dir)))
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triples of products that share at least three archived orders."""
+    """Triples of products that share at least three archived orders.
+
+    ``best_confidence`` is how often the third product joins the rarest of the three pairs.
+    """
     return baskets.bundles(Baskets(archived_orders(spark, data_dir)))
 
 
 def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of products connected by frequent joint purchase, to be stocked together."""
+    """Groups of products connected by frequent joint purchase, to be stocked together.
+
+    Two products are linked if they share at least three baskets and a tenth of each one's baskets.
+    A group is named by its least product id; an unlinked product is a group of one.
+    """
     return baskets.product_groups(Baskets(archived_orders(spark, data_dir)))
 
 
 def copurchase_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of joint purchases."""
+    """How central each product is in the network of joint purchases.
+
+    A central product pulls many others into the basket. The score is weighted PageRank after 20
+    steps over the pairs that share at least three orders.
+    """
     return baskets.product_centrality(Baskets(archived_orders(spark, data_dir)))

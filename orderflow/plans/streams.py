@@ -25,54 +25,88 @@ def stream_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed orders and their share per payment type."""
+    """Streamed orders and their share per payment type.
+
+    The stream's state is one count per type; the shares are worked out anew for each batch.
+    """
     return _drained(panels.PaymentBreakdown, spark, data_dir)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten product names with most units in the stream."""
+    """The ten product names with most units in the stream.
+
+    Units are counted by product id and named for each batch, so catalogue changes apply at once.
+    """
     return _drained(panels.TopProducts, spark, data_dir)
 
 
 def stream_delivery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed orders per hour and delivery status, however late they arrive."""
+    """Streamed orders per hour and delivery status, however late they arrive.
+
+    The hour is that of the order time. Each batch writes only the hours that it changes.
+    """
     return _drained(panels.DeliveryTimeline, spark, data_dir)
 
 
 def stream_orders_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed orders per listed courier."""
+    """Streamed orders per listed courier.
+
+    Unknown couriers are counted too but not shown, so they appear complete once they are listed.
+    """
     return _drained(panels.OrdersByCourier, spark, data_dir)
 
 
 def stream_orders_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed lines and orders per warehouse location."""
+    """Streamed lines and orders per warehouse location.
+
+    A line counts where the catalogue placed its product when the order came in.
+    """
     return _drained(panels.OrdersByWarehouse, spark, data_dir)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue of the last hour, for every quarter of an hour."""
+    """Orders and revenue of the last hour, for every quarter of an hour.
+
+    A smoother line than hourly totals, for spotting a drop in sales. Each order falls into four
+    windows by its order time, also if it arrives days later.
+    """
     return _drained(SlidingRevenue, spark, data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's streamed orders grouped into sessions that end after a pause of 30 minutes."""
+    """Each user's streamed orders grouped into sessions that end after a pause of 30 minutes.
+
+    Unfinished sessions are included. A late order can extend a stored session or unite two.
+    """
     return _drained(UserSessions, spark, data_dir)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock left of each product after the streamed orders."""
+    """The stock left of each product after the streamed orders.
+
+    Only positive quantities take stock, and a resent message takes it once. Stock that turns
+    negative shows an oversold product.
+    """
     return _drained(StockLevels, spark, data_dir)
 
 
 def approx_stream_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products on one percent or more of the streamed lines, from a sketch of fixed size."""
+    """The products on one percent or more of the streamed lines, from a sketch of fixed size.
+
+    An early warning of a run on a product. ``line_estimate`` is within 0.1 percent of
+    ``total_lines`` of the true count.
+    """
     return _drained(HotProducts, spark, data_dir)
 
 
 def stream_close_hourly_totals(
     spark: SparkSession, data_dir: str, *, stop_time: datetime = STOP_TIME
 ) -> DataFrame:
-    """The final totals of every closed hour, with a restart while some hours are still open."""
+    """The final totals of every closed hour, with a restart while some hours are still open.
+
+    For consumers that can't take corrections. An hour closes three hours after its start; orders
+    for it that arrive later go to a side table and are never counted.
+    """
     view, topic = ClosedHours(scratch_store(spark, data_dir)), ReplayedTopic(spark, data_dir)
     topic.advance_to(stop_time)
     run_until_done(view.start(topic, DRAIN))

@@ -54,7 +54,7 @@ WIRE_ORDER = record(record(_id=TEXT), WIRE_DOCUMENT, order_date=DATE, archived=B
 POSITION = record(msg_partition=INT, msg_offset=LONG)
 LIVE_ORDER = record(STORED_ORDER, POSITION, run_no=INT)
 MESSAGE = record(POSITION, msg_time=TIME, value=T.BinaryType())
-QUARANTINED_MESSAGE = record(MESSAGE, outcome=TEXT)
+QUARANTINED_MESSAGE = record(MESSAGE, doc_id=TEXT, outcome=TEXT)
 SUMMARY = record(
     summary_id=TEXT,
     total_orders=LONG,

@@ -2,12 +2,18 @@
 
 import re
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.sources.folder import Folder
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -15,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each expression's call site costs a stream more time than its small batches do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Recognising resent orders takes state that outgrows any heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,12 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="orderflow-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -57,3 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def concurrently(
+    spark: SparkSession, task: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """``task`` for each of a few items, side by side, so that their jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        return [outcome.result() for outcome in started]

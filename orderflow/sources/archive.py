@@ -5,11 +5,11 @@ from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.schemas import STORED_ORDER, TEXT, record
 from orderflow.sources.folder import Folder
-from orderflow.sources.table import ConcurrentRewriteError, Version, Versions, empty_frame
+from orderflow.sources.table import empty_frame
+from orderflow.sources.versions import ConcurrentRewriteError, Version, Versions
 
 FIRST_GENERATION = "generation=first"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -65,23 +65,11 @@ class Archive:
         kept = sorted(set(self._date_folders(version)).difference(old))
         self._versions.switch(add=[*kept, generation], drop=version.folders)
 
-    def fragmented_dates(
-        self, small_bytes: int, dates: Collection[date | None] | None = None
-    ) -> set[date | None]:
-        """The dates with several files whose mean size is below ``small_bytes``."""
-        folders = self._date_folders(self._versions.latest(), dates)
-        if not folders:
-            return set()
-        files = self._scan(folders).select("order_date", "_metadata.file_path", "_metadata.file_size")
-        is_fragmented = (F.count("*") > 1) & (F.avg("file_size") < small_bytes)
-        days = files.distinct().groupBy("order_date").agg(is_fragmented)
-        return {day for day, fragmented in days.collect() if fragmented}
-
     def obsolete(self) -> list[str]:
-        """Date folders that are no part of the archive, for clean-up while no job is using it."""
+        """Paths that are no part of the archive any more, for clean-up while no job is using it."""
         stored = {name for top in self._folder.names() for name in self._dates_in(top)}
         unused = stored.difference(self._date_folders(self._versions.latest()))
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 
     def _dates_in(self, generation: str) -> list[str]:
         return [f"{generation}/{name}" for name in self._folder.names(generation)]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schemas import STORED_NAMES, WIRE_NAMES, WIRE_ORDER
-from orderflow.sources.table import Mark
+from orderflow.sources.versions import Mark
 
 
 class DocumentCollection:

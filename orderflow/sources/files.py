@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow import schemas
+from orderflow.operators.joins import lookup
+from orderflow.session import materialize
 
 # Quotes inside quoted cells are doubled, spaces are kept, and an empty cell stands for null.
 CSV_FORMAT = {
@@ -36,8 +38,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("size"), F.max("place").alias("last_place")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.withColumn("shift", last_line_no - F.col("last_place"))
-    return lines.join(shifts, ["file_name", "block"]).select(
+    shift = (last_line_no - F.col("last_place")).alias("shift")
+    shifts = materialize(blocks.select("file_name", "block", shift))
+    return lookup(lines, shifts, ["file_name", "block"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 

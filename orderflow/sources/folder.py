@@ -14,12 +14,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same in any application."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._files.exists(self._entry(name))
@@ -37,6 +41,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the other names."""
+        entries = self._files.globStatus(self._entry(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._files.getContentSummary(self._entry("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -1,12 +1,16 @@
 """Where the shop's tables live."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
 from orderflow.sources.archive import Archive
 from orderflow.sources.folder import Folder
 from orderflow.sources.table import KeyedTable, Table
+from orderflow.sources.versions import VERSIONS_FOLDER
 
+LIVE = "live_orders"
 ARCHIVE = "archived_orders"
 
 
@@ -27,43 +31,53 @@ class Store:
 
     def table(self, name: str) -> Table:
         """A named table other than the archive, such as a dimension."""
-        schema = schemas.LIVE_ORDER if name == "live_orders" else schemas.TABLES[name]
+        schema = schemas.LIVE_ORDER if name == LIVE else schemas.TABLES[name]
         return Table(self.spark, self.path(name), schema)
 
-    @property
+    @cached_property
     def live(self) -> Table:
         """Recent orders, and archived ones until they are purged."""
-        return self.table("live_orders")
+        return self.table(LIVE)
 
-    @property
+    @cached_property
     def archive(self) -> Archive:
         """Old orders by date."""
         return Archive(self.spark, self.path(ARCHIVE))
 
-    @property
+    @cached_property
     def summaries(self) -> Table:
         """One row of totals per archive run."""
         return self.table("archive_summaries")
 
-    @property
+    @cached_property
     def quarantine(self) -> Table:
         """Messages that were kept out of the live table, with their bytes and the reason."""
         return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_MESSAGE)
 
-    @property
-    def rejected_lines(self) -> KeyedTable:
-        """CSV lines that could not be loaded, with the reason."""
-        key = ["file_name", "line_no"]
-        return KeyedTable(self.spark, self.path("rejected_lines"), schemas.REJECTED_LINE, key)
-
-    @property
+    @cached_property
     def panels(self) -> Table:
         """The data of the dashboard's last refresh."""
         return Table(self.spark, self.path("dashboard_panels"), schemas.PANEL_ROW)
 
-    def adopt(self, name: str, rows: DataFrame) -> None:
-        """Add existing rows, unchanged, to a named table."""
-        (self.archive if name == ARCHIVE else self.table(name)).append(rows)
+    def rejected_lines(self, name: str) -> KeyedTable:
+        """CSV lines that could not be loaded into the named table, with the reason."""
+        path, key = self.path(f"{name}_rejected"), ["file_name", "line_no"]
+        return KeyedTable(self.spark, path, schemas.REJECTED_LINE, key)
+
+    def copy_table(self, data_dir: str, name: str) -> None:
+        """Start a named table as a copy of that in ``data_dir``, which no job will then change.
+
+        The archive is written out by date. Any other table shares the original's files until it
+        is first rewritten, so that copy is made at once whatever its size.
+        """
+        if Folder(self.spark, self.root).has(name):
+            raise FileExistsError(f"{self.root} already has {name}")
+        if name == ARCHIVE:
+            self.archive.append(load_table(self.spark, data_dir, name))
+        elif snapshot := snapshot_path(self.spark, data_dir, name):
+            self.table(name).attach([snapshot])
+        else:
+            self.table(name).attach(_existing_store(self.spark, data_dir).table(name).data_paths())
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a named table, with its declared columns."""
@@ -71,28 +85,37 @@ class Store:
         return source.read().select(schemas.TABLES[name].names)
 
     def obsolete(self) -> list[str]:
-        """Folders that no table uses any more. Ask only while no job is running."""
+        """Paths that no table uses any more. Ask only while no job is running."""
         folder = Folder(self.spark, self.root)
         paths = self.archive.obsolete()
         for name in folder.names():
-            if name != ARCHIVE and folder.has(f"{name}/_versions"):
+            if name != ARCHIVE and folder.has(f"{name}/{VERSIONS_FOLDER}"):
                 paths += Table(self.spark, self.path(name), schemas.record()).obsolete()
         return paths
 
 
+def snapshot_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The file or folder ``NAME.parquet`` in ``data_dir``, if there is one."""
+    folder = Folder(spark, data_dir)
+    return f"{folder.path}/{name}.parquet" if folder.has(f"{name}.parquet") else None
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table from a folder of ``NAME.parquet`` snapshots or from a store's root.
 
     In a store, a table that no job has written yet is empty.
     """
-    folder = Folder(spark, data_dir)
-    if folder.has(f"{name}.parquet"):
-        return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.path}/{name}.parquet")
-    if set(folder.names()).isdisjoint(schemas.TABLES):
-        raise FileNotFoundError(f"{data_dir} is not a store and has no {name}.parquet")
-    return Store(spark, data_dir).read(name)
+    if snapshot := snapshot_path(spark, data_dir, name):
+        return spark.read.schema(schemas.TABLES[name]).parquet(snapshot)
+    return _existing_store(spark, data_dir).read(name)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several named tables. Nothing is read until a query asks for some of their columns."""
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def _existing_store(spark: SparkSession, root: str) -> Store:
+    if set(Folder(spark, root).names()).isdisjoint(schemas.TABLES):
+        raise FileNotFoundError(f"{root} is neither a store nor has a snapshot of the table")
+    return Store(spark, root)

@@ -1,15 +1,9 @@
-"""Parquet tables that jobs can append to and rewrite safely.
+"""Parquet tables that jobs can append to and rewrite safely. No stored file is ever changed."""
 
-Overwriting a Parquet folder while reading it destroys it, and repeating an append repeats rows.
-So every write goes to a new subfolder and takes effect only when a small numbered file in
-``_versions`` names it. Readers see all of a write or none, and no stored file is ever deleted.
-"""
-
-import json
+import dataclasses
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,62 +11,15 @@ from pyspark.sql.types import StructType
 
 from orderflow.schemas import BOOLEAN, LONG, record
 from orderflow.sources.folder import Folder
+from orderflow.sources.versions import ConcurrentRewriteError, Mark, Version, Versions
 
-
-class ConcurrentRewriteError(RuntimeError):
-    """Another job replaced the same rows first. Running the job again is safe."""
-
-
-class Mark(NamedTuple):
-    """Names one write of one writer, such as a stream's batch, so that a retry is recognised."""
-
-    writer: str
-    step: int | str
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its data folders and the last step of each writer."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    steps: dict[str, int | str] = field(default_factory=dict)
-    table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def includes(self, mark: Mark | None) -> bool:
-        """Whether ``mark`` is its writer's latest write."""
-        return mark is not None and self.steps.get(mark.writer) == mark.step
-
-
-class Versions:
-    """The numbered files that say which data folders make up a table."""
-
-    def __init__(self, spark: SparkSession, table_path: str):
-        self._folder = Folder(spark, f"{table_path}/_versions")
-
-    def latest(self) -> Version:
-        """The current state; version 0 is the empty table."""
-        names = self._folder.names()
-        return Version(**json.loads(self._folder.read_text(names[-1]))) if names else Version()
-
-    def switch(self, add: Sequence[str], drop: Sequence[str], mark: Mark | None = None) -> None:
-        """Exchange folders in one step, keeping whatever other writers have added meanwhile."""
-        dropped = set(drop)
-        while True:
-            latest = self.latest()
-            if not dropped.issubset(latest.folders):
-                raise ConcurrentRewriteError(f"{self._folder.path} changed during this job")
-            folders = [name for name in latest.folders if name not in dropped] + list(add)
-            steps = latest.steps | ({mark.writer: mark.step} if mark else {})
-            version = Version(latest.number + 1, folders, steps, latest.table_id)
-            if self._folder.create_text(f"{version.number:012d}.json", json.dumps(vars(version))):
-                return
+# Streams let this many small writes gather in a table before they combine them.
+MAX_SMALL_WRITES = 32
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Table:
@@ -88,9 +35,14 @@ class Table:
         """The current state, to read from and later replace."""
         return self._versions.latest()
 
+    def data_paths(self, version: Version | None = None) -> list[str]:
+        """The Parquet folders of one state, by default the current one. Any tool can read them."""
+        folders = (version or self.version()).folders
+        return [name if "/" in name else f"{self.path}/{name}" for name in folders]
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one state, by default the current one. Later writes don't change them."""
-        paths = [f"{self.path}/{name}" for name in (version or self.version()).folders]
+        paths = self.data_paths(version)
         if not paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -100,40 +52,59 @@ class Table:
         if not self.version().includes(mark):
             self._versions.switch(add=[self._write(rows)], drop=[], mark=mark)
 
+    def attach(self, paths: Sequence[str]) -> None:
+        """Add the rows of Parquet files or folders that lie elsewhere, without copying them.
+
+        The table only ever reads them, and needs them until it is next replaced.
+        """
+        absolute = [Folder(self.spark, path).absolute_path() for path in paths]
+        self._versions.switch(add=absolute, drop=[])
+
     def replace(self, rows: DataFrame, mark: Mark | None = None, of: Version | None = None) -> None:
         """Put ``rows`` in place of those of version ``of``; rows appended since then stay."""
         version = of or self.version()
         if not version.includes(mark):
             self._versions.switch(add=[self._write(rows)], drop=version.folders, mark=mark)
 
-    def compact(self) -> None:
-        """Rewrite many small appends as well-sized files."""
+    def combine_small_writes(
+        self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Once many writes have gathered, rewrite them as one with well-sized files.
+
+        A write that is larger than all later ones together stays, so the cost follows the recent
+        rows rather than the size of the table.
+        """
         version = self.version()
-        if len(version.folders) > 1:
-            self.replace(self.read(version).hint("rebalance"), of=version)
+        if len(version.folders) < MAX_SMALL_WRITES:
+            return
+        sizes = [Folder(self.spark, path).size() for path in self.data_paths(version)]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), 0)
+        recent = dataclasses.replace(version, folders=version.folders[first:])
+        with suppress(ConcurrentRewriteError):
+            self.replace(condense(self.read(recent)).hint("rebalance"), of=recent)
 
     def obsolete(self) -> list[str]:
-        """Folders that are no part of the table, for clean-up while no job is using it."""
+        """Paths that are no part of the table any more, for clean-up while no job is using it."""
         unused = set(Folder(self.spark, self.path).names()).difference(self.version().folders)
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        given = [column for column in self.schema if column.name in rows.columns]
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in given])
-        typed.write.parquet(f"{self.path}/{name}")
+        found = {column.name: column.dataType for column in rows.schema}
+        given = [column for column in self.schema if column.name in found]
+        typed = [
+            c.name if found[c.name] == c.dataType else F.col(c.name).cast(c.dataType) for c in given
+        ]
+        rows.select(typed).write.parquet(f"{self.path}/{name}")
         return name
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
-    Changes are appended and a key's latest one counts; every so often they are folded into one
-    write. Only one job at a time may write to it.
+    Changes are appended and a key's latest one counts. Only one job at a time may write to it.
     """
 
-    MAX_UNFOLDED_WRITES = 32
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.schema = schema
         self.key = list(key)
@@ -143,25 +114,30 @@ class KeyedTable:
         """The current state."""
         return self._changes.version()
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The latest row of every key. Filters on key columns reach the Parquet scan."""
-        version = version or self.version()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of those that match ``keys`` in its key columns.
+
+        Filters on key columns reach the Parquet scan.
+        """
+        version = self.version()
         rows = self._changes.read(version)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         if len(version.folders) > 1:
-            values = [name for name in rows.columns if name not in self.key]
-            rows = rows.groupBy(self.key).agg(*[F.max_by(v, "_sequence").alias(v) for v in values])
+            rows = self._latest(rows)
         return rows.filter(~F.col("_removed")).select(self.schema.names)
 
     def upsert(
         self, rows: DataFrame, mark: Mark | None = None, remove_where: Column | None = None
     ) -> None:
         """Add or replace the rows of these distinct keys, or remove them where asked to."""
-        version = self.version()
-        if len(version.folders) >= self.MAX_UNFOLDED_WRITES:
-            self._changes.replace(_as_changes(self.read(version), version.number), of=version)
-        self._changes.append(_as_changes(rows, version.number + 1, remove_where), mark)
-
-
-def _as_changes(rows: DataFrame, sequence: int, removed: Column | None = None) -> DataFrame:
-    removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
-    return rows.withColumns({"_sequence": F.lit(sequence), "_removed": removed})
+        self._changes.combine_small_writes(self._latest)
+        bookkeeping = {
+            "_sequence": F.lit(self.version().number + 1),
+            "_removed": F.lit(False) if remove_where is None else remove_where.eqNullSafe(True),
+        }
+        self._changes.append(rows.withColumns(bookkeeping), mark)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.key]
+        return changes.groupBy(self.key).agg(*[F.max_by(v, "_sequence").alias(v) for v in values])

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.operators.documents import order_facts
-from orderflow.operators.messages import ACCEPTED, decode_messages, with_doc_id
+from orderflow.operators.messages import ACCEPTED, decode_messages, screen_messages, with_doc_id
 from orderflow.schemas import DOCUMENT, INT, POSITION
 from orderflow.sources.collection import DocumentCollection
-from orderflow.sources.table import Mark, Table
+from orderflow.sources.table import Table
 from orderflow.sources.topics import StartingPosition, Topic
+from orderflow.sources.versions import Mark
 from orderflow.streaming.runner import AT_ONCE, Trigger, start_stream, with_computed_batch
 
 STORED_COLUMNS = ["doc_id", *DOCUMENT.names, *POSITION.names]
@@ -17,16 +17,11 @@ STORED_COLUMNS = ["doc_id", *DOCUMENT.names, *POSITION.names]
 RESEND_SALTS = 1024
 
 
-def document_stream(
+def message_stream(
     topic: Topic, checkpoint: str, start: StartingPosition = "earliest"
 ) -> DataFrame:
-    """The topic's messages with their documents and ids."""
-    return with_doc_id(decode_messages(topic.stream(checkpoint, start)), topic.name)
-
-
-def order_stream(topic: Topic, checkpoint: str) -> DataFrame:
-    """The topic's messages in the flat view that the batch reports use."""
-    return order_facts(document_stream(topic, checkpoint))
+    """The topic's messages, each with the ``doc_id`` of its document."""
+    return with_doc_id(topic.stream(checkpoint, start), topic.name)
 
 
 def start_ingest(
@@ -42,25 +37,34 @@ def start_ingest(
     ``start="latest"`` skips the backlog on the very first start; later starts go on from the
     checkpoint. ``run_no`` is stored with each document, to tell which start brought it in.
     """
-    documents = document_stream(topic, checkpoint, start).select(
+    documents = decode_messages(message_stream(topic, checkpoint, start)).select(
         *STORED_COLUMNS, F.lit(run_no).cast(INT).alias("run_no")
     )
     return start_stream(documents, live.append, checkpoint, trigger)
 
 
 def start_screened_ingest(
-    topic: Topic, live: Table, quarantine: Table, checkpoint: str, trigger: Trigger = AT_ONCE
+    topic: Topic,
+    live: Table | DocumentCollection,
+    quarantine: Table,
+    checkpoint: str,
+    trigger: Trigger = AT_ONCE,
+    start: StartingPosition = "earliest",
 ) -> StreamingQuery:
-    """Append accepted documents to ``live`` and all other messages, unchanged, to ``quarantine``."""
+    """Append accepted documents to ``live``, and all other messages, unchanged, to ``quarantine``.
+
+    Both writes carry the batch's mark, so after a stop between them only the second is made up.
+    """
+    is_accepted = F.col("outcome") == ACCEPTED
 
     @with_computed_batch
     def route(batch: DataFrame, mark: Mark) -> None:
-        live.append(batch.filter(is_accepted), mark)
+        live.append(batch.filter(is_accepted).select(STORED_COLUMNS), mark)
         quarantine.append(batch.filter(~is_accepted), mark)
+        quarantine.combine_small_writes()
 
-    is_accepted = F.col("outcome") == ACCEPTED
-    documents = document_stream(topic, checkpoint)
-    slim = documents.withColumn("value", F.when(~is_accepted, F.col("value")))
+    screened = screen_messages(message_stream(topic, checkpoint, start))
+    slim = screened.withColumn("value", F.when(~is_accepted, F.col("value")))
     return start_stream(slim, route, checkpoint, trigger)
 
 
@@ -82,6 +86,13 @@ def start_deduplicating_ingest(
     topic: Topic, live: Table, checkpoint: str, trigger: Trigger = AT_ONCE
 ) -> StreamingQuery:
     """Append each distinct message that has an order number once, also across restarts."""
-    numbered = document_stream(topic, checkpoint).filter(F.col("order_info.order_id").isNotNull())
-    distinct = without_resends(numbered, *STORED_COLUMNS)
-    return start_stream(distinct, with_computed_batch(live.append), checkpoint, trigger)
+
+    def store(batch: DataFrame, mark: Mark) -> None:
+        if live.version().includes(mark):
+            # A replayed batch is stored already, but its state is saved only if it is computed.
+            batch.count()
+        live.append(batch, mark)
+
+    documents = decode_messages(message_stream(topic, checkpoint))
+    numbered = documents.filter(F.col("order_info.order_id").isNotNull())
+    return start_stream(without_resends(numbered, *STORED_COLUMNS), store, checkpoint, trigger)

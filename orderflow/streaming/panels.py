@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import dashboard
 from orderflow.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
-from orderflow.sources.table import Mark
+from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
 
 
@@ -13,6 +13,7 @@ class KpiTotals(StreamView):
     """Headline figures of the streamed orders plus the archive's summaries."""
 
     name = "stream_kpi_totals"
+    facts = ("total_amount", "status")
     schema = record(
         total_orders=LONG,
         total_revenue=DOUBLE,
@@ -33,6 +34,7 @@ class PaymentBreakdown(StreamView):
     """Orders and share per payment type."""
 
     name = "stream_payment_breakdown"
+    facts = ("payment_type",)
     schema = record(payment_type=TEXT, order_count=LONG, share=DOUBLE)
     output_mode = "complete"
 
@@ -47,6 +49,7 @@ class TopProducts(StreamView):
     """The best-selling names. State is kept by product, so renaming one takes effect at once."""
 
     name = "stream_top_products"
+    facts = ("line_product_id", "line_quantity")
     schema = record(name=TEXT, units=LONG, rank_no=INT)
     output_mode = "complete"
 
@@ -61,6 +64,7 @@ class DeliveryTimeline(StreamView):
     """Orders per hour and status. There is no watermark: a late order corrects its past hour."""
 
     name = "stream_delivery_timeline"
+    facts = ("order_time", "status")
     schema = record(hour_start=TIME, status=TEXT, order_count=LONG)
     key = ("hour_start", "status")
     output_mode = "update"
@@ -76,6 +80,7 @@ class OrdersByCourier(StreamView):
     """Orders per listed courier."""
 
     name = "stream_orders_by_courier"
+    facts = ("courier_id",)
     schema = record(courier_id=LONG, name=TEXT, order_count=LONG)
     output_mode = "complete"
 
@@ -93,6 +98,7 @@ class OrdersByWarehouse(StreamView):
     """
 
     name = "stream_orders_by_warehouse"
+    facts = ("line_product_id",)
     schema = record(location=TEXT, line_count=LONG, order_count=LONG)
 
     def transform(self, orders: DataFrame) -> DataFrame:

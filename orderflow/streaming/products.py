@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.documents import order_lines
 from orderflow.operators.inventory import demand_lines
 from orderflow.schemas import LONG, record
-from orderflow.sources.table import Mark
 from orderflow.sources.topics import Topic
+from orderflow.sources.versions import Mark
 from orderflow.streaming.ingest import without_resends
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger
 from orderflow.streaming.view import StreamView
@@ -18,6 +18,7 @@ class StockLevels(StreamView):
     """The inventory at the first start, less the streamed orders. Resent messages count once."""
 
     name = "stream_stock_levels"
+    facts = ("line_product_id", "line_quantity")
     schema = record(product_id=LONG, units_ordered=LONG, stock_left=LONG)
     key = ("product_id",)
 
@@ -29,12 +30,11 @@ class StockLevels(StreamView):
         return super().start(topic, trigger)
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        distinct = without_resends(orders, "line_product_id", "line_quantity")
-        return demand_lines(distinct).select("product_id", "quantity")
+        return demand_lines(without_resends(orders, *self.facts)).select("product_id", "quantity")
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         taken = batch.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-        changed = self.read().join(taken, "product_id")
+        changed = self.table.read(taken.select("product_id")).join(taken, "product_id")
         levels = {
             "units_ordered": F.col("units_ordered") + F.col("units"),
             "stock_left": F.col("stock_left") - F.col("units"),
@@ -51,6 +51,7 @@ class HotProducts(StreamView):
     """
 
     name = "stream_hot_products"
+    facts = ("line_product_id",)
     schema = record(product_id=LONG, line_estimate=LONG, total_lines=LONG)
     output_mode = "complete"
     min_share = 0.0075
@@ -65,6 +66,6 @@ class HotProducts(StreamView):
         )
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        rows = batch.select(F.inline("frequent").alias("product_id", "line_estimate"), "total_lines")
+        frequent = F.inline("frequent").alias("product_id", "line_estimate")
         is_hot = F.col("line_estimate") >= F.col("total_lines") * self.min_share
-        self.table.replace(rows.filter(is_hot), mark)
+        self.table.replace(batch.select(frequent, "total_lines").filter(is_hot), mark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.sources.folder import Folder
-from orderflow.sources.table import Mark
+from orderflow.sources.versions import Mark
 
 Trigger = Mapping[str, str | bool]
 BatchWriter = Callable[[DataFrame, Mark], None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import total
 from orderflow.functions.times import time_literal
 from orderflow.schemas import DOUBLE, LONG, TIME, record
-from orderflow.sources.table import Mark
+from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
 
 
@@ -21,24 +21,21 @@ class UserSessions(StreamView):
     """
 
     name = "stream_user_sessions"
+    facts = ("user_id", "order_time", "total_amount")
     schema = record(user_id=LONG, first_time=TIME, last_time=TIME, order_count=LONG, revenue=DOUBLE)
     # With the end in the key, the filter for recent sessions reaches the Parquet scan.
     key = ("user_id", "last_time")
     max_gap = timedelta(minutes=30)
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        dated = orders.dropna(subset=["user_id", "order_time"])
-        return dated.select("user_id", "order_time", "total_amount")
+        return orders.dropna(subset=["user_id", "order_time"]).select(*self.facts)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         earliest = batch.agg(F.min("order_time")).first()[0]
         if earliest is None:
             return
-        stored = (
-            self.read()
-            .filter(F.col("last_time") >= time_literal(earliest) - self.max_gap)
-            .join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        )
+        is_in_reach = F.col("last_time") >= time_literal(earliest) - self.max_gap
+        stored = self.table.read(batch.select("user_id").distinct()).filter(is_in_reach)
         spans = self._spans(batch).withColumn("is_new", F.lit(True))
         merged = self._merge(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
         self.table.upsert(merged, mark, remove_where=F.col("absorbed"))

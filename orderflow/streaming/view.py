@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderflow.operators.messages import message_facts
 from orderflow.sources.store import Store, load_table
-from orderflow.sources.table import KeyedTable, Mark, Table
+from orderflow.sources.table import KeyedTable, Table
 from orderflow.sources.topics import Topic
-from orderflow.streaming.ingest import order_stream
+from orderflow.sources.versions import Mark
+from orderflow.streaming.ingest import message_stream
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger, start_stream, with_computed_batch
 
 
 class StreamView(ABC):
     """A table in ``store`` that follows the order topic and goes on from its checkpoint.
 
-    Dimensions come from ``data_dir``, by default the store itself, and are read anew for every
-    batch. A view with a ``key`` upserts the rows that a batch changes; one without replaces or
-    appends to its table.
+    Only the ``facts`` that a view names are decoded from the messages. Dimensions come from
+    ``data_dir``, by default the store itself, and are read anew for every batch. A view with a
+    ``key`` upserts the rows that a batch changes; one without replaces or appends to its table.
     """
 
     name: ClassVar[str]
+    facts: ClassVar[tuple[str, ...]]
     schema: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
@@ -45,7 +48,7 @@ class StreamView(ABC):
     def start(self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS) -> StreamingQuery:
         """Start following ``topic``, or go on where the last start ended."""
         checkpoint = self.store.checkpoint(self.name)
-        stream = self.transform(order_stream(topic, checkpoint))
+        stream = self.transform(message_facts(message_stream(topic, checkpoint), self.facts))
         write = with_computed_batch(self.write)
         return start_stream(stream, write, checkpoint, trigger, self.output_mode)
 

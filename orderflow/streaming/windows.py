@@ -1,6 +1,7 @@
 """Totals over windows of order time."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import total
 from orderflow.functions.times import hour_start, time_literal
 from orderflow.schemas import DOUBLE, LONG, MESSAGE, TIME, record
-from orderflow.sources.table import Mark, Table
+from orderflow.sources.table import Table
+from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
 
 
@@ -16,6 +18,7 @@ class SlidingRevenue(StreamView):
     """Orders and revenue of the last hour, every quarter of an hour. Late orders count too."""
 
     name = "stream_sliding_revenue"
+    facts = ("order_time", "total_amount")
     schema = record(window_start=TIME, order_count=LONG, revenue=DOUBLE, max_amount=DOUBLE)
     key = ("window_start",)
     output_mode = "update"
@@ -39,16 +42,17 @@ class ClosedHours(StreamView):
     """
 
     name = "stream_closed_hours"
+    facts = ("order_time", "total_amount")
     schema = record(hour_start=TIME, order_count=LONG, revenue=DOUBLE)
     closes_after = timedelta(hours=3)
 
-    @property
+    @cached_property
     def late_messages(self) -> Table:
         """The messages that came after their hour had closed."""
         path = self.store.path(f"{self.name}_late")
         return Table(self.spark, path, record(MESSAGE, hour_start=TIME))
 
-    @property
+    @cached_property
     def open_hours(self) -> Table:
         """The totals so far of the hours still open, and a row without hour that has the clock."""
         path = self.store.path(f"{self.name}_open")
@@ -86,3 +90,5 @@ class ClosedHours(StreamView):
         self.late_messages.append(batch.filter(is_late), mark)
         self.table.append(hours.filter(closing <= clock), mark)
         self.open_hours.replace(still_open, mark)
+        for table in (self.late_messages, self.table):
+            table.combine_small_writes()
