@@ -39,3 +39,8 @@ def value_statistics(amount: Column | str) -> list[Column]:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """A non-null ``value`` moved into the range from ``low`` to ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def usable_discount(otherwise: float | None = 0.0) -> Column:
+    """An order's ``discount`` if it is a fraction from 0 to 1, else ``otherwise``."""
+    return F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(otherwise)

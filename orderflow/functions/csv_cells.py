@@ -1,5 +1,7 @@
 """Strict reading of CSV records that take one line each."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,4 +32,7 @@ def typed_cell(cell: Column, declared: T.DataType) -> Column:
     """A text cell as its declared type; null if it doesn't spell a value of that type."""
     if declared == TEXT:
         return cell
-    return F.when(cell.rlike(rf"\A{_SPELLINGS[declared]}\z"), cell.try_cast(declared))
+    value, fits = cell.try_cast(declared), cell.rlike(rf"\A{_SPELLINGS[declared]}\z")
+    if declared == DOUBLE:
+        fits &= F.abs(value) < math.inf
+    return F.when(fits, value)

@@ -43,15 +43,19 @@ def read_json(
     object (or array, if one is declared). With ``report_types`` it is ``WRONG_TYPE`` if a
     declared number, object or array holds something else. Otherwise it is null.
     """
-    envelope = record(_values=T.ArrayType(declared), _end=BOOLEAN, _error=TEXT)
-    enclosed = F.concat(F.lit('{"_values":['), text, F.lit('],"_end":true}'))
+    # Spark stops reading after the first value. Enclosing the text between two members named after
+    # its hash, which it can't contain itself, shows whether anything else came with that value.
+    envelope = record(_box=T.MapType(TEXT, declared), _error=TEXT)
+    first = F.hex(F.xxhash64(text))
+    last = F.concat(first, F.lit("."))
+    parts = ('{"_box":{"', first, '":', text, ',"', last, '":null}}')
+    enclosed = F.concat(*map(F.lit, parts))
 
     def choose(attempt: Column) -> Column:
-        content = F.get(attempt["_values"], 0)
+        content = F.get(F.map_values(attempt["_box"]), 0)
         clean = (
             attempt["_error"].isNull()
-            & attempt["_end"]
-            & (F.array_size(attempt["_values"]) == 1)
+            & (F.map_keys(attempt["_box"]) == F.array(first, last))
             & content.isNotNull()
             & ~_has_doubtful_text(content, declared)
             & F.is_valid_utf8(text)
@@ -65,8 +69,7 @@ def read_json(
 def parse_json(text: Column) -> Column:
     """The variant of ``text`` if that is exactly one complete UTF-8 JSON value, else null.
 
-    Spark stops reading after the first value. Putting the text in an array, with its own hash as
-    the second element, shows whether anything else came in between.
+    The text goes into an array before its own hash, which must come out as the second element.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast(TEXT), F.lit("]"))

@@ -1,6 +1,7 @@
 """The archive run, and the purge and restore that go with it."""
 
 import logging
+import operator
 import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -14,6 +15,7 @@ from orderflow.operators.documents import is_flagged, order_date
 from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
 from orderflow.schemas import STORED_ORDER
+from orderflow.session import concurrently
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark
@@ -64,9 +66,9 @@ class ArchiveReport:
 
 
 class ArchiveRun:
-    """One run over one state of the live table: the decision, then three writes in order.
+    """One run over one state of the live table: the decision, three writes and a switch.
 
-    The run is finished once the live table is replaced. If it stops before that, the next run
+    The run is finished once the live table is switched. If it stops before that, the next run
     archives only the documents still missing and replaces the unfinished run's summary.
     """
 
@@ -106,14 +108,20 @@ class ArchiveRun:
         summary_id = f"after-{self._version.steps.get(ARCHIVE_WRITER, self._version.table_id)}"
         record_summary(self._store.summaries, self._chosen, self._run_date, summary_id)
 
-    def finish(self, mark: Mark) -> None:
-        """Replace the live table. The choice is a condition on each row, so no join is needed."""
+    def stage_live_table(self) -> str:
+        """Write the next live table. The choice is a condition on each row, so it takes no join."""
         rows, archived = self._dated, self._is_chosen
         if self._policy.purge:
             rows = rows.filter(~self._is_chosen)
         if self._policy.skip_flagged:
             archived |= is_flagged()
-        self._store.live.replace(rows.withColumn("archived", archived), mark, of=self._version)
+        return self._store.live.stage(rows.withColumn("archived", archived))
+
+    def complete(self, mark: Mark) -> None:
+        """Do the writes side by side. No row is flagged or purged unless all three succeed."""
+        writes = (self.copy_to_archive, self.summarise, self.stage_live_table)
+        *_, staged = concurrently(self._store.spark, operator.call, writes)
+        self._store.live.switch_to(staged, self._version, mark)
 
 
 def run_archive(
@@ -129,9 +137,7 @@ def run_archive(
         return None
     run = ArchiveRun(store, run_date, policy)
     if run.report.archived_rows:
-        run.copy_to_archive()
-        run.summarise()
-        run.finish(mark)
+        run.complete(mark)
     log.info("Archive run for %s: %s", run_date, run.report)
     return run.report
 

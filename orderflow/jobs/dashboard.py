@@ -4,20 +4,19 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from orderflow.operators.dashboard import all_panels
 from orderflow.operators.documents import order_facts
-from orderflow.sources.store import load_tables
+from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
+from orderflow.session import materialize
+from orderflow.sources.store import LIVE, load_tables
 from orderflow.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, panels: Table) -> None:
-    """Compute all panels from one state of the tables and replace the last refresh in one step."""
-    live, summaries, products, couriers, warehouses = load_tables(
-        spark, data_dir, "live_orders", "archive_summaries", "products", "couriers", "warehouses"
-    )
+    """Compute all panels from one pass over the live table, and replace the last refresh."""
+    live, summaries, *dimensions = load_tables(spark, data_dir, LIVE, *PANEL_TABLES)
     if summaries.isEmpty() and live.isEmpty():
         log.warning("%s has neither live orders nor archive summaries", data_dir)
-    rows = all_panels(order_facts(live), summaries, products, couriers, warehouses)
-    panels.replace(rows.hint("rebalance"))
+    counts = materialize(tally(order_facts(live)))
+    panels.replace(all_panels(counts, summaries, *dimensions).hint("rebalance"))

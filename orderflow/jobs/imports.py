@@ -50,7 +50,9 @@ def import_order_files(store: Store, path: str) -> RecordCounts:
 
 def import_order_lines(store: Store, lines: DataFrame) -> RecordCounts:
     """Append the orders in these CSV lines to the live table, except those already in it."""
-    valid, counts = _set_rejects_apart(store, LIVE, csv_records.parse_order_lines(lines))
+    # Parsing costs far more than a shuffle, and one compressed file is read by one task.
+    records = csv_records.parse_order_lines(lines.hint("rebalance"))
+    valid, counts = _set_rejects_apart(store, LIVE, records)
     import_documents(store, valid)
     return counts
 

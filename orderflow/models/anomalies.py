@@ -2,11 +2,12 @@
 
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.arrays import sum_of_counts
+from orderflow.functions.amounts import clamp, usable_discount
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate, row_counter
@@ -16,10 +17,15 @@ from orderflow.operators.ordering import accumulate, row_counter
 MIN_SPREADS = {"amount": 0.25, "lines": 0.25, "units": 0.25, "discount": 0.05, "pricing": 0.25}
 # The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
 DECILE_RANGE = 2.563
+# A trait counts as no farther out than this, so even an infinite amount has a finite score.
+TRAIT_LIMIT = 50
 
 
-def _signed_log(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value))
+class Norm(NamedTuple):
+    """The usual value of a trait and its standard deviation."""
+
+    centre: float
+    spread: float
 
 
 def order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,42 +33,54 @@ def order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     ``pricing`` compares the amount with the list prices less the discount, if all are known.
     """
-    lines = order_lines(orders, "product_id", "quantity").select("doc_id", "product_id", "quantity")
-    value = F.col("price") * F.col("quantity")
-    listed = (
-        lookup(lines, products.select("product_id", "price"), ["product_id"])
-        .groupBy("doc_id")
-        .agg(F.sum(value).alias("list_value"), F.count(value).alias("priced_lines"))
-    )
-    discount = F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(0)
-    fair = F.when(F.col("priced_lines") == F.col("line_count"), F.col("list_value") * (1 - discount))
+    order = ["doc_id", "total_amount", "line_count", "discount"]
+    lines = order_lines(orders, "product_id", "quantity", keep_empty=True)
+    lines = lines.select(*order, "product_id", "quantity")
+    list_value = F.col("price") * F.col("quantity")
+    all_priced = F.count(list_value) == F.col("line_count")
+    fair = F.when(all_priced, F.sum(list_value) * (1 - usable_discount()))
     amount = _signed_log(F.col("total_amount"))
-    return orders.join(listed, "doc_id", "left").select(
-        "doc_id",
-        "total_amount",
-        "line_count",
-        amount.alias("amount"),
-        F.log1p("line_count").alias("lines"),
-        _signed_log(sum_of_counts("line_quantity")).alias("units"),
-        "discount",
-        (amount - _signed_log(fair)).alias("pricing"),
+    return (
+        lookup(lines, products.select("product_id", "price"), ["product_id"], "left")
+        .groupBy(order)
+        .agg(
+            amount.alias("amount"),
+            F.log1p("line_count").alias("lines"),
+            _signed_log(F.sum("quantity")).alias("units"),
+            (amount - _signed_log(fair)).alias("pricing"),
+        )
+    )
+
+
+def learn_norms(traits: DataFrame) -> dict[str, Norm]:
+    """The norm of each of the ``order_traits``, from deciles, which a few oddities don't move.
+
+    They are taken from counts per hundredth, of which ``TRAIT_LIMIT`` allows only so many.
+    """
+    deciles = (
+        traits.unpivot([], list(MIN_SPREADS), "trait", "value")
+        .groupBy("trait", F.rint(_limited("value") * 100).alias("hundredths"))
+        .count()
+        .groupBy("trait")
+        .agg(F.percentile(F.col("hundredths") / 100, [0.1, 0.5, 0.9], F.col("count")))
     )
+    learned = dict(deciles.collect())
+    norms = {}
+    for name, min_spread in MIN_SPREADS.items():
+        low, centre, high = learned.get(name) or (0, 0, 0)
+        norms[name] = Norm(centre, max((high - low) / DECILE_RANGE, min_spread))
+    return norms
 
 
 def rank_unusual(orders: DataFrame, normal_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Score every order by its distance from the normal one, in standard deviations.
 
-    Centre and spread come from quantiles, which the oddities among ``normal_orders`` don't move.
     ``main_reason`` is the trait that lies farthest out; unknown traits count as normal.
     """
-    names = list(MIN_SPREADS)
-    quantiles = order_traits(normal_orders, products).approxQuantile(names, [0.1, 0.5, 0.9], 0.001)
-    distances = {}
-    for name, learned in zip(names, quantiles, strict=True):
-        low, centre, high = learned or (0, 0, 0)
-        spread = max((high - low) / DECILE_RANGE, MIN_SPREADS[name])
-        distances[name] = F.coalesce(F.abs(F.col(name) - centre) / spread, F.lit(0.0))
-
+    distances = {
+        name: F.coalesce(F.abs(_limited(name) - norm.centre) / norm.spread, F.lit(0.0))
+        for name, norm in learn_norms(order_traits(normal_orders, products)).items()
+    }
     score = F.sqrt(reduce(add, [distance**2 for distance in distances.values()]))
     farthest = F.greatest(
         *[F.struct(far.alias("far"), F.lit(name).alias("name")) for name, far in distances.items()]
@@ -78,3 +96,11 @@ def rank_unusual(orders: DataFrame, normal_orders: DataFrame, products: DataFram
     )
     ranked = accumulate(scored, [], ["descending", "doc_id"], {"rank_no": row_counter()})
     return ranked.drop("descending")
+
+
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _limited(trait: str) -> Column:
+    return F.when(F.col(trait).isNotNull(), clamp(F.col(trait), -TRAIT_LIMIT, TRAIT_LIMIT))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.amounts import usable_discount
 from orderflow.session import materialize
 
 # K-means can end in a poor local optimum, so it is tried with other seeds until the segments
@@ -17,14 +18,13 @@ MIN_SPREAD = 1e-12
 
 def buyer_profiles(orders: DataFrame) -> DataFrame:
     """Per buyer: the number of orders, their mean lines and their mean valid discount."""
-    discount = F.when(F.col("discount").between(0, 1), F.col("discount"))
     return (
         orders.dropna(subset="user_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("order_count"),
             F.avg("line_count").alias("avg_lines"),
-            F.coalesce(F.avg(discount), F.lit(0.0)).alias("avg_discount"),
+            F.coalesce(F.avg(usable_discount(otherwise=None)), F.lit(0.0)).alias("avg_discount"),
         )
     )
 

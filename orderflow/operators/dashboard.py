@@ -4,9 +4,7 @@ Counting is kept apart from finishing (joins, shares, ranks), so the streaming p
 same counts on the order stream and finish them once per batch.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import money_text, ratio, total
@@ -14,7 +12,7 @@ from orderflow.functions.times import hour_start
 from orderflow.operators.catalog import product_locations
 from orderflow.operators.documents import is_flagged, order_lines
 from orderflow.operators.joins import lookup
-from orderflow.schemas import DELIVERED, DOUBLE, PENDING, TEXT
+from orderflow.schemas import DELIVERED, PENDING
 
 TOP_PRODUCTS = 10
 
@@ -133,33 +131,3 @@ def orders_by_warehouse(orders: DataFrame, products: DataFrame, warehouses: Data
         .groupBy("location")
         .agg(F.count("*").alias("line_count"), F.count_distinct("doc_id").alias("order_count"))
     )
-
-
-def all_panels(
-    orders: DataFrame,
-    summaries: DataFrame,
-    products: DataFrame,
-    couriers: DataFrame,
-    warehouses: DataFrame,
-) -> DataFrame:
-    """All six panels as rows of ``panel``, ``label`` and ``amount``."""
-
-    def panel(name: str, rows: DataFrame, label: Column, amount: str) -> DataFrame:
-        return rows.select(
-            F.lit(name).alias("panel"),
-            label.cast(TEXT).alias("label"),
-            F.col(amount).cast(DOUBLE).alias("amount"),
-        )
-
-    kpis = headline(live_totals(orders), summaries).unpivot([], None, "figure", "amount")
-    hour = F.substring(F.col("hour_start").cast(TEXT), 1, len("yyyy-MM-dd HH"))
-    locations = orders_by_warehouse(orders, products, warehouses)
-    panels = [
-        panel("kpi", kpis, F.replace("figure", F.lit("_count")), "amount"),
-        panel("payment", payment_breakdown(orders), F.col("payment_type"), "order_count"),
-        panel("product", top_products(orders, products), F.col("name"), "units"),
-        panel("timeline", delivery_timeline(orders), F.concat_ws(" ", hour, "status"), "order_count"),
-        panel("courier", orders_by_courier(orders, couriers), F.col("courier_id"), "order_count"),
-        panel("warehouse", locations, F.col("location"), "line_count"),
-    ]
-    return reduce(DataFrame.unionByName, panels)

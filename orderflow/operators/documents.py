@@ -110,10 +110,14 @@ def _fact(name: str) -> Column:
     return (parse_time(field) if name.endswith("_time") else field).alias(name)
 
 
-def order_lines(orders: DataFrame, *fields: str) -> DataFrame:
-    """One row per line, adding those of ``product_id``, ``quantity``, ``price`` that are named."""
+def order_lines(orders: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
+    """One row per line, adding those of ``product_id``, ``quantity``, ``price`` that are named.
+
+    With ``keep_empty``, an order without lines gives one row in which they are null.
+    """
     zipped = F.arrays_zip(*[f"line_{name}" for name in fields])
-    return orders.select("*", F.inline(zipped).alias(*fields))
+    lines = F.inline_outer(zipped) if keep_empty else F.inline(zipped)
+    return orders.select("*", lines.alias(*fields))
 
 
 def count_elements(rows: DataFrame, array: str, name: str, weight: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.amounts import total
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.amounts import cents, total, value_statistics
+from orderflow.functions.amounts import cents, total, usable_discount, value_statistics
 from orderflow.functions.times import month_label
 from orderflow.operators.documents import order_lines
 from orderflow.operators.ordering import accumulate, row_counter
@@ -39,7 +39,6 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
 
 def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue after discount, cost and margin per month and category; null marks a subtotal."""
-    discount = F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(0)
     dated = orders.withColumn("order_month", month_label(F.col("order_time")))
     sold = (
         order_lines(dated, "product_id", "quantity", "price")
@@ -47,7 +46,7 @@ def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("order_month", "product_id")
         .agg(
             F.sum("quantity").alias("units"),
-            F.sum(F.col("price") * F.col("quantity") * (1 - discount)).alias("revenue"),
+            F.sum(F.col("price") * F.col("quantity") * (1 - usable_discount())).alias("revenue"),
         )
     )
     return (

@@ -19,8 +19,19 @@ def _drained(kind: type[StreamView], spark: SparkSession, data_dir: str) -> Data
     return view.read()
 
 
+def stream_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six panels of the streamed orders, in the layout of ``dashboard_refresh``.
+
+    One stream instead of six: the topic is read once, and the panels always show the same moment.
+    """
+    return _drained(panels.AllPanels, spark, data_dir)
+
+
 def stream_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the streamed orders plus the archive's summaries."""
+    """Headline figures of the streamed orders plus the archive's summaries.
+
+    Every message counts as an order, as it does in the live table, even a broken or resent one.
+    """
     return _drained(panels.KpiTotals, spark, data_dir)
 
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cycle repeats more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording each expression's call site costs a stream more time than its small batches do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Recognising resent orders takes state that outgrows any heap.

@@ -28,11 +28,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parallel blocks; only the blocks' line counts are put in order.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+    # Spark cuts the blocks by the executors that it has, so a second scan might cut them elsewhere.
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
     )
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("size"), F.max("place").alias("last_place")

@@ -50,7 +50,7 @@ class Table:
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, unless the write named by ``mark`` has already happened."""
         if not self.version().includes(mark):
-            self._versions.switch(add=[self._write(rows)], drop=[], mark=mark)
+            self._versions.switch(add=[self.stage(rows)], drop=[], mark=mark)
 
     def attach(self, paths: Sequence[str]) -> None:
         """Add the rows of Parquet files or folders that lie elsewhere, without copying them.
@@ -64,7 +64,22 @@ class Table:
         """Put ``rows`` in place of those of version ``of``; rows appended since then stay."""
         version = of or self.version()
         if not version.includes(mark):
-            self._versions.switch(add=[self._write(rows)], drop=version.folders, mark=mark)
+            self.switch_to(self.stage(rows), version, mark)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new folder that readers don't see yet, and return its name."""
+        name = uuid.uuid4().hex
+        found = {column.name: column.dataType for column in rows.schema}
+        given = [column for column in self.schema if column.name in found]
+        typed = [
+            c.name if found[c.name] == c.dataType else F.col(c.name).cast(c.dataType) for c in given
+        ]
+        rows.select(typed).write.parquet(f"{self.path}/{name}")
+        return name
+
+    def switch_to(self, staged: str, of: Version, mark: Mark | None = None) -> None:
+        """Put a staged folder in place of the rows of version ``of``."""
+        self._versions.switch(add=[staged], drop=of.folders, mark=mark)
 
     def combine_small_writes(
         self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -88,16 +103,6 @@ class Table:
         unused = set(Folder(self.spark, self.path).names()).difference(self.version().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        found = {column.name: column.dataType for column in rows.schema}
-        given = [column for column in self.schema if column.name in found]
-        typed = [
-            c.name if found[c.name] == c.dataType else F.col(c.name).cast(c.dataType) for c in given
-        ]
-        rows.select(typed).write.parquet(f"{self.path}/{name}")
-        return name
-
 
 class KeyedTable:
     """A table with one row per key, where an upsert costs only as much as the rows it changes.

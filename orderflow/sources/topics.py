@@ -76,6 +76,7 @@ class FolderTopic:
     ):
         self.spark = spark
         self.name = name
+        self.path = path.rstrip("/")
         self._folder = Folder(spark, path)
         self._options = dict(options or {})
 
@@ -83,7 +84,7 @@ class FolderTopic:
         """The messages as a stream. Only stateless jobs can start a folder at ``latest``."""
         self._folder.make()
         # The file source takes a single file only if it is named by a pattern.
-        pattern = f"{self._folder.path[:-1]}[{self._folder.path[-1]}]"
+        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         messages = self.spark.readStream.schema(MESSAGE).options(**self._options).parquet(pattern)
         progress = Folder(self.spark, checkpoint)
         if not progress.has("starting-position"):
@@ -95,11 +96,11 @@ class FolderTopic:
     def read(self) -> DataFrame:
         """The messages that are there now."""
         self._folder.make()
-        return self.spark.read.schema(MESSAGE).parquet(self._folder.path)
+        return self.spark.read.schema(MESSAGE).parquet(self.path)
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have a position and an arrival time."""
-        messages.select(MESSAGE.names).write.mode("append").parquet(self._folder.path)
+        messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Add each row's ``value`` after all earlier messages. Offsets rise but have gaps."""

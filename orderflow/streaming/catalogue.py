@@ -6,6 +6,7 @@ from orderflow.streaming.view import StreamView
 VIEWS: dict[str, type[StreamView]] = {
     view.name: view
     for view in (
+        panels.AllPanels,
         panels.KpiTotals,
         panels.PaymentBreakdown,
         panels.TopProducts,

@@ -4,11 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import dashboard
-from orderflow.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
+from orderflow.schemas import DOUBLE, INT, LONG, PANEL_ROW, TEXT, TIME, record
 from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
 
 
+class AllPanels(StreamView):
+    """The whole dashboard from one stream, which decodes each message once for all six panels."""
+
+    name = "stream_dashboard_panels"
+    facts = (
+        "order_time",
+        "total_amount",
+        "payment_type",
+        "status",
+        "courier_id",
+        "line_count",
+        "line_product_id",
+        "line_quantity",
+    )
+    schema = PANEL_ROW
+    output_mode = "complete"
+
+    def transform(self, orders: DataFrame) -> DataFrame:
+        return tally(orders)
+
+    def write(self, batch: DataFrame, mark: Mark) -> None:
+        rows = all_panels(batch, *map(self.load, PANEL_TABLES))
+        self.table.replace(rows.hint("rebalance"), mark)
+
+
 class KpiTotals(StreamView):
     """Headline figures of the streamed orders plus the archive's summaries."""
 
