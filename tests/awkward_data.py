@@ -75,7 +75,11 @@ DIMENSION_CSV = {
         None,
     ],
     "users": ["1,A,a@x.test,Aston,30,2025-01-01", "2,,,,3000000000,", "3,,,,,2025-1-1", "4,,,,,"],
-    "inventory": ["1,1,5,2025-05-02 00:24:00.298858", "2,1,5,2025-05-02", "3,,,2025-05-02 01:00:00"],
+    "inventory": [
+        "1,1,5,2025-05-02 00:24:00.298858",
+        "2,1,5,2025-05-02",
+        "3,,,2025-05-02 01:00:00",
+    ],
     "couriers": ["1,Ann,Coast,4.5,extra"],
     "suppliers": ["1,Unknown kind"],
 }

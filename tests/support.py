@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -43,6 +44,21 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def started_together(request, parameter, check):
+    """Futures of ``check`` for each value that the selected tests of a fixture give ``parameter``.
+
+    Small Spark jobs mostly wait for planning, so running several at once saves minutes.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params[parameter] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {value: pool.submit(check, value) for value in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def line(product_id, quantity=1, price=10.0):
     return {"product_id": product_id, "quantity": quantity, "price": price}
 
@@ -56,8 +72,8 @@ def order(doc_id, time="2025-04-01T12:00:00", amount=10.0, user_id=1, lines=(),
 def message(offset, content, arrival=datetime(2025, 5, 1), partition=0):
     """A message with the given bytes, or with the JSON of a stored order."""
     if isinstance(content, dict):
-        sent = {schemas.WIRE_NAMES.get(name, name): content.get(name) for name in schemas.DOCUMENT.names}
-        content = json.dumps(sent).encode()
+        members = zip(schemas.WIRE_DOCUMENT.names, map(content.get, schemas.DOCUMENT.names))
+        content = json.dumps(dict(members)).encode()
     return {"msg_partition": partition, "msg_offset": offset, "msg_time": arrival, "value": content}
 
 
@@ -74,11 +90,12 @@ def orders_frame(spark, rows):
     return order_facts(frame(spark, rows))
 
 
-def arrive(topic_folder, *messages):
-    """Put one more file of messages into a topic's folder."""
-    Path(topic_folder).mkdir(exist_ok=True)
-    table = arrow_table(messages, schemas.MESSAGE)
-    pq.write_table(table, f"{topic_folder}/{uuid.uuid4().hex}.parquet")
+def arrive(topic, *messages):
+    """Put one more file of messages into a topic's folder. It appears whole."""
+    folder, name = Path(topic.path), f"{uuid.uuid4().hex}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(messages, schemas.MESSAGE), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_tables(folder, **tables):

@@ -1,38 +1,48 @@
-"""Every plan that SQL can state returns what DuckDB computes from that statement."""
+"""Every plan runs on usual, awkward and empty tables, and returns what DuckDB makes of its SQL.
 
-import pytest
+The values of the plans that SQL can't state are checked in the tests of their own modules.
+"""
 
-from orderflow.plans.catalogue import all_plans, stated_in_sql
-from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+import inspect
 
-each_plan = pytest.mark.parametrize("name", stated_in_sql())
+import pytest
 
+from orderflow.plans.catalogue import all_plans, stated_in_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql, settings, started_together
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+SETTINGS_BY_DATA = {"sample_dir": {}, "awkward_dir": CLUSTER_LIKE, "empty_dir": {}}
+ONE_ROW_REPORTS = {"archive_on_size_limit"}
+# Plan nodes that compare all rows with all rows, or that leave the JVM.
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def checks(request, spark):
+    data_dir = request.getfixturevalue(request.param)
 
+    def check(name):
+        result = all_plans()[name](spark, data_dir)
+        if name in stated_in_sql():
+            assert_matches_sql(result, name, data_dir)
+        else:
+            has_rows = request.param != "empty_dir" or name in ONE_ROW_REPORTS
+            assert bool(result.collect()) == has_rows
+        physical_plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in UNSCALABLE_NODES if node in physical_plan]
 
-def check(spark, name, data_dir):
-    assert_matches_sql(all_plans()[name](spark, data_dir), name, data_dir)
+    with settings(spark, SETTINGS_BY_DATA[request.param]):
+        with started_together(request, "name", check) as outcomes:
+            yield outcomes
 
 
-@each_plan
-def test_sample_data(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
+@pytest.mark.parametrize("name", all_plans())
+def test_plan(checks, name):
+    checks[name].result()
 
 
-@each_plan
-def test_awkward_data_without_broadcasts(spark, cluster_like, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_every_statement_belongs_to_a_plan():
+    assert set(stated_in_sql()) <= set(all_plans())
 
 
-@each_plan
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_every_plan_explains_itself():
+    assert not [name for name, plan in all_plans().items() if not inspect.getdoc(plan)]
