@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.arrays import let
-from orderflow.schemas import BOOLEAN, TEXT, record
+from orderflow.schemas import TEXT, record
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
