@@ -279,7 +279,7 @@ def export_dimension(options: Namespace) -> None:
 def publish(options: Namespace) -> None:
     """Send each archived order of a date range to a topic again, in the producer's format."""
     documents = _store(options).archive.read_range(options.first, options.last)
-    _topic(options).publish(encode_documents(documents.dropDuplicates(["doc_id"])))
+    _topic(options).publish(encode_documents(history.each_once(documents)))
 
 
 @command(STORE)

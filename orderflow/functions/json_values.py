@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.arrays import let
-from orderflow.schemas import TEXT, record
+from orderflow.schemas import LONG, TEXT, record
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
@@ -43,33 +43,17 @@ def read_json(
     object (or array, if one is declared). With ``report_types`` it is ``WRONG_TYPE`` if a
     declared number, object or array holds something else. Otherwise it is null.
     """
-    # Spark stops reading after the first value. Enclosing the text between two members named after
-    # its hash, which it can't contain itself, shows whether anything else came with that value.
-    envelope = record(_box=T.MapType(TEXT, declared), _error=TEXT)
-    first = F.hex(F.xxhash64(text))
-    last = F.concat(first, F.lit("."))
-    parts = ('{"_box":{"', first, '":', text, ',"', last, '":null}}')
-    enclosed = F.concat(*map(F.lit, parts))
-
-    def choose(attempt: Column) -> Column:
-        content = F.get(F.map_values(attempt["_box"]), 0)
-        clean = (
-            attempt["_error"].isNull()
-            & (F.map_keys(attempt["_box"]) == F.array(first, last))
-            & content.isNotNull()
-            & ~_has_doubtful_text(content, declared)
-            & F.is_valid_utf8(text)
-        )
-        walked = let(parse_json(text), lambda value: _read_variant(value, declared, report_types))
-        return F.when(clean, _reading(content, F.lit(None).cast(TEXT))).otherwise(walked)
-
-    return let(F.from_json(enclosed, envelope, _STANDARD_JSON), choose)
+    is_array = isinstance(declared, T.ArrayType)
+    trusted = (_trusted_array if is_array else _trusted_object)(text, declared)
+    walked = let(parse_json(text), lambda value: _read_variant(value, declared, report_types))
+    return F.coalesce(F.when(F.is_valid_utf8(text), trusted), walked)
 
 
 def parse_json(text: Column) -> Column:
     """The variant of ``text`` if that is exactly one complete UTF-8 JSON value, else null.
 
-    The text goes into an array before its own hash, which must come out as the second element.
+    Spark stops reading after the first value. Putting the text in an array, with its own hash as
+    the second element, shows whether anything else came in between.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast(TEXT), F.lit("]"))
@@ -122,8 +106,40 @@ def json_type(value: Column) -> Column:
     return let(F.schema_of_variant(value), name)
 
 
-def _reading(content: Column, fault: Column) -> Column:
-    return F.struct(content.alias("content"), fault.alias("fault"))
+def _reading(content: Column, fault: Column | None = None) -> Column:
+    return F.struct(content.alias("content"), F.lit(fault).cast(TEXT).alias("fault"))
+
+
+def _trusted_object(text: Column, declared: T.StructType) -> Column:
+    """The reading by ``from_json``, or null if it may be wrong.
+
+    The text's hash goes in before its last brace, and is seen only if that brace ends the object.
+    """
+    seal = F.xxhash64(text)
+    closing_bytes = F.when(text.endswith("}"), 1).when(text.endswith("}\n"), 2)
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - closing_bytes)
+    sealed = F.concat(unclosed.cast(TEXT), F.lit(',"_seal":'), seal.cast(TEXT), F.lit("}"))
+
+    def trust(parsed: Column) -> Column:
+        is_whole = parsed["_error"].isNull() & (parsed["_seal"] == seal)
+        content = F.struct(*[parsed[name].alias(name) for name in declared.names])
+        return F.when(is_whole & ~_has_doubtful_text(parsed, declared), _reading(content))
+
+    layout = record(declared, _seal=LONG, _error=TEXT)
+    return let(F.from_json(sealed, layout, _STANDARD_JSON), trust)
+
+
+def _trusted_array(text: Column, declared: T.ArrayType) -> Column:
+    """Like ``_trusted_object``. Nothing follows an array whose first closing bracket comes last."""
+    is_flat = F.instr(text, "]") == F.length(text)
+    as_member = F.when(is_flat, F.concat(F.lit('{"items":'), text, F.lit("}")))
+
+    def trust(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["_error"].isNull() & items.isNotNull()
+        return F.when(is_whole & ~_has_doubtful_text(items, declared), _reading(items))
+
+    return let(F.from_json(as_member, record(items=declared, _error=TEXT), _STANDARD_JSON), trust)
 
 
 def _has_doubtful_text(content: Column, declared: T.DataType) -> Column:

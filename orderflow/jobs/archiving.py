@@ -1,20 +1,22 @@
 """The archive run, and the purge and restore that go with it."""
 
 import logging
+import math
 import operator
 import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import value_statistics
+from orderflow.operators.audits import size_by_date
 from orderflow.operators.documents import is_flagged, order_date
+from orderflow.operators.history import each_once
 from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
-from orderflow.schemas import STORED_ORDER
 from orderflow.session import concurrently
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
@@ -79,9 +81,11 @@ class ArchiveRun:
         is_eligible = ~is_flagged() if policy.skip_flagged else F.lit(True)
 
         has_limit = policy.size_limit_mb is not None
-        days = _measure_by_date(live, is_eligible, has_limit)
-        size_mb = sum(day.characters for day in days) / 2**20 if has_limit else None
-        eligible = {day.order_date: day.eligible for day in days if day.eligible}
+        figures = size_by_date(live)
+        days = (figures if has_limit else figures.drop("size_mb")).collect()
+        size_mb = math.fsum(day.size_mb for day in days) if has_limit else None
+        counts = (day.doc_count - (day.flagged_count if policy.skip_flagged else 0) for day in days)
+        eligible = {day.order_date: n for day, n in zip(days, counts, strict=True) if n}
         old = {day: n for day, n in eligible.items() if day and day < policy.cutoff(run_date)}
         if old:
             reason, chosen, self._is_chosen = "age", old, is_eligible & policy.is_old(run_date)
@@ -94,7 +98,11 @@ class ArchiveRun:
         self._chosen = self._dated.filter(self._is_chosen).drop("archived")
         self._chosen_dates = set(chosen)
         self.report = ArchiveReport(
-            sum(day.rows for day in days), sum(old.values()), size_mb, reason, sum(chosen.values())
+            live_rows=sum(day.doc_count for day in days),
+            old_rows=sum(old.values()),
+            size_mb=size_mb,
+            reason=reason,
+            archived_rows=sum(chosen.values()),
         )
 
     def copy_to_archive(self) -> None:
@@ -142,15 +150,6 @@ def run_archive(
     return run.report
 
 
-def _measure_by_date(live: DataFrame, is_eligible: Column, with_size: bool) -> list[Row]:
-    """Rows, eligible rows and characters of compact JSON: one pass, one row per calendar day."""
-    figures = [F.count("*").alias("rows"), F.count_if(is_eligible).alias("eligible")]
-    if with_size:
-        text = F.to_json(F.struct(*STORED_ORDER.names))
-        figures.append(F.sum(F.length(text)).alias("characters"))
-    return live.groupBy(order_date().alias("order_date")).agg(*figures).collect()
-
-
 def record_summary(summaries: Table, documents: DataFrame, run_date: date, summary_id: str) -> None:
     """Append the totals of a run's documents, if any, or replace an earlier attempt's."""
     totals = documents.agg(
@@ -188,6 +187,6 @@ def restore_orders(live: Table, archive: DataFrame, first: date, last: date) ->
     version = live.version()
     rows = live.read(version)
     in_range = archive.filter(F.col("order_date").between(first, last))
-    updates = in_range.dropDuplicates(["doc_id"]).withColumn("archived", F.lit(True))
+    updates = each_once(in_range).withColumn("archived", F.lit(True))
     live.replace(upsert(rows, updates, "doc_id"), of=version)
     return merge_actions(rows, updates, "doc_id")

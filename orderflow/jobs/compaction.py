@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderflow.operators.history import each_once
 from orderflow.session import materialize
 from orderflow.sources.archive import Archive
 
@@ -37,7 +38,7 @@ def compact_archive(archive: Archive, dates: Collection[date | None] | None = No
     if untidy:
         archive.rewrite(
             untidy.keys(),
-            change=lambda rows: rows.dropDuplicates(["order_date", "doc_id"]),
+            change=lambda rows: each_once(rows, within=["order_date"]),
             verify=lambda rows: _verify(rows, untidy),
         )
     log.info("Compacted %d dates of %s", len(untidy), archive.path)

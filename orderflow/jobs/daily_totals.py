@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import without_keys
 from orderflow.schemas import DATE, DOUBLE, LONG, TEXT, record
 from orderflow.sources.store import Store
 from orderflow.sources.table import KeyedTable, Table
@@ -36,7 +37,7 @@ class DailyTotals:
         same number. Undated orders are noted in the ledger but belong to no day.
         """
         merge_no = self._last_merge_no() + 1
-        new = orders.join(self._ledger.read().select("doc_id"), "doc_id", "left_anti")
+        new = without_keys(orders, self._ledger.read(), "doc_id")
         self._ledger.append(new.withColumn("merge_no", F.lit(merge_no)))
 
         entered = self._ledger.read().filter(F.col("merge_no") == merge_no)

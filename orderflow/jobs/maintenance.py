@@ -30,6 +30,11 @@ def maintenance_cycle(
         running.stop()
     run_until_done(start_ingest(topic, store.live, checkpoint, DRAIN))
     run_archive(store, run_date, policy, run_id)
+    combine_small_writes(store)
+    return start_ingest(topic, store.live, checkpoint, restart) if restart else None
+
+
+def combine_small_writes(store: Store) -> None:
+    """Merge the small files that batches and runs have left. The ingest may keep running."""
     for table in (store.live, store.summaries):
         table.combine_small_writes()
-    return start_ingest(topic, store.live, checkpoint, restart) if restart else None

@@ -2,19 +2,29 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import value_statistics
+from orderflow.functions.times import time_literal
 from orderflow.operators import history
 from orderflow.operators.documents import is_flagged, order_date
 from orderflow.operators.joins import without_keys
-from orderflow.operators.messages import ACCEPTED, WRONG_TYPE, screen_messages, unquote_numbers
+from orderflow.operators.messages import (
+    ACCEPTED,
+    WRONG_TYPE,
+    decode_messages,
+    screen_messages,
+    unquote_numbers,
+    with_doc_id,
+)
 from orderflow.session import materialize
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
+from orderflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -69,3 +79,14 @@ def replay_quarantine(store: Store, repair: Callable[[Column], Column] = unquote
         store.quarantine.replace(without_keys(held, repaired, "doc_id"), of=version)
     log.info("Repaired %d messages from %s", count, store.quarantine.path)
     return count
+
+
+def backfill(topic: Topic, store: Store, before: datetime) -> None:
+    """Store the messages from ``before`` that are not live, archived or quarantined.
+
+    Only those are decoded. The ingest may keep running, but must have passed that arrival time.
+    """
+    earlier = topic.read().filter(F.col("msg_time") < time_literal(before))
+    ids = (table.read().select("doc_id") for table in (store.live, store.archive, store.quarantine))
+    missed = without_keys(with_doc_id(earlier, topic.name), reduce(DataFrame.union, ids), "doc_id")
+    store.live.append(decode_messages(missed))

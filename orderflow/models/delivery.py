@@ -29,6 +29,7 @@ HOURS_FEATURES = ("courier", "region", "location", "rating_offset", "basket_size
 LATENESS_FEATURES = (*HOURS_FEATURES, "promise_offset")
 TYPICAL_RATING = 4
 TYPICAL_PROMISE_DAYS = 1.5
+HOURS_PER_YEAR = 365 * 24
 MAX_ITERATIONS = 20
 
 
@@ -75,7 +76,9 @@ def fit_lateness(examples: DataFrame) -> PipelineModel | None:
 
 def fit_hours(examples: DataFrame) -> PipelineModel | None:
     """Learn from ``hours_examples``; ``None`` without any."""
-    usual_range = examples.approxQuantile("actual_hours", [0.01, 0.99], 0.002)
+    # Whole hours within a year are few enough to count exactly, so row order has no say.
+    hours = clamp(F.rint("actual_hours"), -HOURS_PER_YEAR, HOURS_PER_YEAR)
+    usual_range = examples.agg(F.percentile(hours, [0.01, 0.99])).first()[0]
     if not usual_range:
         return None
     learner = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs")

@@ -20,6 +20,8 @@ MIN_CONFIDENCE = 0.02
 # Added to a product's baskets, so that rules resting on few of them count for less.
 PRIOR_BASKETS = 10
 POPULARITY_WEIGHT = 0.5
+# Beyond these digits a score depends on the order of summing, which must not break ties.
+SCORE_DIGITS = 12
 PLACES_PER_BLOCK = 10_000
 
 
@@ -63,7 +65,7 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         join_popular(candidates, popular, ["product_id"], "inner")
-        .withColumn("score", score)
+        .withColumn("score", F.round(score, SCORE_DIGITS))
         .withColumn("rank_no", F.row_number().over(by_score))
         .filter(F.col("rank_no") <= top)
         .select("user_id", "rank_no", "product_id", "score")

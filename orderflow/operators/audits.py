@@ -6,7 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
-from orderflow.operators.documents import is_flagged
+from orderflow.operators.documents import is_flagged, order_date
+from orderflow.schemas import STORED_ORDER
+
+
+def size_by_date(live: DataFrame) -> DataFrame:
+    """Documents, flagged ones and MiB of compact JSON: one row per calendar day of ordering."""
+    characters = F.length(F.to_json(F.struct(*STORED_ORDER.names)))
+    return live.groupBy(order_date().alias("order_date")).agg(
+        F.count("*").alias("doc_count"),
+        F.count_if(is_flagged()).alias("flagged_count"),
+        (F.sum(characters) / 2**20).alias("size_mb"),
+    )
+
+
+def size_by_cutoff(live: DataFrame) -> DataFrame:
+    """``size_by_date`` with what stays if all earlier dates go. Undated documents always stay."""
+    newest_first = Window.orderBy(F.desc_nulls_first("order_date"))
+    return size_by_date(live).withColumns(
+        {
+            "kept_count": F.sum("doc_count").over(newest_first),
+            "kept_mb": F.sum("size_mb").over(newest_first),
+        }
+    )
 
 
 def with_archive_rows(live: DataFrame, archive: DataFrame) -> DataFrame:

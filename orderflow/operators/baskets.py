@@ -38,17 +38,10 @@ class Baskets:
         items = F.sort_array(F.array_distinct(F.array_compact("line_product_id")))
         self._baskets = materialize(orders.select("doc_id", items.alias("items")))
         self._small = self._baskets.filter(F.size("items").between(2, max_small))
-
-        bulk = self._baskets.filter(F.size("items") > max_small)
-        self._bulk_lines = bulk.select(
-            "doc_id", F.size("items").alias("size"), F.explode("items").alias("product_id")
-        )
-        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "doc_id")
-        self._set_aside = materialize(
-            self._bulk_lines.withColumn("place", F.row_number().over(largest_first))
-            .filter(F.col("place") < support)
-            .select("product_id", "doc_id")
+        self._bulk_lines = materialize(
+            _with_set_aside(self._baskets.filter(F.size("items") > max_small), support)
         )
+        self._join_bulk = join_for(self._bulk_lines)
 
     def count(self) -> int:
         """The number of baskets with at least one product."""
@@ -91,7 +84,7 @@ class Baskets:
         Equal bulk baskets become one with a ``weight``, and its stripes go to different tasks.
         """
         remaining = (
-            self._bulk_lines.join(self._set_aside, ["doc_id", "product_id"], "left_anti")
+            self._bulk_lines.filter(~F.col("set_aside"))
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
             .groupBy("items")
@@ -104,28 +97,43 @@ class Baskets:
     def _frequent(self, seen: DataFrame, members: Sequence[str]) -> DataFrame:
         """Count the sets ``seen``, add the set-aside baskets that hold them, keep the frequent."""
         candidates = materialize(seen.groupBy(*members).agg(F.sum("weight").alias("baskets")))
-        # Each list is shorter than ``support``.
-        aside = self._set_aside.groupBy("product_id").agg(F.collect_list("doc_id").alias("docs"))
-        by_member = candidates.select(*members, F.explode(F.array(*members)).alias("product_id"))
-        missed = lookup(by_member, aside, ["product_id"]).select(
-            *members,
-            F.array_remove(F.array(*members), F.col("product_id")).alias("others"),
-            F.explode("docs").alias("doc_id"),
-        )
-        contents = self._bulk_lines.drop("size")
-        join = join_for(contents)
+        by_member = candidates.withColumn("member", F.explode(F.array(*members)))
+        # A product has fewer than ``support`` of these rows.
+        aside = self._bulk_lines.filter("set_aside").select("doc_id", "product_id")
+        missed = self._join_bulk(by_member, aside.toDF("doc_id", "member"), ["member"], "inner")
+        others = F.array_remove(F.array(*members), F.col("member"))
+        # Where several members are set aside from one basket, the least of them accounts for it.
+        is_least = ~F.col("set_aside") | (F.col("member") < F.col("product_id"))
         for place in range(len(members) - 1):
-            wanted = missed.withColumn("product_id", F.col("others")[place])
-            missed = join(wanted, contents, ["doc_id", "product_id"], "inner")
-        extra = missed.select(*members, "doc_id").distinct().select(*members, F.lit(1))
+            wanted = missed.withColumn("product_id", others[place])
+            found = self._join_bulk(wanted, self._bulk_lines, ["doc_id", "product_id"], "inner")
+            missed = found.filter(is_least).select(missed.columns)
+        is_frequent = F.col("baskets") >= self.support
         return (
-            candidates.union(extra)
+            candidates.filter(is_frequent)
+            .unionByName(missed, allowMissingColumns=True)
             .groupBy(*members)
-            .agg(F.sum("baskets").alias("baskets"))
-            .filter(F.col("baskets") >= self.support)
+            .agg((F.max("baskets") + F.count("doc_id")).alias("baskets"))
+            .filter(is_frequent)
         )
 
 
+def _with_set_aside(bulk: DataFrame, support: int) -> DataFrame:
+    """The baskets' products, each ``set_aside`` from its ``support - 1`` largest baskets."""
+    lines = bulk.select(
+        "doc_id", F.size("items").alias("size"), F.explode("items").alias("product_id")
+    )
+    # Spark applies a rank limit before the shuffle, so a best seller never fills one task.
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "doc_id")
+    aside = (
+        lines.withColumn("place", F.row_number().over(largest_first))
+        .filter(F.col("place") < support)
+        .select("doc_id", "product_id", F.lit(True).alias("set_aside"))
+    )
+    marked = lines.drop("size").join(aside, ["doc_id", "product_id"], "left")
+    return marked.fillna(False, "set_aside")
+
+
 def _with_later(baskets: DataFrame, items: str, name: str) -> DataFrame:
     """One row per element of the sorted array ``items`` that has ``later`` ones."""
     leading = F.slice(items, 1, F.size(items) - 1)

@@ -1,7 +1,6 @@
 """Products, the warehouses that hold them, and their details on order lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderflow.operators.documents import list_lines
 from orderflow.operators.joins import lookup
@@ -13,20 +12,19 @@ def product_locations(products: DataFrame, warehouses: DataFrame) -> DataFrame:
     return lookup(products.select("product_id", "warehouse_id"), located, ["warehouse_id"])
 
 
+def product_details(products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Every product and its ``location``, under names that don't clash with those of a line."""
+    listed = products.withColumnsRenamed({"name": "product_name", "price": "list_price"})
+    return lookup(listed, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
+
+
 def enrich_lines(documents: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every line that names a product, with what is known of that product and its warehouse.
 
     The price stays the one charged; the catalogue's is ``list_price``.
     """
     lines = list_lines(documents).select("doc_id", "line_no", "product_id", "quantity", "price")
-    listed = products.select(
-        "product_id",
-        F.col("name").alias("product_name"),
-        "category",
-        F.col("price").alias("list_price"),
-        "warehouse_id",
-    )
-    places = warehouses.select("warehouse_id", "location")
-    details = lookup(listed, places, ["warehouse_id"], "left")
+    added = ["product_name", "category", "list_price", "warehouse_id", "location"]
+    details = product_details(products, warehouses).select("product_id", *added)
     enriched = lookup(lines.dropna(subset="product_id"), details, ["product_id"], "left")
-    return enriched.select(*lines.columns, *listed.columns[1:], "location")
+    return enriched.select(*lines.columns, *added)

@@ -115,9 +115,9 @@ def order_lines(orders: DataFrame, *fields: str, keep_empty: bool = False) -> Da
 
     With ``keep_empty``, an order without lines gives one row in which they are null.
     """
-    zipped = F.arrays_zip(*[f"line_{name}" for name in fields])
-    lines = F.inline_outer(zipped) if keep_empty else F.inline(zipped)
-    return orders.select("*", lines.alias(*fields))
+    arrays = [f"line_{name}" for name in fields]
+    inline = F.inline_outer if keep_empty else F.inline
+    return orders.select("*", inline(F.arrays_zip(*arrays)).alias(*fields)).drop(*arrays)
 
 
 def count_elements(rows: DataFrame, array: str, name: str, weight: str | None = None) -> DataFrame:

@@ -1,32 +1,54 @@
 """Orders with each document once, however often it was stored.
 
-Both views are a single aggregation by ``doc_id``. Copies are merged before the shuffle, so a
-document that was archived a million times costs no more than any other.
+Each view is a single shuffle by ``doc_id``. Copies are merged before it, so a document that was
+archived a million times costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.documents import order_facts
 
 
+def each_once(
+    rows: DataFrame, preference: Column | str = "doc_id", within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``doc_id`` and value of the columns ``within``: the first by ``preference``.
+
+    A rank limit passes rows on whole, where ``dropDuplicates`` would aggregate every column.
+    """
+    place = F.row_number().over(Window.partitionBy("doc_id", *within).orderBy(preference))
+    return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
+
+
 def archived_orders(archive: DataFrame) -> DataFrame:
     """The archive's orders without the identical rows that repeated archiving leaves."""
-    return order_facts(archive).dropDuplicates(["doc_id"])
+    return each_once(order_facts(archive))
 
 
 def all_orders(live: DataFrame, archive: DataFrame) -> DataFrame:
-    """Live and archived orders together, the live row winning.
+    """Live and archived orders together, the live row winning."""
+    return live_or_archived(order_facts(live), order_facts(archive))
 
-    ``held_in`` is ``live``, ``archive`` or ``both``. Columns that one side lacks are null there.
-    """
-    rows = (
-        order_facts(live)
-        .withColumn("is_live", F.lit(True))
-        .unionByName(order_facts(archive).withColumn("is_live", F.lit(False)), True)
-    )
+
+def live_or_archived(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per ``doc_id`` its live row if there is one, else an archived one."""
+    return each_once(_all_rows(live, archive), F.desc("is_live")).drop("is_live")
+
+
+def located_orders(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """``all_orders`` with ``held_in``, which is ``live``, ``archive`` or ``both``."""
+    rows = _all_rows(order_facts(live), order_facts(archive))
     values = [name for name in rows.columns if name not in ("doc_id", "is_live")]
     held_in = F.when(F.min("is_live"), "live").when(F.max("is_live"), "both").otherwise("archive")
     return rows.groupBy("doc_id").agg(
         held_in.alias("held_in"), *[F.max_by(name, "is_live").alias(name) for name in values]
     )
+
+
+def _all_rows(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """The rows of both sides. Columns that one of them lacks are null there."""
+    old = archive.withColumn("is_live", F.lit(False))
+    return live.withColumn("is_live", F.lit(True)).unionByName(old, allowMissingColumns=True)

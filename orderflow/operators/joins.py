@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.schemas import TEXT
-from orderflow.session import materialize
+from orderflow.session import materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.orderflow.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
@@ -71,7 +71,7 @@ def salted_join(
     number, so a task that is run again sends its rows to the same places.
     """
     is_hot = F.xxhash64(*on).isin(hot_key_hashes(rows, on) if hot is None else hot)
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     copies = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

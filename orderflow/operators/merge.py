@@ -1,6 +1,6 @@
 """Upserts by key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import without_keys
@@ -20,3 +20,26 @@ def merge_actions(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def with_merge_action(merged: DataFrame, actions: DataFrame, key: str) -> DataFrame:
     """Label the rows of a merged table with ``merge_actions``; all others were ``kept``."""
     return merged.join(actions, key, "left").fillna("kept", "merge_action")
+
+
+def upsert_effects(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The ``row_count`` per ``column_name`` and the ``effect`` that an upsert would have on it."""
+    old = base.select(key, F.struct("*").alias("old"))
+
+    def effect_on(name: str) -> Column:
+        before, after = F.col("old")[name], F.col(name)
+        return (
+            F.when(F.col("old").isNull(), "inserted")
+            .when(before.eqNullSafe(after), "unchanged")
+            .when(before.isNull(), "filled")
+            .when(after.isNull(), "cleared")
+            .otherwise("changed")
+        )
+
+    return (
+        updates.join(old, key, "left")
+        .select([effect_on(name).alias(name) for name in updates.columns if name != key])
+        .unpivot([], None, "column_name", "effect")
+        .groupBy("column_name", "effect")
+        .agg(F.count("*").alias("row_count"))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.schemas import LONG
-from orderflow.session import materialize
+from orderflow.session import materialize, shuffle_partitions
 
 
 def accumulate(
@@ -49,7 +49,8 @@ def accumulate(
     # Only a range's first and last group can reach into another: two rows per range at most.
     carries = F.broadcast(_carries(ranged, group, order, running, totals, previous))
     joined = ranged.join(carries, piece == F.col("_piece"), "left")
-    return joined.withColumns(added).select(*rows.columns, *added)
+    by_range = joined.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return by_range.withColumns(added).select(*rows.columns, *added)
 
 
 def _carries(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.arrays import computed_once
 from orderflow.functions.times import parse_time
-from orderflow.operators.documents import count_elements, order_lines
+from orderflow.operators.documents import count_elements, order_date, order_lines
+from orderflow.operators.history import live_or_archived
 from orderflow.operators.joins import lookup
 from orderflow.schemas import PAYMENT_TYPES, STATUSES
 from orderflow.session import materialize
@@ -48,6 +49,23 @@ def broken_rules(documents: DataFrame) -> DataFrame:
     return listed.dropna(subset="rule_name")
 
 
+def fault_rates(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per week of ordering and field rule, how many distinct documents break it, even if none.
+
+    The rules are applied first, so only their verdicts are shuffled and not the documents.
+    """
+    rules = field_rules()
+    verdicts = [broken.alias(name) for name, broken in rules.items()]
+    week = F.trunc(order_date(), "week").alias("week_start")
+    judged = live_or_archived(*(rows.select("doc_id", week, *verdicts) for rows in (live, archive)))
+    return (
+        judged.groupBy("week_start")
+        .agg(F.count("*").alias("doc_count"), *[F.count_if(name).alias(name) for name in rules])
+        .unpivot(["week_start", "doc_count"], None, "rule_name", "fault_count")
+        .withColumn("fault_share", F.col("fault_count") / F.col("doc_count"))
+    )
+
+
 def wrong_line_counts(documents: DataFrame) -> DataFrame:
     """Documents that state another number of lines than they carry."""
     counts = documents.select(

@@ -1,14 +1,19 @@
 """Revenue and margin by day, category and product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import cents, total, usable_discount, value_statistics
 from orderflow.functions.times import month_label
+from orderflow.operators.catalog import product_details
 from orderflow.operators.documents import order_lines
+from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate, row_counter
 from orderflow.schemas import DATE
 
+# The tables that ``sales_lines`` takes after the orders, in that order.
+SALES_DIMENSIONS = ("products", "warehouses", "users", "couriers")
+
 
 def daily_figures(orders: DataFrame) -> DataFrame:
     """Orders, buyers and amount statistics per stored ``order_date``."""
@@ -46,7 +51,7 @@ def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("order_month", "product_id")
         .agg(
             F.sum("quantity").alias("units"),
-            F.sum(F.col("price") * F.col("quantity") * (1 - usable_discount())).alias("revenue"),
+            F.sum(_line_revenue()).alias("revenue"),
         )
     )
     return (
@@ -98,3 +103,38 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     )
     share = F.col("value_so_far") / F.col("all_value")
     return ranked.select("product_id", "value_cents", "rank_no", share.alias("running_share"))
+
+
+def sales_lines(
+    orders: DataFrame,
+    products: DataFrame,
+    warehouses: DataFrame,
+    users: DataFrame,
+    couriers: DataFrame,
+) -> DataFrame:
+    """Every line that names a product, with its order's details. Unknown ids give nulls."""
+    order = ["doc_id", "order_time", "payment_type", "status", "user_id", "courier_id"]
+    baskets = orders.select(*order, "discount", "line_product_id", "line_quantity", "line_price")
+    homes = users.select("user_id", F.col("location").alias("user_location"))
+    names = couriers.select("courier_id", F.col("name").alias("courier_name"))
+    baskets = lookup(lookup(baskets, homes, ["user_id"], "left"), names, ["courier_id"], "left")
+    lines = order_lines(baskets, "product_id", "quantity", "price").dropna(subset="product_id")
+    details = product_details(products, warehouses).drop("list_price", "warehouse_id")
+    return lookup(lines, details, ["product_id"], "left").select(
+        *order,
+        "user_location",
+        "courier_name",
+        "product_id",
+        "product_name",
+        "category",
+        F.col("location").alias("warehouse_location"),
+        "quantity",
+        "price",
+        _line_revenue().alias("revenue"),
+        (F.col("cost") * F.col("quantity")).alias("goods_cost"),
+        F.col("order_time").cast(DATE).alias("order_date"),
+    )
+
+
+def _line_revenue() -> Column:
+    return F.col("price") * F.col("quantity") * (1 - usable_discount())

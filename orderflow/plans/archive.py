@@ -219,3 +219,12 @@ def audit_archive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir, "archived_orders", "archive_summaries")
     return audits.summary_agreement(*tables)
+
+
+def live_size_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table's size per order date, and what it would be with each date as the cutoff.
+
+    For choosing the retention and the size limit of the archive run, which measures in the same
+    way. ``kept_count`` and ``kept_mb`` cover that date, all later ones and the undated orders.
+    """
+    return audits.size_by_cutoff(load_table(spark, data_dir, "live_orders"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import catalog, documents
-from orderflow.plans.inputs import all_orders
+from orderflow.operators import catalog, documents, history
 from orderflow.schemas import DATE
 from orderflow.sources.store import load_table, load_tables
 
@@ -42,7 +41,8 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The base of all long-term reports, which archiving and purging therefore don't change. Where
     both hold a document, the live row counts.
     """
-    return all_orders(spark, data_dir).select(
+    tables = load_tables(spark, data_dir, "live_orders", "archived_orders")
+    return history.located_orders(*tables).select(
         "doc_id",
         "held_in",
         "archived",

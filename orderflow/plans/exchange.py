@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.jobs import imports
+from orderflow.operators.csv_records import last_records, parse_dimension_lines
 from orderflow.operators.documents import digest
-from orderflow.operators.merge import with_merge_action
+from orderflow.operators.history import each_once
+from orderflow.operators.merge import upsert_effects, with_merge_action
 from orderflow.operators.messages import decode_messages, encode_documents
-from orderflow.plans.inputs import scratch_store
+from orderflow.operators.sales import SALES_DIMENSIONS, sales_lines
+from orderflow.plans.inputs import all_orders, scratch_store
 from orderflow.schemas import DIMENSIONS, DOUBLE, INT, LONG, TEXT, TIME
 from orderflow.session import concurrently, scratch_folder
 from orderflow.sources import files
-from orderflow.sources.store import load_table
+from orderflow.sources.store import load_table, load_tables
 from orderflow.sources.topics import FolderTopic
 
 # One text, number and time column of each dimension, to show all five in one result.
@@ -66,6 +69,19 @@ def export_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest(files.read_orders_json(spark, path), "doc_id", "order_date", "archived")
 
 
+def export_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every order line of the whole history as one wide table by date, and list it.
+
+    For BI tools, which handle neither nested documents nor repeated ones. Each line comes with its
+    revenue after discount, its cost, and what is known of product, warehouse, buyer and courier.
+    """
+    path = f"{scratch_folder(spark)}/sales"
+    dimensions = load_tables(spark, data_dir, *SALES_DIMENSIONS)
+    lines = sales_lines(all_orders(spark, data_dir), *dimensions)
+    files.write_parquet_by_date(lines, path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each archived order once to a new topic, and list what a consumer decodes.
 
@@ -74,7 +90,7 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(spark, scratch_folder(spark))
     archive = load_table(spark, data_dir, "archived_orders")
-    topic.publish(encode_documents(archive.dropDuplicates(["doc_id"])))
+    topic.publish(encode_documents(each_once(archive)))
     received = decode_messages(topic.read()).withColumn("message_text", F.col("value").cast(TEXT))
     return digest(received, "message_text")
 
@@ -102,6 +118,23 @@ def load_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, concurrently(spark, load, DIMENSIONS))
 
 
+def preview_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the waiting CSV lines would do to each column of each dimension.
+
+    A record replaces its whole row, so one faulty delivery can wipe out a column. ``effect`` is
+    ``inserted``, ``unchanged``, ``changed``, ``filled`` (was null) or ``cleared`` (turns null).
+    """
+
+    def preview(name: str) -> DataFrame:
+        schema = DIMENSIONS[name]
+        records = parse_dimension_lines(_dimension_lines(spark, data_dir, name), schema)
+        updates = last_records(records.filter(F.col("fault").isNull()), schema)
+        effects = upsert_effects(load_table(spark, data_dir, name), updates, schema[0].name)
+        return effects.select(F.lit(name).alias("dim_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(preview, DIMENSIONS))
+
+
 def merge_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting product lines, and list the products with what happened to each.
 

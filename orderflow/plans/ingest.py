@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import total
 from orderflow.operators.documents import digest
 from orderflow.operators.messages import ACCEPTED
-from orderflow.plans.inputs import STOP_TIME, ReplayedTopic, recorded_topic, scratch_store
+from orderflow.plans.inputs import (
+    FIRST_START,
+    STOP_TIME,
+    ReplayedTopic,
+    recorded_topic,
+    scratch_store,
+)
 from orderflow.schemas import POSITION
 from orderflow.streaming.ingest import (
     start_deduplicating_ingest,
@@ -63,7 +69,7 @@ def ingest_from_latest_offsets(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_start: datetime = datetime(2025, 5, 2),
+    first_start: datetime = FIRST_START,
     stop_time: datetime = STOP_TIME,
     restart_time: datetime = datetime(2025, 5, 5),
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The inputs that plans share."""
 
+import sys
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from orderflow.session import scratch_folder
 from orderflow.sources.store import Store, load_table, load_tables, snapshot_path
 from orderflow.sources.topics import FolderTopic
 
-# Defaults for the plans that need a day to run on or a moment to stop a stream at.
+# Defaults for the plans that need a day to run on or a moment to start or stop a stream at.
 RUN_DATE = date(2025, 4, 30)
+FIRST_START = datetime(2025, 5, 2)
 STOP_TIME = datetime(2025, 5, 4)
 
 
@@ -51,8 +53,10 @@ def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 class ReplayedTopic(FolderTopic):
     """An empty scratch topic in which the recorded messages arrive as time is advanced."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, data_dir: str, in_time_order: bool = False):
+        # The files of one advance overlap in time, so time order needs them in a single batch.
+        options = {"maxBytesPerTrigger": str(sys.maxsize)} if in_time_order else None
+        super().__init__(spark, scratch_folder(spark), options=options)
         self._waiting = load_table(spark, data_dir, "order_messages")
 
     def advance_to(self, moment: datetime) -> None:

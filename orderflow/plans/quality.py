@@ -33,6 +33,15 @@ def validate_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.broken_rules(load_table(spark, data_dir, "live_orders"))
 
 
+def weekly_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's documents that breaks each field rule, over the whole history.
+
+    Some faults are always there; a jump dates a bad release of the producer. Weeks start on
+    Monday, and undated documents form a null week.
+    """
+    return quality.fault_rates(*load_tables(spark, data_dir, "live_orders", "archived_orders"))
+
+
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted users, couriers, products and warehouses, whose orders the panels leave out.
 

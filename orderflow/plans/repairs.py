@@ -1,16 +1,23 @@
 """Rehearsals of the repair jobs, to see what they would do before running them on the store."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.amounts import total
 from orderflow.jobs import archiving, repairs
 from orderflow.operators import history
-from orderflow.plans.inputs import RUN_DATE, recorded_topic, scratch_store
+from orderflow.plans.inputs import (
+    FIRST_START,
+    RUN_DATE,
+    ReplayedTopic,
+    recorded_topic,
+    scratch_store,
+)
 from orderflow.schemas import LONG, POSITION
 from orderflow.sources.store import load_tables
-from orderflow.streaming.ingest import start_screened_ingest
+from orderflow.streaming.ingest import start_ingest, start_screened_ingest
 from orderflow.streaming.runner import DRAIN, run_until_done
 
 
@@ -23,7 +30,7 @@ def purge_without_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "live_orders", "archived_orders")
     rescued = repairs.rescue_flagged(store)
     purged = archiving.purge_flagged(store.live)
-    return history.all_orders(store.live.read(), store.archive.read()).agg(
+    return history.located_orders(store.live.read(), store.archive.read()).agg(
         F.lit(rescued).cast(LONG).alias("rescued_count"),
         F.lit(purged).cast(LONG).alias("deleted_count"),
         F.count_if(F.col("held_in") != "archive").alias("live_documents"),
@@ -65,3 +72,28 @@ def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame
     )
     left = store.quarantine.read().select(*POSITION.names, "outcome")
     return repaired.unionByName(left, allowMissingColumns=True)
+
+
+def backfill_missed_messages(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = FIRST_START
+) -> DataFrame:
+    """Start an ingest at the topic's end, then fetch the backlog that it skipped.
+
+    The cure for a late first start or a lost checkpoint. Per partition, ``streamed_count`` and
+    ``backfilled_count`` add up to all its messages.
+    """
+    store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
+    checkpoint = store.checkpoint("ingest")
+    for moment in (first_start, datetime.max):
+        topic.advance_to(moment)
+        run_until_done(start_ingest(topic, store.live, checkpoint, DRAIN, "latest", run_no=1))
+    repairs.backfill(topic, store, before=datetime.max)
+    return (
+        store.live.read()
+        .groupBy("msg_partition")
+        .agg(
+            F.count("run_no").alias("streamed_count"),
+            F.count_if(F.col("run_no").isNull()).alias("backfilled_count"),
+            total("order_info.total_amount").alias("total_value"),
+        )
+    )

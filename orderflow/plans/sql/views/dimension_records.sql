@@ -6,6 +6,7 @@ SELECT
             WHEN 'l' THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) NOTNULL
             WHEN 'i' THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS INTEGER) NOTNULL
             WHEN 'n' THEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)
             WHEN 'd' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d')
                 AND try_cast(cell AS DATE) NOTNULL
             WHEN 't' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?')

@@ -118,7 +118,8 @@ def stream_close_hourly_totals(
     For consumers that can't take corrections. An hour closes three hours after its start; orders
     for it that arrive later go to a side table and are never counted.
     """
-    view, topic = ClosedHours(scratch_store(spark, data_dir)), ReplayedTopic(spark, data_dir)
+    view = ClosedHours(scratch_store(spark, data_dir))
+    topic = ReplayedTopic(spark, data_dir, in_time_order=True)
     topic.advance_to(stop_time)
     run_until_done(view.start(topic, DRAIN))
     topic.advance_to_end()

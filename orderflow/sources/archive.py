@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schemas import STORED_ORDER, TEXT, record
-from orderflow.sources.folder import Folder
+from orderflow.sources.folder import Folder, appending
 from orderflow.sources.table import empty_frame
 from orderflow.sources.versions import ConcurrentRewriteError, Version, Versions
 
@@ -97,7 +97,7 @@ class Archive:
         # Rebalancing gives an ordinary day one file and splits a sale day over many tasks.
         given = [name for name in STORED_ORDER.names if name in documents.columns]
         by_date = documents.select(given).hint("rebalance", "order_date")
-        by_date.write.mode("append").partitionBy("order_date").parquet(f"{self.path}/{generation}")
+        appending(by_date).partitionBy("order_date").parquet(f"{self.path}/{generation}")
 
 
 def _newest_generation(version: Version) -> str:

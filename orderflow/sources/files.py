@@ -88,3 +88,8 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     """The table that ``write_dimension_csv`` wrote. Foreign files go through the load job."""
     reader = spark.read.schema(schema).options(**CSV_FORMAT)
     return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
+
+
+def write_parquet_by_date(rows: DataFrame, path: str) -> None:
+    """A plain Parquet table partitioned by ``order_date``, with files of even size."""
+    rows.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)

@@ -1,9 +1,10 @@
 """Small-file access to a folder on any file system that Spark is configured for."""
 
+import secrets
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # A local rename overwrites its target, so threads of one application take turns.
 _RENAMING = threading.Lock()
@@ -78,3 +79,12 @@ class Folder:
         self._files.mkdirs(self._entry(name))
         self._files.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, from a staging area of its own.
+
+    By default all jobs stage in one place, and each commits whatever a killed one has left there.
+    """
+    staging_area = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", staging_area)

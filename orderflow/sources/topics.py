@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import as_utc
 from orderflow.schemas import MESSAGE
-from orderflow.sources.folder import Folder
+from orderflow.sources.folder import Folder, appending
 
 StartingPosition = Literal["earliest", "latest"]
 DEFAULT_TOPIC = "orders"
+# A backlog is worked off in batches of this much per core, so a stop repeats only minutes of work.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_MESSAGES_PER_CORE = 2_000_000
+# A Kafka partition that brings more than this in one batch is shared by several tasks.
+MESSAGES_PER_TASK = 250_000
 
 
 class Topic(Protocol):
@@ -22,6 +27,9 @@ class Topic(Protocol):
     def stream(self, checkpoint: str, start: StartingPosition = "earliest") -> DataFrame:
         """The messages as a stream. ``start`` only matters while the checkpoint is new."""
 
+    def read(self) -> DataFrame:
+        """The messages that are there now."""
+
     def publish(self, messages: DataFrame) -> None:
         """Add one message, without a key, for the ``value`` of each row."""
 
@@ -42,9 +50,19 @@ class KafkaTopic:
 
     def stream(self, checkpoint: str, start: StartingPosition = "earliest") -> DataFrame:
         """The messages as a stream; the connector itself keeps its position in the checkpoint."""
-        reader = self.spark.readStream.format("kafka").options(**self._options)
+        cores = self.spark.sparkContext.defaultParallelism
+        limits = {
+            "maxOffsetsPerTrigger": cores * BATCH_MESSAGES_PER_CORE,
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
+        }
+        reader = self.spark.readStream.format("kafka").options(**limits | self._options)
         return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
 
+    def read(self) -> DataFrame:
+        """The messages that the topic still retains."""
+        reader = self.spark.read.format("kafka").option("maxRecordsPerPartition", MESSAGES_PER_TASK)
+        return from_kafka_records(reader.options(**self._options).load(subscribe=self.name))
+
     def publish(self, messages: DataFrame) -> None:
         """Send each row's ``value``, at least once."""
         writer = messages.select("value").write.format("kafka").options(**self._options)
@@ -64,7 +82,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet: a folder that new files arrive in, or a single file.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's file source. Without any, the size of the cluster bounds a batch.
     """
 
     def __init__(
@@ -78,7 +96,8 @@ class FolderTopic:
         self.name = name
         self.path = path.rstrip("/")
         self._folder = Folder(spark, path)
-        self._options = dict(options or {})
+        batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        self._options = dict(options or {"maxBytesPerTrigger": batch_bytes})
 
     def stream(self, checkpoint: str, start: StartingPosition = "earliest") -> DataFrame:
         """The messages as a stream. Only stateless jobs can start a folder at ``latest``."""
@@ -100,7 +119,7 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have a position and an arrival time."""
-        messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
+        appending(messages.select(MESSAGE.names)).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Add each row's ``value`` after all earlier messages. Offsets rise but have gaps."""

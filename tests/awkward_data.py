@@ -59,6 +59,8 @@ ORDER_CSV = [
     "[],[],{}",
     "{} x,,",
     '"{""order_id"": 3',
+    '{},"[],""items"": [{}]",',
+    '{},"[{""quantity"": 1, ""tags"": [""]""]}] ",',
 ]
 DIMENSION_CSV = {
     "products": [

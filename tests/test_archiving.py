@@ -73,6 +73,15 @@ def test_the_reported_size_is_that_of_compact_json(spark, sample_dir):
     assert report == (len(texts), 0, pytest.approx(size_mb), "size", len(texts))
 
 
+def test_the_size_by_cutoff_foretells_what_a_purge_leaves(spark, shop):
+    sizes = archive_plans.live_size_by_cutoff(spark, shop.root)
+    kept = [(None, 2), (APRIL_1, 6), (date(2025, 4, 28), 4), (date(2025, 4, 29), 3)]
+    assert values(sizes, "order_date", "kept_count") == kept
+    report = run_archive(shop, TODAY, ArchivePolicy(purge=True))
+    assert report.size_mb == pytest.approx(max(values(sizes, "kept_mb")))
+    assert shop.live.read().count() == 3
+
+
 @pytest.mark.parametrize("step", ["copy_to_archive", "summarise", "stage_live_table"])
 def test_the_next_days_run_completes_a_stopped_one(shop, monkeypatch, step):
     policy = ArchivePolicy(purge=True)

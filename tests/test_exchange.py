@@ -52,8 +52,8 @@ def test_importing_a_file_again_adds_neither_orders_nor_rejects(store, tmp_path)
     delivery = tmp_path / "orders.csv"
     delivery.write_text("\n".join(text or "" for text in ORDER_CSV))
     for _ in range(2):
-        assert imports.import_order_files(store, str(delivery)) == imports.RecordCounts(5, 8)
-    assert store.live.read().count() == 5
+        assert imports.import_order_files(store, str(delivery)) == imports.RecordCounts(6, 9)
+    assert store.live.read().count() == 6
     assert values(store.rejected_lines("live_orders").read(), "line_no", "fault") == [
         (9, "empty_order"),
         (10, "cell_count"),
@@ -63,6 +63,7 @@ def test_importing_a_file_again_adds_neither_orders_nor_rejects(store, tmp_path)
         (14, "bad_order"),
         (15, "bad_order"),
         (16, "cell_count"),
+        (17, "bad_order_items"),
     ]
 
 

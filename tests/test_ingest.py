@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import BinaryType, TimestampType
 
 from orderflow.jobs import repairs
-from orderflow.jobs.archiving import ArchiveRun
+from orderflow.jobs.archiving import ArchivePolicy, ArchiveRun, run_archive
 from orderflow.jobs.maintenance import maintenance_cycle
 from orderflow.plans.repairs import repair_quarantined_messages
 from orderflow.schemas import INT, LONG, MESSAGE, record
@@ -72,6 +72,17 @@ def test_starting_at_latest_on_an_empty_topic_misses_nothing_later(topic, store)
     assert amounts(store) == [0.0]
 
 
+def test_a_backfill_adds_only_earlier_messages_that_no_table_has(topic, store):
+    arrive(topic, priced(10), message(11, order(""), arrival=datetime(2025, 5, 2)))
+    drain(topic, store, start="latest")
+    arrive(topic, *MIXED)
+    drain_screened(topic, store)
+    run_archive(store, date(2025, 5, 1), ArchivePolicy(purge=True))
+    for _ in range(2):
+        repairs.backfill(topic, store, before=datetime(2025, 5, 2))
+    assert values(store.live.read(), "msg_offset") == [10]
+
+
 def test_a_stop_between_live_table_and_quarantine_is_made_up(topic, store, monkeypatch):
     arrive(topic, *MIXED)
     with crash_after(monkeypatch, Table, "append"):

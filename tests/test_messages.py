@@ -32,12 +32,17 @@ HANDWRITTEN = [
     b' \n{"order": {"order_id": 1}}\t',
     b'{"order": {"order_id": 1}}{"order": {"order_id": 2}}',
     b'{"order": {"order_id": 1}}, {"order": {"order_id": 2}}',
+    b'{"order": {"order_id": 1}}\n',
     b'{"order": {"order_id": 1}}]',
     b'{"order": {"order_id": 1}}], "_end": true}',
     b'{"order": {"order_id": 1}}], "other": [',
     b'{"order": {"order_id": 1}}, "other": null',
     b'{"order": {"order_id": 1}}, "other": null}}',
     b'{"order": {"order_id": 1}}}, "_box": {"other": {}',
+    b'{"order": {"order_id": 1}, "_seal": 0, "_error": "x"}',
+    b'{"order": {"order_id": 1}, "_seal": 0}}',
+    b'{"order": {"order_id": 1}, "note": "open}',
+    b'{"order": {"order_id": 1}',
     b'{"order": {"order_id": 1},}',
     b"{'order': {'order_id': 1}}",
     b'{"order": {"order_id": 01}}',

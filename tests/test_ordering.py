@@ -53,7 +53,7 @@ def test_accumulate_equals_a_window_without_giving_a_group_to_one_task(spark, gr
     placed = values(result.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in placed] == values(expected)
     tasks = [row[-1] for row in placed]
-    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 10
 
 
 @pytest.mark.parametrize("few_values", [False, True])

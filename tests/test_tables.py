@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.schemas import LONG, TEXT, record
 from orderflow.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from orderflow.sources import table as tables
+from orderflow.sources.archive import FIRST_GENERATION
 from orderflow.sources.store import load_table
 from orderflow.sources.table import KeyedTable, Table
 from orderflow.sources.versions import ConcurrentRewriteError, Mark
@@ -108,6 +109,14 @@ def test_a_date_range_reads_only_its_own_files(spark, store):
     assert values(store.archive.read([None]), "doc_id") == ["undated"]
 
 
+def test_the_files_of_a_killed_append_never_join_the_archive(spark, store):
+    documents = frame(spark, [order("a", order_date=MARCH_1)])
+    finished_task = f"{store.archive.path}/{FIRST_GENERATION}/_temporary/0/task_1_m_000000"
+    documents.write.partitionBy("order_date").parquet(finished_task)
+    store.archive.append(documents)
+    assert values(store.archive.read(), "doc_id") == ["a"]
+
+
 def test_the_archive_takes_appends_between_rewrites(spark, store):
     def add(doc_id, day):
         store.archive.append(frame(spark, [order(doc_id, order_date=day)]))
