@@ -13,8 +13,8 @@ from orderflow import schemas
 from orderflow.jobs import archiving, compaction, imports, repairs
 from orderflow.jobs.archiving import ArchivePolicy
 from orderflow.jobs.daily_totals import DailyTotals
-from orderflow.jobs.dashboard import refresh_dashboard
-from orderflow.jobs.maintenance import maintenance_cycle
+from orderflow.jobs.dashboard import export_sales_table, refresh_dashboard
+from orderflow.jobs.maintenance import combine_small_writes, maintenance_cycle
 from orderflow.operators import history
 from orderflow.operators.documents import order_date, order_facts
 from orderflow.operators.messages import encode_documents
@@ -22,16 +22,18 @@ from orderflow.plans.catalogue import all_plans
 from orderflow.session import build_session
 from orderflow.sources import files
 from orderflow.sources.collection import DocumentCollection
-from orderflow.sources.store import LIVE, Store
+from orderflow.sources.store import ARCHIVE, LIVE, Store
 from orderflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from orderflow.streaming import ingest as ingests
 from orderflow.streaming.catalogue import VIEWS
+from orderflow.streaming.refresh import start_dashboard_refresh
 from orderflow.streaming.runner import DRAIN, EVERY_5_SECONDS, Trigger, run_until_done
 
 Argument = Callable[[argparse.ArgumentParser], object]
 Command = Callable[[Namespace], None]
 
 COMMANDS: list[tuple[Command, Sequence[Argument]]] = []
+IMPORTABLE = (LIVE, ARCHIVE, "archive_summaries", *schemas.DIMENSIONS)
 
 
 def argument(*flags: str, **details: object) -> Argument:
@@ -151,8 +153,9 @@ def ingest(options: Namespace) -> None:
     if options.keep == "distinct":
         stream = ingests.start_deduplicating_ingest(topic, store.live, checkpoint, trigger)
     elif options.keep == "sound":
-        targets = (live, store.quarantine)
-        stream = ingests.start_screened_ingest(topic, *targets, checkpoint, trigger, options.start)
+        stream = ingests.start_screened_ingest(
+            topic, live, store.quarantine, checkpoint, trigger, options.start
+        )
     else:
         stream = ingests.start_ingest(topic, live, checkpoint, trigger, options.start)
     run_until_done(stream, options.timeout)
@@ -168,15 +171,17 @@ def view(options: Namespace) -> None:
 @command(STORE, *POLICY)
 def archive(options: Namespace) -> None:
     """Copy old live orders to the archive, summarise them and flag them."""
-    run = (_run_date(options), _policy(options), options.run_id)
-    print(archiving.run_archive(_store(options), *run) or "Already finished")
+    store = _store(options)
+    report = archiving.run_archive(store, _run_date(options), _policy(options), options.run_id)
+    combine_small_writes(store)
+    print(report or "Already finished")
 
 
 @command(STORE, *TOPIC, *POLICY)
 def cycle(options: Namespace) -> None:
     """Ingest what has arrived since the last cycle, then archive. Meant to run every hour."""
-    run = (_run_date(options), _policy(options), options.run_id)
-    maintenance_cycle(_topic(options), _store(options), *run, restart=None)
+    topic, store, policy = _topic(options), _store(options), _policy(options)
+    maintenance_cycle(topic, store, _run_date(options), policy, options.run_id, restart=None)
 
 
 @command(STORE, argument("--rescue", action="store_true", help="first archive what is missing"))
@@ -191,8 +196,9 @@ def purge(options: Namespace) -> None:
 @command(*DATE_RANGE, STORE)
 def restore(options: Namespace) -> None:
     """Put the archived orders of a date range back into the live table."""
-    store, dates = _store(options), (options.first, options.last)
-    archiving.restore_orders(store.live, store.archive.read_range(*dates), *dates)
+    store = _store(options)
+    documents = store.archive.read_range(options.first, options.last)
+    archiving.restore_orders(store.live, documents, options.first, options.last)
 
 
 @command(STORE, argument("--dates", type=date.fromisoformat, nargs="+", help="default: all"))
@@ -208,6 +214,12 @@ def dashboard(options: Namespace) -> None:
     refresh_dashboard(store.spark, store.root, store.panels)
 
 
+@command(STORE, *TRIGGER)
+def live_dashboard(options: Namespace) -> None:
+    """Keep running, and refresh the stored panels whenever their tables have changed."""
+    run_until_done(start_dashboard_refresh(_store(options), _trigger(options)), options.timeout)
+
+
 @command(STORE, argument("--from-archive", action="store_true", help="merge the archive instead"))
 def daily_totals(options: Namespace) -> None:
     """Merge the live orders that aren't counted yet into the table of daily totals."""
@@ -223,8 +235,8 @@ def daily_totals(options: Namespace) -> None:
 def rebuild_summaries(options: Namespace) -> None:
     """Replace the archive's summaries by true totals."""
     store = _store(options)
-    sources = (store.archive.read(), store.live.read())
-    repairs.rebuild_summaries(store.summaries, *sources, _run_date(options))
+    archived, live = store.archive.read(), store.live.read()
+    repairs.rebuild_summaries(store.summaries, archived, live, _run_date(options))
 
 
 @command(STORE)
@@ -233,6 +245,12 @@ def replay_quarantine(options: Namespace) -> None:
     print(repairs.replay_quarantine(_store(options)))
 
 
+@command(argument("before", type=datetime.fromisoformat, help="UTC time"), STORE, *TOPIC)
+def backfill(options: Namespace) -> None:
+    """Store the messages from before a time that the ingest has passed but left out."""
+    repairs.backfill(_topic(options), _store(options), options.before)
+
+
 @command(argument("data_dir"), argument("tables", nargs="+", choices=schemas.TABLES), STORE)
 def adopt(options: Namespace) -> None:
     """Start tables of the store from NAME.parquet snapshots, which must stay where they are."""
@@ -250,10 +268,10 @@ def import_orders(options: Namespace) -> None:
         print(imports.import_order_files(_store(options), options.path))
 
 
-@command(STORE, *COLLECTION)
+@command(argument("name", choices=IMPORTABLE), STORE, *COLLECTION)
 def import_collection(options: Namespace) -> None:
-    """Add the orders of a document collection to the live table."""
-    imports.import_documents(_store(options), _collection(options).read())
+    """Take over a table from a document collection, or from files written from one."""
+    imports.import_collection(_store(options), options.name, _collection(options))
 
 
 @command(argument("name", choices=schemas.DIMENSIONS), argument("path"), STORE)
@@ -275,6 +293,12 @@ def export_dimension(options: Namespace) -> None:
     files.write_dimension_csv(_store(options).read(options.name), options.path)
 
 
+@command(argument("path"), STORE)
+def export_sales(options: Namespace) -> None:
+    """Write all order lines with their dimensions to a new Parquet folder, for BI tools."""
+    export_sales_table(_spark(), options.store, options.path)
+
+
 @command(*DATE_RANGE, STORE, *TOPIC)
 def publish(options: Namespace) -> None:
     """Send each archived order of a date range to a topic again, in the producer's format."""

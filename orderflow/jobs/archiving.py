@@ -4,6 +4,7 @@ import logging
 import math
 import operator
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -67,60 +68,86 @@ class ArchiveReport:
     archived_rows: int
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The live rows that a run takes, as a condition on each row, and their order dates."""
+
+    report: ArchiveReport
+    condition: Column
+    dates: set[date | None]
+
+
+def choose(live: DataFrame, run_date: date, policy: ArchivePolicy) -> Choice:
+    """Take the old rows if there are any, else all if the table is too large, else none.
+
+    The decision needs one pass over the table, which brings back one row per calendar day.
+    """
+    has_limit = policy.size_limit_mb is not None
+    sizes = size_by_date(live)
+    days = (sizes if has_limit else sizes.drop("size_mb")).collect()
+    size_mb = math.fsum(day.size_mb for day in days) if has_limit else None
+
+    is_eligible = ~is_flagged() if policy.skip_flagged else F.lit(True)
+    eligible = Counter({day.order_date: day.doc_count for day in days})
+    if policy.skip_flagged:
+        eligible -= Counter({day.order_date: day.flagged_count for day in days})
+    old = {day: rows for day, rows in eligible.items() if day and day < policy.cutoff(run_date)}
+
+    if old:
+        reason, chosen, condition = "age", old, is_eligible & policy.is_old(run_date)
+    elif eligible and has_limit and size_mb > policy.size_limit_mb:
+        reason, chosen, condition = "size", eligible, is_eligible
+    else:
+        reason, chosen, condition = "none", {}, F.lit(False)
+    report = ArchiveReport(
+        live_rows=sum(day.doc_count for day in days),
+        old_rows=sum(old.values()),
+        size_mb=size_mb,
+        reason=reason,
+        archived_rows=sum(chosen.values()),
+    )
+    return Choice(report, condition, set(chosen))
+
+
 class ArchiveRun:
-    """One run over one state of the live table: the decision, three writes and a switch.
+    """One run over one state of the live table: the choice, three writes and a switch.
 
     The run is finished once the live table is switched. If it stops before that, the next run
     archives only the documents still missing and replaces the unfinished run's summary.
     """
 
     def __init__(self, store: Store, run_date: date, policy: ArchivePolicy):
-        self._store, self._run_date, self._policy = store, run_date, policy
+        self._store = store
+        self._run_date = run_date
+        self._policy = policy
         self._version = store.live.version()
         live = store.live.read(self._version)
-        is_eligible = ~is_flagged() if policy.skip_flagged else F.lit(True)
-
-        has_limit = policy.size_limit_mb is not None
-        figures = size_by_date(live)
-        days = (figures if has_limit else figures.drop("size_mb")).collect()
-        size_mb = math.fsum(day.size_mb for day in days) if has_limit else None
-        counts = (day.doc_count - (day.flagged_count if policy.skip_flagged else 0) for day in days)
-        eligible = {day.order_date: n for day, n in zip(days, counts, strict=True) if n}
-        old = {day: n for day, n in eligible.items() if day and day < policy.cutoff(run_date)}
-        if old:
-            reason, chosen, self._is_chosen = "age", old, is_eligible & policy.is_old(run_date)
-        elif eligible and has_limit and size_mb > policy.size_limit_mb:
-            reason, chosen, self._is_chosen = "size", eligible, is_eligible
-        else:
-            reason, chosen, self._is_chosen = "none", {}, F.lit(False)
-
+        self._choice = choose(live, run_date, policy)
         self._dated = live.withColumn("order_date", order_date())
-        self._chosen = self._dated.filter(self._is_chosen).drop("archived")
-        self._chosen_dates = set(chosen)
-        self.report = ArchiveReport(
-            live_rows=sum(day.doc_count for day in days),
-            old_rows=sum(old.values()),
-            size_mb=size_mb,
-            reason=reason,
-            archived_rows=sum(chosen.values()),
-        )
+        self._chosen = self._dated.filter(self._choice.condition).drop("archived")
+
+    @property
+    def report(self) -> ArchiveReport:
+        """What this run takes, and why."""
+        return self._choice.report
 
     def copy_to_archive(self) -> None:
         """Append the chosen documents that the archive lacks."""
         archive = self._store.archive
-        dates = None if self._policy.search_whole_archive else self._chosen_dates
+        dates = None if self._policy.search_whole_archive else self._choice.dates
         archive.append(without_keys(self._chosen, archive.read(dates), "doc_id"))
 
     def summarise(self) -> None:
         """Record the totals, under an id that all attempts since the last finished run share."""
-        summary_id = f"after-{self._version.steps.get(ARCHIVE_WRITER, self._version.table_id)}"
+        last_finished = self._version.steps.get(ARCHIVE_WRITER, self._version.table_id)
+        summary_id = f"after-{last_finished}"
         record_summary(self._store.summaries, self._chosen, self._run_date, summary_id)
 
     def stage_live_table(self) -> str:
         """Write the next live table. The choice is a condition on each row, so it takes no join."""
-        rows, archived = self._dated, self._is_chosen
+        rows, archived = self._dated, self._choice.condition
         if self._policy.purge:
-            rows = rows.filter(~self._is_chosen)
+            rows = rows.filter(~self._choice.condition)
         if self._policy.skip_flagged:
             archived |= is_flagged()
         return self._store.live.stage(rows.withColumn("archived", archived))

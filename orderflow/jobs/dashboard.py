@@ -1,22 +1,36 @@
-"""Store the data of the dashboard's panels."""
+"""Store what dashboards read: the six panels, and a wide sales table for BI tools."""
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.documents import order_facts
+from orderflow.operators.history import all_orders
 from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
-from orderflow.session import materialize
-from orderflow.sources.store import LIVE, load_tables
+from orderflow.operators.sales import SALES_DIMENSIONS, sales_lines
+from orderflow.session import cached
+from orderflow.sources.files import write_parquet_by_date
+from orderflow.sources.store import ARCHIVE, LIVE, load_tables
 from orderflow.sources.table import Table
+from orderflow.sources.versions import Mark
 
 log = logging.getLogger(__name__)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, panels: Table) -> None:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, panels: Table, mark: Mark | None = None
+) -> None:
     """Compute all panels from one pass over the live table, and replace the last refresh."""
     live, summaries, *dimensions = load_tables(spark, data_dir, LIVE, *PANEL_TABLES)
     if summaries.isEmpty() and live.isEmpty():
         log.warning("%s has neither live orders nor archive summaries", data_dir)
-    counts = materialize(tally(order_facts(live)))
-    panels.replace(all_panels(counts, summaries, *dimensions).hint("rebalance"))
+    with cached(tally(order_facts(live))) as counts:
+        panels.replace(all_panels(counts, summaries, *dimensions).hint("rebalance"), mark)
+
+
+def export_sales_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the ``sales_lines`` of the whole history to a new folder, and return that table."""
+    live, archive, *dimensions = load_tables(spark, data_dir, LIVE, ARCHIVE, *SALES_DIMENSIONS)
+    lines = sales_lines(all_orders(live, archive), *dimensions)
+    write_parquet_by_date(lines, path)
+    return spark.read.schema(lines.schema).parquet(path)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import csv_records
+from orderflow.operators.history import each_once
 from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
 from orderflow.schemas import DIMENSIONS
 from orderflow.session import materialize
+from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.files import read_orders_json, read_text_lines
-from orderflow.sources.store import LIVE, Store
+from orderflow.sources.store import ARCHIVE, LIVE, Store
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,19 @@ def import_documents(store: Store, documents: DataFrame) -> None:
     store.live.append(without_keys(documents, store.live.read(), "doc_id"))
 
 
+def import_collection(store: Store, name: str, collection: DocumentCollection) -> None:
+    """Take over a named table from another system. Orders are added; other rows are upserted."""
+    rows = collection.read(name)
+    if name == LIVE:
+        import_documents(store, rows)
+    elif name == ARCHIVE:
+        store.archive.append(without_keys(each_once(rows), store.archive.read(), "doc_id"))
+    else:
+        table = store.table(name)
+        version = table.version()
+        table.replace(upsert(table.read(version), rows, rows.columns[0]), of=version)
+
+
 def import_order_json(store: Store, path: str) -> None:
     """Load an export of JSON lines into the live table, with its ids, dates and flags."""
     import_documents(store, read_orders_json(store.spark, path))

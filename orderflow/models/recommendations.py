@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.baskets import Baskets
 from orderflow.operators.documents import order_lines
-from orderflow.operators.joins import join_for, lookup
+from orderflow.operators.joins import lookup, lookup_sized_for
 from orderflow.operators.ordering import accumulate, row_counter
 from orderflow.session import materialize
 
@@ -47,11 +47,11 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
     )
     buyers = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("owned")))
     popular = materialize(_popularity(purchases, buyers.count()))
-    join_popular = join_for(popular)
+    join_popular = lookup_sized_for(popular)
 
     rules = materialize(association_rules(Baskets(orders, MIN_RULE_BASKETS)))
     by_rule = lookup(purchases.toDF("user_id", "bought"), rules, ["bought"])
-    by_popularity = join_popular(_leading_places(buyers, top), popular, ["place"], "inner")
+    by_popularity = join_popular(_leading_places(buyers, top), popular, ["place"])
 
     candidates = (
         by_rule.select("user_id", "product_id", "confidence")
@@ -60,11 +60,11 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
         .agg(F.sum("confidence").alias("evidence"))
         .join(purchases, ["user_id", "product_id"], "left_anti")
     )
-    candidates = lookup(candidates, buyers, ["user_id"])
+    candidates = lookup(candidates, buyers, ["user_id"], skewed_like=purchases)
     score = F.col("evidence") / F.sqrt("owned") + POPULARITY_WEIGHT * F.col("buyer_share")
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        join_popular(candidates, popular, ["product_id"], "inner")
+        join_popular(candidates, popular, ["product_id"], skewed_like=purchases)
         .withColumn("score", F.round(score, SCORE_DIGITS))
         .withColumn("rank_no", F.row_number().over(by_score))
         .filter(F.col("rank_no") <= top)

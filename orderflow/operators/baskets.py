@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.graph import label_components, page_rank
-from orderflow.operators.joins import join_for, lookup
+from orderflow.operators.joins import lookup, lookup_sized_for
 from orderflow.schemas import DOUBLE, LONG
 from orderflow.session import materialize
 
@@ -41,7 +41,7 @@ class Baskets:
         self._bulk_lines = materialize(
             _with_set_aside(self._baskets.filter(F.size("items") > max_small), support)
         )
-        self._join_bulk = join_for(self._bulk_lines)
+        self._join_bulk = lookup_sized_for(self._bulk_lines)
 
     def count(self) -> int:
         """The number of baskets with at least one product."""
@@ -100,13 +100,13 @@ class Baskets:
         by_member = candidates.withColumn("member", F.explode(F.array(*members)))
         # A product has fewer than ``support`` of these rows.
         aside = self._bulk_lines.filter("set_aside").select("doc_id", "product_id")
-        missed = self._join_bulk(by_member, aside.toDF("doc_id", "member"), ["member"], "inner")
+        missed = self._join_bulk(by_member, aside.toDF("doc_id", "member"), ["member"])
         others = F.array_remove(F.array(*members), F.col("member"))
         # Where several members are set aside from one basket, the least of them accounts for it.
         is_least = ~F.col("set_aside") | (F.col("member") < F.col("product_id"))
         for place in range(len(members) - 1):
             wanted = missed.withColumn("product_id", others[place])
-            found = self._join_bulk(wanted, self._bulk_lines, ["doc_id", "product_id"], "inner")
+            found = self._join_bulk(wanted, self._bulk_lines, ["doc_id", "product_id"])
             missed = found.filter(is_least).select(missed.columns)
         is_frequent = F.col("baskets") >= self.support
         return (
@@ -144,10 +144,10 @@ def _with_later(baskets: DataFrame, items: str, name: str) -> DataFrame:
 
 def _pairs_with_product_counts(baskets: Baskets) -> DataFrame:
     pairs = baskets.pairs.withColumnRenamed("baskets", "pair_orders")
-    join = join_for(baskets.products)
+    join = lookup_sized_for(baskets.products)
     for side in "ab":
         counts = baskets.products.toDF(f"product_{side}", f"orders_{side}")
-        pairs = join(pairs, counts, [f"product_{side}"], "inner")
+        pairs = join(pairs, counts, [f"product_{side}"], skewed_like=baskets.pairs)
     return pairs.select(*PAIR, "pair_orders", "orders_a", "orders_b")
 
 
@@ -162,10 +162,11 @@ def bundles(baskets: Baskets) -> DataFrame:
     """Frequent triples with the best confidence of a rule from two of them to the third."""
     triples = baskets.triples.withColumnRenamed("baskets", "bundle_orders")
     triples = triples.withColumn("best_confidence", F.lit(0.0))
-    join = join_for(baskets.pairs)
+    join = lookup_sized_for(baskets.pairs)
     best = F.greatest("best_confidence", F.col("bundle_orders") / F.col("baskets"))
     for pair in combinations(TRIPLE, 2):
-        with_pair = join(triples, baskets.pairs.toDF(*pair, "baskets"), pair, "inner")
+        counts = baskets.pairs.toDF(*pair, "baskets")
+        with_pair = join(triples, counts, pair, skewed_like=baskets.triples)
         triples = with_pair.select(*TRIPLE, "bundle_orders", best.alias("best_confidence"))
     return triples
 

@@ -100,7 +100,10 @@ def shipping_lanes(
     baskets = orders.select("doc_id", "user_id", "line_product_id", "line_quantity")
     lines = order_lines(lookup(baskets, homes, ["user_id"]), "product_id", "quantity")
     routed = lookup(
-        lines.select("doc_id", "to_location", "product_id", "quantity"), origins, ["product_id"]
+        lines.select("doc_id", "to_location", "product_id", "quantity"),
+        origins,
+        ["product_id"],
+        skewed_like=order_lines(orders, "product_id"),
     )
     # All lines of an order come from one row, so gathering them again is bounded.
     order = Window.partitionBy("doc_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import Join, join_for, repeated_lookup
+from orderflow.operators.joins import Lookup, lookup_sized_for, repeated_lookup
 from orderflow.session import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = (F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = materialize(links.select(*ends).filter(F.col("node") != F.col("root")).distinct())
-    join = join_for(edges)
+    join = lookup_sized_for(edges)
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges, join)), join))
     return edges
@@ -34,15 +34,15 @@ def _least_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame, join: Join) -> DataFrame:
+def _large_star(edges: DataFrame, join: Lookup) -> DataFrame:
     """Point every edge past its root, at that root's own least root."""
     joined = join(edges, _least_roots(edges).toDF("root", "least"), ["root"], "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, join: Join) -> DataFrame:
+def _small_star(edges: DataFrame, join: Lookup) -> DataFrame:
     """Leave each node its least root and hang its other roots on that one."""
-    joined = join(edges, _least_roots(edges), ["node"], "inner")
+    joined = join(edges, _least_roots(edges), ["node"])
     hung = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(hung.alias("node"), F.col("least").alias("root")).distinct()
 

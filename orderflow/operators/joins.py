@@ -5,6 +5,7 @@ the cases where each row needs its match. A table is broadcast only after its si
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +21,29 @@ HOT_KEY_ODDS = 500
 # Fewer salts than this would collide in too few partitions.
 MIN_SALTS = 64
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+Lookup = Callable[..., DataFrame]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a flat ``table`` with few rows per key: broadcast or else salted."""
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join to a flat ``table`` with few rows per key: broadcast or else salted.
+
+    Finding the hot keys takes a pass over ``rows``. Where those are costly to compute, name rows
+    with the same hot keys as ``skewed_like``; the result never depends on them.
+    """
     if _spark_would_broadcast(table):
         return rows.join(table, list(on), how)
-    return join_for(table)(rows, table, on, how)
+    return lookup_sized_for(table)(rows, table, on, how, skewed_like)
 
 
-def join_for(table: DataFrame) -> Join:
-    """Measure ``table`` and choose the join for it, or for any table that is no larger."""
-    return _broadcast_join if _measures_small(table) else salted_join
+def lookup_sized_for(table: DataFrame) -> Lookup:
+    """Measure ``table`` once, and give the ``lookup`` for it or any table that is no larger."""
+    return partial(_lookup, _measures_small(table))
 
 
 def repeated_lookup(
@@ -43,9 +54,9 @@ def repeated_lookup(
     Size and hot keys are found once, not in every iteration.
     """
     if _measures_small(first_table):
-        return lambda table: _broadcast_join(rows, table, on, "inner")
-    hot = hot_key_hashes(rows, on)
-    return lambda table: salted_join(rows, table, on, "inner", hot)
+        return lambda table: rows.join(F.broadcast(table), list(on))
+    hot = _hot_key_hashes(rows, on)
+    return lambda table: _salted_join(rows, table, on, "inner", hot)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -62,23 +73,36 @@ def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(taken, key, "left_anti")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: list[int] | None = None
+def _lookup(
+    is_small: bool,
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    if is_small:
+        return rows.join(F.broadcast(table), list(on), how)
+    hot = _hot_key_hashes(rows if skewed_like is None else skewed_like, on)
+    return _salted_join(rows, table, on, how, hot)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: list[int]
 ) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over all partitions.
 
     Only the table's rows for hot keys are copied. The salt is a hash of the row, not a random
     number, so a task that is run again sends its rows to the same places.
     """
-    is_hot = F.xxhash64(*on).isin(hot_key_hashes(rows, on) if hot is None else hot)
     salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
-    copies = F.when(is_hot, salts).otherwise(1)
+    copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, from one pass with a frequent-items sketch of fixed size."""
     sketch = F.expr(f"approx_top_k(key, {HOT_KEY_ODDS}, {20 * HOT_KEY_ODDS})")
     keys = rows.select(F.xxhash64(*key).alias("key"))
@@ -86,10 +110,6 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, count in frequent if count * HOT_KEY_ODDS >= row_count]
 
 
-def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return rows.join(F.broadcast(table), list(on), how)
-
-
 def _measures_small(table: DataFrame) -> bool:
     """Whether the rows, counted in a job of their own, fit the limit for a broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
@@ -101,7 +121,10 @@ def _measures_small(table: DataFrame) -> bool:
 
 
 def _spark_would_broadcast(table: DataFrame) -> bool:
-    """Whether the table's files pass Spark's own size check, which saves measuring its rows."""
+    """Whether the table is known to be empty, or its files pass Spark's own size check.
+
+    That saves measuring it. The estimate of a table without files is a guess and doesn't count.
+    """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate == 0 or (estimate <= threshold and bool(table.inputFiles()))

@@ -11,7 +11,8 @@ from orderflow.operators.dashboard import best_selling_names, headline, known_co
 from orderflow.schemas import DELIVERED, DOUBLE, PENDING, TEXT
 
 # The tables that ``all_panels`` takes after the tally, in that order.
-PANEL_TABLES = ("archive_summaries", "products", "couriers", "warehouses")
+PANEL_DIMENSIONS = ("products", "couriers", "warehouses")
+PANEL_TABLES = ("archive_summaries", *PANEL_DIMENSIONS)
 # An order is counted once under each of these subjects, and each of its lines under ``product``.
 ORDER_SUBJECTS = ["timeline", "payment", "courier"]
 

@@ -117,10 +117,12 @@ def sales_lines(
     baskets = orders.select(*order, "discount", "line_product_id", "line_quantity", "line_price")
     homes = users.select("user_id", F.col("location").alias("user_location"))
     names = couriers.select("courier_id", F.col("name").alias("courier_name"))
-    baskets = lookup(lookup(baskets, homes, ["user_id"], "left"), names, ["courier_id"], "left")
+    baskets = lookup(baskets, names, ["courier_id"], "left")
+    baskets = lookup(baskets, homes, ["user_id"], "left")
     lines = order_lines(baskets, "product_id", "quantity", "price").dropna(subset="product_id")
     details = product_details(products, warehouses).drop("list_price", "warehouse_id")
-    return lookup(lines, details, ["product_id"], "left").select(
+    all_lines = order_lines(orders, "product_id")
+    return lookup(lines, details, ["product_id"], "left", skewed_like=all_lines).select(
         *order,
         "user_location",
         "courier_name",

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.jobs import imports
+from orderflow.jobs.dashboard import export_sales_table
 from orderflow.operators.csv_records import last_records, parse_dimension_lines
 from orderflow.operators.documents import digest
 from orderflow.operators.history import each_once
 from orderflow.operators.merge import upsert_effects, with_merge_action
 from orderflow.operators.messages import decode_messages, encode_documents
-from orderflow.operators.sales import SALES_DIMENSIONS, sales_lines
-from orderflow.plans.inputs import all_orders, scratch_store
+from orderflow.plans.inputs import scratch_store
 from orderflow.schemas import DIMENSIONS, DOUBLE, INT, LONG, TEXT, TIME
 from orderflow.session import concurrently, scratch_folder
 from orderflow.sources import files
-from orderflow.sources.store import load_table, load_tables
+from orderflow.sources.store import load_table
 from orderflow.sources.topics import FolderTopic
 
 # One text, number and time column of each dimension, to show all five in one result.
@@ -75,11 +75,7 @@ def export_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     For BI tools, which handle neither nested documents nor repeated ones. Each line comes with its
     revenue after discount, its cost, and what is known of product, warehouse, buyer and courier.
     """
-    path = f"{scratch_folder(spark)}/sales"
-    dimensions = load_tables(spark, data_dir, *SALES_DIMENSIONS)
-    lines = sales_lines(all_orders(spark, data_dir), *dimensions)
-    files.write_parquet_by_date(lines, path)
-    return spark.read.schema(lines.schema).parquet(path)
+    return export_sales_table(spark, data_dir, f"{scratch_folder(spark)}/sales")
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

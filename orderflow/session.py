@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,6 +76,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` in full and keep them for a block. Spark recomputes any that it loses.
+
+    Unlike ``materialize`` this leaves no files, which suits work that repeats every few seconds.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, task: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:

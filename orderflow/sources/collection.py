@@ -1,17 +1,21 @@
-"""Order documents in an external document database, reached through its Spark connector."""
+"""Collections in an external document database, reached through its Spark connector."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.schemas import STORED_NAMES, WIRE_NAMES, WIRE_ORDER
+from orderflow.schemas import TABLES, WIRE_NAMES, record
+from orderflow.sources.store import LIVE
 from orderflow.sources.versions import Mark
 
+MEMBER_NAMES = WIRE_NAMES | {"summary_id": "_id"}
+
 
 class DocumentCollection:
-    """A collection of documents with members ``_id``, ``order``, ``order_items``, ``delivery``.
+    """A collection that holds one of the named tables, under the ``MEMBER_NAMES``.
 
-    The connector must be on Spark's class path; address and credentials come in ``options``.
+    The connector must be on Spark's class path; address and credentials come in ``options``. Any
+    file format does as well, for files that were written from such a collection.
     """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connector: str = "mongodb"):
@@ -19,12 +23,14 @@ class DocumentCollection:
         self._connector = connector
         self._options = dict(options)
 
-    def read(self) -> DataFrame:
-        """The whole collection, with the columns of the live table."""
-        reader = self.spark.read.format(self._connector).schema(WIRE_ORDER)
-        return reader.options(**self._options).load().withColumnsRenamed(STORED_NAMES)
+    def read(self, name: str = LIVE) -> DataFrame:
+        """The whole collection, with the columns of the named table."""
+        columns = TABLES[name]
+        members = record(**{MEMBER_NAMES.get(c.name, c.name): c.dataType for c in columns})
+        reader = self.spark.read.format(self._connector).schema(members).options(**self._options)
+        return reader.load().select(members.names).toDF(*columns.names)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Store documents. ``mark`` isn't needed: a repeated write replaces them by ``_id``."""
-        writer = rows.withColumnsRenamed(WIRE_NAMES).write.format(self._connector)
+        writer = rows.withColumnsRenamed(MEMBER_NAMES).write.format(self._connector)
         writer.options(**self._options).mode("append").save()

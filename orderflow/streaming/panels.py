@@ -1,16 +1,34 @@
 """The dashboard's panels, straight from the order stream. Every message counts as an order."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import dashboard
-from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
-from orderflow.schemas import DOUBLE, INT, LONG, PANEL_ROW, TEXT, TIME, record
+from orderflow.operators.panels import PANEL_DIMENSIONS, all_panels, tally
+from orderflow.schemas import DOUBLE, INT, LONG, PANEL_ROW, SUMMARY, TEXT, TIME, record
+from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark
-from orderflow.streaming.view import StreamView
+from orderflow.streaming.view import FIRST_START, StreamView
+
+
+class HeadlineView(StreamView):
+    """A view that adds the archive's totals as they stood at its first start.
+
+    Later archive runs summarise orders that the stream has counted already.
+    """
+
+    @cached_property
+    def opening_summaries(self) -> Table:
+        """The summaries at the first start."""
+        return Table(self.spark, self.store.path(f"{self.name}_opening"), SUMMARY)
+
+    def prepare(self) -> None:
+        self.opening_summaries.append(self.load("archive_summaries"), FIRST_START)
 
 
-class AllPanels(StreamView):
+class AllPanels(HeadlineView):
     """The whole dashboard from one stream, which decodes each message once for all six panels."""
 
     name = "stream_dashboard_panels"
@@ -31,11 +49,12 @@ class AllPanels(StreamView):
         return tally(orders)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        rows = all_panels(batch, *map(self.load, PANEL_TABLES))
+        dimensions = map(self.load, PANEL_DIMENSIONS)
+        rows = all_panels(batch, self.opening_summaries.read(), *dimensions)
         self.table.replace(rows.hint("rebalance"), mark)
 
 
-class KpiTotals(StreamView):
+class KpiTotals(HeadlineView):
     """Headline figures of the streamed orders plus the archive's summaries."""
 
     name = "stream_kpi_totals"
@@ -53,7 +72,7 @@ class KpiTotals(StreamView):
         return dashboard.live_totals(orders)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        self.table.replace(dashboard.headline(batch, self.load("archive_summaries")), mark)
+        self.table.replace(dashboard.headline(batch, self.opening_summaries.read()), mark)
 
 
 class PaymentBreakdown(StreamView):

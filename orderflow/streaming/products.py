@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.documents import order_lines
 from orderflow.operators.inventory import demand_lines
 from orderflow.schemas import LONG, record
-from orderflow.sources.topics import Topic
 from orderflow.sources.versions import Mark
 from orderflow.streaming.ingest import without_resends
-from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger
-from orderflow.streaming.view import StreamView
+from orderflow.streaming.view import FIRST_START, StreamView
 
 
 class StockLevels(StreamView):
@@ -22,12 +19,11 @@ class StockLevels(StreamView):
     schema = record(product_id=LONG, units_ordered=LONG, stock_left=LONG)
     key = ("product_id",)
 
-    def start(self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS) -> StreamingQuery:
+    def prepare(self) -> None:
         opening = self.load("inventory").withColumns(
             {"units_ordered": F.lit(0), "stock_left": F.col("stock_quantity")}
         )
-        self.table.upsert(opening, Mark("opening-stock", 0))
-        return super().start(topic, trigger)
+        self.table.upsert(opening, FIRST_START)
 
     def transform(self, orders: DataFrame) -> DataFrame:
         return demand_lines(without_resends(orders, *self.facts)).select("product_id", "quantity")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.session import cached
 from orderflow.sources.folder import Folder
 from orderflow.sources.versions import Mark
 
@@ -43,12 +44,8 @@ def with_computed_batch(write: BatchWriter) -> BatchWriter:
     """
 
     def write_computed(batch: DataFrame, mark: Mark) -> None:
-        batch.persist()
-        try:
-            batch.count()
+        with cached(batch):
             write(batch, mark)
-        finally:
-            batch.unpersist()
 
     return write_computed
 

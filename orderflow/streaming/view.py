@@ -15,6 +15,9 @@ from orderflow.sources.versions import Mark
 from orderflow.streaming.ingest import message_stream
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger, start_stream, with_computed_batch
 
+# The mark of a write that only the first start of a view makes.
+FIRST_START = Mark("first-start", 0)
+
 
 class StreamView(ABC):
     """A table in ``store`` that follows the order topic and goes on from its checkpoint.
@@ -33,9 +36,14 @@ class StreamView(ABC):
     def __init__(self, store: Store, data_dir: str | None = None):
         self.store = store
         self.spark = store.spark
-        self._data_dir = data_dir or store.root
-        place = (store.spark, store.path(self.name), self.schema)
-        self.table = KeyedTable(*place, self.key) if self.key else Table(*place)
+        self._data_dir = data_dir
+        if self.key:
+            self.table = KeyedTable(store.spark, store.path(self.name), self.schema, self.key)
+        else:
+            self.table = Table(store.spark, store.path(self.name), self.schema)
+
+    def prepare(self) -> None:
+        """Write, under ``FIRST_START``, what the view begins with. Most begin with nothing."""
 
     @abstractmethod
     def transform(self, orders: DataFrame) -> DataFrame:
@@ -47,6 +55,7 @@ class StreamView(ABC):
 
     def start(self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS) -> StreamingQuery:
         """Start following ``topic``, or go on where the last start ended."""
+        self.prepare()
         checkpoint = self.store.checkpoint(self.name)
         stream = self.transform(message_facts(message_stream(topic, checkpoint), self.facts))
         write = with_computed_batch(self.write)
@@ -58,4 +67,6 @@ class StreamView(ABC):
 
     def load(self, name: str) -> DataFrame:
         """The current rows of a named table."""
+        if self._data_dir is None:
+            return self.store.read(name)
         return load_table(self.spark, self._data_dir, name)

@@ -87,9 +87,9 @@ DIMENSION_CSV = {
 }
 
 
-def awkward_tables():
+def awkward_tables(seed=7):
     """Rows for every named table."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     live = [_stored(rng, f"live{n:03d}", datetime(2025, 4, 26)) for n in range(150)]
     for row in live:
         row["archived"] = rng.choice([None, False, True])

@@ -56,6 +56,9 @@ def test_the_life_of_an_order(spark, run, store, topic, tmp_path):
     run("restore 2025-04-01 2025-04-01")
     run(f"query order_history {store.root} --output {tmp_path}/history", on=None)
     assert values(spark.read.parquet(f"{tmp_path}/history"), "held_in") == ["both", "live", "live"]
+    run(f"backfill 2025-06-01 {source}")
+    run(f"export-sales {tmp_path}/sales")
+    assert values(spark.read.parquet(f"{tmp_path}/sales"), "revenue") == [30.0, 40.0]
     assert store.path("live_orders") in run("obsolete")
 
 
@@ -67,7 +70,8 @@ def test_moving_tables_to_another_store(spark, run, store, tmp_path):
     run(f"export-orders {tmp_path}/json --format json")
     run(f"export-dimension couriers {tmp_path}/csv")
     run(f"import-orders {tmp_path}/json --format json", on=other)
-    run(f"import-collection --connector json --collection path={tmp_path}/json", on=other)
+    collection = f"--connector json --collection path={tmp_path}/json"
+    run(f"import-collection live_orders {collection}", on=other)
     run(f"load-dimension couriers {tmp_path}/csv", on=other)
     for name in ("live_orders", "couriers"):
         assert values(other.read(name)) == values(store.read(name))

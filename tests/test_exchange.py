@@ -1,12 +1,14 @@
 """Imports and exports through real files."""
 
 import gzip
+from datetime import date
 
 import pytest
 
 from orderflow import schemas
 from orderflow.jobs import imports
 from orderflow.sources import files
+from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.store import load_table
 from tests.awkward_data import ORDER_CSV
 from tests.support import frame, settings, values
@@ -86,3 +88,26 @@ def test_any_text_survives_a_dimension_export(spark, tmp_path):
     couriers = frame(spark, rows, schema).coalesce(1)
     files.write_dimension_csv(couriers, path)
     assert values(files.read_dimension_csv(spark, path, schema)) == values(couriers)
+
+
+def test_an_inherited_archive_with_narrow_types_is_taken_over_once(spark, store, tmp_path):
+    path = str(tmp_path / "inherited")
+    inherited = spark.range(4).selectExpr(
+        "string(id DIV 2) AS _id",
+        "named_struct('order_id', 7, 'total_amount', float(2.5)) AS order",
+        "DATE '2025-03-01' AS order_date",
+    )
+    inherited.write.partitionBy("order_date").parquet(path)
+    for _ in range(2):
+        source = DocumentCollection(spark, {"path": path}, connector="parquet")
+        imports.import_collection(store, "archived_orders", source)
+    taken = values(store.archive.read(), "doc_id", "order_info.total_amount", "order_date")
+    assert taken == [(doc_id, 2.5, date(2025, 3, 1)) for doc_id in "01"]
+
+
+def test_inherited_summaries_keep_their_ids(spark, store, tmp_path):
+    (tmp_path / "summaries.json").write_text('{"_id": "a", "total_orders": 3}')
+    source = DocumentCollection(spark, {"path": f"{tmp_path}/summaries.json"}, connector="json")
+    for _ in range(2):
+        imports.import_collection(store, "archive_summaries", source)
+    assert values(store.summaries.read(), "summary_id", "total_orders") == [("a", 3)]

@@ -35,6 +35,12 @@ def test_a_lookup_in_a_large_table_is_whole_and_evenly_spread(spark, facts, dime
     assert max(sizes) < sum(sizes) / 6
 
 
+def test_a_wrong_hint_about_hot_keys_changes_no_result(spark, cluster_like, facts, dimension):
+    unrelated = spark.range(10).toDF("key")
+    joined = joins.lookup(facts, dimension, ["key"], "left", skewed_like=unrelated)
+    assert values(joined) == values(facts.join(dimension, "key", "left"))
+
+
 def test_the_measured_size_decides_on_a_broadcast(spark, facts, dimension):
     wordy = dimension.withColumn("name", F.repeat("name", 100))
     with settings(spark, CLUSTER_LIKE | {joins.BROADCAST_SETTING: "500000"}):

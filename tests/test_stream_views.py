@@ -2,17 +2,19 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from orderflow import schemas
+from orderflow.jobs.maintenance import maintenance_cycle
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.topics import FolderTopic
 from orderflow.streaming.catalogue import VIEWS
-from orderflow.streaming.panels import TopProducts
+from orderflow.streaming.panels import KpiTotals, TopProducts
 from orderflow.streaming.products import HotProducts
+from orderflow.streaming.refresh import start_dashboard_refresh
 from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caught_up
 from orderflow.streaming.sessions import UserSessions
 from orderflow.streaming.windows import ClosedHours
@@ -100,6 +102,26 @@ def test_a_running_view_follows_the_topic_and_the_catalogue(spark, store, topic)
             assert values(view.read()) == [(name, 2 * (offset + 1), 1)]
 
 
+def test_archiving_streamed_orders_does_not_count_them_again(store, topic):
+    view = KpiTotals(store)
+    for offset in range(2):
+        arrive(topic, placed(offset, 0))
+        drain(view, topic)
+        maintenance_cycle(topic, store, date(2025, 5, 9), restart=None)
+    assert values(view.read(), "total_orders") == [2]
+
+
+def test_the_stored_dashboard_is_refreshed_only_after_a_change(spark, store):
+    refreshes = []
+    for orders in ([order("a")], [], [order("b")]):
+        if orders:
+            store.live.append(frame(spark, orders))
+        run_until_done(start_dashboard_refresh(store, DRAIN))
+        refreshes.append(store.panels.version().number)
+    assert refreshes == [1, 1, 2]
+    assert values(store.panels.read().filter("label = 'total_orders'"), "amount") == [2]
+
+
 def test_a_late_order_unites_two_sessions(store, topic):
     view = UserSessions(store)
     arrive(topic, placed(0, 0), placed(1, 60), placed(2, 90.001))
