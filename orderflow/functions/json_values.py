@@ -147,7 +147,7 @@ def _has_doubtful_text(content: Column, declared: T.DataType) -> Column:
         inside = [
             _has_doubtful_text(content[field.name], field.dataType)
             for field in declared
-            if not isinstance(field.dataType, T.NumericType)
+            if not isinstance(field.dataType, (T.NumericType, T.VariantType))
         ]
         return reduce(or_, inside, F.lit(False))
     if isinstance(declared, T.ArrayType):
@@ -182,6 +182,8 @@ def _typed(value: Column, declared: T.DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(declared, T.ArrayType):
         return F.transform(value, lambda item: _typed(item, declared.elementType))
+    if isinstance(declared, T.VariantType):
+        return value
     if isinstance(declared, T.StringType):
         fits = F.schema_of_variant(value) == "STRING"
     elif isinstance(declared, T.IntegralType):

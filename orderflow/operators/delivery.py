@@ -106,16 +106,19 @@ def shipping_lanes(
         skewed_like=order_lines(orders, "product_id"),
     )
     # All lines of an order come from one row, so gathering them again is bounded.
-    order = Window.partitionBy("doc_id")
-    is_split = F.min("warehouse_id").over(order) != F.max("warehouse_id").over(order)
-    parcels = (
-        routed.withColumn("is_split", is_split)
-        .groupBy("doc_id", "from_location", "to_location", "is_split")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-    )
-    return parcels.groupBy("from_location", "to_location").agg(
-        F.count("*").alias("order_count"),
-        F.sum("lines").alias("line_count"),
-        total("units").alias("units"),
-        F.count_if("is_split").alias("split_orders"),
+    by_origin = Window.partitionBy("doc_id").orderBy("from_location")
+    order = by_origin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "opens_lane": ~F.lag("from_location").over(by_origin).eqNullSafe(F.col("from_location")),
+        "is_split": F.min("warehouse_id").over(order) != F.max("warehouse_id").over(order),
+    }
+    return (
+        routed.withColumns(marks)
+        .groupBy("from_location", "to_location")
+        .agg(
+            F.count_if("opens_lane").alias("order_count"),
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units"),
+            F.count_if(F.col("opens_lane") & F.col("is_split")).alias("split_orders"),
+        )
     )

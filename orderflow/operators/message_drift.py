@@ -2,35 +2,38 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from orderflow.functions import json_values as jv
 from orderflow.functions.arrays import computed_once, let
 from orderflow.operators.documents import count_elements
-from orderflow.schemas import LONG, TEXT
+from orderflow.operators.messages import decode_messages
+from orderflow.schemas import LONG, TEXT, record
 
 # The grammar of JSON strings and numbers.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\w.+-])"
 # From the end of the last value, past punctuation and member names, to the end of the next one.
 _NEXT_VALUE = rf'\G(?<before>(?:[^"\d-]++|{_STRING}\s*+:)*+)(?:(?=(?<quote>")){_STRING}|{_NUMBER})'
-
-
-def _json_objects(texts: DataFrame) -> DataFrame:
-    """The rows whose ``text`` is one complete JSON object, with its variant as ``root``."""
-    jv.allow_repeated_names(texts.sparkSession)
-    parsed = texts.withColumn("root", computed_once(jv.parse_json(F.col("text"))))
-    return parsed.filter(jv.is_object(F.col("root")))
+_UNTYPED_PRODUCT_IDS = record(order_items=ArrayType(record(product_id=VariantType())))
 
 
 def _shapes(messages: DataFrame) -> DataFrame:
-    """Each distinct ``text`` once all values are ``0`` or ``"0"``, and its ``messages``.
+    """Each distinct JSON object once all its values are ``0`` or ``"0"``, and its ``messages``.
 
-    Only well-formed values are replaced, so a shape is valid JSON exactly if its messages are.
+    It comes as ``text`` and as the variant ``root``. Only well-formed values are replaced, so a
+    shape is valid JSON exactly if its messages are.
     """
+    jv.allow_repeated_names(messages.sparkSession)
     text = F.col("value").cast(TEXT)
     shape = F.regexp_replace(text, _NEXT_VALUE, "${before}${quote}0${quote}")
-    readable = messages.filter(F.is_valid_utf8(text))
-    return readable.groupBy(shape.alias("text")).agg(F.count("*").alias("messages"))
+    return (
+        messages.filter(F.is_valid_utf8(text))
+        .groupBy(shape.alias("text"))
+        .agg(F.count("*").alias("messages"))
+        .withColumn("root", computed_once(jv.parse_json(F.col("text"))))
+        .filter(jv.is_object(F.col("root")))
+    )
 
 
 def observed_schema(messages: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def observed_schema(messages: DataFrame) -> DataFrame:
     root = _node(F.lit(""), F.col("root"), F.lit("object"))
     start = F.struct(F.array(root).alias("nodes"), F.array().cast("array<string>").alias("seen"))
     levels = F.sequence(F.lit(1), _depth_bound(F.col("text")))
-    seen = _json_objects(_shapes(messages)).select(
+    seen = _shapes(messages).select(
         "messages", computed_once(F.aggregate(levels, start, descend)["seen"]).alias("seen")
     )
     type_and_path = F.split("label", r"\.", 2)
@@ -88,10 +91,8 @@ def lines_by_lenient_product_id(messages: DataFrame) -> DataFrame:
 
     ``recovered_lines`` counts the lines whose id the strict ingest stores as null.
     """
-    lines = _json_objects(messages.select(F.col("value").cast(TEXT).alias("text"))).select(
-        F.explode(jv.elements(jv.member(F.col("root"), "order_items"))).alias("line")
-    )
-    sent = lines.select(computed_once(jv.member(F.col("line"), "product_id")).alias("id"))
+    lines = decode_messages(messages, _UNTYPED_PRODUCT_IDS)
+    sent = lines.select(F.explode("order_items.product_id").alias("id"))
     spellings = sent.groupBy(
         F.to_json("id").alias("json"), jv.is_integer(F.col("id")).alias("strict")
     ).count()

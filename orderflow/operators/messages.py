@@ -16,19 +16,19 @@ ACCEPTED = "accepted"
 WRONG_TYPE = "wrong_type"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the document in each message's ``value``.
+def decode_messages(messages: DataFrame, declared: StructType = schemas.WIRE_DOCUMENT) -> DataFrame:
+    """Add the ``declared`` members of the document in each message's ``value``.
 
     No message is dropped: wrong-typed fields are null, and anything but a JSON object gives an
     all-null document.
     """
-    return _decode(messages, schemas.WIRE_DOCUMENT).drop("fault")
+    return _decode(messages, declared).drop("fault")
 
 
 def message_facts(messages: DataFrame, facts: Collection[str]) -> DataFrame:
     """Add these columns of ``order_facts``, decoding only the fields that they come from."""
     declared = _narrowed_document({FACT_FIELDS[name] for name in facts})
-    return order_facts(_decode(messages, declared).drop("fault"), facts)
+    return order_facts(decode_messages(messages, declared), facts)
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
