@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.nulls import not_null
 from orderflow.operators.joins import without_keys
 from orderflow.schemas import DATE, DOUBLE, LONG, TEXT, record
 from orderflow.sources.store import Store
@@ -42,7 +43,7 @@ class DailyTotals:
 
         entered = self._ledger.read().filter(F.col("merge_no") == merge_no)
         amount = F.col("total_amount")
-        additions = entered.dropna(subset="order_date").select(
+        additions = entered.filter(not_null("order_date")).select(
             "order_date",
             F.lit(1).alias("order_count"),
             amount.isNotNull().cast(LONG).alias("amount_count"),

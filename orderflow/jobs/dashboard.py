@@ -8,7 +8,6 @@ from orderflow.operators.documents import order_facts
 from orderflow.operators.history import all_orders
 from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
 from orderflow.operators.sales import SALES_DIMENSIONS, sales_lines
-from orderflow.session import cached
 from orderflow.sources.files import write_parquet_by_date
 from orderflow.sources.store import ARCHIVE, LIVE, load_tables
 from orderflow.sources.table import Table
@@ -24,8 +23,7 @@ def refresh_dashboard(
     live, summaries, *dimensions = load_tables(spark, data_dir, LIVE, *PANEL_TABLES)
     if summaries.isEmpty() and live.isEmpty():
         log.warning("%s has neither live orders nor archive summaries", data_dir)
-    with cached(tally(order_facts(live))) as counts:
-        panels.replace(all_panels(counts, summaries, *dimensions).hint("rebalance"), mark)
+    panels.replace(all_panels(tally(order_facts(live)), summaries, *dimensions), mark)
 
 
 def export_sales_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import clamp
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import HOUR, seconds_between
 from orderflow.operators.delivery import delivered, undelivered
 from orderflow.operators.joins import lookup
@@ -134,7 +135,7 @@ def _hours_since_order(time: str) -> Column:
 
 
 def _examples(orders: DataFrame, couriers: DataFrame, users: DataFrame, label: str) -> DataFrame:
-    known = delivered(orders).dropna(subset=["order_date", label])
+    known = delivered(orders).filter(not_null("order_date", label))
     return materialize(delivery_features(known, couriers, users, "order_date", label))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import ratio
+from orderflow.functions.nulls import not_null
 from orderflow.operators.inventory import demand_lines
 from orderflow.session import materialize
 
@@ -51,10 +52,11 @@ def forecast_units(
 
 
 def _units_per_day(orders: DataFrame, products: DataFrame) -> DataFrame:
-    sold = demand_lines(orders.dropna(subset="order_date")).groupBy("order_date", "product_id")
     return materialize(
-        sold.agg(F.sum("quantity").alias("units"))
-        .join(products.select("product_id", "category").dropna(), "product_id")
+        demand_lines(orders.filter(not_null("order_date")))
+        .groupBy("order_date", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+        .join(products.filter(not_null("category")), "product_id")
         .groupBy("category", "order_date")
         .agg(F.sum("units").alias("units"))
     )

@@ -9,6 +9,7 @@ scored against the whole catalogue.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.nulls import not_null
 from orderflow.operators.baskets import Baskets
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup, lookup_sized_for
@@ -40,11 +41,10 @@ def association_rules(baskets: Baskets) -> DataFrame:
 def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
     """For each buyer in ``orders`` the ``top`` products that others bought and they didn't."""
     orders = materialize(
-        orders.dropna(subset="user_id").select("doc_id", "user_id", "line_product_id")
-    )
-    purchases = materialize(
-        order_lines(orders, "product_id").select("user_id", "product_id").dropna().distinct()
+        orders.filter(not_null("user_id")).select("doc_id", "user_id", "line_product_id")
     )
+    lines = order_lines(orders, "product_id").filter(not_null("product_id"))
+    purchases = materialize(lines.select("user_id", "product_id").distinct())
     buyers = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("owned")))
     popular = materialize(_popularity(purchases, buyers.count()))
     join_popular = lookup_sized_for(popular)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import usable_discount
+from orderflow.functions.nulls import not_null
 from orderflow.session import materialize
 
 # K-means can end in a poor local optimum, so it is tried with other seeds until the segments
@@ -19,7 +20,7 @@ MIN_SPREAD = 1e-12
 def buyer_profiles(orders: DataFrame) -> DataFrame:
     """Per buyer: the number of orders, their mean lines and their mean valid discount."""
     return (
-        orders.dropna(subset="user_id")
+        orders.filter(not_null("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("order_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.operators.graph import label_components
 from orderflow.operators.joins import lookup
 from orderflow.session import materialize
@@ -18,7 +19,7 @@ def account_links(users: DataFrame) -> DataFrame:
     people as linking all of them, with one link per account and trait.
     """
     traits = users.select("user_id", F.explode(F.array(_email(), _profile())).alias("trait"))
-    traits = traits.dropna()
+    traits = traits.filter(not_null("trait"))
     shared = materialize(
         traits.groupBy("trait")
         .agg(F.min("user_id").alias("first_id"), F.count("*").alias("accounts"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import is_flagged, order_date
 from orderflow.schemas import STORED_ORDER
 
@@ -48,7 +49,7 @@ def flag_findings(live: DataFrame, archive: DataFrame) -> DataFrame:
     return (
         with_archive_rows(live, archive)
         .select("doc_id", finding.alias("finding"), "archive_rows", "order_info.total_amount")
-        .dropna(subset="finding")
+        .filter(not_null("finding"))
     )
 
 

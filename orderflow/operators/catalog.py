@@ -1,21 +1,29 @@
 """Products, the warehouses that hold them, and their details on order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from orderflow.operators.documents import list_lines
+from orderflow.functions.nulls import not_null
+from orderflow.operators.documents import numbered_lines
 from orderflow.operators.joins import lookup
 
-
-def product_locations(products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """``product_id``, ``warehouse_id`` and ``location`` of products whose location is known."""
-    located = warehouses.select("warehouse_id", "location").dropna()
-    return lookup(products.select("product_id", "warehouse_id"), located, ["warehouse_id"])
+# The catalogue's columns under names that don't clash with those of a line.
+PRODUCT_NAMES = {"name": "product_name", "price": "list_price"}
 
 
-def product_details(products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Every product and its ``location``, under names that don't clash with those of a line."""
-    listed = products.withColumnsRenamed({"name": "product_name", "price": "list_price"})
-    return lookup(listed, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
+def with_location(
+    lines: DataFrame,
+    products: DataFrame,
+    warehouses: DataFrame,
+    details: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add each product's ``details``, ``warehouse_id`` and ``location``, null where unknown."""
+    listed = products.withColumnsRenamed(PRODUCT_NAMES)
+    listed = listed.select("product_id", *details, "warehouse_id")
+    stocked = lookup(lines, listed, ["product_id"], "left", skewed_like)
+    return lookup(stocked, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
 
 
 def enrich_lines(documents: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -23,8 +31,8 @@ def enrich_lines(documents: DataFrame, products: DataFrame, warehouses: DataFram
 
     The price stays the one charged; the catalogue's is ``list_price``.
     """
-    lines = list_lines(documents).select("doc_id", "line_no", "product_id", "quantity", "price")
-    added = ["product_name", "category", "list_price", "warehouse_id", "location"]
-    details = product_details(products, warehouses).select("product_id", *added)
-    enriched = lookup(lines.dropna(subset="product_id"), details, ["product_id"], "left")
-    return enriched.select(*lines.columns, *added)
+    fields = ["product_id", "quantity", "price"]
+    lines = numbered_lines(documents, *fields).select("doc_id", "line_no", *fields)
+    details = ["product_name", "category", "list_price"]
+    enriched = with_location(lines.filter(not_null("product_id")), products, warehouses, details)
+    return enriched.select(*lines.columns, *details, "warehouse_id", "location")

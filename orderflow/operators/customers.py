@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import cents, total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import SECOND, month_label, whole_units_between
 from orderflow.operators.ordering import accumulate, row_counter, value_distribution
 from orderflow.schemas import DATE, INT
@@ -19,7 +20,7 @@ def value_scores(orders: DataFrame) -> DataFrame:
     fifteen bounds come from the exact distributions; the buyers themselves are never sorted.
     """
     buyers = materialize(
-        orders.dropna(subset=["user_id", "order_time"])
+        orders.filter(not_null("user_id", "order_time"))
         .groupBy("user_id")
         .agg(
             F.max("order_time").cast(DATE).alias("last_order_date"),
@@ -48,7 +49,7 @@ def value_scores(orders: DataFrame) -> DataFrame:
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Number each user's orders and give the whole seconds since the one before."""
     numbered = accumulate(
-        orders.select("doc_id", "user_id", "order_time").dropna(),
+        orders.filter(not_null("user_id", "order_time")).select("doc_id", "user_id", "order_time"),
         group=["user_id"],
         order=["order_time", "doc_id"],
         running={"order_no": row_counter()},
@@ -62,11 +63,12 @@ def order_gaps(orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame, users: DataFrame) -> DataFrame:
     """The share of each month's signups that orders in that month and each later one."""
-    members = users.select("user_id", F.trunc("signup_date", "month").alias("cohort")).dropna()
+    cohort = F.trunc("signup_date", "month").alias("cohort")
+    members = users.filter(not_null("signup_date")).select("user_id", cohort)
     sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     month = F.trunc(F.col("order_time").cast(DATE), "month")
     activity = (
-        orders.dropna(subset=["user_id", "order_time"])
+        orders.filter(not_null("user_id", "order_time"))
         .groupBy("user_id", month.alias("month"))
         .count()
         .join(members, "user_id")

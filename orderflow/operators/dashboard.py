@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import money_text, ratio, total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start
-from orderflow.operators.catalog import product_locations
+from orderflow.operators.catalog import with_location
 from orderflow.operators.documents import is_flagged, order_lines
-from orderflow.operators.joins import lookup
 from orderflow.schemas import DELIVERED, PENDING
 
 TOP_PRODUCTS = 10
@@ -71,7 +71,7 @@ def kpi_totals_without_flagged(orders: DataFrame, summaries: DataFrame) -> DataF
 
 def count_orders_by(orders: DataFrame, *keys: str) -> DataFrame:
     """``order_count`` per combination of keys, without those that contain a null."""
-    return orders.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("order_count"))
+    return orders.filter(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("order_count"))
 
 
 def payment_shares(counts: DataFrame) -> DataFrame:
@@ -89,13 +89,13 @@ def payment_breakdown(orders: DataFrame) -> DataFrame:
 
 def units_by_product(orders: DataFrame) -> DataFrame:
     """``units`` ordered per ``product_id``."""
-    lines = order_lines(orders, "product_id", "quantity").dropna(subset="product_id")
+    lines = order_lines(orders, "product_id", "quantity").filter(not_null("product_id"))
     return lines.groupBy("product_id").agg(total("quantity").alias("units"))
 
 
 def best_selling_names(units: DataFrame, products: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     """Rank product names by ``units_by_product``. Products sharing a name count together."""
-    named = units.join(products.select("product_id", "name").dropna(), "product_id")
+    named = units.join(products.filter(not_null("name")), "product_id")
     by_units = (F.desc("units"), "name")
     best = named.groupBy("name").agg(F.sum("units").alias("units")).orderBy(*by_units).limit(top)
     return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*by_units)))
@@ -125,9 +125,9 @@ def orders_by_courier(orders: DataFrame, couriers: DataFrame) -> DataFrame:
 def orders_by_warehouse(orders: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Lines and distinct orders per location. Warehouses sharing a location count together."""
     lines = order_lines(orders, "product_id").select("doc_id", "product_id")
-    locations = product_locations(products, warehouses).select("product_id", "location")
     return (
-        lookup(lines, locations, ["product_id"])
+        with_location(lines, products, warehouses)
+        .filter(not_null("location"))
         .groupBy("location")
         .agg(F.count("*").alias("line_count"), F.count_distinct("doc_id").alias("order_count"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import HOUR, MINUTE, time_literal, whole_units_between
-from orderflow.operators.catalog import product_locations
+from orderflow.operators.catalog import with_location
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate, percentile_of, row_counter, value_distribution
@@ -31,7 +32,8 @@ def delay_by_courier(orders: DataFrame, couriers: DataFrame) -> DataFrame:
     the number of deliveries decides how many there are.
     """
     delay = whole_units_between(F.col("expected_time"), F.col("actual_time"), MINUTE)
-    delays = delivered(orders).select("courier_id", delay.alias("delay")).dropna()
+    timed = delivered(orders).filter(not_null("courier_id", "expected_time", "actual_time"))
+    delays = timed.withColumn("delay", delay)
     figures = (
         value_distribution(delays, ["courier_id"], "delay", few_values=True)
         .groupBy("courier_id")
@@ -75,7 +77,7 @@ def peak_load(orders: DataFrame) -> DataFrame:
     spans = delivered(orders).filter(F.col("actual_time") > F.col("order_time"))
     ends = F.stack(F.lit(2), "order_time", F.lit(1), "actual_time", F.lit(-1))
     changes = (
-        spans.dropna(subset="courier_id")
+        spans.filter(not_null("courier_id"))
         .select("courier_id", ends.alias("instant", "change"))
         .groupBy("courier_id", "instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
@@ -95,15 +97,14 @@ def shipping_lanes(
 
     ``split_orders`` counts the lane's orders that are served by more than one warehouse.
     """
-    homes = users.select("user_id", F.col("location").alias("to_location")).dropna()
-    origins = product_locations(products, warehouses).withColumnRenamed("location", "from_location")
+    housed = users.filter(not_null("location"))
+    homes = housed.select("user_id", F.col("location").alias("to_location"))
     baskets = orders.select("doc_id", "user_id", "line_product_id", "line_quantity")
     lines = order_lines(lookup(baskets, homes, ["user_id"]), "product_id", "quantity")
-    routed = lookup(
-        lines.select("doc_id", "to_location", "product_id", "quantity"),
-        origins,
-        ["product_id"],
-        skewed_like=order_lines(orders, "product_id"),
+    routed = (
+        with_location(lines, products, warehouses, skewed_like=order_lines(orders, "product_id"))
+        .filter(not_null("location"))
+        .withColumnRenamed("location", "from_location")
     )
     # All lines of an order come from one row, so gathering them again is bounded.
     by_origin = Window.partitionBy("doc_id").orderBy("from_location")

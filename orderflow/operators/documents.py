@@ -60,19 +60,27 @@ def flatten_orders(documents: DataFrame) -> DataFrame:
     return flat.withColumn("order_time", parse_time(F.col("order_order_time")))
 
 
+def numbered_lines(documents: DataFrame, *fields: str) -> DataFrame:
+    """One row per line, adding ``line_no`` from 1 and these fields, which alone are read.
+
+    An order without lines gives one row numbered 0.
+    """
+    lines = F.arrays_zip(*[F.col(f"order_items.{name}").alias(name) for name in fields])
+    exploded = documents.select("*", F.posexplode_outer(lines).alias("place", "line"))
+    line_no = F.coalesce(F.col("place") + 1, F.lit(0))
+    return exploded.select(*documents.columns, line_no.alias("line_no"), "line.*")
+
+
 def list_lines(documents: DataFrame) -> DataFrame:
-    """One row per line, numbered from 1; an order without lines gives one row numbered 0."""
-    exploded = documents.select("*", F.posexplode_outer("order_items").alias("place", "line"))
-    return exploded.select(
+    """The ``numbered_lines`` with the main fields of their order."""
+    fields = ["order_item_id", "product_id", "quantity", "price"]
+    return numbered_lines(documents, *fields).select(
         "doc_id",
-        F.coalesce(F.col("place") + 1, F.lit(0)).alias("line_no"),
+        "line_no",
         "order_info.user_id",
         "order_info.order_time",
         F.col("order_info.quantity").alias("order_quantity"),
-        "line.order_item_id",
-        "line.product_id",
-        "line.quantity",
-        "line.price",
+        *fields,
     )
 
 

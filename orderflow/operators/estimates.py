@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.nulls import not_null
+
 # 2**14 registers give a standard error below 1 percent.
 SKETCH_BITS = 14
 # A quantile is off by at most one in this many positions.
@@ -12,7 +14,7 @@ QUANTILE_ACCURACY = 2000
 def active_buyers(orders: DataFrame) -> DataFrame:
     """Distinct buyers per day, over the last seven days and to date. Repeated rows do no harm."""
     days = (
-        orders.dropna(subset=["order_date", "user_id"])
+        orders.filter(not_null("order_date", "user_id"))
         .groupBy("order_date")
         .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("buyers"))
     )
@@ -31,7 +33,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of order amounts per payment type."""
     quantiles = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        orders.dropna(subset=["payment_type", "total_amount"])
+        orders.filter(not_null("payment_type", "total_amount"))
         .groupBy("payment_type")
         .agg(
             F.count("*").alias("order_count"),

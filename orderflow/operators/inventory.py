@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate
@@ -17,7 +18,7 @@ SAFETY_FACTOR = 1.645
 def demand_lines(orders: DataFrame) -> DataFrame:
     """The lines that take goods off the shelf: those with a product and a positive quantity."""
     lines = order_lines(orders, "product_id", "quantity")
-    return lines.filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
+    return lines.filter(not_null("product_id") & (F.col("quantity") > 0))
 
 
 def stock_by_warehouse(
@@ -59,7 +60,7 @@ def misplaced_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
             "stocked_warehouse_id",
             "stock_quantity",
         )
-        .dropna(subset="finding")
+        .filter(not_null("finding"))
     )
 
 
@@ -112,7 +113,7 @@ def restock_needs(
 
 def run_out_orders(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product, the first order that its stock since the last restock could not cover."""
-    stock = inventory.select("product_id", "stock_quantity", "last_restock_time").dropna()
+    stock = inventory.filter(not_null("stock_quantity", "last_restock_time")).drop("warehouse_id")
     lines = demand_lines(orders).select("product_id", "order_time", "doc_id", "quantity")
     demand = (
         lookup(lines, stock, ["product_id"])

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, VariantType
 
 from orderflow.functions import json_values as jv
 from orderflow.functions.arrays import computed_once, let
+from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import count_elements
 from orderflow.operators.messages import decode_messages
 from orderflow.schemas import LONG, TEXT, record
@@ -103,7 +104,7 @@ def lines_by_lenient_product_id(messages: DataFrame) -> DataFrame:
     product_id = F.coalesce(*[whole.try_cast(LONG) for whole in (quoted, plain, with_exponent)])
     return (
         spellings.select(computed_once(product_id).alias("product_id"), "strict", "count")
-        .dropna(subset="product_id")
+        .filter(not_null("product_id"))
         .groupBy("product_id")
         .agg(
             F.sum("count").alias("line_count"),

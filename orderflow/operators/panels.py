@@ -1,14 +1,14 @@
 """All six dashboard panels together, from a single pass over the orders."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.amounts import total
+from orderflow.functions.amounts import ratio, total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start
-from orderflow.operators.dashboard import best_selling_names, headline, known_couriers
-from orderflow.schemas import DELIVERED, DOUBLE, PENDING, TEXT
+from orderflow.operators.dashboard import TOP_PRODUCTS, archived_totals
+from orderflow.operators.joins import lookup
+from orderflow.schemas import DELIVERED, PANEL_ROW, PENDING, TEXT
 
 # The tables that ``all_panels`` takes after the tally, in that order.
 PANEL_DIMENSIONS = ("products", "couriers", "warehouses")
@@ -56,48 +56,51 @@ def all_panels(
     couriers: DataFrame,
     warehouses: DataFrame,
 ) -> DataFrame:
-    """The panels as rows of ``panel``, ``label`` and ``amount``, from a computed ``tally``."""
-
-    def about(subject: str, *columns: str) -> DataFrame:
-        return counts.filter(F.col("subject") == subject).select(*columns, "count")
-
-    hours = about("timeline", "hour_start", "status", "revenue")
-    sold = about("product", "product_id", "units").dropna(subset="product_id")
-    served = known_couriers(about("courier", "courier_id"), couriers)
-    locations = (
-        sold.join(products, "product_id")
-        .groupBy("warehouse_id")
-        .agg(F.sum("count").alias("count"))
-        .join(warehouses, "warehouse_id")
-        .groupBy("location")
-        .agg(F.sum("count").alias("count"))
-    )
-    figures = headline(_live_totals(hours), summaries).unpivot([], None, "figure", "amount")
-    hour = F.substring(F.col("hour_start").cast(TEXT), 1, len("yyyy-MM-dd HH"))
-    panels = [
-        _panel("kpi", figures, F.replace("figure", F.lit("_count")), "amount"),
-        _panel("payment", about("payment", "payment_type"), F.col("payment_type")),
-        _panel("product", best_selling_names(sold, products), F.col("name"), "units"),
-        _panel("timeline", hours, F.concat(hour, F.lit(" "), "status")),
-        _panel("courier", served, F.col("courier_id")),
-        _panel("warehouse", locations, F.col("location")),
-    ]
-    return reduce(DataFrame.unionByName, panels).dropna(subset="label")
-
-
-def _live_totals(hours: DataFrame) -> DataFrame:
-    """Every order is in one row of ``hours``, also if its hour or status is null."""
-    return hours.select(
-        F.col("count").alias("total_orders"),
-        F.col("revenue").alias("total_revenue"),
-        F.when(F.col("status") == DELIVERED, F.col("count")).alias("delivered_count"),
-        F.when(F.col("status") == PENDING, F.col("count")).alias("pending_count"),
+    """The panels as rows of ``panel``, ``label`` and ``amount``, from a ``tally``."""
+    listed = couriers.select("courier_id", F.col("courier_id").cast(TEXT).alias("courier"))
+    named = counts.join(products.select("product_id", "name", "warehouse_id"), "product_id", "left")
+    named = lookup(named, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
+    named = lookup(named, listed, ["courier_id"], "left")
+    # Archived orders count like live ones whose hour and status are unknown.
+    archived = archived_totals(summaries).toDF("count", "revenue")
+    archived = archived.withColumn("subject", F.lit("timeline"))
+
+    is_average = (F.col("panel") == "kpi") & (F.col("label") == "avg_order_value")
+    amount = F.when(is_average, ratio(F.sum("amount"), F.sum("count"))).otherwise(total("amount"))
+    # Only products compete for places; any other label is ranked on its own.
+    rivals = Window.partitionBy("panel", F.when(F.col("panel") != "product", F.col("label")))
+    return (
+        named.unionByName(archived, allowMissingColumns=True)
+        .select("count", F.inline(_contributions()))
+        .filter(not_null("label"))
+        .groupBy("panel", "label")
+        .agg(amount.alias("amount"))
+        .withColumn("place", F.row_number().over(rivals.orderBy(F.desc("amount"), "label")))
+        .filter(F.col("place") <= TOP_PRODUCTS)
+        .drop("place")
     )
 
 
-def _panel(name: str, rows: DataFrame, label: Column, amount: str = "count") -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("panel"),
-        label.cast(TEXT).alias("label"),
-        F.col(amount).cast(DOUBLE).alias("amount"),
+def _contributions() -> Column:
+    """What a named row of the tally adds to each panel. Where it adds nothing, no label is set."""
+    count, revenue, status = F.col("count"), F.col("revenue"), F.col("status")
+    hour = F.substring(F.col("hour_start").cast(TEXT), 1, len("yyyy-MM-dd HH"))
+
+    def entry(panel: str, label: Column, amount: Column) -> Column:
+        return F.struct(F.lit(panel), label, amount).cast(PANEL_ROW)
+
+    def figure(name: str, amount: Column) -> Column:
+        return entry("kpi", F.when(F.col("subject") == "timeline", name), amount)
+
+    return F.array(
+        figure("total_orders", count),
+        figure("total_revenue", revenue),
+        figure("avg_order_value", revenue),
+        figure("delivered", F.when(status == DELIVERED, count)),
+        figure("pending", F.when(status == PENDING, count)),
+        entry("payment", F.col("payment_type"), count),
+        entry("product", F.col("name"), F.col("units")),
+        entry("timeline", F.concat(hour, F.lit(" "), status), count),
+        entry("courier", F.col("courier"), count),
+        entry("warehouse", F.col("location"), count),
     )

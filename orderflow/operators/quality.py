@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.arrays import computed_once
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import parse_time
 from orderflow.operators.documents import count_elements, order_date, order_lines
 from orderflow.operators.history import live_or_archived
@@ -46,7 +47,7 @@ def broken_rules(documents: DataFrame) -> DataFrame:
     """One row per document and field rule that it breaks."""
     names = [F.when(broken, name) for name, broken in field_rules().items()]
     listed = documents.select("doc_id", F.explode(F.array(*names)).alias("rule_name"))
-    return listed.dropna(subset="rule_name")
+    return listed.filter(not_null("rule_name"))
 
 
 def fault_rates(live: DataFrame, archive: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def unreconciled_totals(orders: DataFrame, tolerance: float = 0.01) -> DataFrame
         orders.withColumn("expected_amount", computed_once(expected))
         .withColumns({"finding": finding, "difference": difference})
         .select("doc_id", "finding", "total_amount", "expected_amount", "difference")
-        .dropna(subset="finding")
+        .filter(not_null("finding"))
     )
 
 
@@ -105,7 +106,7 @@ def orphan_ids(
 
     def unlisted(kind: str, uses: DataFrame, dimension: DataFrame) -> DataFrame:
         key = f"{kind}_id"
-        missing = uses.dropna(subset=key).join(dimension, key, "left_anti")
+        missing = uses.filter(not_null(key)).join(dimension, key, "left_anti")
         return missing.select(
             F.lit(kind).alias("kind"),
             F.col(key).alias("missing_id"),
@@ -116,7 +117,7 @@ def orphan_ids(
     def uses_of(rows: DataFrame, key: str, holders: Column) -> DataFrame:
         return rows.groupBy(key).agg(F.count("*").alias("occurrences"), holders.alias("holders"))
 
-    homes = products.select("product_id", "warehouse_id").dropna()
+    homes = products.filter(not_null("warehouse_id")).select("product_id", "warehouse_id")
     listed = warehouses.select("warehouse_id", F.lit(True).alias("listed"))
     homeless = lookup(homes, listed, ["warehouse_id"], "left").filter(F.col("listed").isNull())
     lines = order_lines(orders, "product_id").select("doc_id", "product_id")
@@ -136,7 +137,7 @@ def resent_copies(orders: DataFrame) -> DataFrame:
     """Documents with the order number, user and time text of one with a smaller ``doc_id``."""
     identity = ["order_id", "user_id", "order_time_text"]
     documents = materialize(
-        orders.select(*identity, "doc_id", "total_amount").dropna(subset=identity)
+        orders.select(*identity, "doc_id", "total_amount").filter(not_null(*identity))
     )
     repeated = materialize(
         documents.groupBy(identity)
@@ -154,7 +155,7 @@ def reused_order_ids(orders: DataFrame) -> DataFrame:
     """Order numbers that stand for several orders, told apart by user and order time."""
     identity = ["order_id", "user_id", "order_time"]
     return (
-        orders.dropna(subset=identity)
+        orders.filter(not_null(*identity))
         .groupBy(identity)
         .count()
         .groupBy("order_id")
@@ -170,9 +171,10 @@ def reused_order_ids(orders: DataFrame) -> DataFrame:
 
 def price_drift(orders: DataFrame, products: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Products sold at least once at another price than the list price, with the prices paid."""
-    lines = order_lines(orders, "product_id", "price").select("product_id", "price").dropna()
+    lines = order_lines(orders, "product_id", "price").filter(not_null("product_id", "price"))
     charged = lines.groupBy("product_id", "price").agg(F.count("*").alias("lines"))
-    listed = products.select("product_id", F.col("price").alias("list_price")).dropna()
+    priced = products.filter(not_null("price"))
+    listed = priced.select("product_id", F.col("price").alias("list_price"))
     is_off = F.abs(F.col("price") - F.col("list_price")) > tolerance
     return (
         lookup(charged, listed, ["product_id"])

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import cents, total, usable_discount, value_statistics
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import month_label
-from orderflow.operators.catalog import product_details
+from orderflow.operators.catalog import with_location
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate, row_counter
@@ -28,7 +29,7 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
     """Orders and revenue per day, with the revenue of the last seven days and to date."""
     days = (
         orders.withColumn("order_date", F.col("order_time").cast(DATE))
-        .dropna(subset="order_date")
+        .filter(not_null("order_date"))
         .groupBy("order_date")
         .agg(F.count("*").alias("order_count"), total("total_amount").alias("revenue"))
     )
@@ -47,7 +48,7 @@ def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
     dated = orders.withColumn("order_month", month_label(F.col("order_time")))
     sold = (
         order_lines(dated, "product_id", "quantity", "price")
-        .dropna(subset=["order_month", "quantity", "price"])
+        .filter(not_null("order_month", "quantity", "price"))
         .groupBy("order_month", "product_id")
         .agg(
             F.sum("quantity").alias("units"),
@@ -55,7 +56,7 @@ def category_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     return (
-        sold.join(products.select("product_id", "category", "cost").dropna(), "product_id")
+        sold.join(products.filter(not_null("category", "cost")), "product_id")
         .cube("order_month", "category")
         .agg(
             F.sum("units").alias("units"),
@@ -70,15 +71,15 @@ def weekly_category_leaders(orders: DataFrame, products: DataFrame, top: int = 3
     """The best-selling products of each category in each week, which starts on Monday."""
     weeks = orders.withColumn("week_start", F.date_sub("order_date", F.weekday("order_date")))
     sold = (
-        order_lines(weeks.dropna(subset="order_date"), "product_id", "quantity")
-        .dropna(subset="quantity")
+        order_lines(weeks.filter(not_null("order_date")), "product_id", "quantity")
+        .filter(not_null("quantity"))
         .groupBy("week_start", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
     # Spark applies a rank limit before the shuffle, so a large category never fills one task.
     by_units = Window.partitionBy("week_start", "category").orderBy(F.desc("units"), "product_id")
     return (
-        sold.join(products.dropna(subset="category"), "product_id")
+        sold.join(products.filter(not_null("category")), "product_id")
         .withColumn("rank_no", F.row_number().over(by_units))
         .filter(F.col("rank_no") <= top)
         .select("week_start", "category", "rank_no", "product_id", "name", "units")
@@ -89,7 +90,7 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     """All products ranked by sales value, with the share that they and the better ones bring."""
     values = (
         order_lines(orders, "product_id", "quantity", "price")
-        .dropna(subset="product_id")
+        .filter(not_null("product_id"))
         .groupBy("product_id")
         .agg(F.sum(cents(F.col("price")) * F.col("quantity")).alias("value_cents"))
         .filter(F.col("value_cents") > 0)
@@ -119,10 +120,10 @@ def sales_lines(
     names = couriers.select("courier_id", F.col("name").alias("courier_name"))
     baskets = lookup(baskets, names, ["courier_id"], "left")
     baskets = lookup(baskets, homes, ["user_id"], "left")
-    lines = order_lines(baskets, "product_id", "quantity", "price").dropna(subset="product_id")
-    details = product_details(products, warehouses).drop("list_price", "warehouse_id")
+    lines = order_lines(baskets, "product_id", "quantity", "price").filter(not_null("product_id"))
+    details = ["product_name", "category", "cost"]
     all_lines = order_lines(orders, "product_id")
-    return lookup(lines, details, ["product_id"], "left", skewed_like=all_lines).select(
+    return with_location(lines, products, warehouses, details, skewed_like=all_lines).select(
         *order,
         "user_location",
         "courier_name",

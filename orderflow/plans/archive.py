@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.jobs import archiving, compaction
 from orderflow.jobs.archiving import ArchivePolicy
 from orderflow.jobs.daily_totals import DailyTotals
@@ -155,7 +156,7 @@ def read_archive_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows that writers can add a column without rewriting older files: these read as null there.
     """
     archive = scratch_store(spark, data_dir, "archived_orders").archive
-    archive.append(load_table(spark, data_dir, "live_orders").dropna(subset="archived"))
+    archive.append(load_table(spark, data_dir, "live_orders").filter(not_null("archived")))
     return (
         archive.read()
         .groupBy("order_date", "archived")

@@ -50,8 +50,7 @@ class AllPanels(HeadlineView):
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         dimensions = map(self.load, PANEL_DIMENSIONS)
-        rows = all_panels(batch, self.opening_summaries.read(), *dimensions)
-        self.table.replace(rows.hint("rebalance"), mark)
+        self.table.replace(all_panels(batch, self.opening_summaries.read(), *dimensions), mark)
 
 
 class KpiTotals(HeadlineView):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import order_lines
 from orderflow.operators.inventory import demand_lines
 from orderflow.schemas import LONG, record
@@ -55,7 +56,7 @@ class HotProducts(StreamView):
 
     def transform(self, orders: DataFrame) -> DataFrame:
         size = self.tracked_products
-        lines = order_lines(orders, "product_id").dropna(subset="product_id")
+        lines = order_lines(orders, "product_id").filter(not_null("product_id"))
         return lines.agg(
             F.expr(f"approx_top_k(product_id, {size}, {size})").alias("frequent"),
             F.count("*").alias("total_lines"),

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.session import cached
 from orderflow.sources.folder import Folder
 from orderflow.sources.versions import Mark
 
@@ -44,8 +43,12 @@ def with_computed_batch(write: BatchWriter) -> BatchWriter:
     """
 
     def write_computed(batch: DataFrame, mark: Mark) -> None:
-        with cached(batch):
+        batch.persist()
+        try:
+            batch.count()
             write(batch, mark)
+        finally:
+            batch.unpersist()
 
     return write_computed
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import time_literal
 from orderflow.schemas import DOUBLE, LONG, TIME, record
 from orderflow.sources.versions import Mark
@@ -28,7 +29,7 @@ class UserSessions(StreamView):
     max_gap = timedelta(minutes=30)
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        return orders.dropna(subset=["user_id", "order_time"]).select(*self.facts)
+        return orders.filter(not_null("user_id", "order_time")).select(*self.facts)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         earliest = batch.agg(F.min("order_time")).first()[0]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
+from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start, time_literal
 from orderflow.schemas import DOUBLE, LONG, MESSAGE, TIME, record
 from orderflow.sources.table import Table
@@ -77,7 +78,7 @@ class ClosedHours(StreamView):
             is_late |= time_literal(clock_before) >= closing
         counted = batch.filter(~is_late).select("hour_start", F.lit(1), "total_amount")
         hours = (
-            state.dropna(subset="hour_start")
+            state.filter(not_null("hour_start"))
             .select(self.schema.names)
             .union(counted)
             .groupBy("hour_start")

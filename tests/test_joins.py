@@ -53,3 +53,9 @@ def test_without_keys(spark, facts, limit):
     with settings(spark, CLUSTER_LIKE | {joins.BROADCAST_SETTING: limit}):
         left = joins.without_keys(spark.range(8).toDF("key"), facts, "key")
         assert values(left, "key") == [0, 2, 3, 5, 6]
+
+
+def test_keys_are_not_compared_with_a_table_that_was_never_written(facts, store, monkeypatch):
+    monkeypatch.delattr(joins, "materialize")
+    documents = facts.select(F.hex("id").alias("doc_id"))
+    assert "Join" not in physical_plan(joins.without_keys(documents, store.live.read(), "doc_id"))

@@ -15,17 +15,37 @@ NEEDS = {
     "orders_by_courier": ({"courier_id"}, 2),
     "top_products": ({"product_id", "quantity"}, 3),
     "check_line_counts": ({"doc_id", "order_id", "quantity"}, 0),
+    "enrich_order_lines": ({"doc_id", "product_id", "quantity", "price"}, 4),
     "daily_revenue_trend": ({"doc_id", "order_time", "total_amount"}, 2),
     "approx_active_buyers": ({"user_id", "order_date"}, 1),
     "top_products_per_category": ({"doc_id", "order_date", "product_id", "quantity"}, 5),
 }
 
 
+@pytest.fixture
+def explained(spark, awkward_dir, capsys):
+    """The physical plan of a report on tables that are too large to broadcast."""
+
+    def explain(name):
+        with settings(spark, CLUSTER_LIKE | {"spark.sql.maxMetadataStringLength": "10000"}):
+            all_plans()[name](spark, awkward_dir).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.mark.parametrize("name", NEEDS)
-def test_a_report_reads_and_shuffles_only_what_it_needs(spark, awkward_dir, capsys, name):
-    with settings(spark, CLUSTER_LIKE | {"spark.sql.maxMetadataStringLength": "10000"}):
-        all_plans()[name](spark, awkward_dir).explain()
-    plan = capsys.readouterr().out
+def test_a_report_reads_and_shuffles_only_what_it_needs(explained, name):
+    plan = explained(name)
     scans = re.findall(r"(?:live|archived)_orders\.parquet.*ReadSchema: (.*)", plan)
     leaves = {leaf for scan in scans for leaf in re.findall(r"(\w+):(?!struct|array)", scan)}
     assert (leaves, plan.count("Exchange hashpartitioning")) == NEEDS[name]
+
+
+def test_null_filters_reach_the_scan(explained):
+    assert "PushedFilters: [IsNotNull(order_info.payment_type)]" in explained("payment_breakdown")
+
+
+def test_copies_of_a_document_are_thinned_out_before_the_shuffle(explained):
+    thinned = r"Exchange hashpartitioning\(doc_id.*\n.*WindowGroupLimit .*Partial"
+    assert re.search(thinned, explained("daily_revenue_trend"))
