@@ -21,7 +21,7 @@ from orderflow.operators.merge import merge_actions, upsert
 from orderflow.session import concurrently
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
-from orderflow.sources.versions import Mark
+from orderflow.sources.versions import Mark, Version
 
 log = logging.getLogger(__name__)
 
@@ -123,8 +123,8 @@ class ArchiveRun:
         self._version = store.live.version()
         live = store.live.read(self._version)
         self._choice = choose(live, run_date, policy)
-        self._dated = live.withColumn("order_date", order_date())
-        self._chosen = self._dated.filter(self._choice.condition).drop("archived")
+        dated = live.withColumn("order_date", order_date())
+        self._chosen = dated.filter(self._choice.condition).drop("archived")
 
     @property
     def report(self) -> ArchiveReport:
@@ -143,20 +143,24 @@ class ArchiveRun:
         summary_id = f"after-{last_finished}"
         record_summary(self._store.summaries, self._chosen, self._run_date, summary_id)
 
-    def stage_live_table(self) -> str:
-        """Write the next live table. The choice is a condition on each row, so it takes no join."""
-        rows, archived = self._dated, self._choice.condition
-        if self._policy.purge:
-            rows = rows.filter(~self._choice.condition)
-        if self._policy.skip_flagged:
-            archived |= is_flagged()
-        return self._store.live.stage(rows.withColumn("archived", archived))
+    def stage_live_table(self) -> tuple[str, Version]:
+        """Rewrite the part of the live table that changes; return the new folder and that part.
+
+        On most hours that is only what has arrived since the last run.
+        """
+        live, is_chosen = self._store.live, self._choice.condition
+        flag = is_chosen | is_flagged() if self._policy.skip_flagged else is_chosen
+        is_dropped = is_chosen if self._policy.purge else F.lit(False)
+        is_current = F.equal_null("order_date", order_date()) & F.equal_null("archived", flag)
+        part = live.part_with(is_dropped | ~is_current, self._version)
+        rows = live.read(part).filter(~is_dropped)
+        return live.stage(rows.withColumns({"order_date": order_date(), "archived": flag})), part
 
     def complete(self, mark: Mark) -> None:
         """Do the writes side by side. No row is flagged or purged unless all three succeed."""
         writes = (self.copy_to_archive, self.summarise, self.stage_live_table)
-        *_, staged = concurrently(self._store.spark, operator.call, writes)
-        self._store.live.switch_to(staged, self._version, mark)
+        staged, part = concurrently(self._store.spark, operator.call, writes)[-1]
+        self._store.live.switch_to(staged, part, mark)
 
 
 def run_archive(
@@ -197,11 +201,11 @@ def record_summary(summaries: Table, documents: DataFrame, run_date: date, summa
 
 def purge_flagged(live: Table) -> int:
     """Delete the rows flagged as archived and return their number. The ingest may keep running."""
-    version = live.version()
-    rows = live.read(version)
+    part = live.part_with(is_flagged(), live.version())
+    rows = live.read(part)
     deleted = rows.filter(is_flagged()).count()
     if deleted:
-        live.replace(rows.filter(~is_flagged()), of=version)
+        live.replace(rows.filter(~is_flagged()), of=part)
     log.info("Purged %d archived orders from %s", deleted, live.path)
     return deleted
 

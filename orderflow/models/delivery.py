@@ -31,7 +31,10 @@ LATENESS_FEATURES = (*HOURS_FEATURES, "promise_offset")
 TYPICAL_RATING = 4
 TYPICAL_PROMISE_DAYS = 1.5
 HOURS_PER_YEAR = 365 * 24
-MAX_ITERATIONS = 20
+# The pull of each weight toward 0, against the sum of all examples. Features aren't standardized,
+# since that would free a courier or town with only a few deliveries from this pull.
+SHRINKAGE = 2.0
+FITTING = {"standardization": False, "maxIter": 20, "tol": 1e-4}
 
 
 def delivery_features(
@@ -69,9 +72,10 @@ def hours_examples(orders: DataFrame, couriers: DataFrame, users: DataFrame) ->
 
 def fit_lateness(examples: DataFrame) -> PipelineModel | None:
     """Learn from ``lateness_examples``; ``None`` without any."""
-    if examples.isEmpty():
+    count = examples.count()
+    if not count:
         return None
-    learner = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4)
+    learner = LogisticRegression(regParam=SHRINKAGE / count, **FITTING)
     return _fit(learner, examples, LATENESS_FEATURES, F.col("is_late").cast(DOUBLE))
 
 
@@ -79,10 +83,12 @@ def fit_hours(examples: DataFrame) -> PipelineModel | None:
     """Learn from ``hours_examples``; ``None`` without any."""
     # Whole hours within a year are few enough to count exactly, so row order has no say.
     hours = clamp(F.rint("actual_hours"), -HOURS_PER_YEAR, HOURS_PER_YEAR)
-    usual_range = examples.agg(F.percentile(hours, [0.01, 0.99])).first()[0]
-    if not usual_range:
+    count, usual_range = examples.agg(F.count("*"), F.percentile(hours, [0.01, 0.99])).first()
+    if not count:
         return None
-    learner = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs")
+    # Spark divides this penalty by the labels' deviation, which is about a fifth of their range.
+    deviation = (usual_range[1] - usual_range[0]) / 5
+    learner = LinearRegression(regParam=SHRINKAGE * deviation / count, solver="l-bfgs", **FITTING)
     # Clamping keeps a few misdated orders from pulling the fit away.
     return _fit(learner, examples, HOURS_FEATURES, clamp(F.col("actual_hours"), *usual_range))
 

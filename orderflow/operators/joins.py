@@ -17,6 +17,7 @@ from orderflow.session import materialize, shuffle_partitions
 BROADCAST_SETTING = "spark.orderflow.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds at least one in this many rows, so there are at most this many.
+# Milder skew is left to Spark's adaptive execution.
 HOT_KEY_ODDS = 500
 # Fewer salts than this would collide in too few partitions.
 MIN_SALTS = 64

@@ -38,7 +38,7 @@ class Table:
     def data_paths(self, version: Version | None = None) -> list[str]:
         """The Parquet folders of one state, by default the current one. Any tool can read them."""
         folders = (version or self.version()).folders
-        return [name if "/" in name else f"{self.path}/{name}" for name in folders]
+        return [name if _is_attached(name) else f"{self.path}/{name}" for name in folders]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of one state, by default the current one. Later writes don't change them."""
@@ -47,6 +47,18 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def part_with(self, condition: Column, version: Version) -> Version:
+        """``version`` without folders in which no row meets ``condition``, to rewrite no more.
+
+        Attached files and a table's only folder are kept unseen.
+        """
+        if len(version.folders) < 2:
+            return version
+        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        found = self.read(version).filter(condition).agg(F.collect_set(folder)).first()[0]
+        needed = [name for name in version.folders if _is_attached(name) or name in found]
+        return dataclasses.replace(version, folders=needed)
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, unless the write named by ``mark`` has already happened."""
         if not self.version().includes(mark):
@@ -104,6 +116,10 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 
 
+def _is_attached(name: str) -> bool:
+    return "/" in name
+
+
 class KeyedTable:
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 

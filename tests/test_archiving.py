@@ -105,6 +105,17 @@ def test_retaking_flagged_rows_summarises_again_unless_it_is_a_retry(shop):
     assert headline(shop) == (6, 1106.0)
 
 
+def test_a_late_order_is_archived_and_purged_without_rewriting_older_rows(spark, shop):
+    run_archive(shop, TODAY, ArchivePolicy(purge=True))
+    (settled,) = shop.live.data_paths()
+    for row in (order("late"), order("fresh", "2025-04-30T09:00:00")):
+        shop.live.append(frame(spark, [row]))
+    assert run_archive(shop, TODAY).archived_rows == archiving.purge_flagged(shop.live) == 1
+    assert settled in shop.live.data_paths()
+    left = [(doc_id, False) for doc_id in ("blank", "fresh", "undated", "yesterday")]
+    assert values(shop.live.read(), "doc_id", "archived") == left
+
+
 def test_a_stopped_purge_loses_nothing(shop, monkeypatch):
     run_archive(shop, TODAY)
     with crash_after(monkeypatch, Table, "stage"):

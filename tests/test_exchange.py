@@ -1,12 +1,14 @@
 """Imports and exports through real files."""
 
 import gzip
+import json
 from datetime import date
 
 import pytest
 
 from orderflow import schemas
 from orderflow.jobs import imports
+from orderflow.plans.exchange import publish_order_messages
 from orderflow.sources import files
 from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.store import load_table
@@ -45,6 +47,14 @@ def test_a_csv_export_reads_back_and_is_what_the_import_takes(spark, store, awkw
     assert values(store.live.read(), *documents.columns) == values(with_order)
 
 
+def test_each_archived_document_is_published_once_and_whole(spark, awkward_dir):
+    stored = load_table(spark, awkward_dir, "archived_orders").distinct()
+    documents = stored.withColumnsRenamed(schemas.WIRE_NAMES).select(schemas.WIRE_DOCUMENT.names)
+    texts = values(publish_order_messages(spark, awkward_dir), "message_text")
+    sent = sorted(json.dumps(json.loads(text)) for text in texts)
+    assert sent == sorted(map(json.dumps, documents.toArrow().to_pylist()))
+
+
 def test_an_export_never_overwrites_a_folder(spark, awkward_dir, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         files.write_orders_csv(load_table(spark, awkward_dir, "live_orders"), str(tmp_path))

@@ -1,7 +1,7 @@
 """The models beat simple rules on held-out orders, and never learn from those."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import islice
 
 import numpy as np
@@ -72,6 +72,43 @@ def test_held_out_times_move_no_prediction(spark, awkward_dir, backtest, predict
     assert second == pytest.approx(first)
 
 
+def test_a_slow_courier_is_learned_and_a_new_one_lies_between(spark):
+    def shipment(doc_id, day, courier_id, hours, status="Delivered"):
+        placed = datetime.combine(HELD_OUT_FROM + timedelta(day), time.min)
+        expected, actual = ((placed + timedelta(hours=n)).isoformat() for n in (36, hours))
+        details = {"expected_time": expected, "actual_time": actual}
+        details |= {"status": status, "courier_id": courier_id}
+        return order(doc_id, placed.isoformat(), order_date=placed.date(), delivery=details)
+
+    rows = [shipment(f"past{n}", -1 - n, n % 2, 10 + 50 * (n % 2)) for n in range(200)]
+    rows.append(shipment("misdated", -1, 0, -90_000))
+    for name, courier_id in (("a-quick", 0), ("b-unknown", 7), ("c-slow", 1)):
+        rows.append(shipment(name, 0, courier_id, 0))
+        rows.append(shipment(f"{name}-open", 0, courier_id, 0, "Shipped"))
+    orders = orders_frame(spark, rows)
+    dimensions = [frame(spark, [], schemas.DIMENSIONS[name]) for name in ("couriers", "users")]
+
+    quotes = values(delivery.backtest_hours(orders, *dimensions, HELD_OUT_FROM))
+    assert [hours for _, _, hours in quotes] == pytest.approx([10, 35, 60], abs=1)
+    risks = delivery.open_delivery_risks(orders, orders, *dimensions)
+    quick, unknown, slow = (risk for _, risk in values(risks, "doc_id", "late_probability"))
+    assert quick < 0.1 < unknown < 0.9 < slow
+
+
+def test_the_forecast_follows_the_weekday_and_not_a_sale_day(spark):
+    def usual_units(day):
+        return 200 if day.weekday() == 5 else 100
+
+    days = [HELD_OUT_FROM + timedelta(n) for n in range(-70, 14)]
+    rows = [order(str(day), lines=[line(1, usual_units(day))], order_date=day) for day in days]
+    rows.append(order("sale", lines=[line(1, 50_000), line(1, -9), None], order_date=days[40]))
+    rows.append(order("undated", lines=[line(1, 50_000)]))
+    products = frame(spark, [{"product_id": 1, "category": "Home"}], schemas.DIMENSIONS["products"])
+    forecast = values(demand.forecast_units(orders_frame(spark, rows), products, HELD_OUT_FROM))
+    expected = [pytest.approx(usual_units(day), rel=0.2) for day in days[-14:]]
+    assert [units for *_, units in forecast] == expected
+
+
 def test_the_forecast_is_no_worse_than_repeating_last_week(spark, sample_dir):
     sold = run_sql(sample_dir, DAILY_UNITS).to_pylist()
     units = Counter({(row["category"], row["order_date"]): row["units"] for row in sold})

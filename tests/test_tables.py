@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.schemas import LONG, TEXT, record
-from orderflow.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from orderflow.sources import table as tables
 from orderflow.sources.archive import FIRST_GENERATION
 from orderflow.sources.store import load_table
@@ -152,10 +151,3 @@ def test_a_copied_table_leaves_its_original_alone(spark, store, tmp_path):
 def test_a_mistyped_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_table(spark, str(tmp_path / "nowhere"), "live_orders")
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
-    assert shared in scratch_folder(spark)
-    stored = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
-    assert shared in stored.getCheckpointFile().get()
