@@ -26,15 +26,11 @@ def compact_archive(archive: Archive, dates: Collection[date | None] | None = No
     The new files take over only after each date's documents have been checked. Returns
     ``order_date``, ``rows`` and ``documents`` as found before the rewrite.
     """
-    stored = archive.read(dates)
-    census = materialize(_census(stored))
-    days = census.collect()
-    fragmented = _fragmented_dates(stored) if days else set()
-    untidy = {
-        day.order_date: day
-        for day in days
-        if day.rows > day.documents or day.order_date in fragmented
-    }
+    census = materialize(_census(archive.read(dates)))
+    days = {day.order_date: day for day in census.collect()}
+    without_repeats = {day.order_date for day in days.values() if day.rows == day.documents}
+    tidy = without_repeats - _fragmented(archive, without_repeats)
+    untidy = {order_date: days[order_date] for order_date in days.keys() - tidy}
     if untidy:
         archive.rewrite(
             untidy.keys(),
@@ -55,8 +51,11 @@ def _census(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fragmented_dates(stored: DataFrame) -> set[date | None]:
-    """The dates with several files that are small on average."""
+def _fragmented(archive: Archive, dates: set[date | None]) -> set[date | None]:
+    """Those of the dates that have several files which are small on average."""
+    if not dates:
+        return set()
+    stored = archive.read(dates)
     files = stored.select("order_date", "_metadata.file_path", "_metadata.file_size").distinct()
     is_fragmented = (F.count("*") > 1) & (F.avg("file_size") < SMALL_FILE_BYTES)
     days = files.groupBy("order_date").agg(is_fragmented)

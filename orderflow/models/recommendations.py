@@ -14,7 +14,7 @@ from orderflow.operators.baskets import Baskets
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup, lookup_sized_for
 from orderflow.operators.ordering import accumulate, row_counter
-from orderflow.session import materialize
+from orderflow.session import materialize, shuffle_partitions
 
 MIN_RULE_BASKETS = 2
 MIN_CONFIDENCE = 0.02
@@ -79,7 +79,9 @@ def _leading_places(buyers: DataFrame, top: int) -> DataFrame:
     """
     last = F.col("owned") + top
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK)))
-    blocks = buyers.withColumn("start", starts).repartition("user_id", "start")
+    # Left to itself, Spark would size the tasks by the blocks and not by the places in them.
+    tasks = shuffle_partitions(buyers.sparkSession)
+    blocks = buyers.withColumn("start", starts).repartition(tasks, "user_id", "start")
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
     return blocks.select("user_id", F.explode(places).alias("place"))
 

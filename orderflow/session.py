@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A cycle repeats more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, each start of a stream would compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording each expression's call site costs a stream more time than its small batches do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Recognising resent orders takes state that outgrows any heap.

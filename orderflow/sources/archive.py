@@ -67,7 +67,8 @@ class Archive:
 
     def obsolete(self) -> list[str]:
         """Paths that are no part of the archive any more, for clean-up while no job is using it."""
-        stored = {name for top in self._folder.names() for name in self._dates_in(top)}
+        generations = [name for name in self._folder.names() if name.startswith("generation=")]
+        stored = {name for generation in generations for name in self._dates_in(generation)}
         unused = stored.difference(self._date_folders(self._versions.latest()))
         return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 

@@ -1,6 +1,7 @@
 """Parquet tables that jobs can append to and rewrite safely. No stored file is ever changed."""
 
 import dataclasses
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -15,6 +16,7 @@ from orderflow.sources.versions import ConcurrentRewriteError, Mark, Version, Ve
 
 # Streams let this many small writes gather in a table before they combine them.
 MAX_SMALL_WRITES = 32
+_STAGED_NAME = re.compile("[0-9a-f]{32}")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -112,7 +114,8 @@ class Table:
 
     def obsolete(self) -> list[str]:
         """Paths that are no part of the table any more, for clean-up while no job is using it."""
-        unused = set(Folder(self.spark, self.path).names()).difference(self.version().folders)
+        staged = filter(_STAGED_NAME.fullmatch, Folder(self.spark, self.path).names())
+        unused = set(staged).difference(self.version().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
 
 

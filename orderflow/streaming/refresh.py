@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.jobs.dashboard import refresh_dashboard
 from orderflow.operators.panels import PANEL_TABLES
 from orderflow.session import scratch_folder
+from orderflow.sources.folder import Folder
 from orderflow.sources.store import LIVE, Store
 from orderflow.sources.versions import Mark
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger
@@ -17,6 +18,7 @@ def start_dashboard_refresh(store: Store, trigger: Trigger = EVERY_5_SECONDS) ->
     Unlike the views of the topic this also sees imports and purges, but it reads the whole live
     table each time.
     """
+    Folder(store.spark, store.live.path).make()
     tables = [store.table(name) for name in (LIVE, *PANEL_TABLES)]
 
     def refresh(_tick: DataFrame, _number: int) -> None:

@@ -113,12 +113,12 @@ def test_archiving_streamed_orders_does_not_count_them_again(store, topic):
 
 def test_the_stored_dashboard_is_refreshed_only_after_a_change(spark, store):
     refreshes = []
-    for orders in ([order("a")], [], [order("b")]):
+    for orders in ([], [order("a")], [], [order("b")]):
         if orders:
             store.live.append(frame(spark, orders))
         run_until_done(start_dashboard_refresh(store, DRAIN))
         refreshes.append(store.panels.version().number)
-    assert refreshes == [1, 1, 2]
+    assert refreshes == [1, 2, 2, 3]
     assert values(store.panels.read().filter("label = 'total_orders'"), "amount") == [2]
 
 

@@ -137,6 +137,13 @@ def test_the_archive_takes_appends_between_rewrites(spark, store):
     assert store.obsolete() and not [p for p in store.obsolete() if any(p in f for f in in_use)]
 
 
+def test_files_of_other_origin_are_never_called_obsolete(spark, store):
+    store.live.append(frame(spark, [order("a")]))
+    for folder in (f"{store.live.path}/backup", f"{store.archive.path}/order_date=2025-03-01/part"):
+        Path(folder).mkdir(parents=True)
+    assert store.obsolete() == []
+
+
 def test_a_copied_table_leaves_its_original_alone(spark, store, tmp_path):
     data_dir = write_tables(tmp_path, live_orders=[order("a"), order("b")])
     store.copy_table(data_dir, "live_orders")
