@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import money_text, ratio, total
+from orderflow.functions.arrays import computed_once
 from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start
 from orderflow.operators.catalog import with_location
@@ -108,7 +109,7 @@ def top_products(orders: DataFrame, products: DataFrame, top: int = TOP_PRODUCTS
 
 def delivery_timeline(orders: DataFrame) -> DataFrame:
     """Orders per hour of ordering and delivery status."""
-    hourly = orders.withColumn("hour_start", hour_start(F.col("order_time")))
+    hourly = orders.withColumn("hour_start", computed_once(hour_start(F.col("order_time"))))
     return count_orders_by(hourly, "hour_start", "status")
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.arrays import computed_once
 from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import order_lines
 from orderflow.operators.joins import lookup
@@ -66,7 +67,7 @@ def misplaced_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 def _recent_demand(orders: DataFrame, today: date, days: int) -> DataFrame:
     """The ``demand_lines`` of the ``days`` before ``today``, each with its ``day``."""
-    dated = orders.withColumn("day", F.col("order_time").cast(DATE))
+    dated = orders.withColumn("day", computed_once(F.col("order_time").cast(DATE)))
     period = (today - timedelta(days), today - timedelta(1))
     return demand_lines(dated.filter(F.col("day").between(*period)))
 

@@ -58,9 +58,10 @@ def fault_rates(live: DataFrame, archive: DataFrame) -> DataFrame:
     rules = field_rules()
     verdicts = [broken.alias(name) for name, broken in rules.items()]
     week = F.trunc(order_date(), "week").alias("week_start")
-    judged = live_or_archived(*(rows.select("doc_id", week, *verdicts) for rows in (live, archive)))
+    columns = ["doc_id", week, *verdicts]
     return (
-        judged.groupBy("week_start")
+        live_or_archived(live.select(columns), archive.select(columns))
+        .groupBy("week_start")
         .agg(F.count("*").alias("doc_count"), *[F.count_if(name).alias(name) for name in rules])
         .unpivot(["week_start", "doc_count"], None, "rule_name", "fault_count")
         .withColumn("fault_share", F.col("fault_count") / F.col("doc_count"))

@@ -16,6 +16,7 @@ NEEDS = {
     "top_products": ({"product_id", "quantity"}, 3),
     "check_line_counts": ({"doc_id", "order_id", "quantity"}, 0),
     "enrich_order_lines": ({"doc_id", "product_id", "quantity", "price"}, 4),
+    "stock_cover_days": ({"order_time", "product_id", "quantity"}, 2),
     "daily_revenue_trend": ({"doc_id", "order_time", "total_amount"}, 2),
     "approx_active_buyers": ({"user_id", "order_date"}, 1),
     "top_products_per_category": ({"doc_id", "order_date", "product_id", "quantity"}, 5),
