@@ -58,6 +58,7 @@ def all_panels(
 ) -> DataFrame:
     """The panels as rows of ``panel``, ``label`` and ``amount``, from a ``tally``."""
     listed = couriers.select("courier_id", F.col("courier_id").cast(TEXT).alias("courier"))
+    # Rows without a product share a task, but only hours, payment types and couriers make them.
     named = counts.join(products.select("product_id", "name", "warehouse_id"), "product_id", "left")
     named = lookup(named, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
     named = lookup(named, listed, ["courier_id"], "left")

@@ -12,7 +12,7 @@ from orderflow.sources.archive import FIRST_GENERATION
 from orderflow.sources.store import load_table
 from orderflow.sources.table import KeyedTable, Table
 from orderflow.sources.versions import ConcurrentRewriteError, Mark
-from tests.support import crash_after, frame, order, values, write_tables
+from tests.support import crash_after, frame, order, settings, values, write_tables
 
 NOTE = record(id=LONG, text=TEXT)
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)
@@ -108,6 +108,15 @@ def test_a_date_range_reads_only_its_own_files(spark, store):
     assert values(store.archive.read([None]), "doc_id") == ["undated"]
 
 
+def test_a_sale_day_is_written_by_many_tasks_and_an_ordinary_day_by_one(spark, store):
+    day = F.when(F.col("id") % 1000 == 0, MARCH_2).otherwise(MARCH_1).alias("order_date")
+    documents = spark.range(40_000, numPartitions=8).select(F.md5(F.hex("id")).alias("doc_id"), day)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        store.archive.append(documents)
+    assert len(store.archive.read([MARCH_1]).inputFiles()) == 8
+    assert len(store.archive.read([MARCH_2]).inputFiles()) == 1
+
+
 def test_the_files_of_a_killed_append_never_join_the_archive(spark, store):
     documents = frame(spark, [order("a", order_date=MARCH_1)])
     finished_task = f"{store.archive.path}/{FIRST_GENERATION}/_temporary/0/task_1_m_000000"
