@@ -42,6 +42,17 @@ def lookup(
     return lookup_sized_for(table)(rows, table, on, how, skewed_like)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """The ``lookup`` for a table with wide or nested rows, which is never worth measuring."""
+    return _lookup(False, rows, table, on, how, skewed_like)
+
+
 def lookup_sized_for(table: DataFrame) -> Lookup:
     """Measure ``table`` once, and give the ``lookup`` for it or any table that is no larger."""
     return partial(_lookup, _measures_small(table))

@@ -60,11 +60,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """Make a small UTF-8 file appear with its whole content; false if the name is taken."""
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a small file appear with its whole content; false if the name is taken."""
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:
