@@ -93,7 +93,7 @@ def parse_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of each turn in a window's text."""
 
     def parsed(turn: Column) -> Column:
-        role_end = F.instr(turn, ROLE_END)
+        role_end = F.locate(ROLE_END, turn, len(ROLE_START) + 1)
         role = F.substr(F.left(turn, role_end - 1), F.lit(len(ROLE_START) + 1))
         said = F.substr(turn, role_end + len(ROLE_END))
         return F.struct(unescape(role).alias("role"), unescape(said).alias("text"))
