@@ -1,6 +1,7 @@
 """The wording of licence notices, and labelled paragraphs composed from it."""
 
 import random
+import re
 from collections.abc import Iterator
 
 NONE, UNKNOWN = "none", "unknown"
@@ -136,6 +137,9 @@ OTHER_PROSE = (
     "It is in the domain of creative people to modify the terms",
 )
 
+# English words that any long paragraph has, in all kinds of pairs.
+FUNCTION_WORDS = "a all and any are as at be by for from in is it of on or that the this to with".split()
+
 _UNSEEN = "xxx"
 
 
@@ -152,6 +156,8 @@ def composed_paragraphs(variants: int, seed: int) -> Iterator[tuple[str, str]]:
     notices += [(label, "{}", text) for label in PASSAGES for text in PASSAGES[label]] * len(FRAMES)
     prose = " ".join(OTHER_PROSE).split()
     any_word = sorted({word for _, frame, name in notices for word in frame.format(name).split()})
+    # Parts of names such as "mit", "by" and "sa" are everyday words in some language.
+    short_words = sorted(set(re.findall(r"\b\w{1,4}\b", " ".join(any_word).lower())))
 
     def filler(words: list[str], most: int) -> str:
         return f" {_UNSEEN} ".join(dice.choices(words, k=dice.randint(0, most)))
@@ -164,3 +170,5 @@ def composed_paragraphs(variants: int, seed: int) -> Iterator[tuple[str, str]]:
         yield NONE, f"{filler(prose, 40)} {_UNSEEN} {filler(any_word, 4)}"
         yield NONE, " ".join(dice.choices(OTHER_PROSE, k=dice.randint(1, 3)))
         yield NONE, filler(any_word, 3)
+        yield NONE, filler(short_words, 25)
+        yield NONE, " ".join(dice.choices(FUNCTION_WORDS, k=dice.randint(5, 150)))

@@ -67,10 +67,10 @@ class LicenseModel:
         """``n_paragraphs`` and the ``findings`` of each text."""
         paragraphs, bounds = _paragraphs(texts)
         features = self.ngrams.features(paragraphs)
-        scores = features.times(self.weights) + self.intercepts
-        notices = np.flatnonzero(self.labels[scores.argmax(axis=1)] != NONE)
+        chances = softmax((features.times(self.weights) + self.intercepts).astype(float))
+        notices = np.flatnonzero(chances @ (self.labels != NONE) >= self.min_probability)
 
-        chances = softmax(scores[notices].astype(float))
+        chances = chances[notices]
         predicted, probability = self.labels[chances.argmax(axis=1)], chances.max(axis=1)
         contained = features.take(notices).times(self.template_shares)
         match = (contained * (self.template_labels == predicted[:, None])).max(axis=1).round(4)
@@ -91,8 +91,8 @@ def train_license_model(
     """Train on paragraphs composed from the standard notices, plus ``examples`` of label and text.
 
     Besides the families there are ``none`` and ``unknown``, a notice of any other licence. Further
-    composed paragraphs calibrate the probabilities, and the one below which a family is reported
-    as unknown because its predictions would fall short of ``precision``.
+    composed paragraphs calibrate the probabilities, and the least one at which predictions reach
+    ``precision``. A notice needs that probability, and is unknown unless one family has it alone.
     """
     wordings = [(family, text) for family, texts in templates().items() for text in texts]
     template_labels, template_texts = zip(*wordings)
