@@ -109,9 +109,11 @@ def _salted_join(
     """
     salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Being longer than any other name, this one can't clash.
+    salt = max(rows.columns + table.columns, key=len) + "_salt"
+    salted = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), copies))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
