@@ -10,7 +10,6 @@ from orderflow.functions.nulls import not_null
 from orderflow.operators.inventory import demand_lines
 from orderflow.session import materialize
 
-HISTORY_DAYS = 70
 HALF_LIFE_DAYS = 10
 # A day counts for at most this many times the usual day with sales, which tames sale days.
 MAX_DAY_FACTOR = 2.5
@@ -63,10 +62,8 @@ def _units_per_day(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _calendar(sold: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Every day of history and horizon, with its units, for each category that sold before."""
-    dates = F.sequence(
-        F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(first_day + timedelta(days - 1))
-    )
+    """Every day from a category's first sale to the end of the horizon, with its units."""
+    dates = F.sequence("first_sale", F.lit(first_day + timedelta(days - 1)))
     return (
         sold.groupBy("category")
         .agg(F.min("order_date").alias("first_sale"))

@@ -26,7 +26,7 @@ SCORE_DIGITS = 12
 PLACES_PER_BLOCK = 10_000
 
 
-def association_rules(baskets: Baskets) -> DataFrame:
+def association_rules(baskets: Baskets, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The ``confidence`` that a basket with ``bought`` also holds ``product_id``."""
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
     pairs = baskets.pairs.select(both_ways.alias("bought", "product_id"), "baskets")
@@ -34,12 +34,21 @@ def association_rules(baskets: Baskets) -> DataFrame:
     return (
         lookup(pairs, baskets.products.toDF("bought", "own_baskets"), ["bought"])
         .select("bought", "product_id", confidence.alias("confidence"))
-        .filter(F.col("confidence") >= MIN_CONFIDENCE)
+        .filter(F.col("confidence") >= min_confidence)
     )
 
 
-def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
-    """For each buyer in ``orders`` the ``top`` products that others bought and they didn't."""
+def recommend(
+    orders: DataFrame,
+    top: int = 10,
+    min_baskets: int = MIN_RULE_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """For each buyer in ``orders`` the ``top`` products that others bought and they didn't.
+
+    A rule needs ``min_baskets`` baskets with both products and ``min_confidence``; with 1 and 0
+    every joint purchase counts. Products without a rule still compete by their popularity.
+    """
     orders = materialize(
         orders.filter(not_null("user_id")).select("doc_id", "user_id", "line_product_id")
     )
@@ -49,7 +58,7 @@ def recommend(orders: DataFrame, top: int = 10) -> DataFrame:
     popular = materialize(_popularity(purchases, buyers.count()))
     join_popular = lookup_sized_for(popular)
 
-    rules = materialize(association_rules(Baskets(orders, MIN_RULE_BASKETS)))
+    rules = materialize(association_rules(Baskets(orders, min_baskets), min_confidence))
     by_rule = lookup(purchases.toDF("user_id", "bought"), rules, ["bought"])
     by_popularity = join_popular(_leading_places(buyers, top), popular, ["place"])
 

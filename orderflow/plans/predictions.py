@@ -59,15 +59,23 @@ def forecast_category_units(
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_from: date = HELD_OUT_FROM,
+    min_baskets: int = recommendations.MIN_RULE_BASKETS,
+    min_confidence: float = recommendations.MIN_CONFIDENCE,
 ) -> DataFrame:
     """Ten products for each buyer that they haven't bought yet.
 
     Products that others bought together with the user's own come first, then the most popular.
+    A joint purchase counts from ``min_baskets`` baskets and a confidence of ``min_confidence``.
     """
     archive = load_table(spark, data_dir, "archived_orders")
     earlier = history.archived_orders(archive.filter(F.col("order_date") < held_out_from))
-    return recommendations.recommend(earlier)
+    return recommendations.recommend(
+        earlier, min_baskets=min_baskets, min_confidence=min_confidence
+    )
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,25 @@ def test_the_forecast_follows_the_weekday_and_not_a_sale_day(spark):
     assert [units for *_, units in forecast] == expected
 
 
+def test_a_sale_of_long_ago_still_moves_the_forecast(spark):
+    rows = [order("old", lines=[line(1, 100)], order_date=HELD_OUT_FROM - timedelta(80))]
+    products = frame(spark, [{"product_id": 1, "category": "Home"}], schemas.DIMENSIONS["products"])
+    forecast = demand.forecast_units(orders_frame(spark, rows), products, HELD_OUT_FROM)
+    assert sum(values(forecast, "forecast_units")) > 0
+
+
+def test_without_floors_a_single_joint_purchase_makes_a_rule(spark):
+    baskets = {1: [1], 2: [1, 3], 3: [2]}
+    rows = [order(str(user), user_id=user, lines=map(line, baskets[user])) for user in baskets]
+
+    def best_for_first_user(**floors):
+        best = recommendations.recommend(orders_frame(spark, rows), top=1, **floors)
+        return values(best.filter("user_id = 1"), "product_id")
+
+    assert best_for_first_user() == [2]
+    assert best_for_first_user(min_baskets=1, min_confidence=0) == [3]
+
+
 def test_the_forecast_is_no_worse_than_repeating_last_week(spark, sample_dir):
     sold = run_sql(sample_dir, DAILY_UNITS).to_pylist()
     units = Counter({(row["category"], row["order_date"]): row["units"] for row in sold})
