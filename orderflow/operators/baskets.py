@@ -6,23 +6,28 @@ products is in at least ``support - 1`` larger ones. So every product is set asi
 ``support - 1`` largest bulk baskets, candidates come only from what remains, and the set-aside
 baskets are then checked for those candidates alone. This is prefix filtering (Chaudhuri et al.,
 2006): bulk baskets shrink to the products that bulk buyers keep ordering, and no count changes.
+
+Before that check, a bit mask of each product's bulk baskets rules out the candidates that the
+set-aside baskets can't lift to the support.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.graph import label_components, page_rank
 from orderflow.operators.joins import lookup, lookup_sized_for
 from orderflow.schemas import DOUBLE, LONG
-from orderflow.session import materialize
+from orderflow.session import materialize, shuffle_partitions
 
 MIN_SUPPORT = 3
 # Up to this size a basket is combined directly, at no more than eight pairs per line.
 MAX_SMALL_BASKET = 16
+# The 64-bit words in a product's mask of bulk baskets.
+MASK_WORDS = 8
 
 PAIR = ["product_a", "product_b"]
 TRIPLE = ["product_a", "product_b", "product_c"]
@@ -38,9 +43,12 @@ class Baskets:
         items = F.sort_array(F.array_distinct(F.array_compact("line_product_id")))
         self._baskets = materialize(orders.select("doc_id", items.alias("items")))
         self._small = self._baskets.filter(F.size("items").between(2, max_small))
-        self._bulk_lines = materialize(
-            _with_set_aside(self._baskets.filter(F.size("items") > max_small), support)
+        bulk = self._baskets.filter(F.size("items") > max_small).select(
+            "doc_id", F.size("items").alias("size"), F.explode("items").alias("product_id")
         )
+        frequent = self.products.filter(F.col("baskets") >= support)
+        bulk = bulk.join(frequent, "product_id", "left_semi")
+        self._bulk_lines = materialize(_with_set_aside(bulk, support))
         self._join_bulk = lookup_sized_for(self._bulk_lines)
 
     def count(self) -> int:
@@ -56,8 +64,12 @@ class Baskets:
     @cached_property
     def pairs(self) -> DataFrame:
         """The frequent pairs, ascending, and the number of ``baskets`` that hold both."""
+        return materialize(self._frequent(self.candidate_pairs(), PAIR))
+
+    def candidate_pairs(self) -> DataFrame:
+        """The pairs that may be frequent, with their ``baskets`` other than set-aside ones."""
         seen = self._stripes.select("product_a", F.explode("later").alias("product_b"), "weight")
-        return materialize(self._frequent(seen, PAIR))
+        return self._candidates(seen, PAIR)
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -75,7 +87,7 @@ class Baskets:
         seen = _with_later(partners, "partners", "product_b").select(
             *PAIR, F.explode("later").alias("product_c"), "weight"
         )
-        return materialize(self._frequent(seen, TRIPLE))
+        return materialize(self._frequent(self._candidates(seen, TRIPLE), TRIPLE))
 
     @cached_property
     def _stripes(self) -> DataFrame:
@@ -90,13 +102,34 @@ class Baskets:
             .groupBy("items")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         )
-        bulk = _with_later(remaining, "items", "product_a").repartition("doc_id", "product_a")
+        tasks = shuffle_partitions(remaining.sparkSession)
+        hands = F.explode(F.array_distinct(F.transform("items", lambda p: _hand(p, tasks))))
+        dealt = remaining.withColumn("hand", hands).repartitionById(tasks, "hand")
+        bulk = _with_later(dealt, "items", "product_a")
+        bulk = bulk.filter(_hand(F.col("product_a"), tasks) == F.col("hand")).drop("hand")
         small = self._small.withColumn("weight", F.lit(1).cast(LONG))
         return _with_later(small, "items", "product_a").unionByName(bulk)
 
-    def _frequent(self, seen: DataFrame, members: Sequence[str]) -> DataFrame:
-        """Count the sets ``seen``, add the set-aside baskets that hold them, keep the frequent."""
-        candidates = materialize(seen.groupBy(*members).agg(F.sum("weight").alias("baskets")))
+    def _candidates(self, seen: DataFrame, members: Sequence[str]) -> DataFrame:
+        """Count the sets ``seen``, and keep those that set-aside baskets could make frequent."""
+        counted = seen.groupBy(*members).agg(F.sum("weight").alias("baskets"))
+        masks = _basket_masks(self._bulk_lines)
+        for name in members:
+            own = masks.toDF(name, f"{name}_in", f"{name}_aside")
+            counted = counted.join(own, name, "left")
+
+        def may_hold_all(basket: Column) -> Column:
+            bit = _mask_bit(basket)
+            words = (F.get(f"{name}_in", F.shiftright(bit, 6)) for name in members)
+            return F.least(*(F.bit_get(F.coalesce(w, F.lit(0)), bit % 64) for w in words)) == 1
+
+        nothing = F.array().cast("array<string>")
+        aside = F.concat(*(F.coalesce(f"{name}_aside", nothing) for name in members))
+        at_most = F.col("baskets") + F.size(F.array_distinct(F.filter(aside, may_hold_all)))
+        return materialize(counted.filter(at_most >= self.support).select(*members, "baskets"))
+
+    def _frequent(self, candidates: DataFrame, members: Sequence[str]) -> DataFrame:
+        """Add the set-aside baskets that hold the candidates, and keep the frequent ones."""
         by_member = candidates.withColumn("member", F.explode(F.array(*members)))
         # A product has fewer than ``support`` of these rows.
         aside = self._bulk_lines.filter("set_aside").select("doc_id", "product_id")
@@ -118,11 +151,28 @@ class Baskets:
         )
 
 
-def _with_set_aside(bulk: DataFrame, support: int) -> DataFrame:
-    """The baskets' products, each ``set_aside`` from its ``support - 1`` largest baskets."""
-    lines = bulk.select(
-        "doc_id", F.size("items").alias("size"), F.explode("items").alias("product_id")
+def _hand(product: Column, tasks: int) -> Column:
+    """The task that lists a product's bulk pairs, and so can count them without a large shuffle."""
+    return F.pmod(F.hash(product), F.lit(tasks))
+
+
+def _mask_bit(basket: Column | str) -> Column:
+    return F.pmod(F.hash(basket), F.lit(64 * MASK_WORDS))
+
+
+def _basket_masks(lines: DataFrame) -> DataFrame:
+    """Per product, a mask with the bit of each of its baskets, and its few set-aside baskets."""
+    hashed = lines.withColumn("bit", _mask_bit("doc_id"))
+    words = (
+        F.bit_or(F.when(F.shiftright("bit", 6) == word, F.expr("shiftleft(1L, bit % 64)")))
+        for word in range(MASK_WORDS)
     )
+    aside = F.collect_list(F.when(F.col("set_aside"), F.col("doc_id")))
+    return hashed.groupBy("product_id").agg(F.array(*words), aside)
+
+
+def _with_set_aside(lines: DataFrame, support: int) -> DataFrame:
+    """Mark each product as ``set_aside`` from its ``support - 1`` baskets of largest ``size``."""
     # Spark applies a rank limit before the shuffle, so a best seller never fills one task.
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "doc_id")
     aside = (

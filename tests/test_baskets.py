@@ -38,3 +38,11 @@ def test_two_wholesale_orders_count_without_being_combined(spark):
     baskets = baskets_of(spark, [wholesale, wholesale, [7, 8, 19_999], [1, -1]])
     assert values(baskets.pairs) == [(7, 8, 3), (7, 19_999, 3), (8, 19_999, 3)]
     assert values(baskets.triples) == [(7, 8, 19_999, 3)]
+
+
+def test_overlapping_wholesale_orders_leave_few_idle_candidates(spark):
+    rng = random.Random(0)
+    contents = [rng.sample(range(600), 80) for _ in range(30)]
+    baskets, expected = baskets_of(spark, contents), frequent(contents, 2, 3)
+    assert values(baskets.pairs) == expected
+    assert baskets.candidate_pairs().count() < 2 * len(expected)
