@@ -33,6 +33,10 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The middle-sized sample data set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
