@@ -65,12 +65,21 @@ class Archive:
         kept = sorted(set(self._date_folders(version)).difference(old))
         self._versions.switch(add=[*kept, generation], drop=version.folders)
 
-    def obsolete(self) -> list[str]:
-        """Paths that are no part of the archive any more, for clean-up while no job is using it."""
+    def obsolete(self, age: timedelta = timedelta(0)) -> list[str]:
+        """Paths that no state of the archive has used, and no job has written to, for ``age``."""
+        recent, superseded = self._versions.split_at(age)
+        used = {name for version in recent for name in self._date_folders(version)}
         generations = [name for name in self._folder.names() if name.startswith("generation=")]
-        stored = {name for generation in generations for name in self._dates_in(generation)}
-        unused = stored.difference(self._date_folders(self._versions.latest()))
-        return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
+        settled = [
+            f"{generation}/{day}"
+            for generation in generations
+            for day in self._folder.names_older_than(age, generation)
+        ]
+        return [f"{self.path}/{name}" for name in settled if name not in used] + superseded
+
+    def data_paths(self) -> list[str]:
+        """The current date folders. Any tool can read them, also before a clean-up."""
+        return [f"{self.path}/{name}" for name in self._date_folders(self._versions.latest())]
 
     def _dates_in(self, generation: str) -> list[str]:
         return [f"{generation}/{name}" for name in self._folder.names(generation)]

@@ -2,7 +2,9 @@
 
 import secrets
 import threading
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -42,6 +44,21 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def names_older_than(self, age: timedelta, subfolder: str = "") -> list[str]:
+        """The ``names`` that were last changed at least this long ago."""
+        limit_ms = (time.time() - age.total_seconds()) * 1000
+
+        def changed_ms(name: str) -> int:
+            entry = self._entry(f"{subfolder}/{name}")
+            return self._files.getFileStatus(entry).getModificationTime()
+
+        return [name for name in self.names(subfolder) if changed_ms(name) <= limit_ms]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The whole paths that match a glob pattern."""
+        entries = self._files.globStatus(self._entry(pattern)) or ()
+        return [entry.getPath().toString() for entry in entries]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the other names."""
         entries = self._files.globStatus(self._entry(pattern))
@@ -77,6 +94,10 @@ class Folder:
             raise OSError(f"Cannot create {self.path}/{name}")
         return created
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made in this run."""
+        self._files.delete(self._entry(name), True)
+
     def make_temporary(self) -> str:
         """Make a uniquely named subfolder, which goes again when the application exits."""
         name = f"orderflow-{uuid.uuid4().hex}"

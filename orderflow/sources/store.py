@@ -1,5 +1,6 @@
 """Where the shop's tables live."""
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -31,8 +33,10 @@ class Store:
 
     def table(self, name: str) -> Table:
         """A named table other than the archive, such as a dimension."""
-        schema = schemas.LIVE_ORDER if name == LIVE else schemas.TABLES[name]
-        return Table(self.spark, self.path(name), schema)
+        if name not in self._tables:
+            schema = schemas.LIVE_ORDER if name == LIVE else schemas.TABLES[name]
+            self._tables[name] = Table(self.spark, self.path(name), schema)
+        return self._tables[name]
 
     @cached_property
     def live(self) -> Table:
@@ -84,13 +88,13 @@ class Store:
         source = self.archive if name == ARCHIVE else self.table(name)
         return source.read().select(schemas.TABLES[name].names)
 
-    def obsolete(self) -> list[str]:
-        """Paths that no table uses any more. Ask only while no job is running."""
+    def obsolete(self, age: timedelta = timedelta(0)) -> list[str]:
+        """Paths that no table has used for ``age``. Shorter jobs may be running meanwhile."""
         folder = Folder(self.spark, self.root)
-        paths = self.archive.obsolete()
+        paths = self.archive.obsolete(age)
         for name in folder.names():
             if name != ARCHIVE and folder.has(f"{name}/{VERSIONS_FOLDER}"):
-                paths += Table(self.spark, self.path(name), schemas.record()).obsolete()
+                paths += Table(self.spark, self.path(name), schemas.record()).obsolete(age)
         return paths
 
 

@@ -2,16 +2,18 @@
 
 import dataclasses
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.schemas import BOOLEAN, LONG, record
+from orderflow.schemas import BOOLEAN, LONG, TEXT, record
 from orderflow.sources.folder import Folder
+from orderflow.sources.reclaiming import OwnFolders
 from orderflow.sources.versions import ConcurrentRewriteError, Mark, Version, Versions
 
 # Streams let this many small writes gather in a table before they combine them.
@@ -32,6 +34,7 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self._versions = Versions(spark, self.path)
+        self._own = OwnFolders(spark, self.path)
 
     def version(self) -> Version:
         """The current state, to read from and later replace."""
@@ -49,17 +52,33 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_by_folder(self, version: Version) -> DataFrame:
+        """The rows of one state, each with the name of its ``folder`` in that state."""
+        staged = [name for name in version.folders if not _is_attached(name)]
+        named = [([name], F.lit(name)) for name in version.folders if _is_attached(name)]
+        if staged:
+            parent = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+            named.append((staged, parent))
+        parts = (self.read(Version(folders=own)).withColumn("folder", name) for own, name in named)
+        nothing = empty_frame(self.spark, record(self.schema, folder=TEXT))
+        return reduce(DataFrame.unionByName, parts, nothing)
+
     def part_with(self, condition: Column, version: Version) -> Version:
         """``version`` without folders in which no row meets ``condition``, to rewrite no more.
 
-        Attached files and a table's only folder are kept unseen.
+        A table's only folder is kept unseen.
         """
+        return self._part(lambda rows: rows.filter(condition), version)
+
+    def part_holding(self, keys: DataFrame, version: Version) -> Version:
+        """Like ``part_with``, for the rows that match ``keys`` in its columns."""
+        return self._part(lambda rows: rows.join(keys, keys.columns, "left_semi"), version)
+
+    def _part(self, select: Callable[[DataFrame], DataFrame], version: Version) -> Version:
         if len(version.folders) < 2:
             return version
-        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        found = self.read(version).filter(condition).agg(F.collect_set(folder)).first()[0]
-        needed = [name for name in version.folders if _is_attached(name) or name in found]
-        return dataclasses.replace(version, folders=needed)
+        found = select(self.read_by_folder(version)).agg(F.collect_set("folder")).first()[0]
+        return dataclasses.replace(version, folders=[n for n in version.folders if n in found])
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, unless the write named by ``mark`` has already happened."""
@@ -82,7 +101,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that readers don't see yet, and return its name."""
-        name = uuid.uuid4().hex
+        name = self._own.new_name()
         found = {column.name: column.dataType for column in rows.schema}
         given = [column for column in self.schema if column.name in found]
         typed = [
@@ -94,6 +113,7 @@ class Table:
     def switch_to(self, staged: str, of: Version, mark: Mark | None = None) -> None:
         """Put a staged folder in place of the rows of version ``of``."""
         self._versions.switch(add=[staged], drop=of.folders, mark=mark)
+        self._own.retire(of.folders)
 
     def combine_small_writes(
         self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -112,11 +132,13 @@ class Table:
         with suppress(ConcurrentRewriteError):
             self.replace(condense(self.read(recent)).hint("rebalance"), of=recent)
 
-    def obsolete(self) -> list[str]:
-        """Paths that are no part of the table any more, for clean-up while no job is using it."""
-        staged = filter(_STAGED_NAME.fullmatch, Folder(self.spark, self.path).names())
-        unused = set(staged).difference(self.version().folders)
-        return [f"{self.path}/{name}" for name in sorted(unused)] + self._versions.superseded()
+    def obsolete(self, age: timedelta = timedelta(0)) -> list[str]:
+        """Paths that no state of the table has used, and no job has written to, for ``age``."""
+        recent, superseded = self._versions.split_at(age)
+        used = {name for version in recent for name in version.folders}
+        settled = Folder(self.spark, self.path).names_older_than(age)
+        unused = [name for name in settled if _STAGED_NAME.fullmatch(name) and name not in used]
+        return [f"{self.path}/{name}" for name in unused] + superseded
 
 
 def _is_attached(name: str) -> bool:
@@ -138,15 +160,15 @@ class KeyedTable:
         """The current state."""
         return self._changes.version()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, on: Column | None = None) -> DataFrame:
         """The latest row of every key, or of those that match ``keys`` in its key columns.
 
-        Filters on key columns reach the Parquet scan.
+        ``on`` is another way to match, by key columns alone. Filters on those reach the scan.
         """
         version = self.version()
         rows = self._changes.read(version)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys, keys.columns if on is None else on, "left_semi")
         if len(version.folders) > 1:
             rows = self._latest(rows)
         return rows.filter(~F.col("_removed")).select(self.schema.names)

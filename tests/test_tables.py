@@ -1,17 +1,22 @@
 """Stored tables show whole writes only, take each write once, and never lose a file."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.jobs.archiving import purge_flagged
+from orderflow.jobs.compaction import compact_archive
 from orderflow.schemas import LONG, TEXT, record
 from orderflow.sources import table as tables
 from orderflow.sources.archive import FIRST_GENERATION
+from orderflow.sources.folder import Folder
+from orderflow.sources.reclaiming import RECLAIM_SETTING
 from orderflow.sources.store import load_table
 from orderflow.sources.table import KeyedTable, Table
-from orderflow.sources.versions import ConcurrentRewriteError, Mark
+from orderflow.sources.versions import ConcurrentRewriteError, Mark, Versions
 from tests.support import crash_after, frame, order, settings, values, write_tables
 
 NOTE = record(id=LONG, text=TEXT)
@@ -153,6 +158,54 @@ def test_files_of_other_origin_are_never_called_obsolete(spark, store):
     assert store.obsolete() == []
 
 
+def test_a_job_gives_back_only_the_space_that_it_took_itself(spark, table, notes):
+    Table(spark, table.path, NOTE).append(notes(1))
+    (inherited,) = table.data_paths()
+    with settings(spark, {RECLAIM_SETTING: "3600"}):
+        table.replace(notes(2))
+        (own,) = table.data_paths()
+        table.replace(notes(3))
+    assert Path(own).exists()
+    with settings(spark, {RECLAIM_SETTING: "0"}):
+        table.replace(notes(4))
+    assert Path(inherited).exists() and not Path(own).exists()
+    assert values(table.read(), "id") == [4]
+
+
+def test_a_purge_shrinks_a_table_that_reclaims_space(spark, store):
+    with settings(spark, {RECLAIM_SETTING: "0"}):
+        store.live.append(frame(spark, [order(str(n**5), archived=n > 0) for n in range(2000)]))
+        before = Folder(spark, store.root).size()
+        purge_flagged(store.live)
+    assert Folder(spark, store.root).size() < before
+
+
+def test_a_compacted_and_cleaned_archive_is_plain_parquet(spark, store):
+    store.archive.append(frame(spark, [order("a", order_date=MARCH_1)] * 2 + [order("b")]))
+    compact_archive(store.archive)
+    assert values(spark.read.parquet(*store.archive.data_paths()), "doc_id") == ["a", "b"]
+    assert store.obsolete(timedelta(hours=1)) == []
+    for path in store.obsolete():
+        shutil.rmtree(path)
+    assert values(spark.read.parquet(store.archive.path), "doc_id") == ["a", "b"]
+
+
+def test_nothing_that_a_running_job_may_use_is_obsolete_yet(table, notes):
+    for number in range(2):
+        table.replace(notes(number))
+    table.stage(notes(2))
+    assert table.obsolete(timedelta(hours=1)) == [] and len(table.obsolete()) == 3
+
+
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    writer = Versions(spark, str(tmp_path))
+    writer.switch([], [])
+    monkeypatch.delattr(Folder, "last_name")
+    for number in range(2, 20):
+        writer.switch([], [])
+        assert Versions(spark, str(tmp_path)).latest().number == number
+
+
 def test_a_copied_table_leaves_its_original_alone(spark, store, tmp_path):
     data_dir = write_tables(tmp_path, live_orders=[order("a"), order("b")])
     store.copy_table(data_dir, "live_orders")
