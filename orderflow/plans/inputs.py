@@ -1,6 +1,6 @@
 """The inputs that plans share."""
 
-import sys
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import time_literal
 from orderflow.operators import history
 from orderflow.operators.documents import order_facts
+from orderflow.schemas import DATE, MESSAGE
 from orderflow.session import scratch_folder
+from orderflow.sources.folder import Folder
 from orderflow.sources.store import Store, load_table, load_tables, snapshot_path
 from orderflow.sources.topics import FolderTopic
 
@@ -53,10 +55,8 @@ def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 class ReplayedTopic(FolderTopic):
     """An empty scratch topic in which the recorded messages arrive as time is advanced."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, in_time_order: bool = False):
-        # The files of one advance overlap in time, so time order needs them in a single batch.
-        options = {"maxBytesPerTrigger": str(sys.maxsize)} if in_time_order else None
-        super().__init__(spark, scratch_folder(spark), options=options)
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, scratch_folder(spark))
         self._waiting = load_table(spark, data_dir, "order_messages")
 
     def advance_to(self, moment: datetime) -> None:
@@ -69,3 +69,13 @@ class ReplayedTopic(FolderTopic):
         """Let all remaining messages arrive."""
         self.deliver(self._waiting)
         self._waiting = self._waiting.limit(0)
+
+    def advance_by_days(self) -> Iterator[date]:
+        """Let the messages of one day after another arrive. They are split by day only once."""
+        days = Folder(self.spark, f"{scratch_folder(self.spark)}/days")
+        dated = self._waiting.withColumn("day", F.col("msg_time").cast(DATE))
+        dated.write.partitionBy("day").parquet(days.path)
+        self._waiting = self._waiting.limit(0)
+        for name in days.names():
+            self.deliver(self.spark.read.schema(MESSAGE).parquet(f"{days.path}/{name}"))
+            yield date.fromisoformat(name.removeprefix("day="))

@@ -119,7 +119,7 @@ def stream_close_hourly_totals(
     for it that arrive later go to a side table and are never counted.
     """
     view = ClosedHours(scratch_store(spark, data_dir))
-    topic = ReplayedTopic(spark, data_dir, in_time_order=True)
+    topic = ReplayedTopic(spark, data_dir)
     topic.advance_to(stop_time)
     run_until_done(view.start(topic, DRAIN))
     topic.advance_to_end()

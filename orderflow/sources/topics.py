@@ -1,13 +1,14 @@
 """Order topics. Each yields ``msg_partition``, ``msg_offset``, ``msg_time`` and ``value``."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import as_utc
-from orderflow.schemas import MESSAGE
+from orderflow.schemas import LONG, MESSAGE
 from orderflow.sources.folder import Folder, appending
 
 StartingPosition = Literal["earliest", "latest"]
@@ -25,7 +26,13 @@ class Topic(Protocol):
     name: str
 
     def stream(self, checkpoint: str, start: StartingPosition = "earliest") -> DataFrame:
-        """The messages as a stream. ``start`` only matters while the checkpoint is new."""
+        """The messages as a stream, each with the file or partition that is its ``msg_source``.
+
+        ``start`` only matters while the checkpoint is new.
+        """
+
+    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
+        """An arrival time that no message still waiting after this batch precedes, if any waits."""
 
     def read(self) -> DataFrame:
         """The messages that are there now."""
@@ -56,7 +63,16 @@ class KafkaTopic:
             "maxRecordsPerPartition": MESSAGES_PER_TASK,
         }
         reader = self.spark.readStream.format("kafka").options(**limits | self._options)
-        return from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
+        messages = from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
+        return messages.withColumn("msg_source", F.col("msg_partition").cast("string"))
+
+    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
+        """The time that the slowest partition in the batch has reached.
+
+        A batch takes from every partition with a backlog, so one that is absent is idle.
+        """
+        clocks = batch.groupBy("msg_partition").agg(F.max("msg_time").alias("clock"))
+        return clocks.agg(F.min("clock")).first()[0]
 
     def read(self) -> DataFrame:
         """The messages that the topic still retains."""
@@ -98,19 +114,25 @@ class FolderTopic:
         self._folder = Folder(spark, path)
         batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
         self._options = dict(options or {"maxBytesPerTrigger": batch_bytes})
+        self._extents: dict[str, list[Row]] = {}
 
     def stream(self, checkpoint: str, start: StartingPosition = "earliest") -> DataFrame:
-        """The messages as a stream. Only stateless jobs can start a folder at ``latest``."""
+        """The messages as a stream. ``latest`` passes over the files present at the first start."""
         self._folder.make()
+        progress = Folder(self.spark, checkpoint)
+        if not progress.has("skipped-files"):
+            is_skipping = start == "latest" and not progress.has("offsets")
+            progress.create_text("skipped-files", "\n".join(self._folder.names() * is_skipping))
+        skipped = progress.read_text("skipped-files").splitlines()
         # The file source takes a single file only if it is named by a pattern.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         messages = self.spark.readStream.schema(MESSAGE).options(**self._options).parquet(pattern)
-        progress = Folder(self.spark, checkpoint)
-        if not progress.has("starting-position"):
-            if start == "latest":
-                _pass_over(messages, checkpoint)
-            progress.create_text("starting-position", start)
-        return messages
+        return _with_file_name(messages).filter(~F.col("msg_source").isin(skipped))
+
+    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
+        """The earliest arrival in the files that haven't been read."""
+        waiting = self._extents_of(set(self._folder.names()).difference(sources_read))
+        return min((extent.earliest for extent in waiting if extent.earliest), default=None)
 
     def read(self) -> DataFrame:
         """The messages that are there now."""
@@ -122,17 +144,36 @@ class FolderTopic:
         appending(messages.select(MESSAGE.names)).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add each row's ``value`` after all earlier messages. Offsets rise but have gaps."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        """Add each row's ``value`` at the next offset of a partition, from one job at a time."""
+        extents = sorted(self._extents_of(self._folder.names()), key=lambda extent: extent.end)
+        ends = {extent.msg_partition: extent.end for extent in extents}
+        first_offsets = F.lit([ends.get(number, 0) for number in range(max(ends, default=0) + 1)])
+        first_offset = F.coalesce(F.get(first_offsets, F.spark_partition_id()), F.lit(0))
+        # The lower 33 bits of this id number the rows within their task.
+        row_number = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         position = {
             "msg_partition": F.spark_partition_id(),
-            "msg_offset": F.monotonically_increasing_id() + next_offset,
+            "msg_offset": first_offset.cast(LONG) + row_number,
             "msg_time": as_utc(F.current_timestamp()),
         }
         self.deliver(messages.withColumns(position))
 
-
-def _pass_over(messages: DataFrame, checkpoint: str) -> None:
-    """Record the present files as processed without reading them."""
-    writer = messages.writeStream.foreachBatch(lambda batch, batch_id: None)
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    def _extents_of(self, files: Collection[str]) -> list[Row]:
+        """The ``earliest`` arrival and ``end`` offset per file and partition, read only once."""
+        new = sorted(set(files).difference(self._extents))
+        if new:
+            messages = _with_file_name(self.read()).filter(F.col("msg_source").isin(new))
+            found = messages.groupBy("msg_source", "msg_partition").agg(
+                F.min("msg_time").alias("earliest"), (F.max("msg_offset") + 1).alias("end")
+            )
+            extents: dict[str, list[Row]] = {name: [] for name in new}
+            for extent in found.collect():
+                extents[extent.msg_source].append(extent)
+            self._extents |= extents
+        return [extent for name in files for extent in self._extents[name]]
+
+
+def _with_file_name(messages: DataFrame) -> DataFrame:
+    # Spark gives the name as it stands in a URI, where a plus sign is no space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return messages.withColumn("msg_source", name)

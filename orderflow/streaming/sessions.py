@@ -1,6 +1,6 @@
 """Shopping sessions from the order stream."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,12 +35,22 @@ class UserSessions(StreamView):
         earliest = batch.agg(F.min("order_time")).first()[0]
         if earliest is None:
             return
-        is_in_reach = F.col("last_time") >= time_literal(earliest) - self.max_gap
-        stored = self.table.read(batch.select("user_id").distinct()).filter(is_in_reach)
+        stored = self.sessions_in_reach(batch, earliest)
         spans = self._spans(batch).withColumn("is_new", F.lit(True))
         merged = self._merge(spans.unionByName(stored.withColumn("is_new", F.lit(False))))
         self.table.upsert(merged, mark, remove_where=F.col("absorbed"))
 
+    def sessions_in_reach(self, batch: DataFrame, earliest: datetime) -> DataFrame:
+        """The stored sessions that end late enough for an order of their own user to extend them.
+
+        The batch's ``earliest`` order time only lets the scan skip files.
+        """
+        since = (F.min("order_time") - self.max_gap).alias("since")
+        reach = batch.groupBy(F.col("user_id").alias("buyer")).agg(since)
+        is_in_reach = (F.col("user_id") == F.col("buyer")) & (F.col("last_time") >= F.col("since"))
+        stored = self.table.read(reach, is_in_reach)
+        return stored.filter(F.col("last_time") >= time_literal(earliest) - self.max_gap)
+
     def _spans(self, orders: DataFrame) -> DataFrame:
         """Orders in one slot of ``max_gap`` are always one session and are summed up first.
 

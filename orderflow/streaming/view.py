@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from orderflow.operators.messages import message_facts
 from orderflow.sources.store import Store, load_table
 from orderflow.sources.table import KeyedTable, Table
-from orderflow.sources.topics import Topic
+from orderflow.sources.topics import StartingPosition, Topic
 from orderflow.sources.versions import Mark
 from orderflow.streaming.ingest import message_stream
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger, start_stream, with_computed_batch
@@ -32,6 +32,7 @@ class StreamView(ABC):
     schema: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
+    topic: Topic
 
     def __init__(self, store: Store, data_dir: str | None = None):
         self.store = store
@@ -53,11 +54,18 @@ class StreamView(ABC):
     def write(self, batch: DataFrame, mark: Mark) -> None:
         """Bring the table up to date with one batch, under that batch's mark."""
 
-    def start(self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS) -> StreamingQuery:
-        """Start following ``topic``, or go on where the last start ended."""
+    def follow(self, messages: DataFrame) -> DataFrame:
+        """From the stream of messages to what each batch delivers."""
+        return self.transform(message_facts(messages, self.facts))
+
+    def start(
+        self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS, start: StartingPosition = "earliest"
+    ) -> StreamingQuery:
+        """Start following ``topic`` from ``start``, or go on where the last start ended."""
+        self.topic = topic
         self.prepare()
         checkpoint = self.store.checkpoint(self.name)
-        stream = self.transform(message_facts(message_stream(topic, checkpoint), self.facts))
+        stream = self.follow(message_stream(topic, checkpoint, start))
         write = with_computed_batch(self.write)
         return start_stream(stream, write, checkpoint, trigger, self.output_mode)
 

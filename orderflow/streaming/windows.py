@@ -1,6 +1,6 @@
 """Totals over windows of order time."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import total
 from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start, time_literal
-from orderflow.schemas import DOUBLE, LONG, MESSAGE, TIME, record
+from orderflow.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, record
 from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
@@ -38,8 +38,9 @@ class SlidingRevenue(StreamView):
 class ClosedHours(StreamView):
     """Each hour's totals, appended once when the hour closes and never changed.
 
-    The clock is the latest arrival time seen. A watermark on order time would not do: one order
-    dated next week would close every hour, and lateness would depend on how batches are cut.
+    The clock is the latest arrival time seen, but never runs ahead of a message that still waits
+    in the topic, so the result doesn't depend on how batches are cut. A watermark on order time
+    would not do: one order dated next week would close every hour.
     """
 
     name = "stream_closed_hours"
@@ -57,24 +58,36 @@ class ClosedHours(StreamView):
     def open_hours(self) -> Table:
         """The totals so far of the hours still open, and a row without hour that has the clock."""
         path = self.store.path(f"{self.name}_open")
-        return Table(self.spark, path, record(self.schema, clock=TIME))
+        return Table(self.spark, path, record(self.schema, clock=TIME, last_arrival=TIME))
+
+    @cached_property
+    def sources(self) -> Table:
+        """The topic's files or partitions that messages have come from."""
+        return Table(self.spark, self.store.path(f"{self.name}_sources"), record(msg_source=TEXT))
+
+    @cached_property
+    def _sources_read(self) -> set[str]:
+        return {name for (name,) in self.sources.read().collect()}
 
     def transform(self, orders: DataFrame) -> DataFrame:
         hour = hour_start(F.col("order_time"))
-        return orders.select(*MESSAGE.names, "total_amount", hour.alias("hour_start"))
+        return orders.select(*MESSAGE.names, "msg_source", "total_amount", hour.alias("hour_start"))
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         state = self.open_hours.read()
-        clock_before = state.agg(F.max("clock")).first()[0]
-        arrivals = [clock_before, batch.agg(F.max("msg_time")).first()[0]]
-        if not any(arrivals):
+        clock_before, last_before = state.agg(F.max("clock"), F.max("last_arrival")).first()
+        arrivals = dict(batch.groupBy("msg_source").agg(F.max("msg_time")).collect())
+        last = max(filter(None, [clock_before, last_before, *arrivals.values()]), default=None)
+        if last is None:
             return
-        clock = time_literal(max(filter(None, arrivals)))
+        self._note_sources(batch, set(arrivals))
+        reached = min(last, self.topic.horizon(batch, self._sources_read) or datetime.max)
+        clock = time_literal(max(reached, clock_before or datetime.min))
 
         closing = F.col("hour_start") + self.closes_after
         is_late = F.col("msg_time") >= closing
         if clock_before:
-            # A lagging partition can bring a punctual message for an hour already published.
+            # Only a message put into the topic with a past arrival time can find its hour closed.
             is_late |= time_literal(clock_before) >= closing
         counted = batch.filter(~is_late).select("hour_start", F.lit(1), "total_amount")
         hours = (
@@ -84,12 +97,19 @@ class ClosedHours(StreamView):
             .groupBy("hour_start")
             .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
         )
-        clock_row = self.spark.range(1, numPartitions=1).select(clock.alias("clock"))
+        clock_row = self.spark.range(1, numPartitions=1).select(
+            clock.alias("clock"), time_literal(last).alias("last_arrival")
+        )
         still_open = hours.filter(closing > clock).unionByName(clock_row, allowMissingColumns=True)
 
         # The state goes last, so a replay starts from the same state and reaches the same result.
         self.late_messages.append(batch.filter(is_late), mark)
         self.table.append(hours.filter(closing <= clock), mark)
         self.open_hours.replace(still_open, mark)
-        for table in (self.late_messages, self.table):
+        for table in (self.late_messages, self.table, self.sources):
             table.combine_small_writes()
+
+    def _note_sources(self, batch: DataFrame, names: set[str]) -> None:
+        if not names <= self._sources_read:
+            self.sources.append(batch.select("msg_source").distinct())
+            self._sources_read.update(names)
