@@ -5,15 +5,16 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from orderflow import schemas
 from orderflow.jobs import archiving, compaction, imports, repairs
-from orderflow.jobs.archiving import ArchivePolicy
+from orderflow.jobs.archiving import SIZE_LIMIT_MB, ArchivePolicy
+from orderflow.jobs.collection_archiving import archive_collection
 from orderflow.jobs.daily_totals import DailyTotals
-from orderflow.jobs.dashboard import export_sales_table, refresh_dashboard
+from orderflow.jobs.dashboard import StoreDashboard, export_sales_table, refresh_dashboard
 from orderflow.jobs.maintenance import combine_small_writes, maintenance_cycle
 from orderflow.operators import history
 from orderflow.operators.documents import order_date, order_facts
@@ -60,6 +61,11 @@ def _pairs(flag: str, purpose: str) -> Argument:
     return argument(flag, type=_pair, action="append", default=[], metavar="K=V", help=purpose)
 
 
+def _size_limit(default: float) -> Argument:
+    purpose = "archive everything beyond this size if nothing is old; 0: no limit"
+    return argument("--size-limit-mb", type=float, default=default, help=purpose)
+
+
 def _topic_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -82,7 +88,6 @@ POLICY = (
     RUN_DATE,
     argument("--run-id", help="a retry with the id of the last finished run does nothing"),
     argument("--retention-days", type=int, default=ArchivePolicy.retention_days),
-    argument("--size-limit-mb", type=float, default=ArchivePolicy.size_limit_mb, help="0: none"),
     argument("--purge", action="store_true", help="drop archived rows instead of flagging them"),
     argument("--retake-flagged", action="store_true", help="summarise flagged rows again"),
     argument("--search-whole-archive", action="store_true", help="seek repeats under all dates"),
@@ -91,6 +96,10 @@ COLLECTION = (
     _pairs("--collection", "connector option that leads to a document collection"),
     argument("--connector", default="mongodb", help="Spark data source of the collection"),
 )
+START = argument(
+    "--start", choices=["earliest", "latest"], default="earliest", help="on a first run"
+)
+KEPT = ["all", "sound", "distinct"]
 DATE_RANGE = (argument("first", type=date.fromisoformat), argument("last", type=date.fromisoformat))
 
 
@@ -121,6 +130,12 @@ def _collection(options: Namespace) -> DocumentCollection:
     return DocumentCollection(_spark(), dict(options.collection), options.connector)
 
 
+def _database(options: Namespace) -> DocumentCollection:
+    if not any("{collection}" in value for _, value in options.collection):
+        raise SystemExit("Name the whole database, with --collection collection={collection}")
+    return _collection(options)
+
+
 def _policy(options: Namespace) -> ArchivePolicy:
     return ArchivePolicy(
         retention_days=options.retention_days,
@@ -136,8 +151,8 @@ def _policy(options: Namespace) -> ArchivePolicy:
     *TOPIC,
     *TRIGGER,
     *COLLECTION,
-    argument("--keep", choices=["all", "sound", "distinct"], default="all"),
-    argument("--start", choices=["earliest", "latest"], default="earliest", help="of a first run"),
+    START,
+    argument("--keep", choices=KEPT, default="all"),
     argument("--checkpoint", metavar="PATH", help="default: inside the store"),
 )
 def ingest(options: Namespace) -> None:
@@ -145,13 +160,11 @@ def ingest(options: Namespace) -> None:
 
     It keeps all messages, the sound ones (the others go to the quarantine) or each distinct one.
     """
-    if options.keep == "distinct" and (options.start == "latest" or options.collection):
-        raise SystemExit("--keep distinct reads the whole topic and writes to the live table")
     store, topic, trigger = _store(options), _topic(options), _trigger(options)
     checkpoint = options.checkpoint or store.checkpoint("ingest")
     live = _collection(options) if options.collection else store.live
     if options.keep == "distinct":
-        stream = ingests.start_deduplicating_ingest(topic, store.live, checkpoint, trigger)
+        stream = ingests.start_deduplicating_ingest(topic, live, checkpoint, trigger, options.start)
     elif options.keep == "sound":
         stream = ingests.start_screened_ingest(
             topic, live, store.quarantine, checkpoint, trigger, options.start
@@ -161,23 +174,26 @@ def ingest(options: Namespace) -> None:
     run_until_done(stream, options.timeout)
 
 
-@command(argument("name", choices=VIEWS), STORE, *TOPIC, *TRIGGER)
+@command(argument("name", choices=VIEWS), STORE, *TOPIC, *TRIGGER, START)
 def view(options: Namespace) -> None:
     """Keep a result table in the store current from the topic."""
-    stream = VIEWS[options.name](_store(options)).start(_topic(options), _trigger(options))
-    run_until_done(stream, options.timeout)
+    chosen = VIEWS[options.name](_store(options))
+    run_until_done(chosen.start(_topic(options), _trigger(options), options.start), options.timeout)
 
 
-@command(STORE, *POLICY)
+@command(STORE, *POLICY, _size_limit(SIZE_LIMIT_MB), *COLLECTION)
 def archive(options: Namespace) -> None:
-    """Copy old live orders to the archive, summarise them and flag them."""
-    store = _store(options)
-    report = archiving.run_archive(store, _run_date(options), _policy(options), options.run_id)
-    combine_small_writes(store)
+    """Copy old orders of the live table or a database to the archive, summarise and flag them."""
+    store, run_date, policy = _store(options), _run_date(options), _policy(options)
+    if options.collection:
+        report = archive_collection(_database(options), store.archive, run_date, policy)
+    else:
+        report = archiving.run_archive(store, run_date, policy, options.run_id)
+        combine_small_writes(store)
     print(report or "Already finished")
 
 
-@command(STORE, *TOPIC, *POLICY)
+@command(STORE, *TOPIC, *POLICY, _size_limit(0))
 def cycle(options: Namespace) -> None:
     """Ingest what has arrived since the last cycle, then archive. Meant to run every hour."""
     topic, store, policy = _topic(options), _store(options), _policy(options)
@@ -207,11 +223,14 @@ def compact(options: Namespace) -> None:
     compaction.compact_archive(_store(options).archive, options.dates)
 
 
-@command(STORE)
+@command(STORE, *COLLECTION)
 def dashboard(options: Namespace) -> None:
-    """Compute the dashboard's six panels and store them in place of the last ones."""
+    """Compute the six panels from the store or a database, and store them in place of the last."""
     store = _store(options)
-    refresh_dashboard(store.spark, store.root, store.panels)
+    if options.collection:
+        refresh_dashboard(_database(options).read, store.panels)
+    else:
+        StoreDashboard(store).refresh()
 
 
 @command(STORE, *TRIGGER)
@@ -233,10 +252,8 @@ def daily_totals(options: Namespace) -> None:
 
 @command(STORE, RUN_DATE)
 def rebuild_summaries(options: Namespace) -> None:
-    """Replace the archive's summaries by true totals."""
-    store = _store(options)
-    archived, live = store.archive.read(), store.live.read()
-    repairs.rebuild_summaries(store.summaries, archived, live, _run_date(options))
+    """Make archive and flags agree, and replace the summaries by true totals."""
+    repairs.rebuild_summaries(_store(options), _run_date(options))
 
 
 @command(STORE)
@@ -245,10 +262,15 @@ def replay_quarantine(options: Namespace) -> None:
     print(repairs.replay_quarantine(_store(options)))
 
 
-@command(argument("before", type=datetime.fromisoformat, help="UTC time"), STORE, *TOPIC)
+@command(
+    argument("before", type=datetime.fromisoformat, help="UTC time"),
+    STORE,
+    *TOPIC,
+    argument("--keep", choices=KEPT, help="default: as the store's ingest does"),
+)
 def backfill(options: Namespace) -> None:
     """Store the messages from before a time that the ingest has passed but left out."""
-    repairs.backfill(_topic(options), _store(options), options.before)
+    repairs.backfill(_topic(options), _store(options), options.before, options.keep)
 
 
 @command(argument("data_dir"), argument("tables", nargs="+", choices=schemas.TABLES), STORE)
@@ -306,10 +328,13 @@ def publish(options: Namespace) -> None:
     _topic(options).publish(encode_documents(history.each_once(documents)))
 
 
-@command(STORE)
+@command(STORE, argument("--hours", type=float, default=0, help="how long they have been unused"))
 def obsolete(options: Namespace) -> None:
-    """Print the paths that no table uses any more. They may go while no job is running."""
-    for path in _store(options).obsolete():
+    """Print the paths that no table uses any more.
+
+    They may go beside running jobs and streams if no job or batch takes as long as --hours.
+    """
+    for path in _store(options).obsolete(timedelta(hours=options.hours)):
         print(path)
 
 

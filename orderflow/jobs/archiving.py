@@ -5,6 +5,7 @@ import math
 import operator
 import uuid
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -18,7 +19,7 @@ from orderflow.operators.documents import is_flagged, order_date
 from orderflow.operators.history import each_once
 from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
-from orderflow.session import concurrently
+from orderflow.session import concurrently, materialize
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark, Version
@@ -26,6 +27,8 @@ from orderflow.sources.versions import Mark, Version
 log = logging.getLogger(__name__)
 
 ARCHIVE_WRITER = "archive-run"
+# The size limit of an archive run that is started by itself, outside the hourly cycle.
+SIZE_LIMIT_MB = 5.0
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class ArchivePolicy:
     """
 
     retention_days: int = 1
-    size_limit_mb: float | None = 5
+    size_limit_mb: float | None = None
     skip_flagged: bool = True
     purge: bool = False
     search_whole_archive: bool = False
@@ -137,11 +140,11 @@ class ArchiveRun:
         dates = None if self._policy.search_whole_archive else self._choice.dates
         archive.append(without_keys(self._chosen, archive.read(dates), "doc_id"))
 
-    def summarise(self) -> None:
-        """Record the totals, under an id that all attempts since the last finished run share."""
+    def stage_summary(self) -> Callable[[], None]:
+        """Write the totals, under an id that all attempts since the last finished run share."""
         last_finished = self._version.steps.get(ARCHIVE_WRITER, self._version.table_id)
         summary_id = f"after-{last_finished}"
-        record_summary(self._store.summaries, self._chosen, self._run_date, summary_id)
+        return stage_summary(self._store.summaries, self._chosen, self._run_date, summary_id)
 
     def stage_live_table(self) -> tuple[str, Version]:
         """Rewrite the part of the live table that changes; return the new folder and that part.
@@ -157,9 +160,10 @@ class ArchiveRun:
         return live.stage(rows.withColumns({"order_date": order_date(), "archived": flag})), part
 
     def complete(self, mark: Mark) -> None:
-        """Do the writes side by side. No row is flagged or purged unless all three succeed."""
-        writes = (self.copy_to_archive, self.summarise, self.stage_live_table)
-        staged, part = concurrently(self._store.spark, operator.call, writes)[-1]
+        """Write side by side, but publish summary and flags only once the archive has the rows."""
+        writes = (self.copy_to_archive, self.stage_summary, self.stage_live_table)
+        _, publish_summary, (staged, part) = concurrently(self._store.spark, operator.call, writes)
+        publish_summary()
         self._store.live.switch_to(staged, part, mark)
 
 
@@ -181,8 +185,13 @@ def run_archive(
     return run.report
 
 
-def record_summary(summaries: Table, documents: DataFrame, run_date: date, summary_id: str) -> None:
-    """Append the totals of a run's documents, if any, or replace an earlier attempt's."""
+def stage_summary(
+    summaries: Table, documents: DataFrame, run_date: date, summary_id: str
+) -> Callable[[], None]:
+    """Write the totals of a run's documents, if any, and return the step that publishes them.
+
+    They are appended, or replace those of an earlier attempt with the same id.
+    """
     totals = documents.agg(
         F.lit(summary_id).alias("summary_id"),
         F.count("*").alias("total_orders"),
@@ -194,9 +203,10 @@ def record_summary(summaries: Table, documents: DataFrame, run_date: date, summa
     mark = Mark(ARCHIVE_WRITER, summary_id)
     if version.includes(mark):
         others = summaries.read(version).filter(F.col("summary_id") != summary_id)
-        summaries.replace(others.unionByName(summary), of=version)
+        staged, replaced = summaries.stage(others.unionByName(summary)), version
     else:
-        summaries.append(summary, mark)
+        staged, replaced = summaries.stage(summary), Version()
+    return lambda: summaries.switch_to(staged, replaced, mark)
 
 
 def purge_flagged(live: Table) -> int:
@@ -213,11 +223,12 @@ def purge_flagged(live: Table) -> int:
 def restore_orders(live: Table, archive: DataFrame, first: date, last: date) -> DataFrame:
     """Upsert the archived orders of a date range into the live table, flagged as archived.
 
-    Returns ``doc_id`` and ``merge_action`` of the restored documents.
+    Only the folders that hold one of them are rewritten. Returns ``doc_id`` and ``merge_action``
+    of the restored documents.
     """
-    version = live.version()
-    rows = live.read(version)
     in_range = archive.filter(F.col("order_date").between(first, last))
-    updates = each_once(in_range).withColumn("archived", F.lit(True))
-    live.replace(upsert(rows, updates, "doc_id"), of=version)
+    updates = materialize(each_once(in_range).withColumn("archived", F.lit(True)))
+    part = live.part_holding(updates.select("doc_id"), live.version())
+    rows = live.read(part)
+    live.replace(upsert(rows, updates, "doc_id"), of=part)
     return merge_actions(rows, updates, "doc_id")

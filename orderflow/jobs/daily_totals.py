@@ -1,13 +1,19 @@
 """A table of totals per order date that is kept current without being recomputed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.nulls import not_null
 from orderflow.operators.joins import without_keys
 from orderflow.schemas import DATE, DOUBLE, LONG, TEXT, record
+from orderflow.session import materialize
+from orderflow.sources.archive import UNDATED
+from orderflow.sources.folder import Folder, appending
 from orderflow.sources.store import Store
-from orderflow.sources.table import KeyedTable, Table
+from orderflow.sources.table import KeyedTable, empty_frame
 from orderflow.sources.versions import Mark
 
 MERGE_WRITER = "merge"
@@ -24,24 +30,53 @@ DAY_TOTALS = record(
 )
 
 
+class Ledger:
+    """The counted documents, in a Parquet folder partitioned by order date and merge."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    def append(self, orders: DataFrame, merge_no: int) -> None:
+        """Enter orders as counted by a merge."""
+        entries = orders.withColumn("merge_no", F.lit(merge_no)).hint("rebalance", "order_date")
+        appending(entries).partitionBy("order_date", "merge_no").parquet(self._folder.path)
+
+    def of_dates(self, dates: Collection[date | None]) -> DataFrame:
+        """The entries of some dates, without listing any others."""
+        names = {f"order_date={day or UNDATED}" for day in dates}.intersection(self._folder.names())
+        return self._read([f"{self._folder.path}/{name}" for name in sorted(names)])
+
+    def of_merge(self, merge_no: int) -> DataFrame:
+        """The entries of one merge and of its stopped attempts."""
+        return self._read(self._folder.matching(f"order_date=*/merge_no={merge_no}"))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self._spark, COUNTED_ORDER)
+        reader = self._spark.read.schema(COUNTED_ORDER).option("basePath", self._folder.path)
+        return reader.parquet(*paths)
+
+
 class DailyTotals:
     """The totals, and a ledger of the documents in them so that none is ever counted twice."""
 
     def __init__(self, store: Store):
         self._days = KeyedTable(store.spark, store.path("daily_totals"), DAY_TOTALS, ["order_date"])
-        self._ledger = Table(store.spark, store.path("daily_totals_ledger"), COUNTED_ORDER)
+        self._ledger = Ledger(store.spark, store.path("daily_totals_ledger"))
 
     def merge(self, orders: DataFrame) -> None:
         """Add those of the distinct ``orders`` that are new, upserting only the days they touch.
 
         A merge that stops between its two writes is completed by the next one, which gets the
-        same number. Undated orders are noted in the ledger but belong to no day.
+        same number. A document is looked up under its own date only, so the cost doesn't grow with
+        the history. Undated orders are noted in the ledger but belong to no day.
         """
         merge_no = self._last_merge_no() + 1
-        new = without_keys(orders, self._ledger.read(), "doc_id")
-        self._ledger.append(new.withColumn("merge_no", F.lit(merge_no)))
+        orders = materialize(orders.select("doc_id", "order_date", "total_amount"))
+        dates = [day for (day,) in orders.select("order_date").distinct().collect()]
+        self._ledger.append(without_keys(orders, self._ledger.of_dates(dates), "doc_id"), merge_no)
 
-        entered = self._ledger.read().filter(F.col("merge_no") == merge_no)
+        entered = self._ledger.of_merge(merge_no)
         amount = F.col("total_amount")
         additions = entered.filter(not_null("order_date")).select(
             "order_date",
@@ -64,7 +99,6 @@ class DailyTotals:
             .filter(F.col("added_orders") > 0)
         )
         self._days.upsert(touched, Mark(MERGE_WRITER, merge_no))
-        self._ledger.combine_small_writes()
 
     def read(self) -> DataFrame:
         """The totals per day; ``added_orders`` are those of the last merge."""

@@ -1,29 +1,66 @@
 """Store what dashboards read: the six panels, and a wide sales table for BI tools."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators.documents import order_facts
 from orderflow.operators.history import all_orders
-from orderflow.operators.panels import PANEL_TABLES, all_panels, tally
+from orderflow.operators.panels import PANEL_TABLES, TALLY, TALLY_KEY, all_panels, tally
 from orderflow.operators.sales import SALES_DIMENSIONS, sales_lines
+from orderflow.schemas import TEXT, record
 from orderflow.sources.files import write_parquet_by_date
-from orderflow.sources.store import ARCHIVE, LIVE, load_tables
+from orderflow.sources.store import ARCHIVE, LIVE, Store, load_tables
 from orderflow.sources.table import Table
-from orderflow.sources.versions import Mark
+from orderflow.sources.versions import Mark, Version
 
 log = logging.getLogger(__name__)
 
 
-def refresh_dashboard(
-    spark: SparkSession, data_dir: str, panels: Table, mark: Mark | None = None
-) -> None:
-    """Compute all panels from one pass over the live table, and replace the last refresh."""
-    live, summaries, *dimensions = load_tables(spark, data_dir, LIVE, *PANEL_TABLES)
+def refresh_dashboard(read: Callable[[str], DataFrame], panels: Table) -> None:
+    """Compute all panels from one pass over the live orders, and replace the last refresh.
+
+    ``read`` gives a named table, from a snapshot, a store or a document database.
+    """
+    live, summaries, *dimensions = map(read, (LIVE, *PANEL_TABLES))
     if summaries.isEmpty() and live.isEmpty():
-        log.warning("%s has neither live orders nor archive summaries", data_dir)
-    panels.replace(all_panels(tally(order_facts(live)), summaries, *dimensions), mark)
+        log.warning("There are neither live orders nor archive summaries")
+    panels.replace(all_panels(tally(order_facts(live)), summaries, *dimensions))
+
+
+class StoreDashboard:
+    """Refreshes a store's panels at the cost of the live orders written since the last time.
+
+    The folders of a table never change, so each is tallied once.
+    """
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._tallies = Table(store.spark, store.path("live_tallies"), record(TALLY, folder=TEXT))
+
+    def refresh(self) -> None:
+        """Replace the panels, unless none of their tables has changed."""
+        store = self._store
+        live = store.live.version()
+        numbers = [live.number, *(store.table(name).version().number for name in PANEL_TABLES)]
+        state = Mark("refresh", "-".join(map(str, numbers)))
+        if store.panels.version().includes(state):
+            return
+        tallied = set(self._tallies.read().agg(F.collect_set("folder")).first()[0])
+        if new := [name for name in live.folders if name not in tallied]:
+            orders = order_facts(store.live.read_by_folder(Version(folders=new)))
+            self._tallies.append(tally(orders, "folder"))
+        self._tallies.combine_small_writes(lambda rows: _current(rows, live))
+        counts = _current(self._tallies.read(), live)
+        store.panels.replace(all_panels(counts, *map(store.read, PANEL_TABLES)), state)
+
+
+def _current(tallies: DataFrame, live: Version) -> DataFrame:
+    """The tallies of this state's folders, once even if two refreshes wrote them side by side."""
+    own = tallies.filter(F.col("folder").isin(live.folders))
+    return own.dropDuplicates(["folder", *TALLY_KEY.names])
 
 
 def export_sales_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from orderflow.functions.amounts import value_statistics
 from orderflow.functions.times import time_literal
 from orderflow.operators import history
 from orderflow.operators.documents import is_flagged, order_date
-from orderflow.operators.joins import without_keys
+from orderflow.operators.joins import lookup, without_keys
 from orderflow.operators.messages import (
     ACCEPTED,
     WRONG_TYPE,
@@ -23,8 +23,14 @@ from orderflow.operators.messages import (
 )
 from orderflow.session import materialize
 from orderflow.sources.store import Store
-from orderflow.sources.table import Table
 from orderflow.sources.topics import Topic
+from orderflow.streaming.ingest import (
+    Keep,
+    first_of_each_digest,
+    kept_by,
+    numbered_documents,
+    value_digest,
+)
 
 log = logging.getLogger(__name__)
 
@@ -46,20 +52,33 @@ def rescue_flagged(store: Store) -> int:
     return rescued
 
 
-def rebuild_summaries(summaries: Table, archive: DataFrame, live: DataFrame, today: date) -> None:
-    """Replace the summaries by one true row per order date, dated ``today``.
+def flag_archived(store: Store) -> None:
+    """Flag the live rows that the archive already holds, as a stopped run leaves them."""
+    version = store.live.version()
+    unflagged = store.live.read(version).filter(~is_flagged())
+    ids = unflagged.select("doc_id").join(store.archive.read(), "doc_id", "left_semi")
+    held = materialize(ids.withColumn("is_held", F.lit(True)))
+    if not held.isEmpty():
+        part = store.live.part_holding(held.select("doc_id"), version)
+        rows = lookup(store.live.read(part), held, ["doc_id"], "left")
+        store.live.replace(rows.withColumn("archived", F.coalesce("is_held", "archived")), of=part)
+
+
+def rebuild_summaries(store: Store, today: date) -> None:
+    """Replace the summaries by one true row per order date of the archive, dated ``today``.
 
     Retried runs and orders archived twice inflate the summaries, and failed runs are missing from
-    them. Unflagged live rows are left out: they count as live until a run summarises them.
+    them. Archive and flags are first made to agree, so that afterwards every document counts
+    exactly once: in a summary, or as an unflagged live row. After a stop, run it again.
     """
-    still_live = live.filter(~is_flagged()).select("doc_id")
+    rescue_flagged(store)
+    flag_archived(store)
     days = (
-        history.archived_orders(archive)
-        .join(still_live, "doc_id", "left_anti")
+        history.archived_orders(store.archive.read())
         .groupBy(F.concat_ws("-", F.lit("rebuilt"), "order_date").alias("summary_id"))
         .agg(F.count("*").alias("total_orders"), *value_statistics("total_amount"))
     )
-    summaries.replace(days.withColumn("archive_date", F.lit(today)))
+    store.summaries.replace(days.withColumn("archive_date", F.lit(today)))
 
 
 def replay_quarantine(store: Store, repair: Callable[[Column], Column] = unquote_numbers) -> int:
@@ -81,12 +100,25 @@ def replay_quarantine(store: Store, repair: Callable[[Column], Column] = unquote
     return count
 
 
-def backfill(topic: Topic, store: Store, before: datetime) -> None:
+def backfill(topic: Topic, store: Store, before: datetime, keep: Keep | None = None) -> None:
     """Store the messages from ``before`` that are not live, archived or quarantined.
 
-    Only those are decoded. The ingest may keep running, but must have passed that arrival time.
+    They are screened or deduplicated as ``keep`` says, by default as the store's own ingest does
+    it. The ingest may keep running, but must have passed that arrival time.
     """
-    earlier = topic.read().filter(F.col("msg_time") < time_literal(before))
+    keep = keep or kept_by(store.spark, store.checkpoint("ingest"))
+    messages = with_doc_id(topic.read(), topic.name)
     ids = (table.read().select("doc_id") for table in (store.live, store.archive, store.quarantine))
-    missed = without_keys(with_doc_id(earlier, topic.name), reduce(DataFrame.union, ids), "doc_id")
-    store.live.append(decode_messages(missed))
+    stored = reduce(DataFrame.union, ids)
+    earlier = messages.filter(F.col("msg_time") < time_literal(before))
+    missed = without_keys(earlier, stored, "doc_id")
+    if keep == "distinct":
+        known = messages.select("doc_id", value_digest()).join(stored, "doc_id", "left_semi")
+        firsts = first_of_each_digest(missed.select("*", value_digest()))
+        store.live.append(numbered_documents(without_keys(firsts, known, "digest")))
+    elif keep == "sound":
+        screened = materialize(screen_messages(missed))
+        store.live.append(screened.filter(F.col("outcome") == ACCEPTED))
+        store.quarantine.append(screened.filter(F.col("outcome") != ACCEPTED))
+    else:
+        store.live.append(decode_messages(missed))

@@ -8,16 +8,20 @@ from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start
 from orderflow.operators.dashboard import TOP_PRODUCTS, archived_totals
 from orderflow.operators.joins import lookup
-from orderflow.schemas import DELIVERED, PANEL_ROW, PENDING, TEXT
+from orderflow.schemas import DELIVERED, DOUBLE, LONG, PANEL_ROW, PENDING, TEXT, TIME, record
 
 # The tables that ``all_panels`` takes after the tally, in that order.
 PANEL_DIMENSIONS = ("products", "couriers", "warehouses")
 PANEL_TABLES = ("archive_summaries", *PANEL_DIMENSIONS)
 # An order is counted once under each of these subjects, and each of its lines under ``product``.
 ORDER_SUBJECTS = ["timeline", "payment", "courier"]
+TALLY_KEY = record(
+    subject=TEXT, hour_start=TIME, status=TEXT, payment_type=TEXT, courier_id=LONG, product_id=LONG
+)
+TALLY = record(TALLY_KEY, count=LONG, revenue=DOUBLE, units=LONG)
 
 
-def tally(orders: DataFrame) -> DataFrame:
+def tally(orders: DataFrame, *apart_by: str) -> DataFrame:
     """The ``count`` of orders or lines per ``subject`` and its keys, with their revenue or units.
 
     Being one aggregation, it reads a table once and can be the whole state of a stream.
@@ -36,6 +40,7 @@ def tally(orders: DataFrame) -> DataFrame:
         return F.when(F.col("subject") == name, F.col(column)).alias(column)
 
     return entries.groupBy(
+        *apart_by,
         "subject",
         key_of("timeline", "hour_start"),
         key_of("timeline", "status"),
@@ -58,8 +63,12 @@ def all_panels(
 ) -> DataFrame:
     """The panels as rows of ``panel``, ``label`` and ``amount``, from a ``tally``."""
     listed = couriers.select("courier_id", F.col("courier_id").cast(TEXT).alias("courier"))
-    # Rows without a product share a task, but only hours, payment types and couriers make them.
-    named = counts.join(products.select("product_id", "name", "warehouse_id"), "product_id", "left")
+    # Rows without a product get a key that spreads them over all tasks, and still match nothing.
+    spread_key = F.coalesce("product_id", F.xxhash64(*TALLY_KEY.names))
+    catalogue = products.select(F.col("product_id").alias("listed_id"), "name", "warehouse_id")
+    named = counts.join(
+        catalogue, (spread_key == F.col("listed_id")) & not_null("product_id"), "left"
+    )
     named = lookup(named, warehouses.select("warehouse_id", "location"), ["warehouse_id"], "left")
     named = lookup(named, listed, ["courier_id"], "left")
     # Archived orders count like live ones whose hour and status are unknown.

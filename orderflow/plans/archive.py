@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import total
 from orderflow.functions.nulls import not_null
 from orderflow.jobs import archiving, compaction
-from orderflow.jobs.archiving import ArchivePolicy
+from orderflow.jobs.archiving import SIZE_LIMIT_MB, ArchivePolicy
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.operators import audits, history, sales
 from orderflow.operators.documents import is_flagged, order_date, order_facts
+from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import with_merge_action
 from orderflow.plans.inputs import RUN_DATE, archived_orders, live_orders, scratch_store
 from orderflow.schemas import DATE, LONG
@@ -28,14 +29,19 @@ def archive_old_orders(
     before ``run_date``; if none is and the table exceeds 5 MiB, all are archived.
     """
     store = scratch_store(spark, data_dir, "live_orders")
-    archiving.run_archive(store, run_date, ArchivePolicy(retention_days, skip_flagged=False))
+    policy = ArchivePolicy(retention_days, SIZE_LIMIT_MB, skip_flagged=False)
+    archiving.run_archive(store, run_date, policy)
     return audits.with_archive_rows(store.live.read(), store.archive.read()).select(
         "doc_id", "order_date", "archived", "order_info.total_amount", "archive_rows"
     )
 
 
 def archive_on_size_limit(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, size_limit_mb: float = 5.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    size_limit_mb: float = SIZE_LIMIT_MB,
 ) -> DataFrame:
     """Run the archive job with a year's retention, so that size decides, and give its report.
 
@@ -63,7 +69,7 @@ def archive_resume_after_stop(
     flagged live rows, the archive's distinct documents, or the orders that the summaries claim.
     """
     store = scratch_store(spark, data_dir, "live_orders", "archived_orders", "archive_summaries")
-    policy = ArchivePolicy(size_limit_mb=None, search_whole_archive=True)
+    policy = ArchivePolicy(search_whole_archive=True)
     archiving.ArchiveRun(store, run_date, policy).copy_to_archive()
     for _ in range(2):
         archiving.run_archive(store, run_date, policy)
@@ -92,7 +98,8 @@ def archive_run_summary(
     live = load_table(spark, data_dir, "live_orders")
     old = live.filter(ArchivePolicy().is_old(run_date))
     summary_id = uuid.uuid4().hex
-    archiving.record_summary(store.summaries, old, run_date, summary_id)
+    publish = archiving.stage_summary(store.summaries, old, run_date, summary_id)
+    publish()
     is_new = F.col("summary_id") == summary_id
     return store.summaries.read().withColumn("is_new", is_new).drop("summary_id")
 
@@ -198,7 +205,9 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     totals = DailyTotals(scratch_store(spark, data_dir))
     totals.merge(archived_orders(spark, data_dir))
-    live = live_orders(spark, data_dir)
+    # An inherited archive may file a document under another date than its order time gives.
+    archive = load_table(spark, data_dir, "archived_orders")
+    live = without_keys(live_orders(spark, data_dir), archive, "doc_id")
     totals.merge(live.withColumn("order_date", F.col("order_time").cast(DATE)))
     return totals.read()
 

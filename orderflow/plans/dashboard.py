@@ -85,5 +85,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     orders. All panels come from the same state of the live table.
     """
     panels = scratch_store(spark, data_dir).panels
-    refresh_dashboard(spark, data_dir, panels)
+    refresh_dashboard(lambda name: load_table(spark, data_dir, name), panels)
     return panels.read()

@@ -1,6 +1,6 @@
 """Rehearsals of ingest and archiving working together."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from orderflow.operators.audits import closing_balance
 from orderflow.operators.documents import order_date
 from orderflow.plans.inputs import STOP_TIME, ReplayedTopic, scratch_store
 from orderflow.schemas import DATE, DOUBLE, LONG, record
-from orderflow.sources.store import load_table
 from orderflow.sources.table import empty_frame
 from orderflow.streaming.runner import stopped_when_caught_up
 
@@ -36,7 +35,7 @@ def hourly_maintenance_cycle(
     table, where the rows that it adds have no flag until the next cycle.
     """
     store, topic = scratch_store(spark, data_dir, "live_orders"), ReplayedTopic(spark, data_dir)
-    policy = ArchivePolicy(size_limit_mb=None, skip_flagged=False)
+    policy = ArchivePolicy(skip_flagged=False)
     topic.advance_to(cycle_time)
     with stopped_when_caught_up(maintenance_cycle(topic, store, cycle_time.date(), policy)):
         topic.advance_to_end()
@@ -54,11 +53,9 @@ def daily_ingest_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     messages ingested so far, whatever has been archived.
     """
     store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
-    policy = ArchivePolicy(size_limit_mb=None, purge=True)
-    arrivals = load_table(spark, data_dir, "order_messages").select(F.col("msg_time").cast(DATE))
+    policy = ArchivePolicy(purge=True)
     balances = []
-    for (run_date,) in sorted(arrivals.distinct().collect()):
-        topic.advance_to(datetime.combine(run_date + timedelta(1), time.min))
+    for run_date in topic.advance_by_days():
         maintenance_cycle(topic, store, run_date, policy, restart=None)
         balances.append(closing_balance(store.live.read(), store.summaries.read(), run_date))
     return reduce(DataFrame.unionByName, balances, empty_frame(spark, DAY_BALANCE))

@@ -16,7 +16,6 @@ from orderflow.plans.inputs import (
     scratch_store,
 )
 from orderflow.schemas import LONG, POSITION
-from orderflow.sources.store import load_tables
 from orderflow.streaming.ingest import start_ingest, start_screened_ingest
 from orderflow.streaming.runner import DRAIN, run_until_done
 
@@ -45,12 +44,12 @@ def rebuild_archive_summaries(
     """Replace the summaries by true totals per order date, and list them.
 
     The dashboard sees the archive only through its summaries, which drift with every retried or
-    failed run. This is the cure when ``audit_archive_summaries`` shows an excess.
+    failed run. This is the cure when ``audit_archive_summaries`` shows an excess. Flagged orders
+    that the archive lacks are archived first, so the totals cover them too.
     """
-    summaries = scratch_store(spark, data_dir, "archive_summaries").summaries
-    archive, live = load_tables(spark, data_dir, "archived_orders", "live_orders")
-    repairs.rebuild_summaries(summaries, archive, live, today)
-    return summaries.read()
+    store = scratch_store(spark, data_dir, "live_orders", "archived_orders", "archive_summaries")
+    repairs.rebuild_summaries(store, today)
+    return store.summaries.read()
 
 
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ SELECT
     min(total_amount) AS min_value,
     max(total_amount) AS max_value,
     DATE '2025-04-30' AS archive_date
-FROM archive
-WHERE doc_id NOT IN (SELECT doc_id FROM live_orders WHERE archived IS NOT TRUE)
+FROM (
+    SELECT order_date, total_amount FROM archive
+    UNION ALL
+    SELECT order_time::DATE, total_amount FROM live
+    WHERE archived AND doc_id NOT IN (SELECT doc_id FROM archived_orders)
+)
 GROUP BY order_date

@@ -3,19 +3,24 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from orderflow.schemas import TABLES, WIRE_NAMES, record
 from orderflow.sources.store import LIVE
 from orderflow.sources.versions import Mark
 
 MEMBER_NAMES = WIRE_NAMES | {"summary_id": "_id"}
+# The collections that aren't named like their table.
+COLLECTION_NAMES = {LIVE: "orders", "archive_summaries": "orders_archive_summary"}
+FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
 
 
 class DocumentCollection:
     """A collection that holds one of the named tables, under the ``MEMBER_NAMES``.
 
-    The connector must be on Spark's class path; address and credentials come in ``options``. Any
-    file format does as well, for files that were written from such a collection.
+    The connector must be on Spark's class path; address and credentials come in ``options``. With
+    ``{collection}`` in an option, it stands for a whole database with the ``COLLECTION_NAMES``.
+    Any file format does for reading, for files that were written from such a collection.
     """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connector: str = "mongodb"):
@@ -23,14 +28,29 @@ class DocumentCollection:
         self._connector = connector
         self._options = dict(options)
 
-    def read(self, name: str = LIVE) -> DataFrame:
+    def read(self, name: str = LIVE, **extra_members: DataType) -> DataFrame:
         """The whole collection, with the columns of the named table."""
-        columns = TABLES[name]
+        columns = record(TABLES[name], **extra_members)
         members = record(**{MEMBER_NAMES.get(c.name, c.name): c.dataType for c in columns})
-        reader = self.spark.read.format(self._connector).schema(members).options(**self._options)
-        return reader.load().select(members.names).toDF(*columns.names)
+        reader = self.spark.read.format(self._connector).schema(members)
+        documents = reader.options(**self._leading_to(name)).load()
+        return documents.select(members.names).toDF(*columns.names)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Store documents. ``mark`` isn't needed: a repeated write replaces them by ``_id``."""
+        """Store orders. ``mark`` isn't needed: a repeated write meets them again by ``_id``."""
+        self.upsert(LIVE, rows)
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Set the given members of the documents with these ids, and add those that are new."""
+        self.require_upserts()
         writer = rows.withColumnsRenamed(MEMBER_NAMES).write.format(self._connector)
-        writer.options(**self._options).mode("append").save()
+        writer.options(**{"operationType": "update"} | self._leading_to(name)).mode("append").save()
+
+    def require_upserts(self) -> None:
+        """Refuse a file format, in which a repeated write would repeat documents."""
+        if self._connector.lower() in FILE_FORMATS:
+            raise ValueError(f"{self._connector} files can't replace a document by its id")
+
+    def _leading_to(self, name: str) -> dict[str, str]:
+        own = COLLECTION_NAMES.get(name, name)
+        return {key: text.replace("{collection}", own) for key, text in self._options.items()}

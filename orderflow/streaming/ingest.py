@@ -1,20 +1,33 @@
 """From the topic into the live table."""
 
-from pyspark.sql import DataFrame
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.messages import ACCEPTED, decode_messages, screen_messages, with_doc_id
 from orderflow.schemas import DOCUMENT, INT, POSITION
 from orderflow.sources.collection import DocumentCollection
+from orderflow.sources.folder import Folder
 from orderflow.sources.table import Table
 from orderflow.sources.topics import StartingPosition, Topic
 from orderflow.sources.versions import Mark
-from orderflow.streaming.runner import AT_ONCE, Trigger, start_stream, with_computed_batch
+from orderflow.streaming.runner import (
+    AT_ONCE,
+    Trigger,
+    start_stream,
+    with_computed_batch,
+    writer_of,
+)
 
 STORED_COLUMNS = ["doc_id", *DOCUMENT.names, *POSITION.names]
-# However often a message is resent, no task sees more than its share of this many.
-RESEND_SALTS = 1024
+# Which messages an ingest stores in the live table.
+Keep = Literal["all", "sound", "distinct"]
+
+
+class RepeatedIngestError(RuntimeError):
+    """A new checkpoint would store messages that an earlier one has stored already."""
 
 
 def message_stream(
@@ -24,6 +37,36 @@ def message_stream(
     return with_doc_id(topic.stream(checkpoint, start), topic.name)
 
 
+def kept_by(spark: SparkSession, checkpoint: str) -> Keep:
+    """The strictest selection that an ingest with this checkpoint has made."""
+    progress = Folder(spark, checkpoint)
+    return next((keep for keep in ("distinct", "sound") if progress.has(f"keeps-{keep}")), "all")
+
+
+def _ingested_messages(
+    topic: Topic,
+    live: Table | DocumentCollection,
+    checkpoint: str,
+    start: StartingPosition,
+    keep: Keep,
+) -> DataFrame:
+    """The ``message_stream`` of an ingest, once it is sure to store no message twice."""
+    progress, purpose = Folder(live.spark, checkpoint), f"ingest-{topic.name}"
+    if isinstance(live, DocumentCollection):
+        live.require_upserts()
+    elif start == "earliest" and not progress.has("writer"):
+        if any(writer.rpartition("-")[0] == purpose for writer in live.version().steps):
+            raise RepeatedIngestError(
+                f"{live.path} already has messages of {topic.name}, but {checkpoint} is new. "
+                "Start at latest, and fetch what is missing with a backfill."
+            )
+    messages = message_stream(topic, checkpoint, start)
+    writer_of(progress, purpose)
+    if not progress.has(f"keeps-{keep}"):
+        progress.create_text(f"keeps-{keep}", "")
+    return messages
+
+
 def start_ingest(
     topic: Topic,
     live: Table | DocumentCollection,
@@ -37,7 +80,7 @@ def start_ingest(
     ``start="latest"`` skips the backlog on the very first start; later starts go on from the
     checkpoint. ``run_no`` is stored with each document, to tell which start brought it in.
     """
-    documents = decode_messages(message_stream(topic, checkpoint, start)).select(
+    documents = decode_messages(_ingested_messages(topic, live, checkpoint, start, "all")).select(
         *STORED_COLUMNS, F.lit(run_no).cast(INT).alias("run_no")
     )
     return start_stream(documents, live.append, checkpoint, trigger)
@@ -63,36 +106,59 @@ def start_screened_ingest(
         quarantine.append(batch.filter(~is_accepted), mark)
         quarantine.combine_small_writes()
 
-    screened = screen_messages(message_stream(topic, checkpoint, start))
+    screened = screen_messages(_ingested_messages(topic, live, checkpoint, start, "sound"))
     slim = screened.withColumn("value", F.when(~is_accepted, F.col("value")))
     return start_stream(slim, route, checkpoint, trigger)
 
 
-def without_resends(messages: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the first message with each distinct ``value``, however far apart they are.
+def value_digest() -> Column:
+    """What a message and its resends have in common."""
+    return F.coalesce(F.unhex(F.sha2("value", 256)), F.lit(b"")).alias("digest")
+
+
+def first_of_each_digest(messages: DataFrame) -> DataFrame:
+    """One message per ``digest``. Spark thins out resends before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("msg_time", *POSITION.names))
+    return messages.withColumn("place", place).filter(F.col("place") == 1).drop("place")
+
 
-    The stream's state keeps a digest of every value. Streams drop duplicates only after the
-    shuffle, so a salted pass first thins out a message that is resent without end.
+def with_send_counts(messages: DataFrame) -> DataFrame:
+    """The stream's messages, plus a row for each ``digest`` in a batch with its ``sends`` so far.
+
+    To be run in update mode. The only state is a count per digest, summed before the shuffle, so
+    neither the size of the messages nor one that is resent without end burdens it.
     """
-    marked = messages.select(
-        *columns,
-        F.unhex(F.sha2("value", 256)).alias("digest"),
-        F.pmod(F.hash(*POSITION.names), F.lit(RESEND_SALTS)).alias("salt"),
-    )
-    return marked.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select(*columns)
+    marked = messages.select("*", value_digest())
+    counts = marked.groupBy("digest").agg(F.count("*").alias("sends"))
+    return marked.unionByName(counts, allowMissingColumns=True)
+
+
+def first_sends(batch: DataFrame) -> DataFrame:
+    """Of a batch ``with_send_counts``, one message for each value that no earlier batch had."""
+    is_new = (F.count("doc_id") == F.max("sends")).alias("is_new")
+    new = batch.groupBy("digest").agg(is_new).filter("is_new")
+    messages = first_of_each_digest(batch.filter(F.col("sends").isNull()))
+    return messages.join(new, "digest", "left_semi").drop("digest", "sends")
+
+
+def numbered_documents(messages: DataFrame) -> DataFrame:
+    """The documents in those messages that have an order number."""
+    documents = decode_messages(messages)
+    return documents.filter(F.col("order_info.order_id").isNotNull()).select(STORED_COLUMNS)
 
 
 def start_deduplicating_ingest(
-    topic: Topic, live: Table, checkpoint: str, trigger: Trigger = AT_ONCE
+    topic: Topic,
+    live: Table | DocumentCollection,
+    checkpoint: str,
+    trigger: Trigger = AT_ONCE,
+    start: StartingPosition = "earliest",
 ) -> StreamingQuery:
-    """Append each distinct message that has an order number once, also across restarts."""
+    """Append each distinct message from ``start`` on that has an order number, exactly once."""
 
+    @with_computed_batch
     def store(batch: DataFrame, mark: Mark) -> None:
-        if live.version().includes(mark):
-            # A replayed batch is stored already, but its state is saved only if it is computed.
-            batch.count()
-        live.append(batch, mark)
-
-    documents = decode_messages(message_stream(topic, checkpoint))
-    numbered = documents.filter(F.col("order_info.order_id").isNotNull())
-    return start_stream(without_resends(numbered, *STORED_COLUMNS), store, checkpoint, trigger)
+        live.append(numbered_documents(first_sends(batch)), mark)
+
+    counted = with_send_counts(_ingested_messages(topic, live, checkpoint, start, "distinct"))
+    return start_stream(counted, store, checkpoint, trigger, "update")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import dashboard
-from orderflow.operators.panels import PANEL_DIMENSIONS, all_panels, tally
+from orderflow.operators.panels import PANEL_DIMENSIONS, TALLY, TALLY_KEY, all_panels, tally
 from orderflow.schemas import DOUBLE, INT, LONG, PANEL_ROW, SUMMARY, TEXT, TIME, record
-from orderflow.sources.table import Table
+from orderflow.sources.table import KeyedTable, Table
 from orderflow.sources.versions import Mark
 from orderflow.streaming.view import FIRST_START, StreamView
 
@@ -16,7 +16,8 @@ from orderflow.streaming.view import FIRST_START, StreamView
 class HeadlineView(StreamView):
     """A view that adds the archive's totals as they stood at its first start.
 
-    Later archive runs summarise orders that the stream has counted already.
+    Later archive runs summarise orders that the stream has counted already. If some of the topic's
+    backlog was archived before the first start, start at ``latest`` so that it doesn't count twice.
     """
 
     @cached_property
@@ -43,14 +44,21 @@ class AllPanels(HeadlineView):
         "line_quantity",
     )
     schema = PANEL_ROW
-    output_mode = "complete"
+    output_mode = "update"
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        """The tally so far, of which a batch writes only the rows that it changes."""
+        path = self.store.path(f"{self.name}_totals")
+        return KeyedTable(self.spark, path, TALLY, TALLY_KEY.names)
 
     def transform(self, orders: DataFrame) -> DataFrame:
         return tally(orders)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        dimensions = map(self.load, PANEL_DIMENSIONS)
-        self.table.replace(all_panels(batch, self.opening_summaries.read(), *dimensions), mark)
+        self.totals.upsert(batch, mark)
+        tables = (self.opening_summaries.read(), *map(self.load, PANEL_DIMENSIONS))
+        self.table.replace(all_panels(self.totals.read(), *tables), mark)
 
 
 class KpiTotals(HeadlineView):
@@ -95,13 +103,21 @@ class TopProducts(StreamView):
     name = "stream_top_products"
     facts = ("line_product_id", "line_quantity")
     schema = record(name=TEXT, units=LONG, rank_no=INT)
-    output_mode = "complete"
+    output_mode = "update"
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        """The units per product so far, of which a batch writes only those that it changes."""
+        path = self.store.path(f"{self.name}_totals")
+        return KeyedTable(self.spark, path, record(product_id=LONG, units=LONG), ["product_id"])
 
     def transform(self, orders: DataFrame) -> DataFrame:
         return dashboard.units_by_product(orders)
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        self.table.replace(dashboard.best_selling_names(batch, self.load("products")), mark)
+        self.totals.upsert(batch, mark)
+        best = dashboard.best_selling_names(self.totals.read(), self.load("products"))
+        self.table.replace(best, mark)
 
 
 class DeliveryTimeline(StreamView):

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderflow.functions.nulls import not_null
 from orderflow.operators.documents import order_lines
 from orderflow.operators.inventory import demand_lines
+from orderflow.operators.messages import message_facts
 from orderflow.schemas import LONG, record
 from orderflow.sources.versions import Mark
-from orderflow.streaming.ingest import without_resends
+from orderflow.streaming.ingest import first_sends, with_send_counts
+from orderflow.streaming.runner import with_computed_batch
 from orderflow.streaming.view import FIRST_START, StreamView
 
 
@@ -19,6 +21,7 @@ class StockLevels(StreamView):
     facts = ("line_product_id", "line_quantity")
     schema = record(product_id=LONG, units_ordered=LONG, stock_left=LONG)
     key = ("product_id",)
+    output_mode = "update"
 
     def prepare(self) -> None:
         opening = self.load("inventory").withColumns(
@@ -26,11 +29,17 @@ class StockLevels(StreamView):
         )
         self.table.upsert(opening, FIRST_START)
 
+    def follow(self, messages: DataFrame) -> DataFrame:
+        return with_send_counts(messages)
+
     def transform(self, orders: DataFrame) -> DataFrame:
-        return demand_lines(without_resends(orders, *self.facts)).select("product_id", "quantity")
+        return demand_lines(orders).groupBy("product_id").agg(F.sum("quantity").alias("units"))
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
-        taken = batch.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+        taken = self.transform(message_facts(first_sends(batch), self.facts))
+        with_computed_batch(self._take_from_stock)(taken, mark)
+
+    def _take_from_stock(self, taken: DataFrame, mark: Mark) -> None:
         changed = self.table.read(taken.select("product_id")).join(taken, "product_id")
         levels = {
             "units_ordered": F.col("units_ordered") + F.col("units"),

@@ -1,31 +1,19 @@
 """Keep the stored dashboard as fresh as the store's tables."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.jobs.dashboard import refresh_dashboard
-from orderflow.operators.panels import PANEL_TABLES
+from orderflow.jobs.dashboard import StoreDashboard
 from orderflow.session import scratch_folder
-from orderflow.sources.folder import Folder
-from orderflow.sources.store import LIVE, Store
-from orderflow.sources.versions import Mark
+from orderflow.sources.store import Store
 from orderflow.streaming.runner import EVERY_5_SECONDS, Trigger
 
 
 def start_dashboard_refresh(store: Store, trigger: Trigger = EVERY_5_SECONDS) -> StreamingQuery:
     """Refresh the panels at every trigger at which one of their tables has changed.
 
-    Unlike the views of the topic this also sees imports and purges, but it reads the whole live
-    table each time.
+    Unlike the views of the topic this also sees imports and purges.
     """
-    Folder(store.spark, store.live.path).make()
-    tables = [store.table(name) for name in (LIVE, *PANEL_TABLES)]
-
-    def refresh(_tick: DataFrame, _number: int) -> None:
-        state = Mark("refresh", "-".join(str(table.version().number) for table in tables))
-        if not store.panels.version().includes(state):
-            refresh_dashboard(store.spark, store.root, store.panels, state)
-
+    dashboard = StoreDashboard(store)
     ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    writer = ticks.writeStream.foreachBatch(refresh).trigger(**trigger)
-    return writer.start(checkpointLocation=scratch_folder(store.spark))
+    writer = ticks.writeStream.foreachBatch(lambda _tick, _number: dashboard.refresh())
+    return writer.trigger(**trigger).start(checkpointLocation=scratch_folder(store.spark))

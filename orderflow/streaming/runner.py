@@ -18,15 +18,18 @@ EVERY_5_SECONDS: Trigger = {"processingTime": "5 seconds"}
 DRAIN: Trigger = {"availableNow": True}
 
 
+def writer_of(checkpoint: Folder, purpose: str = "stream") -> str:
+    """The name in a stream's marks. Batches are numbered per checkpoint, so each has its own."""
+    if not checkpoint.has("writer"):
+        checkpoint.create_text("writer", f"{purpose}-{uuid.uuid4().hex}")
+    return checkpoint.read_text("writer")
+
+
 def start_stream(
     stream: DataFrame, write: BatchWriter, checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``write`` for every batch, with the mark by which tables recognise a replay."""
-    progress = Folder(stream.sparkSession, checkpoint)
-    # Batches are numbered per checkpoint, so a new checkpoint is a new writer.
-    if not progress.has("writer"):
-        progress.create_text("writer", f"stream-{uuid.uuid4().hex}")
-    writer = progress.read_text("writer")
+    writer = writer_of(Folder(stream.sparkSession, checkpoint))
     return (
         stream.writeStream.foreachBatch(lambda batch, number: write(batch, Mark(writer, number)))
         .outputMode(mode)

@@ -1,19 +1,20 @@
 """The archive run, purge, restore, compaction and daily totals, also when they are stopped."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.jobs import archiving, compaction, repairs
-from orderflow.jobs.archiving import ArchivePolicy, ArchiveRun, run_archive
-from orderflow.jobs.daily_totals import DailyTotals
+from orderflow.jobs.archiving import SIZE_LIMIT_MB, ArchivePolicy, ArchiveRun, run_archive
+from orderflow.jobs.daily_totals import DailyTotals, Ledger
 from orderflow.plans import archive as archive_plans
 from orderflow.plans.dashboard import kpi_totals_without_flagged
 from orderflow.sources.archive import Archive
 from orderflow.sources.store import load_table
 from orderflow.sources.table import Table
-from tests.support import crash_after, frame, order, orders_frame, values
+from tests.support import SimulatedCrash, crash_after, frame, order, orders_frame, values
 
 TODAY = date(2025, 4, 30)
 APRIL_1, APRIL_2 = date(2025, 4, 1), date(2025, 4, 2)
@@ -58,7 +59,7 @@ def test_old_orders_are_copied_summarised_and_flagged_once(shop):
 
 def test_size_takes_everything_only_if_nothing_is_old(shop):
     assert ArchiveRun(shop, TODAY, ArchivePolicy(size_limit_mb=1e-6)).report.reason == "age"
-    assert run_archive(shop, TODAY, ArchivePolicy(365)).reason == "none"
+    assert run_archive(shop, TODAY, ArchivePolicy(365, SIZE_LIMIT_MB)).reason == "none"
     assert shop.live.version().number == 1 and shop.summaries.version().number == 0
     assert run_archive(shop, TODAY, ArchivePolicy(365, size_limit_mb=1e-6)).reason == "size"
     assert values(shop.archive.read(), "doc_id") == flagged(shop) == ALL
@@ -77,15 +78,34 @@ def test_the_size_by_cutoff_foretells_what_a_purge_leaves(spark, shop):
     sizes = archive_plans.live_size_by_cutoff(spark, shop.root)
     kept = [(None, 2), (APRIL_1, 6), (date(2025, 4, 28), 4), (date(2025, 4, 29), 3)]
     assert values(sizes, "order_date", "kept_count") == kept
-    report = run_archive(shop, TODAY, ArchivePolicy(purge=True))
+    report = run_archive(shop, TODAY, ArchivePolicy(size_limit_mb=SIZE_LIMIT_MB, purge=True))
     assert report.size_mb == pytest.approx(max(values(sizes, "kept_mb")))
     assert shop.live.read().count() == 3
 
 
-@pytest.mark.parametrize("step", ["copy_to_archive", "summarise", "stage_live_table"])
-def test_the_next_days_run_completes_a_stopped_one(shop, monkeypatch, step):
+def test_a_failed_archive_write_publishes_no_summary(shop, monkeypatch):
+    def failing(_archive, _documents):
+        raise SimulatedCrash
+
+    monkeypatch.setattr(Archive, "append", failing)
+    with pytest.raises(SimulatedCrash):
+        run_archive(shop, TODAY)
+    assert values(shop.summaries.read()) == [] and flagged(shop) == []
+    assert headline(shop) == (6, 1106.0)
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [
+        (ArchiveRun, "copy_to_archive"),
+        (ArchiveRun, "stage_summary"),
+        (ArchiveRun, "stage_live_table"),
+        (Table, "switch_to"),
+    ],
+)
+def test_the_next_days_run_completes_a_stopped_one(shop, monkeypatch, owner, step):
     policy = ArchivePolicy(purge=True)
-    with crash_after(monkeypatch, ArchiveRun, step):
+    with crash_after(monkeypatch, owner, step):
         run_archive(shop, TODAY, policy)
     assert values(shop.live.read(), "doc_id") == ALL
     run_archive(shop, date(2025, 5, 1), policy)
@@ -101,10 +121,31 @@ def test_retaking_flagged_rows_summarises_again_unless_it_is_a_retry(shop):
     assert run_archive(shop, TODAY, policy, "10h").archived_rows == 3
     assert values(shop.summaries.read(), "total_orders") == [3, 3]
     assert values(shop.archive.read(), "doc_id") == OLD
-    repairs.rebuild_summaries(shop.summaries, shop.archive.read(), shop.live.read(), TODAY)
+    repairs.rebuild_summaries(shop, TODAY)
     assert headline(shop) == (6, 1106.0)
 
 
+def test_after_a_rebuild_every_document_counts_once_and_the_audit_agrees(spark, store):
+    live = [order("lost", amount=1.0, archived=True), order("unflagged", amount=2.0)]
+    store.live.append(frame(spark, [*live, order("new", amount=4.0)]))
+    archived = [order("unflagged", amount=2.0), *[order("twice", amount=8.0)] * 2]
+    store.archive.append(frame(spark, [row | {"order_date": APRIL_1} for row in archived]))
+    repairs.rebuild_summaries(store, TODAY)
+    assert headline(store) == (4, 15.0)
+    audit = archive_plans.audit_archive_summaries(spark, store.root)
+    assert values(audit.filter("basis = 'summaries'"), "excess_orders") == [0]
+
+
+def test_a_restore_rewrites_only_the_folders_that_hold_its_orders(spark, store):
+    for name in ("untouched", "restored"):
+        store.live.append(frame(spark, [order(name)]))
+    untouched, rewritten = store.live.data_paths()
+    archive = frame(spark, [order("restored", order_date=APRIL_1)])
+    archiving.restore_orders(store.live, archive, APRIL_1, APRIL_1)
+    assert untouched in store.live.data_paths() and rewritten not in store.live.data_paths()
+    assert flagged(store) == ["restored"] and store.live.read().count() == 2
+
+
 def test_a_late_order_is_archived_and_purged_without_rewriting_older_rows(spark, shop):
     run_archive(shop, TODAY, ArchivePolicy(purge=True))
     (settled,) = shop.live.data_paths()
@@ -173,15 +214,25 @@ def test_compaction_that_would_lose_a_document_changes_nothing(untidy, monkeypat
     assert values(untidy.read(), "doc_id") == before
 
 
-@pytest.mark.parametrize("writes_done", [1, 2])
-def test_a_retried_merge_of_daily_totals_counts_nothing_twice(store, monkeypatch, writes_done):
+def test_a_merge_of_daily_totals_reads_only_the_ledger_of_its_dates(spark, store):
+    totals = DailyTotals(store)
+    totals.merge(orders_frame(spark, [order("a", order_date=APRIL_1)]))
+    # The earlier date's files are spoilt for the test, so that reading them would fail.
+    (earlier,) = Path(store.path("daily_totals_ledger")).rglob("*.parquet")
+    earlier.write_bytes(b"spoilt")
+    totals.merge(orders_frame(spark, [order("b", order_date=APRIL_2)]))
+    assert values(totals.read(), "order_date", "added_orders") == [(APRIL_1, 0), (APRIL_2, 1)]
+
+
+@pytest.mark.parametrize("last_written", [Ledger, Table])
+def test_a_retried_merge_of_daily_totals_counts_nothing_twice(store, monkeypatch, last_written):
     def orders(**amounts):
         rows = [order(name, amount=amount, order_date=APRIL_1) for name, amount in amounts.items()]
         return orders_frame(store.spark, rows)
 
     totals = DailyTotals(store)
     totals.merge(orders(a=1.0, b=None))
-    with crash_after(monkeypatch, Table, "append", writes_done):
+    with crash_after(monkeypatch, last_written, "append"):
         totals.merge(orders(b=None, late=5.0))
     totals.merge(orders(b=None, late=5.0, later=6.0))
     assert values(totals.read().drop("added_orders")) == [(APRIL_1, 4, 12.0, 4.0, 1.0, 6.0)]

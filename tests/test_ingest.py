@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql.types import BinaryType, TimestampType
 
 from orderflow.jobs import repairs
-from orderflow.jobs.archiving import ArchivePolicy, ArchiveRun, run_archive
+from orderflow.jobs.archiving import SIZE_LIMIT_MB, ArchivePolicy, run_archive
 from orderflow.jobs.maintenance import maintenance_cycle
+from orderflow.plans.quality import audit_topic_offsets
 from orderflow.plans.repairs import repair_quarantined_messages
 from orderflow.schemas import INT, LONG, MESSAGE, record
-from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.table import Table
-from orderflow.sources.topics import from_kafka_records
+from orderflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from orderflow.streaming import ingest
 from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caught_up
 from tests.support import arrive, crash_after, frame, message, order, values, write_tables
@@ -46,6 +46,12 @@ def drain_screened(topic, store):
     run_until_done(ingest.start_screened_ingest(topic, *targets, DRAIN))
 
 
+def drain_distinct(topic, store):
+    query = ingest.start_deduplicating_ingest(topic, store.live, store.checkpoint("ingest"), DRAIN)
+    run_until_done(query)
+    return query
+
+
 @pytest.mark.parametrize("step", ["stage", "append"])
 def test_a_batch_stopped_before_its_commit_is_stored_once(topic, store, monkeypatch, step):
     arrive(topic, priced(0), priced(1))
@@ -112,22 +118,62 @@ def test_the_repair_reports_on_every_quarantined_message(spark, tmp_path):
 
 
 def test_resends_are_recognised_after_a_replay_and_a_restart(topic, store, monkeypatch):
-    def drain_distinct():
-        checkpoint = store.checkpoint("ingest")
-        run_until_done(ingest.start_deduplicating_ingest(topic, store.live, checkpoint, DRAIN))
-
     arrive(topic, priced(0, 5), priced(1, 5), message(2, b"{}"))
     with crash_after(monkeypatch, Table, "append"):
-        drain_distinct()
-    drain_distinct()
+        drain_distinct(topic, store)
+    drain_distinct(topic, store)
     arrive(topic, priced(3, 5), priced(4, 6))
-    drain_distinct()
+    drain_distinct(topic, store)
+    assert amounts(store) == [5.0, 6.0]
+
+
+def test_resends_cost_one_state_row_per_distinct_message(topic, store):
+    arrive(topic, *(priced(offset, offset % 2) for offset in range(50)))
+    (state,) = drain_distinct(topic, store).lastProgress.stateOperators
+    assert state.numRowsTotal == 2
+
+
+def test_a_backfill_after_a_deduplicating_ingest_adds_no_resend(topic, store):
+    arrive(topic, priced(0, 5), priced(1, 5), message(2, b"{}"))
+    drain_distinct(topic, store)
+    arrive(topic, priced(3, 6), priced(4, 6), priced(5, 5))
+    for _ in range(2):
+        repairs.backfill(topic, store, before=datetime.max)
     assert amounts(store) == [5.0, 6.0]
 
 
+def test_a_backfill_after_a_screened_ingest_is_screened_too(topic, store):
+    arrive(topic, *MIXED)
+    targets = (store.live, store.quarantine, store.checkpoint("ingest"))
+    run_until_done(ingest.start_screened_ingest(topic, *targets, DRAIN, "latest"))
+    repairs.backfill(topic, store, before=datetime.max)
+    assert values(store.live.read(), "msg_offset") == [0]
+    assert values(store.quarantine.read(), "msg_offset") == [1, 2, 3]
+
+
+def test_a_new_checkpoint_repeats_no_document(topic, store):
+    arrive(topic, priced(0))
+    drain(topic, store)
+    arrive(topic, priced(1))
+    with pytest.raises(ingest.RepeatedIngestError):
+        ingest.start_ingest(topic, store.live, store.checkpoint("new"), DRAIN)
+    run_until_done(ingest.start_ingest(topic, store.live, store.checkpoint("new"), DRAIN, "latest"))
+    repairs.backfill(topic, store, before=datetime.max)
+    assert amounts(store) == [0.0, 1.0]
+
+
+def test_cycles_leave_todays_orders_live_however_large_they_are(topic, store):
+    bulky = order("", "2025-05-04T08:00:00")
+    bulky["order_info"]["payment_type"] = "x" * int(SIZE_LIMIT_MB * 2**19)
+    arrive(topic, *(message(offset, bulky) for offset in range(3)), priced(3))
+    for _ in range(2):
+        maintenance_cycle(topic, store, date(2025, 5, 4), ArchivePolicy(purge=True), restart=None)
+    assert values(store.live.read(), "msg_offset") == [0, 1, 2]
+
+
 def test_cycles_hand_the_stream_on_and_can_be_retried(topic, store, monkeypatch):
     arrive(topic, priced(0), priced(1, time="2025-05-03T00:00:00"))
-    with crash_after(monkeypatch, ArchiveRun, "summarise"):
+    with crash_after(monkeypatch, Table, "switch_to"):
         maintenance_cycle(topic, store, date(2025, 5, 4))
     with stopped_when_caught_up(maintenance_cycle(topic, store, date(2025, 5, 4))) as first:
         arrive(topic, priced(2))
@@ -140,15 +186,6 @@ def test_cycles_hand_the_stream_on_and_can_be_retried(topic, store, monkeypatch)
     assert store.archive.read().count() == 3
 
 
-def test_a_collection_gets_documents_under_their_wire_names(spark, topic, store, tmp_path):
-    path = str(tmp_path / "collection")
-    collection = DocumentCollection(spark, {"path": path}, connector="json")
-    arrive(topic, priced(4))
-    run_until_done(ingest.start_ingest(topic, collection, store.checkpoint("ingest"), DRAIN))
-    assert values(spark.read.json(path), "_id", "order.total_amount") == [("orders-0-4", 4.0)]
-    assert values(collection.read(), "doc_id", "order_info.total_amount") == [("orders-0-4", 4.0)]
-
-
 def test_kafka_records_become_messages(spark):
     layout = record(partition=INT, offset=LONG, timestamp=TimestampType(), value=BinaryType())
     arrival = datetime(2025, 5, 1, 8, tzinfo=UTC)
@@ -158,7 +195,17 @@ def test_kafka_records_become_messages(spark):
     assert values(converted) == [(2, 9, datetime(2025, 5, 1, 8), b"{}")]
 
 
-def test_published_messages_never_share_a_position(spark, topic):
-    for _ in range(2):
-        topic.publish(frame(spark, MIXED, MESSAGE).select("value"))
-    assert len(set(values(topic.read(), "msg_partition", "msg_offset"))) == 2 * len(MIXED)
+def test_the_slowest_busy_partition_sets_the_horizon_of_a_kafka_topic(spark):
+    hours = {0: (1, 9), 1: (2, 4)}
+    batch = [message(h, b"", datetime(2025, 5, 1, h), p) for p in hours for h in hours[p]]
+    horizon = KafkaTopic(spark, "unused").horizon(frame(spark, batch, MESSAGE), {"0", "1", "2"})
+    assert horizon == datetime(2025, 5, 1, 4)
+
+
+def test_published_messages_have_consecutive_offsets(spark, tmp_path):
+    path = str(tmp_path / "order_messages.parquet")
+    for partitions in (2, 3):
+        FolderTopic(spark, path).publish(frame(spark, MIXED * 5, MESSAGE).repartition(partitions))
+    positions = values(FolderTopic(spark, path).read(), "msg_partition", "msg_offset")
+    assert len(set(positions)) == 10 * len(MIXED)
+    assert values(audit_topic_offsets(spark, str(tmp_path)), "missing_offsets") == [0, 0, 0]

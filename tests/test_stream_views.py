@@ -3,16 +3,19 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from orderflow import schemas
+from orderflow.jobs.archiving import purge_flagged
+from orderflow.jobs.dashboard import StoreDashboard
 from orderflow.jobs.maintenance import maintenance_cycle
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.topics import FolderTopic
 from orderflow.streaming.catalogue import VIEWS
-from orderflow.streaming.panels import KpiTotals, TopProducts
+from orderflow.streaming.panels import AllPanels, KpiTotals, TopProducts
 from orderflow.streaming.products import HotProducts
 from orderflow.streaming.refresh import start_dashboard_refresh
 from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caught_up
@@ -122,6 +125,77 @@ def test_the_stored_dashboard_is_refreshed_only_after_a_change(spark, store):
     assert values(store.panels.read().filter("label = 'total_orders'"), "amount") == [2]
 
 
+def test_a_refresh_reads_only_new_folders_and_sees_purges(spark, store):
+    def total_orders():
+        StoreDashboard(store).refresh()
+        return values(store.panels.read().filter("label = 'total_orders'"), "amount")
+
+    store.live.append(frame(spark, [order("a"), order("b", archived=True)]))
+    assert total_orders() == [2]
+    purge_flagged(store.live)
+    assert total_orders() == [1]
+    # The tallied files are spoilt for the test, so that reading them again would fail.
+    for file in Path(store.live.path).glob("*/*.parquet"):
+        file.write_bytes(b"spoilt")
+    store.live.append(frame(spark, [order("c")]))
+    assert total_orders() == [2]
+
+
+def test_the_refresh_of_a_store_equals_that_of_its_snapshot(store, awkward_dir):
+    for name in ("live_orders", "archive_summaries", "products", "couriers", "warehouses"):
+        store.copy_table(awkward_dir, name)
+    StoreDashboard(store).refresh()
+    assert_matches_sql(store.panels.read(), "dashboard_refresh", awkward_dir)
+
+
+@pytest.mark.parametrize(("kind", "own_keys"), [(TopProducts, 1), (AllPanels, 4)])
+def test_a_batch_of_one_message_emits_only_its_own_keys(store, topic, monkeypatch, kind, own_keys):
+    view, sizes = kind(store), []
+    monkeypatch.setattr(view, "write", lambda batch, _mark: sizes.append(batch.count()))
+    for offset, products in enumerate([range(50), [7]]):
+        arrive(topic, message(offset, order("", lines=map(line, products))))
+        drain(view, topic)
+    assert sizes == [49 + own_keys, own_keys]
+
+
+def test_a_view_started_at_latest_does_not_count_the_archived_backlog_again(store, topic):
+    arrive(topic, placed(0, 0))
+    maintenance_cycle(topic, store, date(2025, 5, 9), restart=None)
+    view = KpiTotals(store)
+    run_until_done(view.start(topic, DRAIN, "latest"))
+    arrive(topic, placed(1, 0))
+    drain(view, topic)
+    assert values(view.read(), "total_orders") == [2]
+
+
+def test_one_users_late_order_does_not_widen_the_read_for_others(spark, store):
+    view = UserSessions(store)
+    sessions = [{"user_id": user, "first_time": at(0), "last_time": at(0)} for user in (1, 2)]
+    view.table.upsert(frame(spark, sessions, view.schema))
+    batch = spark.createDataFrame(
+        [(1, at(5)), (2, at(900))], "user_id long, order_time timestamp_ntz"
+    )
+    assert values(view.sessions_in_reach(batch, at(5)), "user_id") == [1]
+
+
+def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut_into_batches(spark, tmp_path):
+    def closed_hours(name, options):
+        topic = FolderTopic(spark, str(tmp_path / f"{name}-topic"), options=options)
+        for partition in range(3):
+            minutes = range(partition, 600, 20)
+            arrive(topic, *(placed(m, m - 200 * (m % 7 == 0), m) for m in minutes))
+        view = ClosedHours(Store(spark, str(tmp_path / name)))
+        with crash_after(pytest.MonkeyPatch(), view, "write"):
+            drain(view, topic)
+        view = ClosedHours(view.store)
+        drain(view, topic)
+        return values(view.read()), values(view.late_messages.read())
+
+    hours, late = closed_hours("whole", None)
+    assert len(hours) == 7 and len(late) == 5 + 5 + 4
+    assert closed_hours("file-by-file", {"maxFilesPerTrigger": "1"}) == (hours, late)
+
+
 def test_a_late_order_unites_two_sessions(store, topic):
     view = UserSessions(store)
     arrive(topic, placed(0, 0), placed(1, 60), placed(2, 90.001))
