@@ -28,6 +28,8 @@ ROW_BYTES = 2**10
 
 Columns = Mapping[str, Any]
 
+# The largest rank limit that Spark applies ahead of a shuffle.
+_LANE_ROWS = 1000
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -111,22 +113,32 @@ def list_array(values: Sequence | np.ndarray | pa.Array, bounds: np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
+def training_sample(
+    rows: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None
+) -> pa.RecordBatch:
     """Fetch a repeatable sample of the rows that have a ``label`` and a ``text``, each once.
 
-    The labels take turns until ``max_rows`` rows or ``max_bytes`` of text are reached, so rare
-    ones are drawn in full. Texts stay whole: one of more than a hundredth of the bytes is passed
-    over. Only hashes are ranked; the texts are fetched once the sample is known.
+    The label is a column of ``rows``, or comes from ``labels`` by ``doc_id``. The labels take turns
+    until ``max_rows`` rows or ``max_bytes`` of text are reached, so rare ones are drawn in full.
+    Texts stay whole: one of more than a hundredth of the bytes is passed over. Only hashes are
+    joined and ranked; the texts are fetched once the sample is known.
     """
-    sized = labelled.withColumns(
-        {"draw": F.xxhash64(*labelled.columns), "bytes": F.octet_length("text")}
-    ).filter(F.col("label").isNotNull() & F.col("bytes").between(1, max_bytes // 100))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    # Spark cuts each partition down to a label's leading rows before it gathers them.
-    ranked = sized.select("label", "draw", "bytes").distinct().withColumn("turn", turn)
-    leading = ranked.filter(F.col("turn") <= max_rows).orderBy("turn", "draw").limit(max_rows)
-    drawn = leading.select("draw", "bytes").toArrow()
-    fitting = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes).select(["draw"])
-    chosen = F.broadcast(labelled.sparkSession.createDataFrame(fitting))
-    sample = sized.join(chosen, "draw", "left_semi").distinct().toArrow().sort_by("draw")
-    return pa.record_batch({name: sample[name].combine_chunks() for name in labelled.columns})
+    content = [name for name in rows.columns if name not in ("doc_id", "label")]
+    hashed = rows.withColumns({"draw": F.xxhash64(*content), "bytes": F.octet_length("text")})
+    hashed = hashed.filter(F.col("bytes").between(1, max_bytes // 100))
+    labelled = hashed if labels is None else hashed.join(labels, "doc_id")
+    tickets = labelled.select("label", "draw", "bytes").dropna().distinct()
+
+    # Spark applies a small rank limit before the shuffle. So a label is first cut down in lanes,
+    # each with room for twice its share, and no task ever gathers all rows of one label.
+    lane = F.pmod("draw", F.lit(2 * max_rows // _LANE_ROWS + 1))
+    for group, limit in ((["label", lane], _LANE_ROWS), (["label"], max_rows)):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        tickets = tickets.withColumn("turn", turn).filter(F.col("turn") <= limit)
+    drawn = tickets.orderBy("turn", "draw", "label").limit(max_rows).toArrow()
+    fitting = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes)
+
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(fitting.select(["draw", "label"])))
+    fetched = hashed.select("draw", *content).join(chosen, "draw").distinct().toArrow()
+    sample = fetched.sort_by([("draw", "ascending"), ("label", "ascending")])
+    return pa.record_batch({name: sample[name].combine_chunks() for name in ("label", *content)})

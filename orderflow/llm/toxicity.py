@@ -27,7 +27,6 @@ from orderflow.llm.corpus import (
 from orderflow.llm.language import LanguageModel, fit_language_model
 from orderflow.llm.linear import Adam, fit_logistic, sigmoid
 from orderflow.llm.words import Words, plain_words, run_starts
-from orderflow.operators.joins import lookup
 
 # Every language's calibrated threshold is mapped to this score.
 REJECT_SCORE = 0.7
@@ -64,7 +63,8 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> Columns:
         """``lang_pred``, ``score`` and ``toxic`` of each text."""
         sequences = _sequences(texts, self.owners, self.network.reach)
-        margins = self.network.forward(_vectors(self.embeddings, sequences.slots), sequences).log_odds
+        vectors = _vectors(self.embeddings, sequences.slots)
+        margins = self.network.forward(vectors, sequences).log_odds
         languages = self.languages.predict(texts)["lang_pred"]
         thresholds = [self.thresholds.get(code, self.default_threshold) for code in languages]
         log_odds = self.slope * (margins - thresholds) + np.log(REJECT_SCORE / (1 - REJECT_SCORE))
@@ -89,8 +89,8 @@ def train_toxicity_model(
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("label"))
     texts = docs.select("doc_id", whole_text(), F.col("lang").cast("string"))
-    labelled = lookup(texts, verdicts.dropna(), ["doc_id"]).select("label", "text", "lang")
-    return fit_toxicity_model(training_sample(labelled, max_rows, max_bytes), widths, steps)
+    sample = training_sample(texts, max_rows, max_bytes, verdicts)
+    return fit_toxicity_model(sample, widths, steps)
 
 
 def fit_toxicity_model(sample: pa.RecordBatch, widths: Sequence[int], steps: int) -> ToxicityModel:
@@ -204,7 +204,9 @@ def _evidence(sample: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return owners, tables.reshape(-1, _VECTOR_SIZE)
 
 
-def _text_counts(sample: pa.RecordBatch, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+def _text_counts(
+    sample: pa.RecordBatch, kind: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """The keys in toxic texts, the toxic and clean texts with each, and the toxic share of all."""
     found: dict[bool, list[np.ndarray]] = {False: [], True: []}
     for piece in slices(sample):
