@@ -65,6 +65,7 @@ NAMES = {
     ),
     "public-domain": ("CC0 1.0 Universal", "CC0", "Unlicense", "Public Domain Dedication"),
 }
+CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Sentences of the licences and of their standard headers that identify them.
 PASSAGES = {
@@ -78,7 +79,9 @@ PASSAGES = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    "Apache": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",),
+    "Apache": (
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
@@ -138,7 +141,7 @@ OTHER_PROSE = (
 )
 
 # English words that any long paragraph has, in all kinds of pairs.
-FUNCTION_WORDS = "a all and any are as at be by for from in is it of on or that the this to with".split()
+FUNCTION_WORDS = "a all and any are as at be by for from in is it of on or that the this to with"
 
 _UNSEEN = "xxx"
 
@@ -151,8 +154,8 @@ def templates() -> dict[str, tuple[str, ...]]:
 def composed_paragraphs(variants: int, seed: int) -> Iterator[tuple[str, str]]:
     """Labels and paragraphs: every notice, plain and amid other words, and as many without one."""
     dice = random.Random(seed)
-    cited = [(label, name) for label, names in (NAMES | {UNKNOWN: OTHER_NAMES}).items() for name in names]
-    notices = [(label, frame, name) for label, name in cited for frame in FRAMES]
+    names = NAMES | {UNKNOWN: OTHER_NAMES}
+    notices = [(label, frame, name) for label in names for name in names[label] for frame in FRAMES]
     notices += [(label, "{}", text) for label in PASSAGES for text in PASSAGES[label]] * len(FRAMES)
     prose = " ".join(OTHER_PROSE).split()
     any_word = sorted({word for _, frame, name in notices for word in frame.format(name).split()})
@@ -166,9 +169,10 @@ def composed_paragraphs(variants: int, seed: int) -> Iterator[tuple[str, str]]:
         yield label, frame.format(name)
         for _ in range(variants):
             worn = (w if w == "{}" or dice.random() > 0.05 else _UNSEEN for w in frame.split())
-            yield label, f"{filler(prose, 10)} {' '.join(worn).format(name)} {filler(prose, 10)}"
+            notice = " ".join(worn).format(name.replace("4.0", dice.choice(CC_VERSIONS)))
+            yield label, f"{filler(prose, 10)} {notice} {filler(prose, 10)}"
         yield NONE, f"{filler(prose, 40)} {_UNSEEN} {filler(any_word, 4)}"
         yield NONE, " ".join(dice.choices(OTHER_PROSE, k=dice.randint(1, 3)))
         yield NONE, filler(any_word, 3)
         yield NONE, filler(short_words, 25)
-        yield NONE, " ".join(dice.choices(FUNCTION_WORDS, k=dice.randint(5, 150)))
+        yield NONE, " ".join(dice.choices(FUNCTION_WORDS.split(), k=dice.randint(5, 150)))

@@ -74,7 +74,8 @@ class LicenseModel:
         predicted, probability = self.labels[chances.argmax(axis=1)], chances.max(axis=1)
         contained = features.take(notices).times(self.template_shares)
         match = (contained * (self.template_labels == predicted[:, None])).max(axis=1).round(4)
-        family = np.where((probability >= self.min_probability) & (match >= min_match), predicted, UNKNOWN)
+        confirmed = (probability >= self.min_probability) & (match >= min_match)
+        family = np.where(confirmed, predicted, UNKNOWN)
 
         number = notices - bounds[np.searchsorted(bounds, notices, "right") - 1]
         fields = [number, pa.array(family, pa.string()), probability.round(4), match]
@@ -126,7 +127,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.75)
 
     Gives, for each input row whatever its id, ``doc_id``; ``license``, the family of the likeliest
     confirmed notice (the earlier on a tie), else ``unknown`` or ``none``; all ``licenses``;
-    ``n_paragraphs``; and the ``findings``. A null text has no paragraphs. Other columns are ignored.
+    ``n_paragraphs``; and ``findings``. A null text has no paragraphs. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scanned = map_texts(
@@ -192,5 +193,6 @@ def _calibrate(scores: np.ndarray, truth: np.ndarray, precision: float) -> tuple
     sharpness = float(min(np.geomspace(0.25, 2, 13), key=log_loss))
     confidence = softmax(scores * sharpness).max(axis=1)
     order = np.argsort(-confidence)
-    precise = np.cumsum(scores.argmax(axis=1)[order] == truth[order]) >= precision * np.arange(1, len(order) + 1)
+    right = np.cumsum(scores.argmax(axis=1)[order] == truth[order])
+    precise = right >= precision * np.arange(1, len(order) + 1)
     return sharpness, float(np.clip(confidence[order][precise].min(initial=1), 0.5, 0.9))
