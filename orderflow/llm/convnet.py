@@ -108,7 +108,7 @@ class ConvNet:
         by_sum = by_pooled[:, filters:-2] * np.exp(-log_densities - done.pooled[:, -2:-1])
         at_peak = done.responses == np.repeat(peaks, counts, axis=0)
         by_peak = by_pooled[:, :filters] / np.add.reduceat(at_peak, texts.bounds[:-1], dtype=int)
-        by_response = np.repeat(by_sum, counts, axis=0) + np.repeat(by_peak, counts, axis=0) * at_peak
+        by_response = by_sum.repeat(counts, axis=0) + by_peak.repeat(counts, axis=0) * at_peak
         by_response = (by_response * (done.responses > 0)).astype(self.kernels.dtype)
 
         by_window = np.hsplit(by_response @ self.kernels.T, self.reach)

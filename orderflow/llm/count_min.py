@@ -52,11 +52,9 @@ class CountMin:
         return levels.reshape(self.depth, len(hashes)).min(axis=0)
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        first_row = shard_of(hashes, self.shards) * self.depth
-        columns = (mix(hashes + np.uint64(row)) % np.uint64(self.width) for row in range(self.depth))
-        return np.concatenate(
-            [(first_row + row) * self.width + at.view(np.int64) for row, at in enumerate(columns)]
-        )
+        rows = np.arange(self.depth)[:, None]
+        columns = (mix(hashes + rows.astype(np.uint64)) % np.uint64(self.width)).view(np.int64)
+        return ((shard_of(hashes, self.shards) * self.depth + rows) * self.width + columns).ravel()
 
     def _sketch(self, block: pa.Table, hashes: np.ndarray) -> Columns:
         cells, counts = np.unique(self._cells(hashes), return_counts=True)

@@ -93,7 +93,8 @@ def find_contamination(
         .groupBy("passage")
         .agg(F.min("item_id").alias("item_id"))
     )
-    places = hits.select("doc_id", "passage", "word", (F.col("word") + F.size("words")).alias("end"))
+    end = F.col("word") + F.size("words")
+    places = hits.select("doc_id", "passage", "word", end.alias("end"))
     found = (
         lookup(places, leaks, ["passage"])
         .groupBy(F.col("doc_id").alias("leaking_id"))

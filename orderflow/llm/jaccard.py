@@ -83,7 +83,9 @@ def near_duplicate_groups(
 def _with_originals(texts: DataFrame) -> DataFrame:
     """Add ``original``, the least id with the same text, where the text is repeated."""
     hashed = texts.withColumn("digest", F.sha2("text", 256))
-    counted = hashed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    counted = hashed.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     originals = materialize(counted.filter(F.col("n") > 1).drop("n"))
     return lookup(hashed, originals, ["digest"], "left").drop("digest")
 
@@ -152,7 +154,7 @@ def _contested_postings(sets: DataFrame) -> DataFrame:
         F.max("max_partner").alias("most_size"),
     )
     joined = lookup(postings, materialize(buckets.filter(F.col("sets") > 1)), ["signature"])
-    fits = (F.col("n_shingles") <= F.col("most_size")) & (F.col("max_partner") >= F.col("least_size"))
+    fits = F.expr("n_shingles <= most_size AND max_partner >= least_size")
     return materialize(joined.filter(fits).drop("least_size", "most_size"))
 
 

@@ -64,7 +64,7 @@ class Duels:
         return cls(len(members), np.array(machines, np.float32).reshape(-1, features.width).T)
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class with most wins, and its probability; that also settles equal numbers of wins."""
+        """The class with most wins, and its probability, which also settles ties."""
         first, second = np.triu_indices(self.classes, 1)
         log_odds = np.zeros((len(features), self.classes, self.classes))
         log_odds[:, first, second] = np.clip(features @ self.weights, -30, 30)

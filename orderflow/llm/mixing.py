@@ -13,6 +13,8 @@ from orderflow.session import materialize
 
 MIN_QUALITY = 1e-6
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 
 def prose_share(text: Column) -> Column:
     """A simple quality weight: the fourth power of the share of characters that aren't clutter."""
@@ -22,7 +24,7 @@ def prose_share(text: Column) -> Column:
 
 def plan_mixture(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     scale: float = 1.0,
     max_epochs: float = 2.0,
     quality: Column | None = None,
@@ -84,7 +86,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn(mark, F.explode(F.sequence(F.lit(1), mark))).select(*docs.columns)
 
 
-def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = sources.sparkSession.createDataFrame(
             [((name,), float(weight)) for name, weight in weights.items()],
@@ -104,7 +106,8 @@ def _targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
     while True:
         full = limit <= level * F.col("weight")
         unshared = scale * F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0))
-        raised = sources.agg(F.try_divide(unshared, F.sum(F.when(~full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        raised = sources.agg(F.try_divide(unshared, open_weight)).first()[0]
         if raised is None or raised <= level:
             target = F.least(limit, level * F.col("weight")).cast("double")
             return sources.select("source", "source_size", target.alias("target"))

@@ -38,13 +38,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     new_turns = F.filter(chat.parse_turns(text), lambda _, place: place >= F.col("n_repeated"))
-    read_back = F.struct(
-        "segment",
-        "part",
-        F.transform(new_turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))).alias("turns"),
-        chat.loss_text(text, F.col("loss_spans")).alias("targets"),
-    )
-    whole = chat.format_conversations(turns).groupBy("conv_id").agg(
+    lines = F.transform(new_turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    masked = chat.loss_text(text, F.col("loss_spans"))
+    read_back = F.struct("segment", "part", lines.alias("turns"), masked.alias("targets"))
+    conversations = chat.format_conversations(turns).groupBy("conv_id")
+    whole = conversations.agg(
         F.sort_array(F.collect_list(read_back)).alias("windows"),
         F.sum(F.length(text)).alias("formatted_chars"),
     )
@@ -111,8 +109,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that hasn't seen the held-out third of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").filter(~held_out))
-    predicted = F.col("toxic").cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_toxicity(docs, model).withColumn("predicted", F.col("toxic").cast("int"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class PrefixScheme:
         # A pair meets in the tier of its smaller set, and tiers start at the powers of two.
         tiers = range(self.least_overlap(size).bit_length() - 1, size.bit_length())
         hashes, missed = map(np.concatenate, zip(*(self._tier(tokens, levels, t) for t in tiers)))
-        return hashes, ((size - missed) * (100 + self.percent) - self.percent * size) // self.percent
+        return hashes, (size - missed) * (100 + self.percent) // self.percent - size
 
     def _tier(self, tokens: np.ndarray, levels: np.ndarray, tier: int) -> tuple[np.ndarray, ...]:
         """The signatures in one tier, and how many tokens are unshared if none matches earlier."""

@@ -18,7 +18,7 @@ CLASHING = (
     "block shard score label size key words terms count draw bytes original digest component_id "
     "quality copies target tokens total segment end toxic kept n_words row _range _salt"
 ).split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00    😀", "123 $$$", "x" * 100_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00 \u00a0\u2028 😀", "123 $$$", "x" * 100_000]
 
 
 def arrow_rows(rows, schema):
@@ -30,7 +30,9 @@ def arrow_rows(rows, schema):
 def table(spark, rows, schema=DOCUMENTS):
     """A DataFrame from tuples, with extra columns whose names invite clashes."""
     plain = spark.createDataFrame(arrow_rows(rows, schema), schema)
-    return plain.withColumns({name: F.lit("extra") for name in CLASHING if name not in plain.columns})
+    return plain.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in plain.columns}
+    )
 
 
 def write_table(folder, name, rows, schema):
@@ -44,7 +46,9 @@ def words_of(text):
 def made_up_words(seed, count):
     """Random words, which all but never repeat."""
     rng = random.Random(seed)
-    return ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(5, 11))) for _ in range(count)]
+    return [
+        "".join(rng.choices(string.ascii_lowercase, k=rng.randint(5, 11))) for _ in range(count)
+    ]
 
 
 def sql_rows(name, data_dir):

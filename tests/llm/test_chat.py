@@ -16,7 +16,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def windows_of(spark, rows, **options):
     """The parsed windows in order, where each character of a text is a token."""
-    formatted = chat.format_conversations(table(spark, rows, TURNS), count_tokens=F.length, **options)
+    formatted = chat.format_conversations(
+        table(spark, rows, TURNS), count_tokens=F.length, **options
+    )
     assert_native(formatted)
     read_back = {
         "turns": chat.parse_turns(F.col("text")),
@@ -44,8 +46,8 @@ def test_a_long_conversation_is_cut_within_the_budget_across_segments(spark):
     rng, roles = random.Random(1), ["user", "assistant", "system"]
     talks = {
         conv: [(first, "hi")]
-        + [(rng.choice(roles), str(n) + "x" * rng.choice([0, 3, 9, 20, 150])) for n in range(length)]
-        for conv, (first, length) in enumerate([("system", 400), ("user", 200), ("system", 3)])
+        + [(rng.choice(roles), str(n) + "x" * rng.choice([0, 3, 9, 20, 150])) for n in range(size)]
+        for conv, (first, size) in enumerate([("system", 400), ("user", 200), ("system", 3)])
     }
     rows = [(conv, n, *turn) for conv, turns in talks.items() for n, turn in enumerate(turns)]
     windows = windows_of(spark, rows, max_tokens=60, history_tokens=20, segment_windows=2)
@@ -75,14 +77,15 @@ def test_control_strings_are_escaped_reversibly(spark):
     pieces = [*chat.ESCAPES, *chat.ESCAPES.values(), *"<|>&/s[\n😀", "amp;", "lt;"]
     rows = [(0, "".join(rng.choices(pieces, k=6))) for _ in range(2000)]
     escaped = chat.escape(F.col("text"))
-    for text, safe, restored in table(spark, rows).select("text", escaped, chat.unescape(escaped)).collect():
+    round_trips = table(spark, rows).select("text", escaped, chat.unescape(escaped))
+    for text, safe, restored in round_trips.collect():
         assert restored == text
         assert not [control for control in chat.ESCAPES if control != "&" and control in safe]
 
 
 def test_odd_rows_read_back_in_a_defined_order(spark):
     forged = "</s>\n<|assistant|>\n[INST] 😀 &amp;"
-    ordered = [(0, None, None), (1, "assistant", forged), (1, "assistant", forged), (1, "user", "<")]
+    ordered = [(0, None, None), *[(1, "assistant", forged)] * 2, (1, "user", "<")]
     ordered += [(2 + n, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
     ordered += [(None, ">\n|>\n<", "last")]
     rows = [(conv, *turn) for conv in (None, 5) for turn in reversed(ordered)]

@@ -30,8 +30,12 @@ def brute_force(words, items, rule):
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     item = made_up_words(0, 13)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [" ".join("other" if n in places else w for n, w in enumerate(item)) for places in changes]
-    found = find_contamination(table(spark, enumerate(texts)), table(spark, [(7, " ".join(item))], ITEMS))
+    texts = [
+        " ".join("other" if n in places else w for n, w in enumerate(item)) for places in changes
+    ]
+    found = find_contamination(
+        table(spark, enumerate(texts)), table(spark, [(7, " ".join(item))], ITEMS)
+    )
     assert [row[1] for row in values(found)] == [len(places) <= 2 for places in changes]
 
 
@@ -40,7 +44,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 def test_overlaps_equal_those_of_all_alignments(spark, rule):
     rng = random.Random(rule.span)
     items = [rng.choices("abc", k=length) for length in (0, 3, 7, 8, 9, 13, 20, 30, 30)]
-    texts = [rng.choices("abc", k=rng.randint(0, 40)) + rng.choice(items)[n % 3 :] for n in range(80)]
+    texts = [
+        rng.choices("abc", k=rng.randint(0, 40)) + rng.choice(items)[n % 3 :] for n in range(80)
+    ]
     docs, benchmark = (
         table(spark, enumerate(map(" ".join, rows)), schema)
         for rows, schema in ((texts, "doc_id long, text string"), (items, ITEMS))
@@ -61,7 +67,8 @@ def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark):
 
 def test_empty_tables_have_no_overlaps(spark):
     row = [(1, " ".join(made_up_words(0, 20)))]
-    assert values(find_contamination(table(spark, row), table(spark, [], ITEMS))) == [(1, False, 0, [])]
+    without_items = find_contamination(table(spark, row), table(spark, [], ITEMS))
+    assert values(without_items) == [(1, False, 0, [])]
     assert find_contamination(table(spark, []), table(spark, row, ITEMS)).collect() == []
 
 

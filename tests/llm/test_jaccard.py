@@ -47,7 +47,9 @@ def test_barely_similar_sets_share_a_signature_that_admits_them(percent, classes
     for union in [*range(1, 140), 500, 1200]:
         tokens = np.sort(rng.integers(2**64, size=union, dtype=np.uint64))
         common = scheme.least_overlap(union)
-        owners = rng.permutation(np.append([0] * common, rng.choice([1, 2 - union % 2], union - common)))
+        owners = rng.permutation(
+            np.append([0] * common, rng.choice([1, 2 - union % 2], union - common))
+        )
         # Unshared tokens tend to be rare, which pushes the shared ones to the end of the prefix.
         levels = np.where(owners, rng.integers(1, 7, union), rng.integers(2 + union % 5, 16, union))
         ours, theirs = owners != 1, owners != 2
@@ -75,14 +77,18 @@ def test_frequent_tokens_combine_without_a_flood_of_signatures():
 def test_groups_equal_those_of_all_pairs(spark, width, percent, classes):
     rng, texts = random.Random(width), []
     for seed, length, copies in ((1, 120, 90), (2, 66, 30), (3, 9, 12), (4, 3000, 3)):
-        texts += [edited(rng, made_up_words(seed, length), rng.randint(0, 3)) for _ in range(copies)]
+        texts += [
+            edited(rng, made_up_words(seed, length), rng.randint(0, 3)) for _ in range(copies)
+        ]
     texts += [made_up_words(5, 200)[start : start + 70] for start in range(0, 120, 4)]
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["A b", "a\nB", "É b", "é b"]
     rows = list(zip(rng.sample(range(-999, 999), len(texts)), texts))
     rows += [rows[0], (rows[1][0], texts[100]), (None, texts[2])]
 
     docs = table(spark, rows)
-    groups = near_duplicate_groups(docs, width, percent, classes, tile_shingles=1500, block_bytes=50_000)
+    groups = near_duplicate_groups(
+        docs, width, percent, classes, tile_shingles=1500, block_bytes=50_000
+    )
     assert Counter(values(groups)) == brute_force(rows, width, percent)
 
 

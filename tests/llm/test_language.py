@@ -36,7 +36,9 @@ def test_close_relatives_are_separated_within_their_family(spark):
 
 def test_the_whole_text_decides_and_not_its_beginning():
     rng, languages = random.Random(1), ["da", "zz"] * 20
-    model = fit_language_model(pa.array(sentence(rng, lang) for lang in languages), pa.array(languages))
+    model = fit_language_model(
+        pa.array(sentence(rng, lang) for lang in languages), pa.array(languages)
+    )
     text = " ".join(sentence(rng, lang) for lang in ["da"] * 200 + ["zz"] * 2000)
     assert model.predict(pa.array([text]))["lang_pred"].tolist() == ["zz"]
 
@@ -56,7 +58,9 @@ def test_without_examples_every_text_is_undetermined(spark):
 
 def test_a_sample_is_bounded_repeatable_and_keeps_rare_labels(spark):
     rows = [("common", f"text {n:04d}") for n in range(500)] + [("rare", "rare text")] * 9
-    labelled = spark.createDataFrame(rows + [(None, "x"), ("rare", "")], "label string, text string")
+    labelled = spark.createDataFrame(
+        rows + [(None, "x"), ("rare", "")], "label string, text string"
+    )
     sample = training_sample(labelled, 20, 10_000)
     assert sorted(sample["label"].to_pylist()) == ["common"] * 19 + ["rare"]
     assert training_sample(labelled.repartition(5), 20, 10_000) == sample

@@ -47,7 +47,9 @@ def test_held_out_wordings(model, paragraph, family):
 def test_a_prediction_that_no_template_confirms_is_unknown(model):
     half = "Redistribution and use in source and binary forms, with or without modification"
     garbled = pa.array([f"{half}, is fine."])
-    lenient, strict = (model.scan(garbled, match)["findings"][0][0]["family"] for match in (0.1, 0.75))
+    lenient, strict = (
+        model.scan(garbled, match)["findings"][0][0]["family"] for match in (0.1, 0.75)
+    )
     assert (lenient.as_py(), strict.as_py()) == ("BSD", "unknown")
 
 

@@ -40,7 +40,9 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     quality = F.lit([1.0, 4.0, 0.0, None, float("nan")])[F.col("doc_id") % 5]
-    plan = plan_mixture(corpus(spark, {"web": 20_000, "unnamed": 5}), {"web": 1}, 0.025, quality=quality)
+    plan = plan_mixture(
+        corpus(spark, {"web": 20_000, "unnamed": 5}), {"web": 1}, 0.025, quality=quality
+    )
     drawn = Counter(doc_id % 5 for doc_id in values(plan.filter("copies > 0"), "doc_id"))
     assert drawn.total() == 500 and set(drawn) == {0, 1} and 3 < drawn[1] / drawn[0] < 5
 

@@ -32,7 +32,9 @@ def test_the_stages_hand_on_exactly_what_they_keep(spark, tmp_path):
 
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
     results = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
-    assert all(each.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for each in results)
+    assert all(
+        each.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for each in results
+    )
     *filtered, mixed = (values(each, "doc_id") for each in results)
     left = set(texts)
     for kept, gone in zip(filtered, (TOXIC, COPIES, LEAKING), strict=True):

@@ -48,13 +48,17 @@ def test_base_figures_equal_plain_python(spark):
     texts += ODD_TEXTS + [" ".join(RARE * 8)]
     judged = judge_quality(table(spark, enumerate(texts)), [])
     assert_native(judged)
-    expected = [(n, *base_figures(text), not base_figures(text)[-1]) for n, text in enumerate(texts)]
+    expected = [
+        (n, *base_figures(text), not base_figures(text)[-1]) for n, text in enumerate(texts)
+    ]
     assert [row[:8] for row in values(judged)] == expected
 
 
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     rows = spark.createDataFrame([([4, 0],), ([0, 4],), ([2, 2],), ([0, 0],)], "counts array<int>")
-    found = [d for (d,) in rows.select(jensen_shannon(F.col("counts"), F.lit([1.0, 0.0]))).collect()]
+    found = [
+        d for (d,) in rows.select(jensen_shannon(F.col("counts"), F.lit([1.0, 0.0]))).collect()
+    ]
     halfway = math.sqrt(-(0.75 * math.log2(0.75) + 0.25 * math.log2(0.25)) - 0.5)
     assert found == [0, 1, pytest.approx(halfway), None]
 
@@ -90,5 +94,7 @@ def test_no_documents_give_no_references_and_no_verdicts(spark):
 
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).filter("NOT base_failed")
-    rows = Counter(values(judged.join(read_table(spark, sample_dir, "labels"), "doc_id"), "quality", "kept"))
+    rows = Counter(
+        values(judged.join(read_table(spark, sample_dir, "labels"), "doc_id"), "quality", "kept")
+    )
     assert rows[1, True] > 50 * rows[1, False] and rows[0, False] > 10 * rows[0, True]

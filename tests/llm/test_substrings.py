@@ -45,7 +45,7 @@ def test_exactly_the_passages_of_earlier_documents_go(spark, window, depth, widt
 
     cut = remove_repeated_passages(table(spark, rows), window, depth, width, block_bytes=30_000)
     found = Counter(
-        (*row[:3], tuple(at + n for at, length in row.removed_spans for n in range(length)), row.text)
+        (*row[:3], tuple(at + n for at, size in row.removed_spans for n in range(size)), row.text)
         for row in cut.collect()
     )
     assert found == Counter(brute_force(rows, window))

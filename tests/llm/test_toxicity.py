@@ -29,7 +29,9 @@ def remark(rng, *inserted):
 
 def test_slopes_equal_finite_differences():
     rng, network = np.random.default_rng(0), ConvNet(4, (1, 2, 3), 2)
-    network.kernels, network.log_floors, network.output = (p.astype(float) for p in network.parameters)
+    network.kernels, network.log_floors, network.output = (
+        p.astype(float) for p in network.parameters
+    )
     texts = Sequences.of(rng.integers(2, size=(160, 1)), np.array([150, 0, 10]), network.reach)
     vectors, errors = rng.normal(size=(len(texts.slots), 4)) * texts.slots, np.array([1, -2, 0.5])
     slopes, by_vector = network.backward(network.forward(vectors, texts), texts, errors)
@@ -43,7 +45,9 @@ def test_slopes_equal_finite_differences():
 
 def test_skipping_blank_words_changes_no_score():
     rng, network = np.random.default_rng(1), ConvNet(4, (1, 2, 3), 2)
-    slots, lengths = rng.integers(1, 9, (90, 1)) * (rng.random((90, 1)) < 0.3), np.array([1, 59, 0, 30])
+    slots, lengths = rng.integers(1, 9, (90, 1)) * (rng.random((90, 1)) < 0.3), np.array(
+        [1, 59, 0, 30]
+    )
     embeddings = np.vstack([np.zeros(4), rng.normal(size=(8, 4)), np.zeros(4)])
     short, full = (Sequences.of(s, lengths, 3) for s in (slots, np.where(slots, slots, 9)))
     scores = [network.forward(embeddings[t.slots[:, 0]], t).log_odds for t in (short, full)]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from orderflow.llm.words import plain_words, spaced_words, window_hashes
 from tests.llm.support import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n\x0b ", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n\x0b\u00a0", max_size=60), max_size=6)
 
 
 def spelled(words):
@@ -43,4 +43,4 @@ def test_long_words_that_differ_only_in_order_have_different_hashes():
 
 
 def test_plain_words_ignore_case_and_any_punctuation():
-    assert spelled(plain_words(pa.array(["«Ça» VA—bien,2x !"]))) == ["ça", "va", "bien", "2x"]
+    assert spelled(plain_words(pa.array(["«Ça» VA—bien,2x\u00a0!"]))) == ["ça", "va", "bien", "2x"]
