@@ -126,3 +126,16 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+REPORTS = (
+    deduplicated_passages,
+    predicted_languages,
+    source_mixture,
+    tokenized_documents,
+    benchmark_overlaps,
+    document_licenses,
+    toxicity_scores,
+    quality_verdicts,
+    duplicate_groups,
+)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from orderflow.llm.__main__ import main
 from orderflow.llm.selection import identified
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, made_up_words, table, write_table
 from tests.support import values
@@ -49,6 +50,12 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_a_report_runs_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, "All rights reserved.")])
+    main(["document_licenses", folder, "--output", f"{folder}/report"])
+    assert values(spark.read.parquet(f"{folder}/report"), "license") == ["proprietary"]
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_every_document_gets_one_row_and_an_id(spark):
     docs = table(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (None, "c"), (None, "c")])
