@@ -6,6 +6,8 @@ row per id, as ``selection.identified`` defines it. Null and empty texts pass th
 end at the mixture, which takes words. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from orderflow.llm.mixing import apply_mixture, plan_mixture
 from orderflow.llm.queries import MIXTURE_SCALE, SOURCE_WEIGHTS, token_checksums
 from orderflow.llm.selection import identified, without_documents
 from orderflow.llm.toxicity import score_toxicity, train_toxicity_model
-from orderflow.session import scratch_folder
+from orderflow.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir, **options).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the stages' results and the token shards")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
