@@ -111,7 +111,8 @@ def _salted_join(
     copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
     # Being longer than any other name, this one can't clash.
     salt = max(rows.columns + table.columns, key=len) + "_salt"
-    salted = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), copies))
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn(salt, F.pmod(F.hash(*hashable), copies))
     copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, salt], how).drop(salt)
 
