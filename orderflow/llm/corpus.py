@@ -48,6 +48,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns in their order, whatever characters their names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows from so few bytes of files that the scan alone would leave cores idle."""
     spark = rows.sparkSession

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 _FEATURE_BITS = 13
+# So many machines make a model of 64 MiB, the most that is sent to the executors.
+MAX_MACHINES = 2048
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 # The multiplier of Fibonacci hashing for 32 bits.
 _SPREAD = np.uint32(0x9E3779B1)
@@ -130,6 +133,8 @@ def fit_language_model(
     grouped: dict[str, list[str]] = {}
     for code in sorted(set(labels)):
         grouped.setdefault(family_of.get(code, code), []).append(code)
+    if sum(comb(len(rivals), 2) for rivals in (grouped, *grouped.values())) > MAX_MACHINES:
+        raise ValueError("Too many pairs of languages: group more of them into families")
     rows = [[np.flatnonzero(labels == code) for code in codes] for codes in grouped.values()]
     between = Duels.fit(features, [np.concatenate(own) for own in rows])
     within = [Duels.fit(features, own) for own in rows]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.corpus import on_all_cores, whole_text
+from orderflow.llm.corpus import columns_of, on_all_cores, whole_text
 from orderflow.llm.words import WORD_PATTERN
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate, row_counter
@@ -83,7 +83,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     mark = max(docs.columns, key=len) + "_copies"
     taken = materialize(plan.filter(F.col("copies") > 0).select("doc_id", "copies"))
     joined = lookup(docs, taken.toDF("doc_id", mark), ["doc_id"])
-    return joined.withColumn(mark, F.explode(F.sequence(F.lit(1), mark))).select(*docs.columns)
+    return joined.withColumn(mark, F.explode(F.sequence(F.lit(1), mark))).select(columns_of(docs))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.corpus import columns_of
 from orderflow.operators.joins import lookup, without_keys
 from orderflow.session import materialize
 
@@ -22,7 +23,7 @@ def identified(docs: DataFrame) -> DataFrame:
     repeated = materialize(counted.filter(F.col("count") > 1).select("doc_id"))
     if repeated.isEmpty():
         return docs
-    whole = F.struct(*(docs[name] for name in docs.columns))
+    whole = F.struct(columns_of(docs))
     chosen = (
         lookup(docs, repeated, ["doc_id"])
         .groupBy("doc_id")
@@ -33,4 +34,4 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``rejected``, with their columns in order."""
-    return without_keys(docs, rejected, "doc_id").select(*docs.columns)
+    return without_keys(docs, rejected, "doc_id").select(columns_of(docs))

@@ -30,9 +30,8 @@ def arrow_rows(rows, schema):
 def table(spark, rows, schema=DOCUMENTS):
     """A DataFrame from tuples, with extra columns whose names invite clashes."""
     plain = spark.createDataFrame(arrow_rows(rows, schema), schema)
-    return plain.withColumns(
-        {name: F.lit("extra") for name in CLASHING if name not in plain.columns}
-    )
+    extras = [F.lit("extra").alias(name) for name in CLASHING if name not in plain.columns]
+    return plain.select("*", *extras, F.create_map(F.lit(1), F.lit(2)).alias("page.meta"))
 
 
 def write_table(folder, name, rows, schema):

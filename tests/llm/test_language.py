@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from orderflow.llm.corpus import read_table, training_sample
 from orderflow.llm.language import fit_language_model, identify_languages, train_language_model
@@ -43,6 +44,12 @@ def test_the_whole_text_decides_and_not_its_beginning():
     assert model.predict(pa.array([text]))["lang_pred"].tolist() == ["zz"]
 
 
+def test_a_model_too_large_to_broadcast_is_refused():
+    codes = pa.array(f"x{number}" for number in range(100))
+    with pytest.raises(ValueError, match="families"):
+        fit_language_model(codes, codes)
+
+
 def test_texts_without_letters_are_undetermined(spark):
     rows = [(n, text, "en" if text == "one" else None) for n, text in enumerate(ODD_TEXTS)]
     docs = table(spark, rows * 2)
