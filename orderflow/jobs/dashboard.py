@@ -25,8 +25,7 @@ def refresh_dashboard(read: Callable[[str], DataFrame], panels: Table) -> None:
     ``read`` gives a named table, from a snapshot, a store or a document database.
     """
     live, summaries, *dimensions = map(read, (LIVE, *PANEL_TABLES))
-    if summaries.isEmpty() and live.isEmpty():
-        log.warning("There are neither live orders nor archive summaries")
+    _warn_if_blank(live, summaries)
     panels.replace(all_panels(tally(order_facts(live)), summaries, *dimensions))
 
 
@@ -54,7 +53,14 @@ class StoreDashboard:
             self._tallies.append(tally(orders, "folder"))
         self._tallies.combine_small_writes(lambda rows: _current(rows, live))
         counts = _current(self._tallies.read(), live)
-        store.panels.replace(all_panels(counts, *map(store.read, PANEL_TABLES)), state)
+        summaries, *dimensions = map(store.read, PANEL_TABLES)
+        _warn_if_blank(counts, summaries)
+        store.panels.replace(all_panels(counts, summaries, *dimensions), state)
+
+
+def _warn_if_blank(live: DataFrame, summaries: DataFrame) -> None:
+    if summaries.isEmpty() and live.isEmpty():
+        log.warning("There are neither live orders nor archive summaries")
 
 
 def _current(tallies: DataFrame, live: Version) -> DataFrame:

@@ -52,7 +52,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and gets a folder that goes when it ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="orderflow-")
+        folder = Folder(spark, f"file://{tempfile.gettempdir()}").make_temporary()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
