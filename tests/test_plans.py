@@ -16,8 +16,25 @@ ONE_ROW_REPORTS = {"archive_on_size_limit"}
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(rows):
+    physical_plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in physical_plan]
+    return rows
+
+
+@pytest.fixture(scope="module")
+def steps_are_checked(spark):
+    """Also look at the plan of every checkpoint and write, which a result's plan doesn't show."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda rows: checkpoint(assert_scalable(rows)))
+        patch.setattr(frames, "write", property(lambda rows: write(assert_scalable(rows))))
+        yield
+
+
 @pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
-def checks(request, spark):
+def checks(request, spark, steps_are_checked):
     data_dir = request.getfixturevalue(request.param)
 
     def check(name):
@@ -27,8 +44,7 @@ def checks(request, spark):
         else:
             has_rows = request.param != "empty_dir" or name in ONE_ROW_REPORTS
             assert bool(result.collect()) == has_rows
-        physical_plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in UNSCALABLE_NODES if node in physical_plan]
+        assert_scalable(result)
 
     with settings(spark, SETTINGS_BY_DATA[request.param]):
         with started_together(request, "name", check) as outcomes:
