@@ -332,7 +332,7 @@ def publish(options: Namespace) -> None:
 def obsolete(options: Namespace) -> None:
     """Print the paths that no table uses any more.
 
-    They may go beside running jobs and streams if no job or batch takes as long as --hours.
+    They may go, in this order, beside running jobs if no job or batch takes as long as --hours.
     """
     for path in _store(options).obsolete(timedelta(hours=options.hours)):
         print(path)

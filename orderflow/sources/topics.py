@@ -18,6 +18,8 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 BATCH_MESSAGES_PER_CORE = 2_000_000
 # A Kafka partition that brings more than this in one batch is shared by several tasks.
 MESSAGES_PER_TASK = 250_000
+# Where a checkpoint lists the files that were there before a start at ``latest``.
+_SKIPPED = "skipped-files"
 
 
 class Topic(Protocol):
@@ -31,8 +33,11 @@ class Topic(Protocol):
         ``start`` only matters while the checkpoint is new.
         """
 
-    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
-        """An arrival time that no message still waiting after this batch precedes, if any waits."""
+    def horizon(self, checkpoint: str, batch: DataFrame, read: Collection[str]) -> datetime | None:
+        """An arrival time that no message still waiting after this batch precedes, if any waits.
+
+        ``read`` names the sources that the stream with this checkpoint has had messages from.
+        """
 
     def read(self) -> DataFrame:
         """The messages that are there now."""
@@ -66,7 +71,7 @@ class KafkaTopic:
         messages = from_kafka_records(reader.load(subscribe=self.name, startingOffsets=start))
         return messages.withColumn("msg_source", F.col("msg_partition").cast("string"))
 
-    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
+    def horizon(self, checkpoint: str, batch: DataFrame, read: Collection[str]) -> datetime | None:
         """The time that the slowest partition in the batch has reached.
 
         A batch takes from every partition with a backlog, so one that is absent is idle.
@@ -120,18 +125,19 @@ class FolderTopic:
         """The messages as a stream. ``latest`` passes over the files present at the first start."""
         self._folder.make()
         progress = Folder(self.spark, checkpoint)
-        if not progress.has("skipped-files"):
+        if not progress.has(_SKIPPED):
             is_skipping = start == "latest" and not progress.has("offsets")
-            progress.create_text("skipped-files", "\n".join(self._folder.names() * is_skipping))
-        skipped = progress.read_text("skipped-files").splitlines()
+            progress.create_text(_SKIPPED, "\n".join(self._folder.names() * is_skipping))
+        skipped = progress.read_text(_SKIPPED).splitlines()
         # The file source takes a single file only if it is named by a pattern.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]"
         messages = self.spark.readStream.schema(MESSAGE).options(**self._options).parquet(pattern)
         return _with_file_name(messages).filter(~F.col("msg_source").isin(skipped))
 
-    def horizon(self, batch: DataFrame, sources_read: Collection[str]) -> datetime | None:
-        """The earliest arrival in the files that haven't been read."""
-        waiting = self._extents_of(set(self._folder.names()).difference(sources_read))
+    def horizon(self, checkpoint: str, batch: DataFrame, read: Collection[str]) -> datetime | None:
+        """The earliest arrival in the files that are neither read nor passed over."""
+        skipped = Folder(self.spark, checkpoint).read_text(_SKIPPED).splitlines()
+        waiting = self._extents_of(set(self._folder.names()).difference(read, skipped))
         return min((extent.earliest for extent in waiting if extent.earliest), default=None)
 
     def read(self) -> DataFrame:

@@ -81,7 +81,8 @@ class ClosedHours(StreamView):
         if last is None:
             return
         self._note_sources(batch, set(arrivals))
-        reached = min(last, self.topic.horizon(batch, self._sources_read) or datetime.max)
+        horizon = self.topic.horizon(self.store.checkpoint(self.name), batch, self._sources_read)
+        reached = min(last, horizon or datetime.max)
         clock = time_literal(max(reached, clock_before or datetime.min))
 
         closing = F.col("hour_start") + self.closes_after

@@ -198,7 +198,7 @@ def test_kafka_records_become_messages(spark):
 def test_the_slowest_busy_partition_sets_the_horizon_of_a_kafka_topic(spark):
     hours = {0: (1, 9), 1: (2, 4)}
     batch = [message(h, b"", datetime(2025, 5, 1, h), p) for p in hours for h in hours[p]]
-    horizon = KafkaTopic(spark, "unused").horizon(frame(spark, batch, MESSAGE), {"0", "1", "2"})
+    horizon = KafkaTopic(spark, "unused").horizon("", frame(spark, batch, MESSAGE), {"0", "1", "2"})
     assert horizon == datetime(2025, 5, 1, 4)
 
 

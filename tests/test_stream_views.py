@@ -196,6 +196,15 @@ def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut_into_batches(spark,
     assert closed_hours("file-by-file", {"maxFilesPerTrigger": "1"}) == (hours, late)
 
 
+def test_a_skipped_backlog_does_not_keep_hours_open(store, topic):
+    view = ClosedHours(store)
+    arrive(topic, placed(0, 1, 2))
+    run_until_done(view.start(topic, DRAIN, "latest"))
+    arrive(topic, placed(1, 10, 11), placed(2, 200, 200))
+    drain(view, topic)
+    assert values(view.read()) == [(at(0), 1, 1.0)]
+
+
 def test_a_late_order_unites_two_sessions(store, topic):
     view = UserSessions(store)
     arrive(topic, placed(0, 0), placed(1, 60), placed(2, 90.001))
