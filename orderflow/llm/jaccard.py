@@ -159,16 +159,20 @@ def _contested_postings(sets: DataFrame) -> DataFrame:
 
 
 def _compared_with_homes(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``shingles`` and ``group``: the set's home, and whether it links to it."""
+    """``doc_id``, ``shingles`` and ``group``: the set's home, and whether it links to it.
+
+    A set that doesn't is ``remote`` if only a smaller one can match it. Two such sets never link.
+    """
+    remote = F.every(F.col("max_partner") < F.col("n_shingles")).alias("remote")
     largest = F.min(F.struct(-F.col("sets"), "pivot"))["pivot"]
-    homes = materialize(postings.groupBy("doc_id").agg(largest.alias("home")))
+    homes = materialize(postings.groupBy("doc_id").agg(largest.alias("home"), remote))
     sets = sets.select("doc_id", "shingles")
     paired = salted_lookup(
         sets.join(homes, "doc_id"), sets.toDF("home", "theirs"), ["home"], skewed_like=homes
     )
     overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     settled = _similar(overlap, F.size("shingles").cast("long") + F.size("theirs"), percent)
-    group = F.struct("home", settled.alias("settled"))
+    group = F.struct("home", settled.alias("settled"), (F.col("remote") & ~settled).alias("remote"))
     return materialize(paired.select("doc_id", "shingles", group.alias("group")))
 
 
@@ -187,6 +191,7 @@ def _group_pairs(members: DataFrame, postings: DataFrame) -> DataFrame:
     right = buckets.toDF("signature", "b", "b_least", "b_most", "b_sets")
     open_within = (F.col("a") == F.col("b")) & ~F.col("a.settled") & (F.col("a_sets") > 1)
     fits = (F.col("a_least") <= F.col("b_most")) & (F.col("b_least") <= F.col("a_most"))
+    fits &= ~(F.col("a.remote") & F.col("b.remote"))
     pairs = left.join(right, "signature").filter(((F.col("a") < F.col("b")) | open_within) & fits)
     return pairs.select("a", "b").distinct()
 
