@@ -1,65 +1,101 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library."""
 
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderflow.llm.words import flat_bytes
+from orderflow.llm.words import bounds_of, ranges, run_starts, spaced_words
 
-# A worker remembers words, at about this many bytes each plus their own, up to the limit.
-_ENTRY_BYTES = 130
-_MEMO_BYTES = 2**27
+MEMO_SLOTS = 2**22
+MEMO_IDS = 2**24
+# A remembered word: two independent hashes of it, and its place in the pool of ids.
+_SLOT = np.dtype([("key", "<u8"), ("check", "<u4"), ("place", "<u4")])
+# A word that texts hardly ever have, put between words that are encoded in one go.
+_SEPARATOR = "\x01"
+_WORDS_PER_CALL = 200
 _PROBE = "It's  a\tprobe,\n of  2 lines. "
 
 
 class Encoder:
-    """Encodes whole texts, never truncated or padded, and without added special tokens.
+    """Encodes whole texts, never truncated or padded, and without added special tokens."""
 
-    With ``word_by_word``, for tokenizers that drop white space and never merge across it, a
-    distinct word is encoded only once. That gives the same ids several times as fast.
-    """
-
-    def __init__(self, tokenizer_json: str, word_by_word: bool):
+    def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = word_by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-        if word_by_word and self._packed([_PROBE]) != [b"".join(self._packed(_PROBE.split()))]:
-            raise ValueError("This tokenizer encodes white space, so it can't work word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the bounds of each text's."""
-        if not self._word_by_word:
-            data, bounds = flat_bytes(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
-            return data.view(np.uint32), bounds // 4
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.cast(pa.binary()).dictionary_encode()
-        distinct = self._remembered(words.dictionary.to_numpy(False).tolist())
-        data, bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return data.view(np.uint32), bounds[split.offsets.to_numpy()] // 4
-
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._memo.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._packed([words[place].decode() for place in new])):
-            packed[place] = self._memo[words[place]] = ids
-            self._memo_bytes += _ENTRY_BYTES + len(words[place]) + len(ids)
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        return packed
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
+        return self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", each.ids).tobytes() for each in encoded]
+        ids = [each.ids for each in encoded]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times as fast, by encoding a recurring word only once.
+
+    For tokenizers that drop white space and never merge across it. A word takes the slot of an
+    earlier one with the same hash bits, and all are forgotten once ``max_ids`` ids are held.
+    """
+
+    def __init__(self, tokenizer_json: str, slots: int = MEMO_SLOTS, max_ids: int = MEMO_IDS):
+        super().__init__(tokenizer_json)
+        whole, by_word = (self._encode_each(texts)[0] for texts in ([_PROBE], _PROBE.split()))
+        if not np.array_equal(whole, by_word):
+            raise ValueError("This tokenizer encodes white space, so it can't work word by word")
+        self._separator, _ = self._encode_each([_SEPARATOR])
+        self._slots = np.zeros(slots, _SLOT)
+        # Each word's number of ids, followed by the ids.
+        self._pool, self._used, self._max_ids = np.empty(max_ids, np.uint32), 0, max_ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._used >= self._max_ids:
+            self._slots[:], self._used = 0, 0
+        words = spaced_words(texts)
+        keys, checks = words.hashes(), words.hashes(seed=1).astype(np.uint32)
+        numbers = (keys % np.uint64(len(self._slots))).view(np.int64)
+        slots = self._slots.take(numbers)
+
+        new = np.flatnonzero((slots["key"] != keys) | (slots["check"] != checks))
+        new = new[np.argsort(keys[new])]
+        opens = run_starts(keys[new], checks[new])
+        spans = zip(words.starts[new[opens]].tolist(), words.ends[new[opens]].tolist())
+        stored = self._store([words.data[start:end].decode() for start, end in spans])
+        fields = [keys[new], checks[new], stored[np.cumsum(opens) - 1]]
+        self._slots[numbers[new]] = slots[new] = np.rec.fromarrays(fields, dtype=_SLOT)
+
+        places = slots["place"].astype(np.int64)
+        counts = self._pool.take(places).astype(np.int64)
+        return self._pool.take(ranges(places + 1, counts)), bounds_of(counts)[words.bounds]
+
+    def _store(self, words: list[str]) -> np.ndarray:
+        """Encode words into the pool, and return their places there."""
+        ids, bounds = self._encode_words(words)
+        entries = np.insert(ids, bounds[:-1], np.diff(bounds))
+        start, self._used = self._used, self._used + len(entries)
+        if self._used > len(self._pool):
+            self._pool.resize(self._used, refcheck=False)
+        self._pool[start : self._used] = entries
+        return start + bounds[:-1] + np.arange(len(words))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``, in few calls wherever the separator's id marks only separators."""
+        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        if len(self._separator) == 1:
+            ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*group, ""]) for group in groups])
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return self._encode_each(words)
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str, word_by_word: bool) -> Encoder:
     """One encoder per process, so that its words carry over from task to task."""
-    return Encoder(tokenizer_json, word_by_word)
+    return WordEncoder(tokenizer_json) if word_by_word else Encoder(tokenizer_json)

@@ -26,7 +26,6 @@ from orderflow.operators.ordering import accumulate
 SHARD_TOKENS = 2**21
 _SHARD = "shard long, n_tokens long, doc_ids array<long>, doc_ends array<long>, planes binary"
 _INDEX = "shard long, n_tokens long, shard_start long"
-_ENCODED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ class TokenShards:
         """The ``token`` at each ``position`` of a range; only its shards are read."""
 
         def accessed(shard: Shard) -> Columns:
-            places = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.bounds[-1]))
+            places = np.arange(*(np.array([start, end]) - shard.start).clip(0, shard.tokens.length))
             return {"position": shard.start + places, "token": shard.tokens.access(places)}
 
         begins = F.col("shard_start")
@@ -121,7 +120,7 @@ def write_token_shards(
     """Encode every ``text``, append ``end_id``, and store the ids by ascending ``doc_id``.
 
     ``path`` must be new. A shard ends with the document that brings it to ``shard_tokens``.
-    ``word_by_word`` is the shortcut of ``Encoder``. The tokenizer file is read where the
+    ``word_by_word`` is the shortcut of ``WordEncoder``. The tokenizer file is read where the
     application starts and sent to the executors.
 
     Each row is a document, also a repeated one. A null text has only the end id. Rows without an
@@ -137,10 +136,10 @@ def write_token_shards(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = worker_encoder(tokenizer.value, word_by_word)
         for batch in batches:
-            for piece in slices(batch, _ENCODED_BYTES):
+            for piece in slices(batch):
                 ids, bounds = encoder.encode(piece["text"])
-                ended = list_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
-                yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ended})
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                yield pa.record_batch({"doc_id": piece["doc_id"], "ids": list_array(ids, bounds)})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << 32

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from orderflow.llm.encoding import Encoder
+from orderflow.llm.encoding import Encoder, WordEncoder
 from orderflow.llm.queries import TOKENIZER_FILE, tokenized_documents
 from orderflow.llm.token_shards import write_token_shards
 from orderflow.llm.wavelet import WaveletMatrix
@@ -39,20 +40,27 @@ def test_a_wavelet_matrix_answers_like_its_values(length, limit):
         assert matrix.count(value, start, end) == items[start:end].tolist().count(value)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_the_whole_text(name, by_word):
+@pytest.mark.parametrize(
+    ("name", "kind"),
+    [
+        (TOKENIZER_FILE, WordEncoder),
+        (TOKENIZER_FILE, partial(WordEncoder, slots=64, max_ids=5000)),
+        ("byte_bpe_50k.json", Encoder),
+    ],
+)
+def test_the_encoder_gives_the_ids_of_the_whole_text(name, kind):
     rng = random.Random(0)
-    pieces = [*" \t\n\x0b\x0c\r\x1c\x85 ́'sdΣİé1.😀\x00", "<|endoftext|>", "it", "'re"]
+    pieces = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0\u0301'sdΣİé1.😀\x00", "<|endoftext|>", "it", "'re"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3000)]
-    encoder = Encoder(tokenizer_path(name).read_text("utf-8"), by_word)
-    for _ in range(2):
-        ids, bounds = encoder.encode(pa.array(["sliced off", *texts])[1:])
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plainly_encoded(texts, name)
+    encoder = kind(tokenizer_path(name).read_text("utf-8"))
+    for some in (texts[:100], texts, [""], ["a \x01 separator\x01 inside"], texts):
+        ids, bounds = encoder.encode(pa.array(["sliced off", *some])[1:])
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plainly_encoded(some, name)
 
 
 def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word():
     with pytest.raises(ValueError, match="white space"):
-        Encoder(tokenizer_path("byte_bpe_50k.json").read_text("utf-8"), word_by_word=True)
+        WordEncoder(tokenizer_path("byte_bpe_50k.json").read_text("utf-8"))
 
 
 @pytest.mark.usefixtures("cluster_like")
@@ -60,13 +68,18 @@ def test_shards_hold_the_documents_in_order_of_their_ids(spark, tmp_path):
     texts = ODD_TEXTS + [" ".join(made_up_words(n, n)) + " the" for n in range(60)]
     rows = [*enumerate(texts, -3), (99, "twice"), (99, "twice"), (None, "the last")]
     docs = table(spark, random.Random(0).sample(rows, len(rows)))
-    shards = write_token_shards(docs, str(tmp_path), str(tokenizer_path()), 2, True, shard_tokens=900)
+    shards = write_token_shards(
+        docs, str(tmp_path), str(tokenizer_path()), 2, True, shard_tokens=900
+    )
 
     encoded = [ids + [2] for ids in plainly_encoded(text for _, text in rows)]
-    stream = [(token, row[0], at) for row, ids in zip(rows, encoded) for at, token in enumerate(ids)]
+    stream = [
+        (token, row[0], at) for row, ids in zip(rows, encoded) for at, token in enumerate(ids)
+    ]
     starts = [position for position, (_, _, at) in enumerate(stream) if at == 0]
     assert values(shards.documents(), "start", "doc_id", "ids") == [
-        (start, row[0], np.array(ids, "<u4").tobytes()) for start, row, ids in zip(starts, rows, encoded)
+        (start, row[0], np.array(ids, "<u4").tobytes())
+        for start, row, ids in zip(starts, rows, encoded)
     ]
     assert len(list(tmp_path.glob("shards/*.zstd.parquet"))) == shards.index.count() > 5
 
