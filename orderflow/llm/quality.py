@@ -6,8 +6,9 @@ Jensen-Shannon distance, which runs from 0 for equal ones to 1 for disjoint ones
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,20 +17,20 @@ from orderflow.functions.arrays import computed_once, let
 from orderflow.llm.corpus import on_all_cores, whole_text
 from orderflow.llm.words import WORD_PATTERN
 
-# Small letters, spaces, capitals, letters without case, digits and the punctuation of prose.
-# All remaining characters form a last class.
+# The classes of characters after the space: small letters, capitals, letters without case, digits,
+# and the punctuation and line breaks of prose. All remaining characters form a last class.
 CHARACTER_CLASSES = (
     r"\p{Ll}",
-    r"\s\p{Z}",
     r"\p{Lu}\p{Lt}",
     r"\p{L}\p{M}",
     r"\p{N}",
-    r".,;:?'\x22()\p{Pd}\p{Pi}\p{Pf}、。，",
+    r".,;:?'\x22()\p{Pd}\p{Pi}\p{Pf}、。，\s\p{Z}",
 )
 SYMBOLS = "[#*$%&|<>]"
+# The words in a window that counts as repeated; a power of two.
 REPEAT_WINDOW = 8
 
-_CLASSES = range(len(CHARACTER_CLASSES) + 1)
+_CLASSES = range(len(CHARACTER_CLASSES) + 2)
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ def fit_references(
     """The histograms of each ``lang``, counted over every ``text``; a null language is one too.
 
     A character class has its median share of a text, which the junk in a corpus hardly moves.
-    Only the ``max_languages`` largest get a reference, which bounds the result. Equally frequent
-    words go by code point. Languages without a word have none.
+    Common words consist of letters alone, and equally frequent ones go by code point. Only the
+    ``max_languages`` largest languages with such a word get a reference, which bounds the result.
     """
     texts = on_all_cores(docs.select(F.col("lang").cast("string"), whole_text()))
     classes = texts.select("lang", computed_once(_class_counts(F.col("text"))).alias("counts"))
@@ -69,14 +70,16 @@ def fit_references(
     steps = (F.floor(F.try_divide(F.col("counts")[i], _sum("counts")) * 10_000) for i in _CLASSES)
     counts = classes.groupBy("lang").agg(F.array(*(F.median(each) + 0.5 for each in steps)))
     # A null word stands for all words of a text, so it comes first and gives the language's total.
-    words = texts.select("lang", computed_once(_terms(F.col("text"))).alias("terms")).select(
-        "lang", F.size("terms").alias("size"), F.explode(F.array_append("terms", None)).alias("word")
+    split = texts.select("lang", computed_once(_words(F.col("text"))).alias("words"))
+    words = split.withColumn("size", F.size("words")).select(
+        "lang", "size", F.explode(F.array_append("words", None)).alias("word")
     )
     uses = F.sum(F.when(F.col("word").isNull(), F.col("size")).otherwise(1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     leading = (
         words.groupBy("lang", "word")
-        .agg(uses.alias("uses"))
+        .agg(F.when(F.coalesce(F.col("word").rlike(r"^\p{L}+$"), F.lit(True)), uses).alias("uses"))
+        .dropna(subset="uses")
         .withColumn("rank", rank)
         .filter(F.col("rank") <= common_words + 1)
         .groupBy(F.col("lang").alias("language"))
@@ -104,7 +107,7 @@ def judge_quality(
     ``base_failed`` marks texts with too few words, or too many in eight-word runs that occur twice.
     Any other is kept if it is close to the reference of its language or, failing that, of another
     one, so a missing or wrong language costs no text. ``reference`` names the one that counted.
-    A histogram under its length guard isn't judged, and shorter texts are allowed the extra word
+    A histogram under its length guard isn't judged, and shorter texts are allowed the extra
     distance that chance gives them. Without references only the base rules apply.
 
     A null text is empty and fails the base rules. Rows are judged one by one, whatever their id,
@@ -113,9 +116,8 @@ def judge_quality(
     text, words = F.col("text"), F.col("words")
     texts = on_all_cores(docs.select("doc_id", F.col("lang").cast("string"), whole_text()))
     split = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
+        _words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
-        _terms(text).alias("terms"),
         _class_counts(text).alias("classes"),
     )
     counts = {
@@ -130,7 +132,10 @@ def judge_quality(
         _best_fit(references, rules).alias("fit"),
     )
     # Generated columns keep a later filter from copying these expressions into its condition.
-    measured = texts.select("*", F.inline(F.array(split))).select("doc_id", F.inline(F.array(figures)))
+    common = sorted({word for reference in references for word in reference.common_words})
+    hits = computed_once(F.filter(words, lambda word: word.isin(common)))
+    parts = texts.select("*", F.inline(F.array(split))).withColumn("hits", hits)
+    measured = parts.select("doc_id", F.inline(F.array(figures)))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     return measured.select(
@@ -166,72 +171,94 @@ def _shares(counts: Sequence[float]) -> list[float]:
     return [count / sum(counts) for count in counts]
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+def _words(text: Column) -> Column:
+    """The matches of ``WORD_PATTERN``. Splitting at one character needs no regular expression."""
+    for blank in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.filter(F.split(text, " "), lambda word: F.octet_length(word) > 0)
 
 
-def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Strip one class after the other, so that only the first search reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])
-        ),
-    )
+def _class_counts(text: Column) -> Column:
+    """Strip one class after the other, so that only the first two steps read most of the text."""
 
+    def counts_from(text: Column, stripped: Column, later: Sequence[str]) -> Column:
+        def with_rest(rest: Column) -> Column:
+            others = F.array(F.length(rest))
+            if later:
+                others = counts_from(rest, F.regexp_replace(rest, f"[{later[0]}]+", ""), later[1:])
+            return F.array_prepend(others, F.length(text) - F.length(rest))
 
-def _word_counts(terms: Column, common_words: Column) -> Column:
-    """How often each common word occurs, followed by the count of all other words."""
+        return let(stripped, with_rest)
 
-    def counted(hits: Column) -> Column:
-        each = F.transform(
-            common_words,
-            lambda _, i: F.size(hits) - F.size(F.array_remove(hits, (i + 1).cast("long"))),
-        )
-        return F.array_append(each, F.size(terms) - F.size(hits))
+    return counts_from(text, F.replace(text, F.lit(" ")), CHARACTER_CLASSES)
+
+
+def _word_counts(hits: Column, total: Column, common_words: Column) -> Column:
+    """How often each common word is among ``hits``, followed by the rest of ``total`` words."""
+
+    def counted(ranks: Column) -> Column:
+        def uses(rank: Column) -> Column:
+            return F.size(ranks) - F.size(F.array_remove(ranks, rank.cast("long")))
+
+        each = F.transform(common_words, lambda _, i: uses(i + 1))
+        return F.array_append(each, total - F.size(ranks) + uses(F.lit(0)))
 
-    ranks = F.transform(terms, lambda term: F.array_position(common_words, term))
-    return let(F.array_remove(ranks, F.lit(0).cast("long")), counted)
+    return let(F.transform(hits, lambda word: F.array_position(common_words, word)), counted)
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words within windows that occur twice. Hashes only spare texts without any the sort."""
+    """The words within windows that occur twice. Hashes only spare most windows the comparison."""
     count = F.size(words) - REPEAT_WINDOW + 1
 
-    def windows(made) -> Column:
-        places = F.sequence(F.lit(1), count)
-        return F.transform(places, lambda at: made(F.slice(words, at, REPEAT_WINDOW), at))
+    def doubled(hashes: Column, width: int) -> Column:
+        pairs = F.size(hashes) - width
+        ahead = F.slice(hashes, width + 1, pairs)
+        return F.transform(ahead, lambda later, i: F.shiftleft(later, width).bitwiseXOR(hashes[i]))
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    def with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def twinned(ordered: Column) -> Column:
+            def has_twin(item: Column, i: Column) -> Column:
+                before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
+                return (key(item) == before) | (key(item) == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+            return F.filter(ordered, has_twin)
 
-    def covered(places: Column) -> Column:
-        fresh = F.transform(
-            places, lambda at, i: F.least(at - F.get(places, i - 1), F.lit(REPEAT_WINDOW))
-        )
-        return _sum(fresh)
+        return let(F.sort_array(items), twinned)
+
+    def spelled(at: Column) -> Column:
+        run = F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(run.alias("run"), at.alias("at"))
+
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda at, i: at - F.get(starts, i - 1))
+        return _sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    all_differ = F.size(F.array_distinct(windows(lambda run, _: F.xxhash64(run)))) == count
-    spelled = windows(lambda run, at: F.struct(F.concat_ws(" ", run).alias("words"), at.alias("at")))
-    exact = let(let(F.sort_array(spelled), repeated_places), covered)
-    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exact)
+    def repeated(hashes: Column) -> Column:
+        # Half of a hash and the window's start share one number, which sorts fast.
+        placed = F.transform(hashes, lambda run, at: run.bitwiseAND(-(2**31)) + at)
+        suspects = with_twins(placed, lambda item: F.shiftright(item, 31))
+        starts = F.transform(suspects, lambda item: item.bitwiseAND(2**31 - 1))
+        twins = with_twins(F.transform(starts, spelled), lambda item: item["run"])
+        all_differ = F.size(F.array_distinct(hashes)) == count
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(twins["at"]), covered))
+
+    windows = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(REPEAT_WINDOW.bit_length() - 1):
+        windows = let(windows, partial(doubled, width=2**step))
+    return F.when(count < 2, 0).otherwise(let(windows, repeated))
 
 
 def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
     """The distances to the reference that counts, and their ``strain``: 1 at the limit."""
-    length = F.size("terms")
+    length = F.size("words")
+
+    def allowed(distance: float, bins: Column | int) -> Column:
+        """The limit, widened by the mean divergence of so few words from their own distribution."""
+        return F.sqrt(distance**2 + bins / (8 * math.log(2) * F.greatest(length, F.lit(1))))
 
     def strained(fit: Column) -> Column:
-        # The divergence that a sample of this size has on average from its own distribution.
-        chance = fit["bins"] / (8 * math.log(2) * F.greatest(length, F.lit(1)))
-        by_words = fit["word_distance"] / F.sqrt(rules.max_word_distance**2 + chance)
-        by_classes = fit["class_distance"] / rules.max_class_distance
+        by_words = fit["word_distance"] / allowed(rules.max_word_distance, fit["bins"])
+        by_classes = fit["class_distance"] / allowed(rules.max_class_distance, len(_CLASSES) - 1)
         strain = F.greatest(
             F.when(length >= rules.word_guard_words, by_words),
             F.when(_sum(F.col("classes")) >= rules.class_guard_chars, by_classes),
@@ -241,7 +268,7 @@ def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
         return F.struct(strain.alias("strain"), *(fit[name].alias(name) for name in names))
 
     def compared(known: Column) -> Column:
-        word_counts = _word_counts(F.col("terms"), known["common_words"])
+        word_counts = _word_counts(F.col("hits"), length, known["common_words"])
         return F.struct(
             known["lang"].alias("reference"),
             F.size(known["common_words"]).alias("bins"),
