@@ -83,9 +83,8 @@ def near_duplicate_groups(
 def _with_originals(texts: DataFrame) -> DataFrame:
     """Add ``original``, the least id with the same text, where the text is repeated."""
     hashed = texts.withColumn("digest", F.sha2("text", 256))
-    counted = hashed.groupBy("digest").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("n")
-    )
+    first = F.min("doc_id").alias("original")
+    counted = hashed.groupBy("digest").agg(first, F.count("*").alias("n"))
     originals = materialize(counted.filter(F.col("n") > 1).drop("n"))
     return lookup(hashed, originals, ["digest"], "left").drop("digest")
 
@@ -153,7 +152,7 @@ def _contested_postings(sets: DataFrame) -> DataFrame:
         F.min("n_shingles").alias("least_size"),
         F.max("max_partner").alias("most_size"),
     )
-    joined = lookup(postings, materialize(buckets.filter(F.col("sets") > 1)), ["signature"])
+    joined = salted_lookup(postings, buckets.filter(F.col("sets") > 1), ["signature"])
     fits = F.expr("n_shingles <= most_size AND max_partner >= least_size")
     return materialize(joined.filter(fits).drop("least_size", "most_size"))
 
@@ -214,9 +213,9 @@ def _links_between_tiles(
         "a", "b", F.inline(F.array_distinct(F.array("a", "b")))
     )
     slot = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
-    tiled = members.join(tiles, "group").withColumn("slot", slot).join(needs, ["group", "slot"])
+    tiled = salted_lookup(members, tiles, ["group"]).withColumn("slot", slot)
     own = F.struct("group", "slot")
-    sided = tiled.select(
+    sided = tiled.join(needs, ["group", "slot"]).select(
         F.struct("a", "b").cast("string").alias("task"),
         (own == F.col("a")).alias("left"),
         (own == F.col("b")).alias("right"),
