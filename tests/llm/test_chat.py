@@ -98,5 +98,15 @@ def test_odd_rows_read_back_in_a_defined_order(spark):
     ]
 
 
+def test_a_conversation_of_many_segments_reads_back_beside_a_short_one(spark):
+    talks = {None: [f"{n} <s>" * 30 for n in range(900)], 1: ["short"]}
+    rows = [(conv, n, "assistant", text) for conv in talks for n, text in enumerate(talks[conv])]
+    digests = values(conversation_digests(table(spark, rows, TURNS)))
+    for found, (conv, texts) in zip(digests, talks.items(), strict=True):
+        turns, targets = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+        turns_hash, loss_hash = (hashlib.sha256(t.encode()).hexdigest() for t in (turns, targets))
+        assert found[:5] == (conv, len(texts), turns_hash, len(targets), loss_hash)
+
+
 def test_no_turns_give_no_windows(spark):
     assert conversation_digests(table(spark, [], TURNS)).collect() == []
