@@ -28,8 +28,7 @@ ROW_BYTES = 2**10
 
 Columns = Mapping[str, Any]
 
-# The largest rank limit that Spark applies ahead of a shuffle.
-_LANE_ROWS = 1000
+_LANE_ROWS = 32
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -134,13 +133,12 @@ def training_sample(
     labelled = hashed if labels is None else hashed.join(labels, "doc_id")
     tickets = labelled.select("label", "draw", "bytes").dropna().distinct()
 
-    # Spark applies a small rank limit before the shuffle. So a label is first cut down in lanes,
-    # each with room for twice its share, and no task ever gathers all rows of one label.
+    # A label is ranked in many lanes, each with room for twice its share, and Spark applies so
+    # small a rank limit before the shuffle. No task thus ever gathers the rows of one label.
     lane = F.pmod("draw", F.lit(2 * max_rows // _LANE_ROWS + 1))
-    for group, limit in ((["label", lane], _LANE_ROWS), (["label"], max_rows)):
-        turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        tickets = tickets.withColumn("turn", turn).filter(F.col("turn") <= limit)
-    drawn = tickets.orderBy("turn", "draw", "label").limit(max_rows).toArrow()
+    turn = F.row_number().over(Window.partitionBy("label", lane).orderBy("draw"))
+    leading = tickets.withColumn("turn", turn).filter(F.col("turn") <= _LANE_ROWS)
+    drawn = leading.orderBy("turn", "draw", "label").limit(max_rows).toArrow()
     fitting = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes)
 
     chosen = F.broadcast(rows.sparkSession.createDataFrame(fitting.select(["draw", "label"])))
