@@ -70,7 +70,8 @@ def format_conversations(
     Gives ``conv_id``; ``segment`` and ``part``, which order its windows; ``n_repeated``, the
     leading turns that are context; ``n_tokens``; ``over_budget``; ``text``; and ``loss_spans`` of
     ``start`` (from 0) and ``length`` in code points. A window also ends after each segment of
-    ``segment_windows`` budgets, so that a conversation of any length spreads over many tasks.
+    ``segment_windows`` budgets, so that a conversation of any length spreads over many tasks;
+    ``is_long`` marks the conversations that exceed one.
 
     A null text or role is empty. Turns without a number come last, equal numbers go by role and
     text, and a repeated row is a further turn. Rows without ``conv_id`` form one conversation.
@@ -108,11 +109,15 @@ def loss_text(text: Column, loss_spans: Column) -> Column:
 
 
 def _in_segments(turns: DataFrame, segment_tokens: int, history_tokens: int) -> DataFrame:
-    """Add ``segment`` and ``origin``, and copy turns to the later segments that need them."""
+    """Add ``segment``, ``origin`` and ``is_long``; copy turns to later segments that need them."""
     totals = turns.groupBy("conv_id").agg(F.sum("tokens").alias("total"))
     key = F.struct("conv_id").alias("key")
     long_ones = materialize(totals.filter(F.col("total") > segment_tokens).select(key, "total"))
-    in_one_segment = {"segment": F.lit(0).cast("long"), "origin": F.lit(_OWN)}
+    in_one_segment = {
+        "segment": F.lit(0).cast("long"),
+        "origin": F.lit(_OWN),
+        "is_long": F.lit(False),
+    }
     if long_ones.isEmpty():
         return turns.withColumns(in_one_segment)
 
@@ -125,7 +130,7 @@ def _in_segments(turns: DataFrame, segment_tokens: int, history_tokens: int) ->
     reach = F.sequence(F.floor(start / segment_tokens), F.floor(needed_until / segment_tokens))
     carried = F.when(is_system, _CARRIED_SYSTEM).otherwise(_CARRIED_HISTORY)
     spread = summed.select("*", F.posexplode(reach).alias("copy", "segment")).select(
-        *turns.columns, "segment", F.when(F.col("copy") == 0, _OWN).otherwise(carried)
+        *turns.columns, "segment", F.when(F.col("copy") == 0, _OWN).otherwise(carried), is_long
     )
     return marked.filter(~is_long).drop("total").withColumns(in_one_segment).union(spread)
 
@@ -144,7 +149,7 @@ def _gathered(turns: DataFrame) -> DataFrame:
     return (
         turns.withColumn("end", F.sum("tokens").over(so_far))
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.max("is_long").alias("is_long"))
     )
 
 
@@ -181,6 +186,7 @@ def _windows(segments: DataFrame, max_tokens: int, history_tokens: int) -> DataF
         "conv_id",
         "segment",
         "part",
+        "is_long",
         F.size(context).alias("n_repeated"),
         F.concat(context, new).alias("turns"),
     )

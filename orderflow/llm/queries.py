@@ -33,29 +33,36 @@ def stated_sql(name: str) -> str:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read each back from its windows and digest turns and targets.
 
-    A digest needs its whole input in one place, so unlike the formatting this check holds one
-    conversation in a task.
+    A conversation of one segment is digested where it lies. A digest needs its whole input in one
+    place, so unlike the formatting this check gathers the segments of a longer one in a task.
     """
     text = F.col("text")
     new_turns = F.filter(chat.parse_turns(text), lambda _, place: place >= F.col("n_repeated"))
     lines = F.transform(new_turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     masked = chat.loss_text(text, F.col("loss_spans"))
-    read_back = F.struct("segment", "part", lines.alias("turns"), masked.alias("targets"))
-    conversations = chat.format_conversations(turns).groupBy("conv_id")
-    whole = conversations.agg(
+    read_back = F.struct("part", lines.alias("turns"), masked.alias("targets"))
+    segments = chat.format_conversations(turns).groupBy("conv_id", "segment", "is_long")
+    gathered = segments.agg(
         F.sort_array(F.collect_list(read_back)).alias("windows"),
         F.sum(F.length(text)).alias("formatted_chars"),
     )
+
+    def digest(piece: Column) -> Column:
+        is_long = F.col("is_long")
+        sent = F.when(is_long, piece).otherwise(F.sha2(piece, 256)).alias("sent")
+        received = F.concat_ws("", F.sort_array(F.collect_list(F.struct("segment", sent)))["sent"])
+        return F.when(is_long, F.sha2(received, 256)).otherwise(received)
+
     said, targets = F.flatten("windows.turns"), F.concat_ws("", "windows.targets")
-    return whole.select(
-        "conv_id",
-        F.size(said).cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", said), 256).alias("turns_sha256"),
-        F.length(targets).cast("long").alias("loss_chars"),
-        F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").cast("long").alias("n_windows"),
+    conversations = gathered.groupBy("conv_id", "is_long").agg(
+        F.sum(F.size(said)).alias("n_turns"),
+        digest(F.concat_ws("", said)).alias("turns_sha256"),
+        F.sum(F.length(targets)).alias("loss_chars"),
+        digest(targets).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum(F.size("windows")).alias("n_windows"),
     )
+    return conversations.drop("is_long")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
