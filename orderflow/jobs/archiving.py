@@ -211,11 +211,7 @@ def stage_summary(
 
 def purge_flagged(live: Table) -> int:
     """Delete the rows flagged as archived and return their number. The ingest may keep running."""
-    part = live.part_with(is_flagged(), live.version())
-    rows = live.read(part)
-    deleted = rows.filter(is_flagged()).count()
-    if deleted:
-        live.replace(rows.filter(~is_flagged()), of=part)
+    deleted = live.delete(is_flagged())
     log.info("Purged %d archived orders from %s", deleted, live.path)
     return deleted
 

@@ -26,6 +26,7 @@ def compact_archive(archive: Archive, dates: Collection[date | None] | None = No
     The new files take over only after each date's documents have been checked. Returns
     ``order_date``, ``rows`` and ``documents`` as found before the rewrite.
     """
+    archive.finish_rewrites()
     census = materialize(_census(archive.read(dates)))
     days = {day.order_date: day for day in census.collect()}
     without_repeats = {day.order_date for day in days.values() if day.rows == day.documents}

@@ -1,36 +1,42 @@
-"""The archive: whole documents in a Parquet folder partitioned by ``order_date``."""
+"""The archive: whole documents in an ordinary Parquet folder partitioned by ``order_date``."""
 
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from orderflow.schemas import STORED_ORDER, TEXT, record
+from orderflow.schemas import STORED_ORDER
 from orderflow.sources.folder import Folder, appending
+from orderflow.sources.swaps import FileSwap
 from orderflow.sources.table import empty_frame
-from orderflow.sources.versions import ConcurrentRewriteError, Version, Versions
+from orderflow.sources.versions import ConcurrentRewriteError
 
-FIRST_GENERATION = "generation=first"
+DATE_PREFIX = "order_date="
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Archive:
-    """Documents under ``generation=*/order_date=*``, written by one job at a time.
+    """Documents under ``order_date=*``, which any Parquet reader can open as they are.
 
-    Appends go to the newest generation, an ordinary partitioned Parquet folder. Rewriting some
-    dates starts a new generation with those dates and leaves the other dates where they are.
+    One job at a time may write. Rewrites are prepared next to the archive, in ``PATH_rewrites``,
+    which also keeps the files that they replace. A scan of those dates that is under way at that
+    moment fails and has to be repeated.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = STORED_ORDER):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self._folder = Folder(spark, self.path)
-        self._versions = Versions(spark, self.path)
+        self._rewrites = Folder(spark, f"{self.path}_rewrites")
 
     def append(self, documents: DataFrame) -> None:
         """Add files with these documents to their dates; earlier files stay untouched."""
-        self._write(documents, _newest_generation(self._versions.latest()))
+        self.finish_rewrites()
+        self._write(documents, self.path)
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some dates without so much as listing the others' files.
@@ -38,7 +44,7 @@ class Archive:
         ``None`` among the dates stands for undated orders. The schema is declared, so columns
         that older files lack read as null whichever file comes first.
         """
-        return self._read(self._date_folders(self._versions.latest(), dates))
+        return self._read(self._folder, self._current(dates))
 
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows dated from ``first`` to ``last`` inclusive."""
@@ -50,66 +56,70 @@ class Archive:
         change: Callable[[DataFrame], DataFrame],
         verify: Callable[[DataFrame], None],
     ) -> None:
-        """Replace the rows of some dates by ``change(rows)`` in one step.
+        """Replace the rows of some dates by ``change(rows)``, leaving other dates' files alone.
 
         ``verify`` sees the written rows first and may raise, which leaves the archive as it was.
+        After a stop, ``read`` shows all of the change or none. Outside readers may see old and new
+        rows side by side until the next write, but never miss a document.
         """
-        version = self._versions.latest()
-        old = self._date_folders(version, dates)
-        rows = self._read(old)
-        generation = f"generation={uuid.uuid4().hex}"
-        self._write(change(rows), generation)
-        verify(self._read([generation]))
-        if set(self.read(dates).inputFiles()) != set(rows.inputFiles()):
+        self.finish_rewrites()
+        rows = self.read(dates)
+        old_files = _files_of(rows)
+        swap = self._swap(uuid.uuid4().hex)
+        self._write(change(rows), swap.staging.path)
+        verify(self._read(swap.staging, swap.staging.names()))
+        if _files_of(self.read(dates)) != old_files:
             raise ConcurrentRewriteError(f"{self.path} changed during this job")
-        kept = sorted(set(self._date_folders(version)).difference(old))
-        self._versions.switch(add=[*kept, generation], drop=version.folders)
+        swap.decide(old_files)
+        swap.finish()
+
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped while its files were being exchanged."""
+        for swap in self._pending():
+            swap.finish()
 
     def obsolete(self, age: timedelta = timedelta(0)) -> list[str]:
-        """Paths that no state of the archive has used, and no job has written to, for ``age``."""
-        recent, superseded = self._versions.split_at(age)
-        used = {name for version in recent for name in self._date_folders(version)}
-        generations = [name for name in self._folder.names() if name.startswith("generation=")]
-        settled = [
-            f"{generation}/{day}"
-            for generation in generations
-            for day in self._folder.names_older_than(age, generation)
-        ]
-        return [f"{self.path}/{name}" for name in settled if name not in used] + superseded
+        """The folders of rewrites that were finished or given up at least ``age`` ago."""
+        settled = self._rewrites.names_older_than(age)
+        return [f"{self._rewrites.path}/{n}" for n in settled if not self._swap(n).is_pending()]
 
     def data_paths(self) -> list[str]:
-        """The current date folders. Any tool can read them, also before a clean-up."""
-        return [f"{self.path}/{name}" for name in self._date_folders(self._versions.latest())]
-
-    def _dates_in(self, generation: str) -> list[str]:
-        return [f"{generation}/{name}" for name in self._folder.names(generation)]
-
-    def _date_folders(
-        self, version: Version, dates: Collection[date | None] | None = None
-    ) -> list[str]:
-        folders = version.folders[:-1] + self._dates_in(_newest_generation(version))
-        if dates is None:
-            return folders
-        wanted = {f"order_date={day or UNDATED}" for day in dates}
-        return [name for name in folders if name.split("/")[-1] in wanted]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, STORED_ORDER)
-        return self._scan(folders).select(STORED_ORDER.names)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(record(STORED_ORDER, generation=TEXT))
-        paths = [f"{self.path}/{name}" for name in folders]
-        return reader.option("basePath", self.path).parquet(*paths)
-
-    def _write(self, documents: DataFrame, generation: str) -> None:
+        """The date folders or, during a rewrite, those of their files that count."""
+        return [f"{self.path}/{name}" for name in self._current()]
+
+    def _swap(self, name: str) -> FileSwap:
+        return FileSwap(self.spark, self._folder, f"{self._rewrites.path}/{name}")
+
+    def _pending(self) -> list[FileSwap]:
+        return [swap for swap in map(self._swap, self._rewrites.names()) if swap.is_pending()]
+
+    def _current(self, dates: Collection[date | None] | None = None) -> list[str]:
+        folders = [name for name in self._folder.names() if "=" in name]
+        if not all(name.startswith(DATE_PREFIX) for name in folders):
+            raise ValueError(
+                f"{self.path} isn't partitioned by order_date alone. "
+                "Adopt it into a new store as a snapshot, and compact it there."
+            )
+        if dates is not None:
+            wanted = {f"{DATE_PREFIX}{day or UNDATED}" for day in dates}
+            folders = [name for name in folders if name in wanted]
+        if surplus := {name for swap in self._pending() for name in swap.surplus()}:
+            return [name for name in self._folder.names_within(folders) if name not in surplus]
+        return folders
+
+    def _read(self, root: Folder, names: list[str]) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", root.path)
+        return reader.parquet(*[f"{root.path}/{name}" for name in names]).select(self.schema.names)
+
+    def _write(self, documents: DataFrame, path: str) -> None:
         # Rebalancing gives an ordinary day one file and splits a sale day over many tasks.
-        given = [name for name in STORED_ORDER.names if name in documents.columns]
+        given = [name for name in self.schema.names if name in documents.columns]
         by_date = documents.select(given).hint("rebalance", "order_date")
-        appending(by_date).partitionBy("order_date").parquet(f"{self.path}/{generation}")
+        appending(by_date).partitionBy("order_date").parquet(path)
 
 
-def _newest_generation(version: Version) -> str:
-    """A version lists the date folders kept from older generations, then the newest generation."""
-    return version.folders[-1] if version.folders else FIRST_GENERATION
+def _files_of(rows: DataFrame) -> list[str]:
+    """The files that a scan reads, each with its date folder."""
+    return sorted(unquote("/".join(uri.split("/")[-2:])) for uri in rows.inputFiles())

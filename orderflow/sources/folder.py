@@ -4,6 +4,7 @@ import secrets
 import threading
 import time
 import uuid
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,15 +45,18 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def names_older_than(self, age: timedelta, subfolder: str = "") -> list[str]:
+    def names_within(self, subfolders: Iterable[str]) -> list[str]:
+        """The ``names`` in several subfolders, each as ``subfolder/name``."""
+        return [f"{folder}/{name}" for folder in subfolders for name in self.names(folder)]
+
+    def names_older_than(self, age: timedelta) -> list[str]:
         """The ``names`` that were last changed at least this long ago."""
         limit_ms = (time.time() - age.total_seconds()) * 1000
 
         def changed_ms(name: str) -> int:
-            entry = self._entry(f"{subfolder}/{name}")
-            return self._files.getFileStatus(entry).getModificationTime()
+            return self._files.getFileStatus(self._entry(name)).getModificationTime()
 
-        return [name for name in self.names(subfolder) if changed_ms(name) <= limit_ms]
+        return [name for name in self.names() if changed_ms(name) <= limit_ms]
 
     def matching(self, pattern: str) -> list[str]:
         """The whole paths that match a glob pattern."""
@@ -94,9 +98,21 @@ class Folder:
             raise OSError(f"Cannot create {self.path}/{name}")
         return created
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder that the caller has made in this run."""
-        self._files.delete(self._entry(name), True)
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file to the same place in another folder, where it must not exist yet."""
+        destination = target._entry(name)
+        self._files.mkdirs(destination.getParent())
+        if target.has(name) or not self._files.rename(self._entry(name), destination):
+            raise OSError(f"Cannot move {name} from {self.path} to {target.path}")
+
+    def remove(self, name: str) -> int:
+        """Remove a file or subfolder that the caller has made in this run, and give its bytes."""
+        if not self.has(name):
+            return 0
+        size = self._files.getContentSummary(self._entry(name)).getLength()
+        if not self._files.delete(self._entry(name), True):
+            raise OSError(f"Cannot remove {self.path}/{name}")
+        return size
 
     def make_temporary(self) -> str:
         """Make a uniquely named subfolder, which goes again when the application exits."""

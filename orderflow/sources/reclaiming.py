@@ -1,10 +1,11 @@
-"""Giving back the space of folders that a long-running job has written and replaced again."""
+"""Giving back the space of folders that a long-running job has written and no longer needs."""
 
 import threading
 import time
 import uuid
 from collections import deque
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -13,33 +14,61 @@ from orderflow.sources.folder import Folder
 RECLAIM_SETTING = "spark.orderflow.reclaimAfterSeconds"
 
 
+@dataclass(frozen=True)
+class Reclaimed:
+    """What a clean-up has freed, and the obsolete paths that weren't its own to remove."""
+
+    freed_bytes: int
+    left: list[str]
+
+
 class OwnFolders:
     """The subfolders of a table that one object has made in this run. It removes no others.
 
-    Nothing is removed unless ``RECLAIM_SETTING`` is set, to longer than any reader of the table
-    takes. Whatever is left when the job ends is listed as obsolete.
+    Nothing is removed unasked unless ``RECLAIM_SETTING`` is set, to longer than any reader of the
+    table takes. Whatever is left when the job ends is listed as obsolete.
     """
 
     def __init__(self, spark: SparkSession, table_path: str):
         self._spark, self._table_path = spark, table_path
-        self._in_use: set[str] = set()
+        self._staged: set[str] = set()
+        self._published: set[str] = set()
         self._retired: deque[tuple[float, str]] = deque()
-        self._turn = threading.Lock()
+        self._turn = threading.RLock()
 
     def new_name(self) -> str:
         """The name for a new folder."""
         name = uuid.uuid4().hex
-        self._in_use.add(name)
+        self._staged.add(name)
         return name
 
+    def publish(self, name: str) -> None:
+        """Note that a folder has joined the table, so its write is finished."""
+        with self._turn:
+            if name in self._staged:
+                self._staged.remove(name)
+                self._published.add(name)
+
+    def published(self) -> set[str]:
+        """The own folders that are or have been part of the table."""
+        with self._turn:
+            return set(self._published)
+
     def retire(self, names: Iterable[str]) -> None:
         """Note that folders have left the table, and remove own ones that left long enough ago."""
         seconds = self._spark.conf.get(RECLAIM_SETTING, None)
+        if seconds is None:
+            return
         with self._turn:
-            own = self._in_use.intersection(names)
-            self._in_use -= own
-            if seconds is None:
-                return
-            self._retired.extend((time.monotonic(), name) for name in own)
+            self._retired.extend((time.monotonic(), name) for name in names)
             while self._retired and time.monotonic() - self._retired[0][0] >= float(seconds):
-                Folder(self._spark, self._table_path).remove(self._retired.popleft()[1])
+                self.remove(self._retired.popleft()[1])
+
+    def remove(self, name: str) -> int:
+        """Remove a folder that has left the table, if it is an own one. Returns the bytes freed."""
+        with self._turn:
+            if name not in self._published:
+                return 0
+            freed = Folder(self._spark, self._table_path).remove(name)
+            self._published.remove(name)
+            return freed

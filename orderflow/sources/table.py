@@ -9,11 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from orderflow.schemas import BOOLEAN, LONG, TEXT, record
 from orderflow.sources.folder import Folder
-from orderflow.sources.reclaiming import OwnFolders
+from orderflow.sources.reclaiming import OwnFolders, Reclaimed
 from orderflow.sources.versions import ConcurrentRewriteError, Mark, Version, Versions
 
 # Streams let this many small writes gather in a table before they combine them.
@@ -83,7 +83,7 @@ class Table:
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, unless the write named by ``mark`` has already happened."""
         if not self.version().includes(mark):
-            self._versions.switch(add=[self.stage(rows)], drop=[], mark=mark)
+            self.switch_to(self.stage(rows), Version(), mark)
 
     def attach(self, paths: Sequence[str]) -> None:
         """Add the rows of Parquet files or folders that lie elsewhere, without copying them.
@@ -99,20 +99,25 @@ class Table:
         if not version.includes(mark):
             self.switch_to(self.stage(rows), version, mark)
 
+    def delete(self, condition: Column) -> int:
+        """Delete the rows that meet ``condition`` and count them. Appends may go on meanwhile."""
+        part = self.part_with(condition, self.version())
+        rows = self.read(part)
+        deleted = rows.filter(condition).count()
+        if deleted:
+            self.replace(rows.filter(~condition.eqNullSafe(True)), of=part)
+        return deleted
+
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that readers don't see yet, and return its name."""
         name = self._own.new_name()
-        found = {column.name: column.dataType for column in rows.schema}
-        given = [column for column in self.schema if column.name in found]
-        typed = [
-            c.name if found[c.name] == c.dataType else F.col(c.name).cast(c.dataType) for c in given
-        ]
-        rows.select(typed).write.parquet(f"{self.path}/{name}")
+        _conformed(rows, self.schema).write.parquet(f"{self.path}/{name}")
         return name
 
     def switch_to(self, staged: str, of: Version, mark: Mark | None = None) -> None:
         """Put a staged folder in place of the rows of version ``of``."""
         self._versions.switch(add=[staged], drop=of.folders, mark=mark)
+        self._own.publish(staged)
         self._own.retire(of.folders)
 
     def combine_small_writes(
@@ -140,6 +145,30 @@ class Table:
         unused = [name for name in settled if _STAGED_NAME.fullmatch(name) and name not in used]
         return [f"{self.path}/{name}" for name in unused] + superseded
 
+    def reclaim(self, age: timedelta) -> Reclaimed:
+        """Remove what this object has written and the table has not used for ``age``.
+
+        Current and attached files, unfinished writes and all that other jobs or earlier runs wrote
+        stay. So a stream may go on writing, and a stop changes nothing that the table shows.
+        ``age`` should be longer than any reader of an earlier state takes.
+        """
+        # A write that finishes from here on may have been listed as unused, and must not count.
+        finished = self._own.published()
+        unused = set(self.obsolete(age))
+        freed = sum(self._own.remove(name) for name in finished if f"{self.path}/{name}" in unused)
+        return Reclaimed(freed + self._versions.reclaim(age), self.obsolete(age))
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns that ``rows`` have, as declared. Nested fields are matched by name."""
+    found = {column.name: column.dataType for column in rows.schema}
+    given = StructType([column for column in schema if column.name in found])
+    differing = [column for column in given if column.dataType != found[column.name]]
+    if not differing:
+        return rows.select(given.names)
+    flat = [c for c in differing if not isinstance(c.dataType, (StructType, ArrayType))]
+    return rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in flat}).to(given)
+
 
 def _is_attached(name: str) -> bool:
     return "/" in name
@@ -184,6 +213,10 @@ class KeyedTable:
         }
         self._changes.append(rows.withColumns(bookkeeping), mark)
 
+    def reclaim(self, age: timedelta) -> Reclaimed:
+        """Give back the space of changes that have been combined, as ``Table.reclaim`` does."""
+        return self._changes.reclaim(age)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.key]
         return changes.groupBy(self.key).agg(*[F.max_by(v, "_sequence").alias(v) for v in values])

@@ -205,8 +205,8 @@ def test_compaction_leaves_one_row_per_document_and_one_file_per_date(untidy):
 def test_compaction_that_would_lose_a_document_changes_nothing(untidy, monkeypatch):
     before, write = values(untidy.read(), "doc_id"), Archive._write
 
-    def lossy(archive, rows, generation):
-        write(archive, rows.filter(F.col("doc_id") != "c"), generation)
+    def lossy(archive, rows, path):
+        write(archive, rows.filter(F.col("doc_id") != "c"), path)
 
     monkeypatch.setattr(Archive, "_write", lossy)
     with pytest.raises(compaction.CompactionError, match="2025-04-02"):

@@ -11,7 +11,6 @@ from orderflow.jobs.archiving import purge_flagged
 from orderflow.jobs.compaction import compact_archive
 from orderflow.schemas import LONG, TEXT, record
 from orderflow.sources import table as tables
-from orderflow.sources.archive import FIRST_GENERATION
 from orderflow.sources.folder import Folder
 from orderflow.sources.reclaiming import RECLAIM_SETTING
 from orderflow.sources.store import load_table
@@ -124,7 +123,7 @@ def test_a_sale_day_is_written_by_many_tasks_and_an_ordinary_day_by_one(spark, s
 
 def test_the_files_of_a_killed_append_never_join_the_archive(spark, store):
     documents = frame(spark, [order("a", order_date=MARCH_1)])
-    finished_task = f"{store.archive.path}/{FIRST_GENERATION}/_temporary/0/task_1_m_000000"
+    finished_task = f"{store.archive.path}/_temporary/0/task_1_m_000000"
     documents.write.partitionBy("order_date").parquet(finished_task)
     store.archive.append(documents)
     assert values(store.archive.read(), "doc_id") == ["a"]
