@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import csv_records
+from orderflow.operators.documents import order_date
 from orderflow.operators.history import each_once
 from orderflow.operators.joins import without_keys
 from orderflow.operators.merge import merge_actions, upsert
-from orderflow.schemas import DIMENSIONS
+from orderflow.schemas import DIMENSIONS, wire_document
 from orderflow.session import materialize
 from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.files import read_orders_json, read_text_lines
@@ -55,7 +56,7 @@ def import_collection(store: Store, name: str, collection: DocumentCollection) -
 
 def import_order_json(store: Store, path: str) -> None:
     """Load an export of JSON lines into the live table, with its ids, dates and flags."""
-    import_documents(store, read_orders_json(store.spark, path))
+    import_documents(store, read_orders_json(store.spark, path, wire_document(store.live.schema)))
 
 
 def import_order_files(store: Store, path: str) -> RecordCounts:
@@ -64,11 +65,11 @@ def import_order_files(store: Store, path: str) -> RecordCounts:
 
 
 def import_order_lines(store: Store, lines: DataFrame) -> RecordCounts:
-    """Append the orders in these CSV lines to the live table, except those already in it."""
+    """Append the orders in these CSV lines to the live table, unless live or archived already."""
     # Parsing costs far more than a shuffle, and one compressed file is read by one task.
     records = csv_records.parse_order_lines(lines.hint("rebalance"))
     valid, counts = _set_rejects_apart(store, LIVE, records)
-    import_documents(store, valid)
+    import_documents(store, _not_archived(store, valid))
     return counts
 
 
@@ -92,6 +93,14 @@ def load_dimension_lines(store: Store, name: str, lines: DataFrame) -> Dimension
     return DimensionLoad(counts, merge_actions(before, updates, key))
 
 
+def _not_archived(store: Store, documents: DataFrame) -> DataFrame:
+    """The documents that the archive lacks under their dates, which alone are read."""
+    if not store.archive.data_paths():
+        return documents
+    dates = [day for (day,) in documents.select(order_date()).distinct().collect()]
+    return without_keys(documents, store.archive.read(dates), "doc_id")
+
+
 def _set_rejects_apart(
     store: Store, name: str, records: DataFrame
 ) -> tuple[DataFrame, RecordCounts]:

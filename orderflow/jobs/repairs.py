@@ -21,6 +21,7 @@ from orderflow.operators.messages import (
     unquote_numbers,
     with_doc_id,
 )
+from orderflow.schemas import wire_document
 from orderflow.session import materialize
 from orderflow.sources.store import Store
 from orderflow.sources.topics import Topic
@@ -90,7 +91,8 @@ def replay_quarantine(store: Store, repair: Callable[[Column], Column] = unquote
     version = store.quarantine.version()
     held = store.quarantine.read(version)
     mended = held.filter(F.col("outcome") == WRONG_TYPE).withColumn("value", repair(F.col("value")))
-    accepted = screen_messages(mended).filter(F.col("outcome") == ACCEPTED)
+    screened = screen_messages(mended, wire_document(store.live.schema))
+    accepted = screened.filter(F.col("outcome") == ACCEPTED)
     repaired = materialize(accepted.drop("value"))
     count = repaired.count()
     if count:
@@ -112,13 +114,14 @@ def backfill(topic: Topic, store: Store, before: datetime, keep: Keep | None = N
     stored = reduce(DataFrame.union, ids)
     earlier = messages.filter(F.col("msg_time") < time_literal(before))
     missed = without_keys(earlier, stored, "doc_id")
+    declared = wire_document(store.live.schema)
     if keep == "distinct":
         known = messages.select("doc_id", value_digest()).join(stored, "doc_id", "left_semi")
         firsts = first_of_each_digest(missed.select("*", value_digest()))
-        store.live.append(numbered_documents(without_keys(firsts, known, "digest")))
+        store.live.append(numbered_documents(without_keys(firsts, known, "digest"), declared))
     elif keep == "sound":
-        screened = materialize(screen_messages(missed))
+        screened = materialize(screen_messages(missed, declared))
         store.live.append(screened.filter(F.col("outcome") == ACCEPTED))
         store.quarantine.append(screened.filter(F.col("outcome") != ACCEPTED))
     else:
-        store.live.append(decode_messages(missed))
+        store.live.append(decode_messages(missed, declared))

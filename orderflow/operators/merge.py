@@ -11,6 +11,15 @@ def upsert(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return without_keys(base, updates, key).unionByName(updates, allowMissingColumns=True)
 
 
+def update_members(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Like ``upsert``, but the columns that ``updates`` lack keep their values."""
+    changes = updates.select(key, F.struct("*").alias("change"))
+    has_change = F.col("change").isNotNull()
+    given = [name for name in updates.columns if name != key and name in base.columns]
+    latest = {n: F.when(has_change, F.col("change")[n]).otherwise(F.col(n)) for n in given}
+    return base.join(changes, key, "full").withColumns(latest).drop("change")
+
+
 def merge_actions(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The key of each update and its ``merge_action``: ``updated`` or ``inserted``."""
     present = base.select(key, F.lit("updated").alias("merge_action"))

@@ -31,7 +31,7 @@ def message_facts(messages: DataFrame, facts: Collection[str]) -> DataFrame:
     return order_facts(decode_messages(messages, declared), facts)
 
 
-def screen_messages(messages: DataFrame) -> DataFrame:
+def screen_messages(messages: DataFrame, declared: StructType = schemas.WIRE_DOCUMENT) -> DataFrame:
     """Add the document and an ``outcome`` that says whether the message is fit to be stored.
 
     It is the first that applies of ``empty``, ``not_json_object``, ``wrong_type`` (a declared
@@ -44,7 +44,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("order_info").isNull(), "no_order")
         .otherwise(ACCEPTED)
     )
-    decoded = _decode(messages, schemas.WIRE_DOCUMENT, report_types=True)
+    decoded = _decode(messages, declared, report_types=True)
     return decoded.withColumn("outcome", outcome).drop("fault")
 
 
@@ -54,6 +54,16 @@ def with_doc_id(messages: DataFrame, topic_name: str) -> DataFrame:
     return messages.withColumn("doc_id", position)
 
 
+def with_position(documents: DataFrame, topic_name: str) -> DataFrame:
+    """Read partition and offset back from ``doc_id``; null for documents from elsewhere."""
+    pattern = rf"\A\Q{topic_name}\E-(-?\d+)-(-?\d+)\z"
+    position = {
+        field.name: F.regexp_extract("doc_id", pattern, group).try_cast(field.dataType)
+        for group, field in enumerate(schemas.POSITION, 1)
+    }
+    return documents.withColumns(position)
+
+
 def encode_documents(documents: DataFrame) -> DataFrame:
     """Each document as the UTF-8 JSON ``value`` that the producer would have sent."""
     sent = documents.withColumnsRenamed(schemas.WIRE_NAMES)

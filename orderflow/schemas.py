@@ -17,6 +17,11 @@ def record(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def with_members(schema: T.StructType, members: T.StructType) -> T.StructType:
+    """``schema`` with the types that ``members`` gives to some of its fields."""
+    return record(**{field.name: field.dataType for field in [*schema, *members]})
+
+
 # ``quantity`` counts lines in ORDER and units in LINE. Order, line and delivery numbers start
 # again whenever the producer restarts, so only ``doc_id`` identifies a document.
 ORDER = record(
@@ -90,3 +95,8 @@ TABLES = {
     "dimension_csv_lines": record(TEXT_LINE, dim_name=TEXT),
     **DIMENSIONS,
 }
+
+
+def wire_document(stored: T.StructType) -> T.StructType:
+    """The schema of the messages whose documents fill a table with the ``stored`` schema."""
+    return record(**{WIRE_NAMES.get(name, name): stored[name].dataType for name in DOCUMENT.names})

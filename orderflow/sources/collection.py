@@ -1,18 +1,25 @@
-"""Collections in an external document database, reached through its Spark connector."""
+"""Collections of documents: in a database behind its Spark connector, or in files."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from orderflow.schemas import TABLES, WIRE_NAMES, record
+from orderflow.operators.documents import is_flagged
+from orderflow.operators.merge import update_members
+from orderflow.schemas import TABLES, TEXT, WIRE_NAMES, record
+from orderflow.session import materialize
 from orderflow.sources.store import LIVE
+from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark
 
 MEMBER_NAMES = WIRE_NAMES | {"summary_id": "_id"}
 # The collections that aren't named like their table.
 COLLECTION_NAMES = {LIVE: "orders", "archive_summaries": "orders_archive_summary"}
 FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
+# The name that stands for ``FileCollection`` where a connector is asked for.
+FILES = "files"
 
 
 class DocumentCollection:
@@ -23,6 +30,8 @@ class DocumentCollection:
     Any file format does for reading, for files that were written from such a collection.
     """
 
+    schema = TABLES[LIVE]
+
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connector: str = "mongodb"):
         self.spark = spark
         self._connector = connector
@@ -31,10 +40,8 @@ class DocumentCollection:
     def read(self, name: str = LIVE, **extra_members: DataType) -> DataFrame:
         """The whole collection, with the columns of the named table."""
         columns = record(TABLES[name], **extra_members)
-        members = record(**{MEMBER_NAMES.get(c.name, c.name): c.dataType for c in columns})
-        reader = self.spark.read.format(self._connector).schema(members)
-        documents = reader.options(**self._leading_to(name)).load()
-        return documents.select(members.names).toDF(*columns.names)
+        members = _as_members(columns)
+        return self._scan(name, members).select(members.names).toDF(*columns.names)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Store orders. ``mark`` isn't needed: a repeated write meets them again by ``_id``."""
@@ -46,11 +53,74 @@ class DocumentCollection:
         writer = rows.withColumnsRenamed(MEMBER_NAMES).write.format(self._connector)
         writer.options(**{"operationType": "update"} | self._leading_to(name)).mode("append").save()
 
+    def delete_flagged(self) -> int:
+        """Have the database delete the orders flagged as archived, and return their number.
+
+        Spark's connector can't delete, so this one request goes through the ``pymongo`` client,
+        with the options ``connection.uri``, ``database`` and ``collection``.
+        """
+        if self._connector != "mongodb":
+            raise ValueError(f"Documents can't be deleted through {self._connector}")
+        from pymongo import MongoClient
+
+        options = self._leading_to(LIVE)
+        with MongoClient(options["connection.uri"]) as client:
+            orders = client[options["database"]][options["collection"]]
+            return orders.delete_many({"archived": True}).deleted_count
+
     def require_upserts(self) -> None:
         """Refuse a file format, in which a repeated write would repeat documents."""
         if self._connector.lower() in FILE_FORMATS:
             raise ValueError(f"{self._connector} files can't replace a document by its id")
 
+    def _scan(self, name: str, members: StructType) -> DataFrame:
+        reader = self.spark.read.format(self._connector).schema(members)
+        return reader.options(**self._leading_to(name)).load()
+
     def _leading_to(self, name: str) -> dict[str, str]:
         own = COLLECTION_NAMES.get(name, name)
         return {key: text.replace("{collection}", own) for key, text in self._options.items()}
+
+
+class FileCollection(DocumentCollection):
+    """Collections without a database: each is a stored table at the option ``path``.
+
+    Documents have the same members as in a database, and are updated and deleted in the same way.
+    """
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+        super().__init__(spark, options, FILES)
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Set the given members by id, rewriting only the folders that hold one of the ids."""
+        table, changes = self._table(name), rows.withColumnsRenamed(MEMBER_NAMES)
+        part = table.version()
+        if part.folders:
+            changes = materialize(changes)
+            part = table.part_holding(changes.select("_id"), part)
+        merged = update_members(table.read(part), changes, "_id") if part.folders else changes
+        table.replace(merged, of=part)
+
+    def delete_flagged(self) -> int:
+        """Delete the orders flagged as archived, and return their number."""
+        return self._table(LIVE).delete(is_flagged())
+
+    def _scan(self, name: str, members: StructType) -> DataFrame:
+        return Table(self.spark, self._leading_to(name)["path"], members).read()
+
+    def _table(self, name: str) -> Table:
+        columns = record(TABLES[name], counted_in=TEXT) if name == LIVE else TABLES[name]
+        return Table(self.spark, self._leading_to(name)["path"], _as_members(columns))
+
+
+def open_collection(
+    spark: SparkSession, options: Mapping[str, str], connector: str = "mongodb"
+) -> DocumentCollection:
+    """The collections that these connection settings lead to."""
+    if connector == FILES:
+        return FileCollection(spark, options)
+    return DocumentCollection(spark, options, connector)
+
+
+def _as_members(columns: StructType) -> StructType:
+    return record(**{MEMBER_NAMES.get(c.name, c.name): c.dataType for c in columns})

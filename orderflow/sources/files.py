@@ -72,9 +72,12 @@ def write_orders_json(documents: DataFrame, path: str) -> None:
     stored.withColumnsRenamed(schemas.WIRE_NAMES).write.json(path)
 
 
-def read_orders_json(spark: SparkSession, path: str) -> DataFrame:
-    """The stored orders that ``write_orders_json`` wrote."""
-    lines = spark.read.schema(schemas.WIRE_ORDER).json(path, mode="FAILFAST")
+def read_orders_json(
+    spark: SparkSession, path: str, declared: StructType = schemas.WIRE_DOCUMENT
+) -> DataFrame:
+    """The stored orders that ``write_orders_json`` wrote, with the ``declared`` fields."""
+    layout = schemas.with_members(schemas.WIRE_ORDER, declared)
+    lines = spark.read.schema(layout).json(path, mode="FAILFAST")
     return lines.withColumnsRenamed(schemas.STORED_NAMES)
 
 

@@ -1,12 +1,15 @@
 """Where the shop's tables live."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderflow import schemas
 from orderflow.sources.archive import Archive
+from orderflow.sources.document_schema import DocumentSchema
 from orderflow.sources.folder import Folder
 from orderflow.sources.table import KeyedTable, Table
 from orderflow.sources.versions import VERSIONS_FOLDER
@@ -34,7 +37,7 @@ class Store:
     def table(self, name: str) -> Table:
         """A named table other than the archive, such as a dimension."""
         if name not in self._tables:
-            schema = schemas.LIVE_ORDER if name == LIVE else schemas.TABLES[name]
+            schema = self._widened(schemas.LIVE_ORDER) if name == LIVE else schemas.TABLES[name]
             self._tables[name] = Table(self.spark, self.path(name), schema)
         return self._tables[name]
 
@@ -46,7 +49,7 @@ class Store:
     @cached_property
     def archive(self) -> Archive:
         """Old orders by date."""
-        return Archive(self.spark, self.path(ARCHIVE))
+        return Archive(self.spark, self.path(ARCHIVE), self._widened(schemas.STORED_ORDER))
 
     @cached_property
     def summaries(self) -> Table:
@@ -68,6 +71,23 @@ class Store:
         path, key = self.path(f"{name}_rejected"), ["file_name", "line_no"]
         return KeyedTable(self.spark, path, schemas.REJECTED_LINE, key)
 
+    def add_document_fields(self, fields: Mapping[str, str]) -> None:
+        """Let live table and archive hold more message fields, like ``{"order.coupon": "string"}``.
+
+        No stored file changes; its documents read as null in the new fields. Running jobs keep the
+        old schema until restarted, so restart those that rewrite tables before the ingest.
+        """
+        self._document.widen(fields)
+        for orders in (self.live, self.archive):
+            orders.schema = self._widened(orders.schema)
+
+    @cached_property
+    def _document(self) -> DocumentSchema:
+        return DocumentSchema(self.spark, self.path("document_schema"))
+
+    def _widened(self, schema: StructType) -> StructType:
+        return schemas.with_members(schema, self._document.current())
+
     def copy_table(self, data_dir: str, name: str) -> None:
         """Start a named table as a copy of that in ``data_dir``, which no job will then change.
 

@@ -5,9 +5,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderflow.operators.messages import ACCEPTED, decode_messages, screen_messages, with_doc_id
-from orderflow.schemas import DOCUMENT, INT, POSITION
+from orderflow.schemas import DOCUMENT, INT, POSITION, WIRE_DOCUMENT, wire_document
 from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.folder import Folder
 from orderflow.sources.table import Table
@@ -80,7 +81,8 @@ def start_ingest(
     ``start="latest"`` skips the backlog on the very first start; later starts go on from the
     checkpoint. ``run_no`` is stored with each document, to tell which start brought it in.
     """
-    documents = decode_messages(_ingested_messages(topic, live, checkpoint, start, "all")).select(
+    messages = _ingested_messages(topic, live, checkpoint, start, "all")
+    documents = decode_messages(messages, wire_document(live.schema)).select(
         *STORED_COLUMNS, F.lit(run_no).cast(INT).alias("run_no")
     )
     return start_stream(documents, live.append, checkpoint, trigger)
@@ -106,7 +108,8 @@ def start_screened_ingest(
         quarantine.append(batch.filter(~is_accepted), mark)
         quarantine.combine_small_writes()
 
-    screened = screen_messages(_ingested_messages(topic, live, checkpoint, start, "sound"))
+    messages = _ingested_messages(topic, live, checkpoint, start, "sound")
+    screened = screen_messages(messages, wire_document(live.schema))
     slim = screened.withColumn("value", F.when(~is_accepted, F.col("value")))
     return start_stream(slim, route, checkpoint, trigger)
 
@@ -141,9 +144,9 @@ def first_sends(batch: DataFrame) -> DataFrame:
     return messages.join(new, "digest", "left_semi").drop("digest", "sends")
 
 
-def numbered_documents(messages: DataFrame) -> DataFrame:
+def numbered_documents(messages: DataFrame, declared: StructType = WIRE_DOCUMENT) -> DataFrame:
     """The documents in those messages that have an order number."""
-    documents = decode_messages(messages)
+    documents = decode_messages(messages, declared)
     return documents.filter(F.col("order_info.order_id").isNotNull()).select(STORED_COLUMNS)
 
 
@@ -158,7 +161,7 @@ def start_deduplicating_ingest(
 
     @with_computed_batch
     def store(batch: DataFrame, mark: Mark) -> None:
-        live.append(numbered_documents(first_sends(batch)), mark)
+        live.append(numbered_documents(first_sends(batch), wire_document(live.schema)), mark)
 
     counted = with_send_counts(_ingested_messages(topic, live, checkpoint, start, "distinct"))
     return start_stream(counted, store, checkpoint, trigger, "update")
