@@ -70,6 +70,20 @@ def kpi_totals_without_flagged(orders: DataFrame, summaries: DataFrame) -> DataF
     )
 
 
+def opening_totals(orders: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Totals on the ``basis`` of ``stored`` and ``archived`` orders; flagged ones are archived."""
+    stored = live_totals(orders.filter(~is_flagged())).withColumn("basis", F.lit("stored"))
+    archived = archived_totals(summaries).withColumn("basis", F.lit("archived"))
+    return stored.unionByName(archived, allowMissingColumns=True)
+
+
+def with_combined(totals: DataFrame) -> DataFrame:
+    """Figures per ``basis``, and their sums as ``combined``. A missing figure is 0."""
+    bases = F.explode(F.array("basis", F.lit("combined")))
+    sums = [total(name).alias(name) for name in totals.columns if name != "basis"]
+    return totals.withColumn("basis", bases).groupBy("basis").agg(*sums)
+
+
 def count_orders_by(orders: DataFrame, *keys: str) -> DataFrame:
     """``order_count`` per combination of keys, without those that contain a null."""
     return orders.filter(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("order_count"))

@@ -8,6 +8,7 @@ VIEWS: dict[str, type[StreamView]] = {
     for view in (
         panels.AllPanels,
         panels.KpiTotals,
+        panels.ShopTotals,
         panels.PaymentBreakdown,
         panels.TopProducts,
         panels.DeliveryTimeline,

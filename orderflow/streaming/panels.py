@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import dashboard
+from orderflow.operators.documents import order_facts
 from orderflow.operators.panels import PANEL_DIMENSIONS, TALLY, TALLY_KEY, all_panels, tally
 from orderflow.schemas import DOUBLE, INT, LONG, PANEL_ROW, SUMMARY, TEXT, TIME, record
 from orderflow.sources.table import KeyedTable, Table
@@ -82,6 +83,39 @@ class KpiTotals(HeadlineView):
         self.table.replace(dashboard.headline(batch, self.opening_summaries.read()), mark)
 
 
+class ShopTotals(StreamView):
+    """Headline figures for a shop that is already running: its stored tables plus later messages.
+
+    The first start notes what is ``archived`` and ``stored``, and follows the topic from its end,
+    so the ingest should have caught up by then and no archive run be under way. Those figures stay
+    fixed, and later archive runs therefore count nothing twice.
+    """
+
+    name = "stream_shop_totals"
+    facts = ("total_amount", "status")
+    schema = record(
+        basis=TEXT, total_orders=LONG, total_revenue=DOUBLE, delivered_count=LONG, pending_count=LONG
+    )
+    output_mode = "complete"
+    default_start = "latest"
+
+    @cached_property
+    def opening(self) -> Table:
+        """The figures at the first start."""
+        return Table(self.spark, self.store.path(f"{self.name}_opening"), self.schema)
+
+    def prepare(self) -> None:
+        live, summaries = order_facts(self.load("live_orders")), self.load("archive_summaries")
+        self.opening.append(dashboard.opening_totals(live, summaries), FIRST_START)
+        self.write(self.transform(live.limit(0)), FIRST_START)
+
+    def transform(self, orders: DataFrame) -> DataFrame:
+        return dashboard.live_totals(orders).withColumn("basis", F.lit("streamed"))
+
+    def write(self, batch: DataFrame, mark: Mark) -> None:
+        self.table.replace(dashboard.with_combined(self.opening.read().unionByName(batch)), mark)
+
+
 class PaymentBreakdown(StreamView):
     """Orders and share per payment type."""
 

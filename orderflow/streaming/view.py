@@ -32,6 +32,7 @@ class StreamView(ABC):
     schema: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
+    default_start: ClassVar[StartingPosition] = "earliest"
     topic: Topic
 
     def __init__(self, store: Store, data_dir: str | None = None):
@@ -59,13 +60,16 @@ class StreamView(ABC):
         return self.transform(message_facts(messages, self.facts))
 
     def start(
-        self, topic: Topic, trigger: Trigger = EVERY_5_SECONDS, start: StartingPosition = "earliest"
+        self,
+        topic: Topic,
+        trigger: Trigger = EVERY_5_SECONDS,
+        start: StartingPosition | None = None,
     ) -> StreamingQuery:
         """Start following ``topic`` from ``start``, or go on where the last start ended."""
         self.topic = topic
         self.prepare()
         checkpoint = self.store.checkpoint(self.name)
-        stream = self.follow(message_stream(topic, checkpoint, start))
+        stream = self.follow(message_stream(topic, checkpoint, start or self.default_start))
         write = with_computed_batch(self.write)
         return start_stream(stream, write, checkpoint, trigger, self.output_mode)
 

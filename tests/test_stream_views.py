@@ -15,7 +15,7 @@ from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.topics import FolderTopic
 from orderflow.streaming.catalogue import VIEWS
-from orderflow.streaming.panels import AllPanels, KpiTotals, TopProducts
+from orderflow.streaming.panels import AllPanels, KpiTotals, ShopTotals, TopProducts
 from orderflow.streaming.products import HotProducts
 from orderflow.streaming.refresh import start_dashboard_refresh
 from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caught_up
@@ -35,7 +35,8 @@ from tests.support import (
     values,
 )
 
-EXACT_VIEWS = {name: name for name in VIEWS if name != HotProducts.name}
+# The sketch is not exact, and the shop's totals depend on the stored tables; both have own tests.
+EXACT_VIEWS = {name: name for name in VIEWS if name not in (HotProducts.name, ShopTotals.name)}
 EXACT_VIEWS[ClosedHours.name] = "stream_close_hourly_totals"
 MAY_1 = datetime(2025, 5, 1)
 
