@@ -10,19 +10,20 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from orderflow import schemas
-from orderflow.jobs import archiving, compaction, imports, repairs
+from orderflow.jobs import archiving, compaction, erasure, imports, repairs
 from orderflow.jobs.archiving import SIZE_LIMIT_MB, ArchivePolicy
-from orderflow.jobs.collection_archiving import archive_collection
+from orderflow.jobs.collection_archiving import archive_collection, maintain_collections
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.dashboard import StoreDashboard, export_sales_table, refresh_dashboard
 from orderflow.jobs.maintenance import combine_small_writes, maintenance_cycle
+from orderflow.jobs.onboarding import load_shop_files
 from orderflow.operators import history
 from orderflow.operators.documents import order_date, order_facts
 from orderflow.operators.messages import encode_documents
 from orderflow.plans.catalogue import all_plans
 from orderflow.session import build_session
 from orderflow.sources import files
-from orderflow.sources.collection import DocumentCollection
+from orderflow.sources.collection import DocumentCollection, open_collection
 from orderflow.sources.store import ARCHIVE, LIVE, Store
 from orderflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from orderflow.streaming import ingest as ingests
@@ -66,6 +67,11 @@ def _size_limit(default: float) -> Argument:
     return argument("--size-limit-mb", type=float, default=default, help=purpose)
 
 
+def _start(default: str | None) -> Argument:
+    positions = ["earliest", "latest"]
+    return argument("--start", choices=positions, default=default, help="on a first run")
+
+
 def _topic_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -74,6 +80,7 @@ def _topic_source(parser: argparse.ArgumentParser) -> None:
 
 STORE = argument("--store", required=True, metavar="PATH", help="root folder of the tables")
 RUN_DATE = argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+RETENTION = argument("--retention-days", type=int, default=ArchivePolicy.retention_days)
 TOPIC = (
     _topic_source,
     argument("--topic", default=DEFAULT_TOPIC, help="topic name, part of every document id"),
@@ -87,17 +94,14 @@ TRIGGER = (
 POLICY = (
     RUN_DATE,
     argument("--run-id", help="a retry with the id of the last finished run does nothing"),
-    argument("--retention-days", type=int, default=ArchivePolicy.retention_days),
+    RETENTION,
     argument("--purge", action="store_true", help="drop archived rows instead of flagging them"),
     argument("--retake-flagged", action="store_true", help="summarise flagged rows again"),
     argument("--search-whole-archive", action="store_true", help="seek repeats under all dates"),
 )
 COLLECTION = (
     _pairs("--collection", "connector option that leads to a document collection"),
-    argument("--connector", default="mongodb", help="Spark data source of the collection"),
-)
-START = argument(
-    "--start", choices=["earliest", "latest"], default="earliest", help="on a first run"
+    argument("--connector", default="mongodb", help="Spark data source, or files for no database"),
 )
 KEPT = ["all", "sound", "distinct"]
 DATE_RANGE = (argument("first", type=date.fromisoformat), argument("last", type=date.fromisoformat))
@@ -127,7 +131,7 @@ def _trigger(options: Namespace) -> Trigger:
 
 
 def _collection(options: Namespace) -> DocumentCollection:
-    return DocumentCollection(_spark(), dict(options.collection), options.connector)
+    return open_collection(_spark(), dict(options.collection), options.connector)
 
 
 def _database(options: Namespace) -> DocumentCollection:
@@ -151,7 +155,7 @@ def _policy(options: Namespace) -> ArchivePolicy:
     *TOPIC,
     *TRIGGER,
     *COLLECTION,
-    START,
+    _start("earliest"),
     argument("--keep", choices=KEPT, default="all"),
     argument("--checkpoint", metavar="PATH", help="default: inside the store"),
 )
@@ -174,7 +178,7 @@ def ingest(options: Namespace) -> None:
     run_until_done(stream, options.timeout)
 
 
-@command(argument("name", choices=VIEWS), STORE, *TOPIC, *TRIGGER, START)
+@command(argument("name", choices=VIEWS), STORE, *TOPIC, *TRIGGER, _start(None))
 def view(options: Namespace) -> None:
     """Keep a result table in the store current from the topic."""
     chosen = VIEWS[options.name](_store(options))
@@ -209,6 +213,33 @@ def purge(options: Namespace) -> None:
     print(archiving.purge_flagged(store.live))
 
 
+@command(STORE, RUN_DATE, RETENTION, *COLLECTION)
+def maintain_database(options: Namespace) -> None:
+    """Archive, summarise and delete the old orders of a document database, and store its panels."""
+    store, policy = _store(options), ArchivePolicy(options.retention_days)
+    database, run_date = _database(options), _run_date(options)
+    print(maintain_collections(database, store.archive, store.panels, run_date, policy))
+
+
+@command(argument("cutoff", type=date.fromisoformat), STORE)
+def erase_dormant(options: Namespace) -> None:
+    """Erase the accounts from before a date that haven't ordered since, and unlink their orders."""
+    print(erasure.erase_dormant_users(_store(options), options.cutoff))
+
+
+@command(argument("fields", type=_pair, nargs="+", metavar="PATH=TYPE"), STORE)
+def add_fields(options: Namespace) -> None:
+    """Keep more message fields, such as order.coupon=string, from the ingest's next start on."""
+    _store(options).add_document_fields(dict(options.fields))
+
+
+@command(argument("path", help="folder with orders*, users* and so on"), STORE, RUN_DATE, RETENTION)
+def load_shop(options: Namespace) -> None:
+    """Set up a new shop from CSV files: load them, archive old orders and fill the dashboard."""
+    store, run_date = _store(options), _run_date(options)
+    print(load_shop_files(store, options.path, run_date, options.retention_days))
+
+
 @command(*DATE_RANGE, STORE)
 def restore(options: Namespace) -> None:
     """Put the archived orders of a date range back into the live table."""

@@ -1,37 +1,71 @@
-"""The archive run for orders and summaries that stay in a document database."""
+"""Archive run, purge and dashboard for orders and summaries that stay in a document database."""
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import value_statistics
 from orderflow.jobs.archiving import ArchivePolicy, ArchiveReport, choose
-from orderflow.operators.documents import order_date
+from orderflow.jobs.dashboard import refresh_dashboard
+from orderflow.operators.documents import is_flagged, order_date
 from orderflow.operators.joins import without_keys
 from orderflow.schemas import TEXT
 from orderflow.session import materialize
 from orderflow.sources.archive import Archive
 from orderflow.sources.collection import DocumentCollection
 from orderflow.sources.store import LIVE
+from orderflow.sources.table import Table
 
 SUMMARIES = "archive_summaries"
 
 
+@dataclass(frozen=True)
+class CollectionReport:
+    """What the archive run took, and how many documents the purge then deleted."""
+
+    archived: ArchiveReport
+    deleted: int
+
+
+def maintain_collections(
+    database: DocumentCollection,
+    archive: Archive,
+    panels: Table,
+    run_date: date,
+    policy: ArchivePolicy = ArchivePolicy(),
+    on_stage: Callable[[str], None] = lambda stage: None,
+) -> CollectionReport:
+    """Archive old orders, delete the flagged ones, and store the dashboard's panels.
+
+    ``on_stage`` is told when the orders are ``archived`` and when they are ``purged``. After a
+    stop, run it again.
+    """
+    archived = archive_collection(database, archive, run_date, policy)
+    on_stage("archived")
+    deleted = database.delete_flagged()
+    on_stage("purged")
+    refresh_dashboard(database.read, panels)
+    return CollectionReport(archived, deleted)
+
+
 def archive_collection(
     database: DocumentCollection,
     archive: Archive,
     run_date: date,
     policy: ArchivePolicy = ArchivePolicy(),
 ) -> ArchiveReport:
-    """Copy the chosen orders to the archive, summarise them, then flag them in their collection.
+    """Copy the chosen orders to the archive, summarise them, then set the collection's flags.
 
-    A database write can stop halfway, so each order first gets the id of the summary that is to
-    count it, ``counted_in``. The next run then completes a stopped one without counting twice.
-    Spark's connectors can't delete documents, so purging flagged ones is left to the database.
+    A database write can stop halfway, so each order carries the id of the summary that is to count
+    it, ``counted_in``, until it is flagged. The next run then completes a stopped one without
+    counting twice. If no order is chosen, nothing changes.
     """
-    if policy.purge or not policy.skip_flagged:
-        raise ValueError("A run on a collection can neither purge nor retake flagged orders")
+    if policy.purge:
+        raise ValueError("A run on a collection only flags orders; the purge is a step of its own")
     database.require_upserts()
     orders = materialize(database.read(LIVE, counted_in=TEXT))
     choice = choose(orders.drop("counted_in"), run_date, policy)
@@ -45,7 +79,7 @@ def archive_collection(
     held = archive.read(None if policy.search_whole_archive else choice.dates)
     archive.append(without_keys(chosen.drop("archived"), held, "doc_id"))
 
-    database.upsert(LIVE, chosen.select("doc_id", "order_date", "counted_in"))
+    database.upsert(LIVE, chosen.select("doc_id", "counted_in"))
     totals = chosen.groupBy(F.col("counted_in").alias("summary_id")).agg(
         F.count("*").alias("total_orders"),
         *value_statistics("order_info.total_amount"),
@@ -53,5 +87,13 @@ def archive_collection(
     )
     missing = totals.join(database.read(SUMMARIES), "summary_id", "left_anti")
     database.upsert(SUMMARIES, materialize(missing))
-    database.upsert(LIVE, chosen.select("doc_id", F.lit(True).alias("archived")))
+    database.upsert(LIVE, _changed_flags(orders, choice.condition, policy))
     return choice.report
+
+
+def _changed_flags(orders: DataFrame, is_chosen: Column, policy: ArchivePolicy) -> DataFrame:
+    """The members that a finished run leaves, for those documents in which they differ."""
+    flag = is_chosen | is_flagged() if policy.skip_flagged else is_chosen
+    final = {"order_date": order_date(), "archived": flag, "counted_in": F.lit(None).cast(TEXT)}
+    is_current = F.equal_null("order_date", order_date()) & F.equal_null("archived", flag)
+    return orders.filter(is_chosen | ~is_current).withColumns(final).select("doc_id", *final)

@@ -19,6 +19,7 @@ from orderflow.plans import (
     predictions,
     quality,
     repairs,
+    retention,
     sales,
     streams,
 )
@@ -30,6 +31,7 @@ AREAS = (
     archive,
     lifecycle,
     repairs,
+    retention,
     exchange,
     streams,
     quality,

@@ -1,20 +1,29 @@
 """Rehearsals of ingest and archiving working together."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.jobs.archiving import ArchivePolicy
+from orderflow.jobs.collection_archiving import SUMMARIES, maintain_collections
 from orderflow.jobs.maintenance import maintenance_cycle
+from orderflow.jobs.onboarding import ORDERS, load_shop
 from orderflow.operators.audits import closing_balance
-from orderflow.operators.documents import order_date
-from orderflow.plans.inputs import STOP_TIME, ReplayedTopic, scratch_store
-from orderflow.schemas import DATE, DOUBLE, LONG, record
+from orderflow.operators.dashboard import headline, live_totals
+from orderflow.operators.documents import is_flagged, order_date, order_facts
+from orderflow.operators.messages import with_position
+from orderflow.operators.panels import PANEL_TABLES
+from orderflow.plans.inputs import RUN_DATE, STOP_TIME, ReplayedTopic, scratch_store
+from orderflow.schemas import DATE, DIMENSIONS, DOUBLE, LONG, record
+from orderflow.session import concurrently
+from orderflow.sources.collection import FileCollection
+from orderflow.sources.store import LIVE, load_table, load_tables
 from orderflow.sources.table import empty_frame
-from orderflow.streaming.runner import stopped_when_caught_up
+from orderflow.streaming.panels import ShopTotals
+from orderflow.streaming.runner import DRAIN, run_until_done, stopped_when_caught_up
 
 DAY_BALANCE = record(
     run_date=DATE,
@@ -24,6 +33,12 @@ DAY_BALANCE = record(
     total_orders=LONG,
     total_revenue=DOUBLE,
 )
+# Fields that the producer sends although the declared schema lacks them.
+UNDECLARED_FIELDS = {
+    "order.coupon": "string",
+    "delivery.tracking.code": "string",
+    "order_items.event_time": "string",
+}
 
 
 def hourly_maintenance_cycle(
@@ -59,3 +74,125 @@ def daily_ingest_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
         maintenance_cycle(topic, store, run_date, policy, restart=None)
         balances.append(closing_balance(store.live.read(), store.summaries.read(), run_date))
     return reduce(DataFrame.unionByName, balances, empty_frame(spark, DAY_BALANCE))
+
+
+def load_shop_from_csv(
+    spark: SparkSession, data_dir: str, *, run_date: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Set up a new shop from its CSV deliveries, and give its table sizes and headline figures.
+
+    One job loads dimensions and orders, archives and purges the old orders and fills the
+    dashboard. ``total_orders`` is that of the stored panel and equals the imported records.
+    """
+    store = scratch_store(spark, data_dir)
+    orders, dimensions = load_tables(spark, data_dir, "order_csv_lines", "dimension_csv_lines")
+    lines = {name: dimensions.filter(F.col("dim_name") == name) for name in DIMENSIONS}
+    load_shop(store, {ORDERS: orders, **lines}, run_date)
+
+    def figure(label: str) -> Column:
+        return total(F.when((F.col("panel") == "kpi") & (F.col("label") == label), F.col("amount")))
+
+    return _side_by_side(
+        store.live.read().agg(F.count("*").alias("live_count")),
+        store.archive.read().agg(F.count("*").alias("archive_rows")),
+        store.panels.read().agg(
+            figure("total_orders").cast(LONG).alias("total_orders"),
+            figure("total_revenue").alias("total_revenue"),
+            figure("avg_order_value").alias("avg_order_value"),
+            figure("delivered").cast(LONG).alias("delivered_count"),
+            figure("pending").cast(LONG).alias("pending_count"),
+        ),
+    )
+
+
+def maintain_document_collection(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, retention_days: int = 1
+) -> DataFrame:
+    """Archive and purge orders within their document collection, with the totals at each stage.
+
+    For shops whose orders stay in a document database; files stand in for it here. Old orders are
+    taken whatever their flag. They count twice while ``archived``, and once again when ``purged``.
+    """
+    store = scratch_store(spark, data_dir)
+    database = FileCollection(spark, {"path": store.path("collections/{collection}")})
+    stages = []
+
+    def fill(name: str) -> None:
+        database.upsert(name, load_table(spark, data_dir, name))
+
+    def read_back(stage: str) -> None:
+        orders, summaries = order_facts(database.read(LIVE)), database.read(SUMMARIES)
+        flagged = F.count_if(is_flagged()).alias("flagged_count")
+        figures = _side_by_side(
+            orders.agg(F.count("*").alias("live_count"), flagged),
+            store.archive.read().agg(F.count("*").alias("archive_rows")),
+            summaries.agg(F.count("*").alias("summary_rows")),
+            headline(live_totals(orders), summaries).drop("avg_order_value"),
+        )
+        stages.append(figures.select(F.lit(stage).alias("stage"), "*"))
+
+    concurrently(spark, fill, (LIVE, *PANEL_TABLES))
+    read_back("start")
+    policy = ArchivePolicy(retention_days, skip_flagged=False)
+    maintain_collections(database, store.archive, store.panels, run_date, policy, read_back)
+    return reduce(DataFrame.unionByName, stages)
+
+
+def start_view_after_archive(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = STOP_TIME
+) -> DataFrame:
+    """Start the streaming headline figures only after an archive run, and list them by basis.
+
+    The topic still has messages whose orders are summarised by now. The view therefore opens with
+    the ``archived`` and ``stored`` totals and adds only what is ``streamed`` after its start, so
+    that ``combined`` counts every message once.
+    """
+    store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
+    topic.advance_to(first_start)
+    maintenance_cycle(topic, store, first_start.date(), ArchivePolicy(purge=True), restart=None)
+    view = ShopTotals(store)
+    run_until_done(view.start(topic, DRAIN, "latest"))
+    topic.advance_to_end()
+    run_until_done(view.start(topic, DRAIN, "latest"))
+    return view.read()
+
+
+def adopt_new_message_fields(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    change_time: datetime = STOP_TIME,
+    second_run: date = date(2025, 5, 8),
+) -> DataFrame:
+    """Widen the document schema between two cycles, and list each message with its new fields.
+
+    Coupon, tracking code and the lines' event times are kept from ``change_time`` on. The ingest
+    goes on from its checkpoint and no archive file is rewritten, so earlier documents show nulls.
+    """
+    store, topic = scratch_store(spark, data_dir), ReplayedTopic(spark, data_dir)
+    policy = ArchivePolicy(purge=True)
+    topic.advance_to(change_time)
+    maintenance_cycle(topic, store, change_time.date(), policy, restart=None)
+    store.add_document_fields(UNDECLARED_FIELDS)
+    topic.advance_to_end()
+    maintenance_cycle(topic, store, second_run, policy, restart=None)
+
+    def listed(held_in: str, documents: DataFrame) -> DataFrame:
+        timed_lines = F.array_size(F.array_compact("order_items.event_time"))
+        return with_position(documents, topic.name).select(
+            "msg_partition",
+            "msg_offset",
+            F.lit(held_in).alias("held_in"),
+            "order_info.total_amount",
+            "order_info.coupon",
+            F.col("delivery.tracking.code").alias("tracking_code"),
+            F.coalesce(timed_lines, F.lit(0)).alias("timed_lines"),
+        )
+
+    return listed("live", store.live.read()).union(listed("archive", store.archive.read()))
+
+
+def _side_by_side(*figures: DataFrame) -> DataFrame:
+    """Several one-row results with different columns, as one row."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    return rows.agg(*[F.max(name).alias(name) for name in rows.columns])

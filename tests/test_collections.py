@@ -1,49 +1,28 @@
-"""The jobs on a document database, for which a folder of JSON files stands in."""
+"""The jobs on a document database, for which files stand in."""
 
+import sys
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.cli import main
 from orderflow.jobs.archiving import ArchivePolicy
 from orderflow.jobs.collection_archiving import archive_collection
 from orderflow.jobs.dashboard import refresh_dashboard
-from orderflow.operators.panels import PANEL_TABLES
-from orderflow.schemas import TEXT
-from orderflow.sources.collection import COLLECTION_NAMES, MEMBER_NAMES, DocumentCollection
-from orderflow.sources.store import LIVE
+from orderflow.sources.archive import Archive
+from orderflow.sources.collection import DocumentCollection, FileCollection
 from orderflow.streaming.ingest import start_ingest
 from orderflow.streaming.runner import DRAIN, run_until_done
-from tests.support import SimulatedCrash, arrive, frame, message, order, values
+from tests.support import SimulatedCrash, arrive, crash_after, frame, message, order, values
 
 TODAY = date(2025, 4, 30)
 
 
-class JsonDatabase(DocumentCollection):
-    """Updates documents by id, as a database does, by rewriting a collection's files."""
-
-    def __init__(self, spark, root):
-        super().__init__(spark, {"path": f"{root}/{{collection}}"}, "json")
-        self.root = root
-        for name in (LIVE, *PANEL_TABLES):
-            (root / COLLECTION_NAMES.get(name, name)).mkdir()
-
-    def require_upserts(self):
-        pass
-
-    def upsert(self, name, rows):
-        stored = self.read(name, counted_in=TEXT)
-        both = stored.unionByName(rows.withColumn("is_new", F.lit(1)), allowMissingColumns=True)
-        key, *members = stored.columns
-        newest = (F.coalesce(F.max_by(m, "is_new"), F.max(m)).alias(m) for m in members)
-        merged = self.spark.createDataFrame(both.groupBy(key).agg(*newest).collect(), stored.schema)
-        path = self.root / COLLECTION_NAMES.get(name, name)
-        merged.withColumnsRenamed(MEMBER_NAMES).write.mode("overwrite").json(str(path))
-
-
 @pytest.fixture
 def database(spark, tmp_path):
-    return JsonDatabase(spark, tmp_path)
+    return FileCollection(spark, {"path": str(tmp_path / "{collection}")})
 
 
 def test_a_collection_gets_documents_under_their_wire_names(
@@ -69,8 +48,8 @@ def test_a_run_that_stops_within_a_write_is_completed(
     database.append(frame(spark, orders))
 
     def halfway(name, rows):
-        is_broken = broken_write in rows.columns
-        JsonDatabase.upsert(database, name, rows.limit(1) if is_broken else rows)
+        is_broken, first = broken_write in rows.columns, rows.orderBy(rows.columns[0]).limit(1)
+        FileCollection.upsert(database, name, first if is_broken else rows)
         if is_broken:
             raise SimulatedCrash
 
@@ -81,12 +60,12 @@ def test_a_run_that_stops_within_a_write_is_completed(
     assert archive_collection(database, store.archive, TODAY).reason == "none"
     assert values(store.archive.read(), "doc_id") == ["a", "b"]
     flags = dict(values(database.read(), "doc_id", "archived"))
-    assert flags == {"a": True, "b": True, "new": None}
+    assert flags == {"a": True, "b": True, "new": False}
     totals = database.read("archive_summaries").agg(F.sum("total_orders"), F.sum("total_value"))
     assert values(totals) == [(2, 3.0)]
 
 
-def test_purging_is_left_to_the_database(database, store):
+def test_purging_is_a_step_of_its_own(database, store):
     with pytest.raises(ValueError, match="purge"):
         archive_collection(database, store.archive, TODAY, ArchivePolicy(purge=True))
 
@@ -95,3 +74,36 @@ def test_the_dashboard_reads_a_database(spark, database, store):
     database.append(frame(spark, [order("a", amount=1.0), order("b", amount=2.0)]))
     refresh_dashboard(database.read, store.panels)
     assert values(store.panels.read().filter("label = 'total_revenue'"), "amount") == [3.0]
+
+
+def test_no_summary_or_flag_is_written_before_the_archive(spark, database, store, monkeypatch):
+    database.append(frame(spark, [order("a")]))
+    with crash_after(monkeypatch, Archive, "read"):
+        archive_collection(database, store.archive, TODAY)
+    assert database.read("archive_summaries").isEmpty()
+    assert values(database.read(), "archived") == [None]
+
+
+def test_orders_ingested_into_a_collection_are_archived_and_purged(
+    database, store, topic, tmp_path, capsys
+):
+    target = f"--store {store.root} --connector files --collection path={tmp_path}/{{collection}}"
+    arrive(topic, message(0, order("", amount=1.0)), message(1, order("", "2025-04-29T00:00:00")))
+    main(f"ingest --topic-folder {topic.path} --drain {target}".split())
+    main(f"maintain-database --run-date {TODAY} {target}".split())
+    assert "deleted=1" in capsys.readouterr().out
+    left = values(database.read(), "doc_id", "order_date", "archived")
+    assert left == [("orders-0-1", date(2025, 4, 29), False)]
+    assert values(store.archive.read(), "doc_id") == ["orders-0-0"]
+    assert values(store.panels.read().filter("label = 'total_revenue'"), "amount") == [11.0]
+
+
+def test_a_database_is_asked_to_delete_only_true_flags(spark, monkeypatch):
+    client = MagicMock()
+    monkeypatch.setitem(sys.modules, "pymongo", client)
+    orders = MagicMock(**{"delete_many.return_value.deleted_count": 2})
+    client.MongoClient.return_value.__enter__.return_value = {"shop": {"orders": orders}}
+    # The address is made up for the test.
+    options = {"connection.uri": "mongodb://db.invalid", "database": "shop"}
+    assert DocumentCollection(spark, options | {"collection": "{collection}"}).delete_flagged() == 2
+    orders.delete_many.assert_called_once_with({"archived": True})

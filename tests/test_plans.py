@@ -11,7 +11,7 @@ from orderflow.plans.catalogue import all_plans, stated_in_sql
 from tests.support import CLUSTER_LIKE, assert_matches_sql, settings, started_together
 
 SETTINGS_BY_DATA = {"sample_dir": {}, "awkward_dir": CLUSTER_LIKE, "empty_dir": {}}
-ONE_ROW_REPORTS = {"archive_on_size_limit"}
+NEVER_EMPTY = {"archive_on_size_limit", "reclaim_purged_space"}
 # Plan nodes that compare all rows with all rows, or that leave the JVM.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -42,7 +42,7 @@ def checks(request, spark, steps_are_checked):
         if name in stated_in_sql():
             assert_matches_sql(result, name, data_dir)
         else:
-            has_rows = request.param != "empty_dir" or name in ONE_ROW_REPORTS
+            has_rows = request.param != "empty_dir" or name in NEVER_EMPTY
             assert bool(result.collect()) == has_rows
         assert_scalable(result)
 
