@@ -97,7 +97,7 @@ class _OrdersOf:
         return sum(day.linked for day in days)
 
     def _affected(self, documents: DataFrame, part: str) -> DataFrame:
-        """The parts of a table that hold such orders, with all their ``rows`` and the ``linked``."""
+        """The parts of a table with such orders: all their ``rows``, and those ``linked``."""
         marked = self._marked(documents.select(part, "order_info.user_id"))
         counts = F.count("*").alias("rows"), F.count("is_erased").alias("linked")
         return marked.groupBy(part).agg(*counts).filter(F.col("linked") > 0)

@@ -94,7 +94,11 @@ class ShopTotals(StreamView):
     name = "stream_shop_totals"
     facts = ("total_amount", "status")
     schema = record(
-        basis=TEXT, total_orders=LONG, total_revenue=DOUBLE, delivered_count=LONG, pending_count=LONG
+        basis=TEXT,
+        total_orders=LONG,
+        total_revenue=DOUBLE,
+        delivered_count=LONG,
+        pending_count=LONG,
     )
     output_mode = "complete"
     default_start = "latest"
