@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.arrays import computed_once, let
 from orderflow.llm.corpus import on_all_cores, whole_text
 from orderflow.llm.words import WORD_PATTERN
+from orderflow.operators.joins import lookup_sized_for
+from orderflow.session import materialize
 
 # The classes of characters after the space: small letters, capitals, letters without case, digits,
 # and the punctuation and line breaks of prose. All remaining characters form a last class.
@@ -33,16 +35,6 @@ REPEAT_WINDOW = 8
 _CLASSES = range(len(CHARACTER_CLASSES) + 2)
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A language's histograms. ``word_shares`` ends with the share of all other words."""
-
-    lang: str | None
-    class_shares: Sequence[float]
-    common_words: Sequence[str]
-    word_shares: Sequence[float]
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a text must keep, and the lengths from which its histograms are trusted."""
@@ -55,20 +47,21 @@ class QualityRules:
     word_guard_words: int = 50
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 24, max_languages: int = 100
-) -> list[Reference]:
+def fit_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """The histograms of each ``lang``, counted over every ``text``; a null language is one too.
 
     A character class has its median share of a text, which the junk in a corpus hardly moves.
-    Common words consist of letters alone, and equally frequent ones go by code point. Only the
-    ``max_languages`` largest languages with such a word get a reference, which bounds the result.
+    Common words consist of letters alone, and equally frequent ones go by code point.
+
+    Gives a row for every language with such a word: ``lang``, ``class_shares``, ``common_words``
+    and ``word_shares``, which ends with the share of all other words.
     """
     texts = on_all_cores(docs.select(F.col("lang").cast("string"), whole_text()))
     classes = texts.select("lang", computed_once(_class_counts(F.col("text"))).alias("counts"))
     # Shares in steps of 1 in 10,000 keep the state of an exact median small.
     steps = (F.floor(F.try_divide(F.col("counts")[i], _sum("counts")) * 10_000) for i in _CLASSES)
-    counts = classes.groupBy("lang").agg(F.array(*(F.median(each) + 0.5 for each in steps)))
+    medians = F.array(*(F.median(each) + 0.5 for each in steps))
+    counts = classes.groupBy("lang").agg(medians.alias("medians"))
     # A null word stands for all words of a text, so it comes first and gives the language's total.
     split = texts.select("lang", computed_once(_words(F.col("text"))).alias("words"))
     words = split.withColumn("size", F.size("words")).select(
@@ -88,19 +81,20 @@ def fit_references(
     found = leading.filter(F.size("leading") > 1).join(
         counts, F.col("lang").eqNullSafe(F.col("language"))
     )
-    largest = found.orderBy(F.col("leading")[0]["uses"].desc(), "lang").limit(max_languages)
-
-    references = []
-    for _, (every, *common), lang, class_counts in largest.collect():
-        word_counts = [row.uses for row in common]
-        word_counts.append(every.uses - sum(word_counts))
-        names = [row.word for row in common]
-        references.append(Reference(lang, _shares(class_counts), names, _shares(word_counts)))
-    return references
+    every, common = F.col("leading")[0], F.slice("leading", 2, common_words)
+    word_counts = F.array_append(common["uses"], every["uses"] - _sum(common["uses"]).cast("long"))
+    return materialize(
+        found.select(
+            "lang",
+            _shares(F.col("medians")).alias("class_shares"),
+            common["word"].alias("common_words"),
+            _shares(word_counts).alias("word_shares"),
+        )
+    )
 
 
 def judge_quality(
-    docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Counts, distances and the verdict ``kept`` for each row of ``doc_id``, ``text`` and ``lang``.
 
@@ -111,7 +105,8 @@ def judge_quality(
     distance that chance gives them. Without references only the base rules apply.
 
     A null text is empty and fails the base rules. Rows are judged one by one, whatever their id,
-    and other columns are ignored.
+    and other columns are ignored. There may be any number of ``references``; only the texts that
+    don't fit their own are stored and compared with all of them.
     """
     text, words = F.col("text"), F.col("words")
     texts = on_all_cores(docs.select("doc_id", F.col("lang").cast("string"), whole_text()))
@@ -129,13 +124,30 @@ def judge_quality(
     }
     figures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _best_fit(references, rules).alias("fit"),
+        _fit(rules).alias("fit"),
     )
+    # Nested rows can't be measured as they are, so their JSON stands in for them.
+    lookup = lookup_sized_for(references.select(F.to_json(F.struct("*")).alias("json")))
+    paired = lookup(texts, references, ["lang"], "left")
     # Generated columns keep a later filter from copying these expressions into its condition.
-    common = sorted({word for reference in references for word in reference.common_words})
-    hits = computed_once(F.filter(words, lambda word: word.isin(common)))
-    parts = texts.select("*", F.inline(F.array(split))).withColumn("hits", hits)
-    measured = parts.select("doc_id", F.inline(F.array(figures)))
+    parts = paired.select("*", F.inline(F.array(split)))
+    fits = F.coalesce(F.col("fit.strain") <= 1, F.lit(False))
+    own = materialize(
+        parts.select("doc_id", "text", "classes", F.inline(F.array(figures)))
+        .withColumns({name: F.when(~fits, F.col(name)) for name in ("text", "classes")})
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+
+    # One key for all rows pairs each remaining text with every reference.
+    misfits = own.filter(~fits).withColumn("words", computed_once(_words(text))).drop("text")
+    sides = (side.withColumn("any", F.lit(0)) for side in (misfits, references))
+    closest = (
+        lookup(*sides, ["any"], "left")
+        .select("row", "doc_id", *counts, computed_once(_fit(rules)).alias("fit"))
+        .groupBy("row", "doc_id", *counts)
+        .agg(F.min("fit").alias("fit"))
+    )
+    measured = own.filter(fits).select(*closest.columns).unionByName(closest)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     return measured.select(
@@ -156,7 +168,7 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))
 
     def distance(counts: Column) -> Column:
-        own = let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+        own = _shares(counts)
         divergence = _sum(F.zip_with(own, shares, lambda p, q: bits(p, q) + bits(q, p))) / 2
         return F.sqrt(F.abs(divergence))
 
@@ -167,8 +179,8 @@ def _sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _shares(counts: Sequence[float]) -> list[float]:
-    return [count / sum(counts) for count in counts]
+def _shares(counts: Column) -> Column:
+    return let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
 def _words(text: Column) -> Column:
@@ -193,16 +205,19 @@ def _class_counts(text: Column) -> Column:
     return counts_from(text, F.replace(text, F.lit(" ")), CHARACTER_CLASSES)
 
 
-def _word_counts(hits: Column, total: Column, common_words: Column) -> Column:
-    """How often each common word is among ``hits``, followed by the rest of ``total`` words."""
+def _word_counts(words: Column, common_words: Column) -> Column:
+    """How often each common word is among ``words``, followed by the number of all others."""
 
     def counted(ranks: Column) -> Column:
         def uses(rank: Column) -> Column:
             return F.size(ranks) - F.size(F.array_remove(ranks, rank.cast("long")))
 
         each = F.transform(common_words, lambda _, i: uses(i + 1))
-        return F.array_append(each, total - F.size(ranks) + uses(F.lit(0)))
+        return F.array_append(each, F.size(words) - F.size(ranks) + uses(F.lit(0)))
 
+    # One search in a short string spares most words the comparison with each common word.
+    spelled = F.concat_ws(" ", common_words)
+    hits = let(spelled, lambda known: F.filter(words, lambda word: known.contains(word)))
     return let(F.transform(hits, lambda word: F.array_position(common_words, word)), counted)
 
 
@@ -248,8 +263,8 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count < 2, 0).otherwise(let(windows, repeated))
 
 
-def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
-    """The distances to the reference that counts, and their ``strain``: 1 at the limit."""
+def _fit(rules: QualityRules) -> Column:
+    """The distances to the row's reference, if any, and their ``strain``: 1 at the limit."""
     length = F.size("words")
 
     def allowed(distance: float, bins: Column | int) -> Column:
@@ -267,21 +282,12 @@ def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
         names = ("reference", "class_distance", "word_distance")
         return F.struct(strain.alias("strain"), *(fit[name].alias(name) for name in names))
 
-    def compared(known: Column) -> Column:
-        word_counts = _word_counts(F.col("hits"), length, known["common_words"])
-        return F.struct(
-            known["lang"].alias("reference"),
-            F.size(known["common_words"]).alias("bins"),
-            jensen_shannon(F.col("classes"), known["class_shares"]).alias("class_distance"),
-            jensen_shannon(word_counts, known["word_shares"]).alias("word_distance"),
-        )
-
-    def closest(candidates: Column) -> Column:
-        return F.array_min(F.transform(F.transform(candidates, compared), strained))
-
-    known = F.array(*(F.struct(*map(F.lit, vars(each).values())) for each in references)).cast(
-        "array<struct<lang: string, class_shares: array<double>, "
-        "common_words: array<string>, word_shares: array<double>>>"
+    common_words = F.col("common_words")
+    word_counts = _word_counts(F.col("words"), common_words)
+    compared = F.struct(
+        F.col("lang").alias("reference"),
+        F.size(common_words).alias("bins"),
+        jensen_shannon(F.col("classes"), F.col("class_shares")).alias("class_distance"),
+        jensen_shannon(word_counts, F.col("word_shares")).alias("word_distance"),
     )
-    own = closest(F.filter(known, lambda each: each["lang"] == F.col("lang")))
-    return let(own, lambda fit: F.when(fit["strain"] <= 1, fit).otherwise(closest(known)))
+    return F.when(common_words.isNotNull(), let(compared, strained))

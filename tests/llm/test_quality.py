@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from orderflow.llm.corpus import read_table
 from orderflow.llm.quality import fit_references, jensen_shannon, judge_quality
 from orderflow.llm.queries import quality_verdicts
+from orderflow.operators.joins import BROADCAST_SETTING, DEFAULT_MAX_BROADCAST_BYTES
 from tests.llm.support import ODD_TEXTS, assert_native, made_up_words, table, words_of
-from tests.support import values
+from tests.support import settings, values
 
 COMMON = {"en": ["the", "of", "and"], "de": ["der", "die", "und"]}
 RARE = made_up_words(0, 5000)
@@ -46,7 +47,7 @@ def test_base_figures_equal_plain_python(spark):
     texts += [" ".join(RARE[:9] * 2 + RARE[100 : 100 + rest]) for rest in (41, 42)]
     texts += [" ".join(RARE[:count]) for count in (19, 20)] + ["a " * 8, "a " * 9]
     texts += ODD_TEXTS + [" ".join(RARE * 8)]
-    judged = judge_quality(table(spark, enumerate(texts)), [])
+    judged = judge_quality(table(spark, enumerate(texts)), fit_references(table(spark, [])))
     assert_native(judged)
     expected = [
         (n, *base_figures(text), not base_figures(text)[-1]) for n, text in enumerate(texts)
@@ -54,6 +55,12 @@ def test_base_figures_equal_plain_python(spark):
     assert [row[:8] for row in values(judged)] == expected
 
 
+def test_the_stored_steps_run_no_python_either(spark, monkeypatch):
+    monkeypatch.setattr("orderflow.llm.quality.materialize", lambda rows: rows)
+    docs = table(spark, [(1, "one", "en")])
+    assert_native(judge_quality(docs, fit_references(docs)))
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     rows = spark.createDataFrame([([4, 0],), ([0, 4],), ([2, 2],), ([0, 0],)], "counts array<int>")
     found = [
@@ -68,7 +75,7 @@ def test_junk_diverges_from_every_language_and_prose_does_not(spark):
     rng = random.Random(1)
     corpus = [(None, prose(rng, lang), lang) for lang in ["en", "en", "de"] * 20]
     references = fit_references(table(spark, corpus + [(1, None, "xx"), (2, "123", None)]), 3)
-    assert {each.lang: sorted(each.common_words) for each in references} == {
+    assert {each.lang: sorted(each.common_words) for each in references.collect()} == {
         lang: sorted(words) for lang, words in COMMON.items()
     }
 
@@ -87,9 +94,25 @@ def test_junk_diverges_from_every_language_and_prose_does_not(spark):
     assert [reference for *_, reference in found[:3]] == ["en", "de", "de"]
 
 
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_MAX_BROADCAST_BYTES, 0])
+def test_each_of_many_languages_has_its_own_reference(spark, broadcast_bytes):
+    # Made-up languages without a shared word, of which the last is the smallest.
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(RARE[20 * n :][:20], k=330 - n)) for n in range(130)]
+    corpus = [(n, text, f"x{n}") for n, text in enumerate(texts)]
+    mislabelled = [(130, texts[-1], lang) for lang in ("x0", "x0", "unknown", None)]
+    with settings(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        references = fit_references(table(spark, corpus))
+        judged = judge_quality(table(spark, corpus + mislabelled), references)
+        found = values(judged, "doc_id", "kept", "reference")
+    assert found == [(n, True, lang) for n, _, lang in corpus] + [(130, True, "x129")] * 4
+
+
 def test_no_documents_give_no_references_and_no_verdicts(spark):
     docs = table(spark, [])
-    assert fit_references(docs) == [] == judge_quality(docs, []).collect()
+    references = fit_references(docs)
+    assert references.collect() == [] == judge_quality(docs, references).collect()
 
 
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
