@@ -134,11 +134,14 @@ def training_sample(
     tickets = labelled.select("label", "draw", "bytes").dropna().distinct()
 
     # A label is ranked in many lanes, each with room for twice its share, and Spark applies so
-    # small a rank limit before the shuffle. No task thus ever gathers the rows of one label.
+    # small a rank limit before the shuffle. The task that then numbers a label's turns thus gets
+    # about twice ``max_rows`` hashes at most, however large the label is.
     lane = F.pmod("draw", F.lit(2 * max_rows // _LANE_ROWS + 1))
-    turn = F.row_number().over(Window.partitionBy("label", lane).orderBy("draw"))
-    leading = tickets.withColumn("turn", turn).filter(F.col("turn") <= _LANE_ROWS)
-    drawn = leading.orderBy("turn", "draw", "label").limit(max_rows).toArrow()
+    place = F.row_number().over(Window.partitionBy("label", lane).orderBy("draw"))
+    leading = tickets.withColumn("place", place).filter(F.col("place") <= _LANE_ROWS)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    in_turns = leading.withColumn("turn", turn).orderBy("turn", "draw", "label")
+    drawn = in_turns.limit(max_rows).toArrow()
     fitting = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_bytes)
 
     chosen = F.broadcast(rows.sparkSession.createDataFrame(fitting.select(["draw", "label"])))

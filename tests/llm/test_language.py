@@ -1,6 +1,7 @@
 """Languages are told apart on held-out texts, first by family and then within it."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -74,6 +75,18 @@ def test_a_sample_is_bounded_repeatable_and_keeps_rare_labels(spark):
     assert training_sample(labelled, 1000, 900).num_rows == 100
 
 
+@pytest.mark.parametrize("max_bytes, drawn", [(2**24, 4000), (10_000, 1000)])
+def test_many_large_labels_share_a_sample_equally_and_leave_a_rare_one_whole(
+    spark, max_bytes, drawn
+):
+    sizes = {f"x{number:03d}": 1000 for number in range(30)} | {"rare": 20}
+    rows = [(label, f"{label} {n:05d}") for label, size in sizes.items() for n in range(size)]
+    labelled = spark.createDataFrame(rows, "label string, text string")
+    counts = Counter(training_sample(labelled, 4000, max_bytes)["label"].to_pylist())
+    assert counts.total() == drawn and counts.pop("rare") == 20
+    assert len(counts) == 30 and max(counts.values()) - min(counts.values()) <= 1
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     rows = predicted_languages(spark, sample_dir).join(docs, "doc_id").collect()
