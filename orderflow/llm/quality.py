@@ -51,7 +51,7 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """The histograms of each ``lang``, counted over every ``text``; a null language is one too.
 
     A character class has its median share of a text, which the junk in a corpus hardly moves.
-    Common words consist of letters alone, and equally frequent ones go by code point.
+    Common words are runs of letters in lower case, and equally frequent ones go by code point.
 
     Gives a row for every language with such a word: ``lang``, ``class_shares``, ``common_words``
     and ``word_shares``, which ends with the share of all other words.
@@ -62,17 +62,19 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     steps = (F.floor(F.try_divide(F.col("counts")[i], _sum("counts")) * 10_000) for i in _CLASSES)
     medians = F.array(*(F.median(each) + 0.5 for each in steps))
     counts = classes.groupBy("lang").agg(medians.alias("medians"))
-    # A null word stands for all words of a text, so it comes first and gives the language's total.
-    split = texts.select("lang", computed_once(_words(F.col("text"))).alias("words"))
-    words = split.withColumn("size", F.size("words")).select(
-        "lang", "size", F.explode(F.array_append("words", None)).alias("word")
+    # Counting spellings first leaves only the distinct ones to be folded.
+    spellings = texts.select("lang", F.explode(_words(F.col("text"))).alias("spelling"))
+    tally = spellings.groupBy("lang", "spelling").count()
+    split = tally.withColumn("terms", computed_once(_terms(F.col("spelling"))))
+    # A null word stands for all words, so it comes first and gives the language's total.
+    words = split.withColumn("size", F.size("terms")).select(
+        "lang", "count", "size", F.explode(F.array_append("terms", None)).alias("word")
     )
-    uses = F.sum(F.when(F.col("word").isNull(), F.col("size")).otherwise(1))
+    uses = F.sum(F.col("count") * F.when(F.col("word").isNull(), F.col("size")).otherwise(1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     leading = (
         words.groupBy("lang", "word")
-        .agg(F.when(F.coalesce(F.col("word").rlike(r"^\p{L}+$"), F.lit(True)), uses).alias("uses"))
-        .dropna(subset="uses")
+        .agg(uses.alias("uses"))
         .withColumn("rank", rank)
         .filter(F.col("rank") <= common_words + 1)
         .groupBy(F.col("lang").alias("language"))
@@ -112,6 +114,7 @@ def judge_quality(
     texts = on_all_cores(docs.select("doc_id", F.col("lang").cast("string"), whole_text()))
     split = F.struct(
         _words(text).alias("words"),
+        _terms(text).alias("terms"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
         _class_counts(text).alias("classes"),
     )
@@ -124,7 +127,7 @@ def judge_quality(
     }
     figures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _fit(rules).alias("fit"),
+        _fit(counts["n_words"], rules).alias("fit"),
     )
     # Nested rows can't be measured as they are, so their JSON stands in for them.
     lookup = lookup_sized_for(references.select(F.to_json(F.struct("*")).alias("json")))
@@ -139,11 +142,11 @@ def judge_quality(
     )
 
     # One key for all rows pairs each remaining text with every reference.
-    misfits = own.filter(~fits).withColumn("words", computed_once(_words(text))).drop("text")
+    misfits = own.filter(~fits).withColumn("terms", computed_once(_terms(text))).drop("text")
     sides = (side.withColumn("any", F.lit(0)) for side in (misfits, references))
     closest = (
         lookup(*sides, ["any"], "left")
-        .select("row", "doc_id", *counts, computed_once(_fit(rules)).alias("fit"))
+        .select("row", "doc_id", *counts, computed_once(_fit(F.col("n_words"), rules)).alias("fit"))
         .groupBy("row", "doc_id", *counts)
         .agg(F.min("fit").alias("fit"))
     )
@@ -190,6 +193,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, " "), lambda word: F.octet_length(word) > 0)
 
 
+def _terms(text: Column) -> Column:
+    """The words of the common-word histogram, for which case and punctuation don't matter."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def _class_counts(text: Column) -> Column:
     """Strip one class after the other, so that only the first two steps read most of the text."""
 
@@ -263,19 +271,20 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count < 2, 0).otherwise(let(windows, repeated))
 
 
-def _fit(rules: QualityRules) -> Column:
+def _fit(n_words: Column, rules: QualityRules) -> Column:
     """The distances to the row's reference, if any, and their ``strain``: 1 at the limit."""
-    length = F.size("words")
+    n_terms = F.size("terms")
 
-    def allowed(distance: float, bins: Column | int) -> Column:
+    def allowed(distance: float, bins: Column | int, length: Column) -> Column:
         """The limit, widened by the mean divergence of so few words from their own distribution."""
         return F.sqrt(distance**2 + bins / (8 * math.log(2) * F.greatest(length, F.lit(1))))
 
     def strained(fit: Column) -> Column:
-        by_words = fit["word_distance"] / allowed(rules.max_word_distance, fit["bins"])
-        by_classes = fit["class_distance"] / allowed(rules.max_class_distance, len(_CLASSES) - 1)
+        by_words = fit["word_distance"] / allowed(rules.max_word_distance, fit["bins"], n_terms)
+        class_limit = allowed(rules.max_class_distance, len(_CLASSES) - 1, n_words)
+        by_classes = fit["class_distance"] / class_limit
         strain = F.greatest(
-            F.when(length >= rules.word_guard_words, by_words),
+            F.when(n_terms >= rules.word_guard_words, by_words),
             F.when(_sum(F.col("classes")) >= rules.class_guard_chars, by_classes),
             F.lit(0.0),
         )
@@ -283,7 +292,7 @@ def _fit(rules: QualityRules) -> Column:
         return F.struct(strain.alias("strain"), *(fit[name].alias(name) for name in names))
 
     common_words = F.col("common_words")
-    word_counts = _word_counts(F.col("words"), common_words)
+    word_counts = _word_counts(F.col("terms"), common_words)
     compared = F.struct(
         F.col("lang").alias("reference"),
         F.size(common_words).alias("bins"),

@@ -109,6 +109,15 @@ def test_each_of_many_languages_has_its_own_reference(spark, broadcast_bytes):
     assert found == [(n, True, lang) for n, _, lang in corpus] + [(130, True, "x129")] * 4
 
 
+def test_common_words_count_whatever_their_case_and_punctuation(spark):
+    docs = table(spark, [(1, "the of the über", "xx"), (2, "The (of) THE, Über.", "xx")])
+    references = fit_references(docs)
+    assert values(references, "common_words", "word_shares") == [
+        (["the", "of", "über"], [0.5, 0.25, 0.25, 0])
+    ]
+    assert values(judge_quality(docs, references), "word_distance") == [0, 0]
+
+
 def test_no_documents_give_no_references_and_no_verdicts(spark):
     docs = table(spark, [])
     references = fit_references(docs)
