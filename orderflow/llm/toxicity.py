@@ -1,9 +1,10 @@
 """Toxicity scores from a convolutional network over hashed word embeddings.
 
-A word's vector is the sum of three hashed embeddings: of the word and of two of its beginnings,
-which carry over to inflected forms. Each embedding starts from how much more often toxic texts
-have it than clean ones, and is trained with the network. The threshold is calibrated for each
-language, which is itself told from the text, so the text is a score's only input.
+Every word has a hashed embedding that starts as noise. A word that marks toxic texts adds another,
+as do two of its beginnings, which carry over to inflected forms; these start from how much more
+often toxic texts have them than clean ones. All are trained with the network. The threshold is
+calibrated for each language, which is itself told from the text, so the text is a score's only
+input.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,6 +40,8 @@ _VECTOR_SIZE = 8
 _FILTERS_PER_WIDTH = 6
 _BATCH_ROWS = 32
 _EMBEDDING_RATE = 0.1
+# Filters don't respond to zero vectors, so embeddings that started there would never be trained.
+_FIRST_NOISE = 0.1
 # One in this many sampled rows calibrates the thresholds and is kept from the network.
 _CALIBRATION_ODDS = 4
 _LANGUAGE_ROWS = 1500
@@ -46,10 +49,10 @@ _LANGUAGE_ROWS = 1500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier, of about 10 MB whatever it was trained on.
+    """A trained classifier, of about 19 MB whatever it was trained on.
 
-    A slot of ``embeddings`` belongs to the one hash in ``owners``; other hashes that fall into it
-    count as unknown, so a harmless word never passes for an insult.
+    A slot in the first half of ``embeddings`` belongs to the one hash in ``owners``, so a harmless
+    word never inherits an insult's evidence. The second half is shared among all words.
     """
 
     owners: np.ndarray
@@ -100,19 +103,21 @@ def fit_toxicity_model(sample: pa.RecordBatch, widths: Sequence[int], steps: int
     named = sample.drop_null().slice(0, _LANGUAGE_ROWS)
     languages = fit_language_model(named["text"], named["lang"])
     if toxic.all() or not toxic.any():
-        nothing = np.zeros(1, np.uint64), np.zeros((1, _VECTOR_SIZE), np.float32)
+        nothing = np.zeros(1, np.uint64), np.zeros((2, _VECTOR_SIZE), np.float32)
         return ToxicityModel(*nothing, network, languages, 1, {}, 0)
 
     owners, evidence = _evidence(sample)
     pieces = [piece["text"] for piece in slices(sample)]
     texts = Sequences.join([_sequences(piece, owners, network.reach) for piece in pieces])
-    learnt = np.zeros((_SLOTS, _VECTOR_SIZE), np.float32)
+    learnt = np.zeros((2 * _SLOTS, _VECTOR_SIZE), np.float32)
+    learnt[_SLOTS:] = np.random.default_rng(1).normal(0, _FIRST_NOISE, (_SLOTS, _VECTOR_SIZE))
 
     def run(rows: np.ndarray):
         # A text is shown the evidence of all other texts, as a new one will be.
         batch = texts.take(rows)
         without_own = np.repeat(1 + toxic[rows], np.diff(batch.bounds))[:, None] * _SLOTS
-        vectors = _vectors(evidence, batch.slots + without_own) + _vectors(learnt, batch.slots)
+        owned = batch.slots[:, :_KINDS]
+        vectors = _vectors(evidence, owned + without_own) + _vectors(learnt, batch.slots)
         return batch, network.forward(vectors, batch)
 
     shuffler = np.random.default_rng(0)
@@ -133,7 +138,8 @@ def fit_toxicity_model(sample: pa.RecordBatch, widths: Sequence[int], steps: int
     margins = np.concatenate([run(rows)[1].log_odds for rows in parts])
     spoken = [languages.predict(sample["text"].take(rows))["lang_pred"] for rows in parts]
     calibration = calibrate(margins, toxic[calibrating], np.concatenate(spoken))
-    return ToxicityModel(owners, evidence[:_SLOTS] + learnt, network, languages, *calibration)
+    learnt[:_SLOTS] += evidence[:_SLOTS]
+    return ToxicityModel(owners, learnt, network, languages, *calibration)
 
 
 def calibrate(
@@ -173,10 +179,12 @@ def _keys(words: Words, kind: int) -> np.ndarray:
 
 
 def _sequences(texts: pa.Array, owners: np.ndarray, reach: int) -> Sequences:
+    """For each word the slots that it and its beginnings own, if any, and then its shared one."""
     words = plain_words(texts)
     keys = np.array([_keys(words, kind) for kind in range(_KINDS)])
     slots = (keys & np.uint64(len(owners) - 1)).view(np.int64)
-    return Sequences.of((slots * (owners[slots] == keys)).T, words.counts, reach)
+    owned, shared = slots * (owners[slots] == keys), slots[0] + len(owners)
+    return Sequences.of(np.column_stack([*owned, shared]), words.counts, reach)
 
 
 def _vectors(embeddings: np.ndarray, slots: np.ndarray) -> np.ndarray:

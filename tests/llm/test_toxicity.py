@@ -67,6 +67,19 @@ def test_wide_filters_learn_that_a_word_insults_only_next_to_another():
     assert model.predict(examples(5))["toxic"].tolist() == labels * 5
 
 
+def test_a_phrase_is_learnt_although_its_words_are_as_common_in_clean_texts():
+    rng = random.Random(0)
+
+    def examples(count):
+        kinds = [["purple teapot"], ["teapot purple"]]
+        return pa.array(remark(rng, *kind) for kind in kinds * count)
+
+    labels = [True, False]
+    sample = pa.record_batch({"label": labels * 480, "text": examples(480), "lang": ["xx"] * 960})
+    model = toxicity.fit_toxicity_model(sample, toxicity.FILTER_WIDTHS, 600)
+    assert model.predict(examples(30))["toxic"].tolist() == labels * 30
+
+
 def test_each_language_gets_its_own_threshold():
     margins = np.array([-3.0, 1.0, 1.0, 5.0] * 100)
     toxic, languages = np.array([0, 1, 0, 1] * 100), np.array(["aa", "aa", "bb", "bb"] * 100)
