@@ -1,5 +1,6 @@
 """Finding benchmark passages in training texts, even with some words changed, by spaced seeds."""
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -25,7 +26,8 @@ _MAX_FILTER_BITS = 2**28
 class OverlapRule:
     """An overlap is ``span`` words that equal a run of an item but for ``substitutions``.
 
-    A shorter item must occur whole and unchanged, and one under ``min_words`` proves nothing.
+    A shorter item must occur whole, with at most one of them. One under ``min_words`` proves
+    nothing.
     """
 
     span: int = 13
@@ -36,6 +38,12 @@ class OverlapRule:
         if not (0 <= self.substitutions <= self.span - 2 and 1 <= self.min_words <= self.span):
             raise ValueError("A span needs two unchanged words, and at least min_words words")
 
+    def tolerated(self, length: int) -> int:
+        """The substitutions allowed in ``length`` words, of which two must stay for a seed."""
+        if length == self.span:
+            return self.substitutions
+        return min(self.substitutions, 1) if length > 2 else 0
+
     def seeds(self, hashes: np.ndarray, length: int) -> Iterator[np.ndarray]:
         """For each mask, the hash of what it keeps of the ``length`` words from each position.
 
@@ -43,7 +51,7 @@ class OverlapRule:
         mask keeps two lanes. Wherever the substitutions fall, one mask thus ignores them all.
         """
         count = max(len(hashes) - length + 1, 0)
-        width = 2 + (self.substitutions if length == self.span else 0)
+        width = 2 + self.tolerated(length)
         lanes = [np.full(count, length * width + lane, np.uint64) for lane in range(width)]
         for position in range(length):
             lanes[position % width] *= GOLDEN
@@ -65,9 +73,14 @@ def find_contamination(
     Gives ``doc_id``, ``contaminated``, ``n_overlap_words`` and ``item_ids``, the least item of each
     overlap, for each input row. Null texts and an empty benchmark overlap with nothing. An item
     without an id contaminates but isn't listed. Rows with the same id, null included, share their
-    verdict. Other columns are ignored.
+    verdict. Other columns are ignored. A warning tells how many items are too short to check.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    if unchecked := count_short_items(items, rule):
+        warnings.warn(
+            f"Benchmark items left unchecked for having under {rule.min_words} words: {unchecked}",
+            stacklevel=2,
+        )
     seeded = map_texts(
         items, lambda batch: _item_seeds(rule, batch), "item_id long, seed long, tested array<long>"
     )
@@ -83,7 +96,7 @@ def find_contamination(
     )
 
     changed = F.zip_with("words", "tested", lambda ours, theirs: (ours != theirs).cast("int"))
-    allowed = F.when(F.size("tested") == rule.span, rule.substitutions).otherwise(0)
+    allowed = F.lit([rule.tolerated(length) for length in range(rule.span + 1)])[F.size("tested")]
     leaks = materialize(
         hits.select("passage", "words", "seeds")
         .distinct()
@@ -112,6 +125,16 @@ def find_contamination(
     )
 
 
+def count_short_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> int:
+    """The items whose ``text`` has too few words to be looked for, null texts included."""
+    lengths = map_texts(
+        benchmark.select(whole_text()),
+        lambda batch: {"n_words": plain_words(batch["text"]).counts},
+        "n_words long",
+    )
+    return lengths.filter(F.col("n_words") < rule.min_words).count()
+
+
 def _item_seeds(rule: OverlapRule, batch: pa.RecordBatch) -> Columns:
     """Every seed of the items, with the words of its window."""
     words = plain_words(batch["text"])

@@ -18,7 +18,7 @@ def brute_force(words, items, rule):
     matched = {}
     for item_id, item in enumerate(items):
         length = min(len(item), rule.span)
-        allowed = rule.substitutions if length == rule.span else 0
+        allowed = rule.substitutions if length == rule.span else min(rule.substitutions, 1)
         for start in range(len(words) - length + 1 if length >= rule.min_words else 0):
             for shift in range(len(item) - length + 1):
                 pairs = zip(words[start : start + length], item[shift:])
@@ -39,6 +39,25 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert [row[1] for row in values(found)] == [len(places) <= 2 for places in changes]
 
 
+def test_a_short_item_tolerates_any_one_substitution_and_no_two(spark):
+    items = [made_up_words(length, length) for length in range(8, 13)]
+    cases = [
+        (" ".join("other" if n in places else w for n, w in enumerate(item)), count <= 1)
+        for item in items
+        for count in range(3)
+        for places in combinations(range(len(item)), count)
+    ]
+    docs = table(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, table(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert [row[1] for row in values(found)] == [expected for _, expected in cases]
+
+
+def test_items_too_short_to_check_are_reported(spark):
+    rows = [(0, None), *((length, " ".join(made_up_words(length, length))) for length in (1, 7, 8))]
+    with pytest.warns(UserWarning, match="under 8 words: 3$"):
+        find_contamination(table(spark, rows), table(spark, rows, ITEMS))
+
+
 @pytest.mark.usefixtures("cluster_like")
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(9, 1, 6), OverlapRule(7, 0, 7)])
 def test_overlaps_equal_those_of_all_alignments(spark, rule):
