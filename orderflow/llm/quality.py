@@ -28,7 +28,8 @@ CHARACTER_CLASSES = (
     r"\p{N}",
     r".,;:?'\x22()\p{Pd}\p{Pi}\p{Pf}、。，\s\p{Z}",
 )
-SYMBOLS = "[#*$%&|<>]"
+# The characters counted as symbols, which all belong to that last class.
+SYMBOLS = "#*$%&|<>"
 # The words in a window that counts as repeated; a power of two.
 REPEAT_WINDOW = 8
 
@@ -62,15 +63,12 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     steps = (F.floor(F.try_divide(F.col("counts")[i], _sum("counts")) * 10_000) for i in _CLASSES)
     medians = F.array(*(F.median(each) + 0.5 for each in steps))
     counts = classes.groupBy("lang").agg(medians.alias("medians"))
-    # Counting spellings first leaves only the distinct ones to be folded.
-    spellings = texts.select("lang", F.explode(_words(F.col("text"))).alias("spelling"))
-    tally = spellings.groupBy("lang", "spelling").count()
-    split = tally.withColumn("terms", computed_once(_terms(F.col("spelling"))))
+    split = texts.select("lang", computed_once(_terms(F.col("text"))).alias("terms"))
     # A null word stands for all words, so it comes first and gives the language's total.
     words = split.withColumn("size", F.size("terms")).select(
-        "lang", "count", "size", F.explode(F.array_append("terms", None)).alias("word")
+        "lang", "size", F.explode(F.array_append("terms", None)).alias("word")
     )
-    uses = F.sum(F.col("count") * F.when(F.col("word").isNull(), F.col("size")).otherwise(1))
+    uses = F.sum(F.when(F.col("word").isNull(), F.col("size")).otherwise(1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     leading = (
         words.groupBy("lang", "word")
@@ -110,30 +108,32 @@ def judge_quality(
     and other columns are ignored. There may be any number of ``references``; only the texts that
     don't fit their own are stored and compared with all of them.
     """
-    text, words = F.col("text"), F.col("words")
+    text, chars = F.col("text"), F.col("chars")
     texts = on_all_cores(docs.select("doc_id", F.col("lang").cast("string"), whole_text()))
     split = F.struct(
-        _words(text).alias("words"),
-        _terms(text).alias("terms"),
+        let(_words(text), _word_figures).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
-        _class_counts(text).alias("classes"),
+        _class_counts(text, (*CHARACTER_CLASSES, SYMBOLS)).alias("chars"),
     )
+    # Symbols are counted in the little that the other classes leave, and rejoin the last one here.
+    *named, last = _CLASSES
+    classes = F.array(*(chars[i] for i in named), chars[last] + chars[last + 1])
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_words": F.coalesce("words.count", F.lit(0)),
+        "word_chars": F.coalesce("words.chars", F.lit(0)),
+        "n_symbols": F.coalesce(chars[last], F.lit(0)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": F.col("words.repeated"),
     }
     figures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _fit(counts["n_words"], rules).alias("fit"),
+        _fit(_terms(text), counts["n_words"], rules).alias("fit"),
     )
     # Nested rows can't be measured as they are, so their JSON stands in for them.
     lookup = lookup_sized_for(references.select(F.to_json(F.struct("*")).alias("json")))
     paired = lookup(texts, references, ["lang"], "left")
     # Generated columns keep a later filter from copying these expressions into its condition.
-    parts = paired.select("*", F.inline(F.array(split)))
+    parts = paired.select("*", F.inline(F.array(split))).withColumn("classes", classes)
     fits = F.coalesce(F.col("fit.strain") <= 1, F.lit(False))
     own = materialize(
         parts.select("doc_id", "text", "classes", F.inline(F.array(figures)))
@@ -144,9 +144,10 @@ def judge_quality(
     # One key for all rows pairs each remaining text with every reference.
     misfits = own.filter(~fits).withColumn("terms", computed_once(_terms(text))).drop("text")
     sides = (side.withColumn("any", F.lit(0)) for side in (misfits, references))
+    other_fit = _fit(F.col("terms"), F.col("n_words"), rules)
     closest = (
         lookup(*sides, ["any"], "left")
-        .select("row", "doc_id", *counts, computed_once(_fit(F.col("n_words"), rules)).alias("fit"))
+        .select("row", "doc_id", *counts, computed_once(other_fit).alias("fit"))
         .groupBy("row", "doc_id", *counts)
         .agg(F.min("fit").alias("fit"))
     )
@@ -198,7 +199,7 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
-def _class_counts(text: Column) -> Column:
+def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
     """Strip one class after the other, so that only the first two steps read most of the text."""
 
     def counts_from(text: Column, stripped: Column, later: Sequence[str]) -> Column:
@@ -210,23 +211,39 @@ def _class_counts(text: Column) -> Column:
 
         return let(stripped, with_rest)
 
-    return counts_from(text, F.replace(text, F.lit(" ")), CHARACTER_CLASSES)
+    return counts_from(text, F.replace(text, F.lit(" ")), classes)
 
 
 def _word_counts(words: Column, common_words: Column) -> Column:
     """How often each common word is among ``words``, followed by the number of all others."""
+    every_rank = F.sequence(F.lit(0), F.size(common_words))
+
+    def ranked(listed: Column) -> Column:
+        return F.transform(words, lambda word: F.find_in_set(word, listed))
+
+    def starts_in(runs: Column) -> Column:
+        return F.transform(every_rank, lambda rank: F.array_position(runs, rank))
+
+    def lengths(starts: Column) -> Column:
+        return F.transform(common_words, lambda _, i: starts[i] - starts[i + 1] - 1)
 
     def counted(ranks: Column) -> Column:
-        def uses(rank: Column) -> Column:
-            return F.size(ranks) - F.size(F.array_remove(ranks, rank.cast("long")))
+        # One extra item gives every rank a run. With the short runs first, all are found early.
+        runs = F.sort_array(F.concat(F.array_remove(ranks, 0), every_rank), asc=False)
+        uses = let(let(runs, starts_in), lengths)
+        return let(uses, lambda each: F.array_append(each, F.size(ranks) - _sum(each).cast("long")))
 
-        each = F.transform(common_words, lambda _, i: uses(i + 1))
-        return F.array_append(each, F.size(words) - F.size(ranks) + uses(F.lit(0)))
+    # Being runs of letters, the common words hold no comma. All other words get rank 0.
+    return let(let(F.concat_ws(",", common_words), ranked), counted)
 
-    # One search in a short string spares most words the comparison with each common word.
-    spelled = F.concat_ws(" ", common_words)
-    hits = let(spelled, lambda known: F.filter(words, lambda word: known.contains(word)))
-    return let(F.transform(hits, lambda word: F.array_position(common_words, word)), counted)
+
+def _word_figures(words: Column) -> Column:
+    """All that the base rules need of the words, which thus aren't copied from step to step."""
+    return F.struct(
+        F.size(words).alias("count"),
+        F.length(F.concat_ws("", words)).alias("chars"),
+        _repeated_words(words).alias("repeated"),
+    )
 
 
 def _repeated_words(words: Column) -> Column:
@@ -271,15 +288,16 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count < 2, 0).otherwise(let(windows, repeated))
 
 
-def _fit(n_words: Column, rules: QualityRules) -> Column:
+def _fit(terms: Column, n_words: Column, rules: QualityRules) -> Column:
     """The distances to the row's reference, if any, and their ``strain``: 1 at the limit."""
-    n_terms = F.size("terms")
+    common_words = F.col("common_words")
 
     def allowed(distance: float, bins: Column | int, length: Column) -> Column:
         """The limit, widened by the mean divergence of so few words from their own distribution."""
         return F.sqrt(distance**2 + bins / (8 * math.log(2) * F.greatest(length, F.lit(1))))
 
     def strained(fit: Column) -> Column:
+        n_terms = fit["n_terms"]
         by_words = fit["word_distance"] / allowed(rules.max_word_distance, fit["bins"], n_terms)
         class_limit = allowed(rules.max_class_distance, len(_CLASSES) - 1, n_words)
         by_classes = fit["class_distance"] / class_limit
@@ -291,12 +309,14 @@ def _fit(n_words: Column, rules: QualityRules) -> Column:
         names = ("reference", "class_distance", "word_distance")
         return F.struct(strain.alias("strain"), *(fit[name].alias(name) for name in names))
 
-    common_words = F.col("common_words")
-    word_counts = _word_counts(F.col("terms"), common_words)
-    compared = F.struct(
-        F.col("lang").alias("reference"),
-        F.size(common_words).alias("bins"),
-        jensen_shannon(F.col("classes"), F.col("class_shares")).alias("class_distance"),
-        jensen_shannon(word_counts, F.col("word_shares")).alias("word_distance"),
-    )
-    return F.when(common_words.isNotNull(), let(compared, strained))
+    def compared(word_counts: Column) -> Column:
+        return F.struct(
+            F.col("lang").alias("reference"),
+            F.size(common_words).alias("bins"),
+            _sum(word_counts).alias("n_terms"),
+            jensen_shannon(F.col("classes"), F.col("class_shares")).alias("class_distance"),
+            jensen_shannon(word_counts, F.col("word_shares")).alias("word_distance"),
+        )
+
+    fit = let(_word_counts(terms, common_words), compared)
+    return F.when(common_words.isNotNull(), let(fit, strained))

@@ -40,6 +40,19 @@ def base_figures(text):
     )
 
 
+def distance(counts, shares):
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+    bits = sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p)
+    return math.sqrt(bits / 2)
+
+
+def shuffled_rows(plan):
+    """The rows that all shuffles of a plan wrote when it ran."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_base_figures_equal_plain_python(spark):
     rng = random.Random(0)
     pieces = ["a ", "a ", "a ", "b\n", "b\n", "\n", " \r\n", "#😀<\t"]
@@ -118,6 +131,50 @@ def test_common_words_count_whatever_their_case_and_punctuation(spark):
     assert values(judge_quality(docs, references), "word_distance") == [0, 0]
 
 
+def test_more_spellings_of_the_same_words_shuffle_no_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("orderflow.llm.quality.materialize", lambda rows: rows)
+
+    def shuffled(text):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            references = fit_references(table(spark, [(1, text, "en")]))
+            assert [each.common_words for each in references.collect()] == [["of", "the"]]
+        return shuffled_rows(references._jdf.queryExecution().executedPlan())
+
+    varied = " ".join(f"The[{n}] {n}-OF," for n in range(500))
+    assert shuffled(varied) == shuffled("the of " * 500) > 0
+
+
+def test_word_histograms_equal_plain_python(spark):
+    # Words that contain each other, hold separators or fold by their place in a word.
+    rng = random.Random(3)
+    pieces = ["the", "The,", "he", "then", "t,he", "a1a", "ÜBER", "ΟΔΟΣ", "Σ", "e\u0301", "语言"]
+    texts = [" ".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(60)] + ["other"]
+    tallies = [Counter(re.split("[ ,1]+", text.lower().strip(","))) for text in texts]
+    overall = sum(tallies, Counter())
+    common = sorted(overall, key=lambda word: (-overall[word], word))[:8]
+
+    def histogram(tally):
+        uses = [tally[word] for word in common]
+        return [*uses, tally.total() - sum(uses)]
+
+    docs = table(spark, [(n, text, "xx") for n, text in enumerate(texts)])
+    references = fit_references(docs, 8)
+    shares = [uses / overall.total() for uses in histogram(overall)]
+    assert values(references, "common_words", "word_shares") == [(common, shares)]
+    assert values(judge_quality(docs, references), "doc_id", "word_distance") == [
+        (n, pytest.approx(distance(histogram(tally), shares))) for n, tally in enumerate(tallies)
+    ]
+
+
+def test_symbols_share_the_last_class_with_all_other_characters(spark):
+    references = fit_references(table(spark, [(1, "Some plain words.", "en")]))
+    (shares,) = values(references, "class_shares")
+    judged = judge_quality(table(spark, [(1, "Abc #*$%&|<> 12,+😀语", "en")]), references)
+    assert values(judged, "n_symbols", "class_distance") == [
+        (8, pytest.approx(distance([2, 2, 1, 1, 2, 1, 10], shares)))
+    ]
+
+
 def test_no_documents_give_no_references_and_no_verdicts(spark):
     docs = table(spark, [])
     references = fit_references(docs)
