@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.corpus import Columns, arrow_schema, supply_library
 from orderflow.llm.words import binary_array, flat_bytes, run_starts
+from orderflow.llm.workers import drop_kept
 from orderflow.session import shuffle_partitions
 
 BLOCK_BYTES = 2**22
@@ -53,6 +54,7 @@ class Blocks:
         target = arrow_schema(schema)
 
         def on_block(block: pa.Table) -> pa.Table:
+            drop_kept()
             return pa.table(dict(compute(_in_order(block))), target)
 
         return _grouped(self.rows, "block").applyInArrow(on_block, schema)

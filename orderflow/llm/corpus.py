@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderflow.llm.words import run_starts
+from orderflow.llm.workers import drop_kept
 from orderflow.session import scratch_folder
 from orderflow.sources.folder import Folder
 
@@ -105,6 +106,7 @@ def map_texts(
     target = arrow_schema(schema)
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in batches:
             for piece in slices(batch):
                 yield pa.RecordBatch.from_pydict(dict(compute(piece)), target)

@@ -1,6 +1,5 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library."""
 
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -8,6 +7,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from orderflow.llm.words import bounds_of, ranges, run_starts, spaced_words
+from orderflow.llm.workers import kept
 
 MEMO_SLOTS = 2**22
 MEMO_IDS = 2**24
@@ -51,8 +51,8 @@ class WordEncoder(Encoder):
             raise ValueError("This tokenizer encodes white space, so it can't work word by word")
         self._separator, _ = self._encode_each([_SEPARATOR])
         self._slots = np.zeros(slots, _SLOT)
-        # Each word's number of ids, followed by the ids.
-        self._pool, self._used, self._max_ids = np.empty(max_ids, np.uint32), 0, max_ids
+        # Each word's number of ids, followed by the ids. Widened once a value needs more bits.
+        self._pool, self._used, self._max_ids = np.empty(max_ids, np.uint16), 0, max_ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= self._max_ids:
@@ -72,12 +72,15 @@ class WordEncoder(Encoder):
 
         places = slots["place"].astype(np.int64)
         counts = self._pool.take(places).astype(np.int64)
-        return self._pool.take(ranges(places + 1, counts)), bounds_of(counts)[words.bounds]
+        ids = self._pool.take(ranges(places + 1, counts))
+        return ids.astype(np.uint32, copy=False), bounds_of(counts)[words.bounds]
 
     def _store(self, words: list[str]) -> np.ndarray:
         """Encode words into the pool, and return their places there."""
         ids, bounds = self._encode_words(words)
         entries = np.insert(ids, bounds[:-1], np.diff(bounds))
+        if entries.max(initial=0) > np.iinfo(self._pool.dtype).max:
+            self._pool = self._pool.astype(np.uint32)
         start, self._used = self._used, self._used + len(entries)
         if self._used > len(self._pool):
             self._pool.resize(self._used, refcheck=False)
@@ -95,7 +98,6 @@ class WordEncoder(Encoder):
         return self._encode_each(words)
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str, word_by_word: bool) -> Encoder:
     """One encoder per process, so that its words carry over from task to task."""
-    return WordEncoder(tokenizer_json) if word_by_word else Encoder(tokenizer_json)
+    return kept(WordEncoder if word_by_word else Encoder, tokenizer_json)

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from orderflow.llm.corpus import Columns, arrow_schema, list_array, slices, supp
 from orderflow.llm.encoding import worker_encoder
 from orderflow.llm.wavelet import WaveletMatrix
 from orderflow.llm.words import binary_array
+from orderflow.llm.workers import release_unused, small_batches
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordering import accumulate
 
@@ -99,6 +101,7 @@ class TokenShards:
         def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
+                    release_unused()
                     bounds = np.append(0, row["doc_ends"].values)
                     tokens = WaveletMatrix(memoryview(row["planes"].as_buffer()), int(bounds[-1]))
                     shard = Shard(row["shard_start"].as_py(), row["doc_ids"].values, bounds, tokens)
@@ -135,6 +138,7 @@ def write_token_shards(
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = worker_encoder(tokenizer.value, word_by_word)
+        release_unused()
         for batch in batches:
             for piece in slices(batch):
                 ids, bounds = encoder.encode(piece["text"])
@@ -144,12 +148,14 @@ def write_token_shards(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << 32
         for number, shard in enumerate(_filled(encode(batches), shard_tokens), first_number):
+            release_unused()
             yield pa.RecordBatch.from_pydict({"shard": [number], **_stored_form(shard)}, target)
 
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     shards = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     layout = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
-    shards.mapInArrow(build, _SHARD).write.options(**layout).parquet(f"{path}/shards")
+    with small_batches(spark):
+        shards.mapInArrow(build, _SHARD).write.options(**layout).parquet(f"{path}/shards")
 
     sizes = spark.read.schema(_SHARD).parquet(f"{path}/shards").select("shard", "n_tokens")
     summed = accumulate(sizes, [], ["shard"], {"end": F.col("n_tokens")})
@@ -175,12 +181,13 @@ def _filled(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa
 
 
 def _stored_form(shard: pa.Table) -> Columns:
-    ids = shard["ids"].combine_chunks()
-    tokens = ids.flatten().to_numpy()
+    pieces = [piece.flatten().to_numpy() for piece in shard["ids"].chunks]
+    tokens = np.concatenate(pieces, dtype=np.min_scalar_type(max(map(np.max, pieces))))
+    lengths = pc.list_value_length(shard["ids"]).to_numpy()
     one_row = np.array([0, shard.num_rows])
     return {
         "n_tokens": [len(tokens)],
         "doc_ids": list_array(shard["doc_id"].combine_chunks(), one_row),
-        "doc_ends": list_array(np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64), one_row),
-        "planes": [WaveletMatrix.build(tokens.astype(np.min_scalar_type(tokens.max()))).data],
+        "doc_ends": list_array(np.cumsum(lengths, dtype=np.int64), one_row),
+        "planes": [WaveletMatrix.build(tokens).data],
     }

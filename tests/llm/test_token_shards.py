@@ -1,7 +1,9 @@
 """Token shards give back exactly what the tokenizer makes, and answer queries as a list would."""
 
+import gc
 import os
 import random
+import tracemalloc
 import zlib
 from functools import partial
 from pathlib import Path
@@ -12,12 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from orderflow.llm.blocks import Blocks
+from orderflow.llm.corpus import map_texts, slices, texts_of
 from orderflow.llm.encoding import Encoder, WordEncoder
 from orderflow.llm.queries import TOKENIZER_FILE, tokenized_documents
 from orderflow.llm.token_shards import write_token_shards
 from orderflow.llm.wavelet import WaveletMatrix
 from tests.llm.support import ODD_TEXTS, made_up_words, table
-from tests.support import values
+from tests.support import settings, values
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -58,6 +62,28 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, kind):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plainly_encoded(some, name)
 
 
+def test_the_remembered_words_take_under_100_mib():
+    tokenizer_json = tokenizer_path().read_text("utf-8")
+    tracemalloc.start()
+    try:
+        WordEncoder(tokenizer_json).encode(pa.array(made_up_words(0, 100)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 2**20
+
+
+@pytest.mark.parametrize("wide", ["7" * 70_000, "<extra19999>"], ids=["many_ids", "large_id"])
+def test_a_word_is_remembered_whole_beyond_16_bits(wide):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path()))
+    tokenizer.add_special_tokens([f"<extra{n}>" for n in range(20_000)])
+    encoder = WordEncoder(tokenizer.to_str())
+    for text in ("known words", f"known {wide} words", f"{wide} known"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(len(ids), ids.max()) > 2**16
+
+
 def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(tokenizer_path("byte_bpe_50k.json").read_text("utf-8"))
@@ -90,6 +116,33 @@ def test_shards_hold_the_documents_in_order_of_their_ids(spark, tmp_path):
     assert values(shards.tokens(first, 2**40)) == list(enumerate(t for t, *_ in stream))[first:]
 
 
+def test_a_partition_reaches_the_encoder_in_small_batches(spark, tmp_path, monkeypatch):
+    def checked_slices(batch):
+        if batch.nbytes > 2**22:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return slices(batch)
+
+    monkeypatch.setattr("orderflow.llm.token_shards.slices", checked_slices)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('information ', 1000) AS text")
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", limit: "48m"}):
+        shards = write_token_shards(docs, str(tmp_path), str(tokenizer_path()), 2, True)
+        assert spark.conf.get(limit) == "48m"
+    assert values(shards.index, "n_tokens") == [1000 * 1001]
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_the_encoder_makes_room_for_the_next_operator(spark, tmp_path, in_blocks):
+    def encoders_alive(_):
+        return {"n": [sum(type(each) is WordEncoder for each in gc.get_objects())]}
+
+    texts = texts_of(table(spark, list(enumerate(made_up_words(0, 200))))).repartition(32)
+    write_token_shards(texts, str(tmp_path), str(tokenizer_path()), 2, True)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        apply = Blocks.deal(texts).map if in_blocks else partial(map_texts, texts)
+        assert set(values(apply(encoders_alive, "n long"), "n")) == {0}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     shards = write_token_shards(table(spark, []), str(tmp_path), str(tokenizer_path()), 2)
     assert shards.documents().collect() == shards.tokens(0, 9).collect() == []
