@@ -3,13 +3,14 @@
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import total
 from orderflow.functions.nulls import not_null
 from orderflow.functions.times import hour_start, time_literal
 from orderflow.schemas import DOUBLE, LONG, MESSAGE, TEXT, TIME, record
+from orderflow.session import materialize
 from orderflow.sources.table import Table
 from orderflow.sources.versions import Mark
 from orderflow.streaming.view import StreamView
@@ -75,29 +76,24 @@ class ClosedHours(StreamView):
 
     def write(self, batch: DataFrame, mark: Mark) -> None:
         state = self.open_hours.read()
-        clock_before, last_before = state.agg(F.max("clock"), F.max("last_arrival")).first()
-        arrivals = dict(batch.groupBy("msg_source").agg(F.max("msg_time")).collect())
+        clocks = state.filter(not_null("clock")).select("clock", "last_arrival").collect()
+        clock_before, last_before = clocks[0] if clocks else (None, None)
+        closing = F.col("hour_start") + self.closes_after
+        is_late = F.col("msg_time") >= closing
+        if clock_before:
+            # Only a message put into the topic with a past arrival time can find its hour closed.
+            is_late |= time_literal(clock_before) >= closing
+
+        sources, hours = self._tally(batch, is_late, state.filter(not_null("hour_start")))
+        arrivals = dict(sources.collect())
         last = max(filter(None, [clock_before, last_before, *arrivals.values()]), default=None)
         if last is None:
             return
-        self._note_sources(batch, set(arrivals))
+        self._note_sources(sources, set(arrivals))
         horizon = self.topic.horizon(self.store.checkpoint(self.name), batch, self._sources_read)
         reached = min(last, horizon or datetime.max)
         clock = time_literal(max(reached, clock_before or datetime.min))
 
-        closing = F.col("hour_start") + self.closes_after
-        is_late = F.col("msg_time") >= closing
-        if clock_before:
-            # Only a message put into the topic with a past arrival time can find its hour closed.
-            is_late |= time_literal(clock_before) >= closing
-        counted = batch.filter(~is_late).select("hour_start", F.lit(1), "total_amount")
-        hours = (
-            state.filter(not_null("hour_start"))
-            .select(self.schema.names)
-            .union(counted)
-            .groupBy("hour_start")
-            .agg(F.sum("order_count").alias("order_count"), total("revenue").alias("revenue"))
-        )
         clock_row = self.spark.range(1, numPartitions=1).select(
             clock.alias("clock"), time_literal(last).alias("last_arrival")
         )
@@ -110,7 +106,31 @@ class ClosedHours(StreamView):
         for table in (self.late_messages, self.table, self.sources):
             table.combine_small_writes()
 
-    def _note_sources(self, batch: DataFrame, names: set[str]) -> None:
+    def _tally(
+        self, batch: DataFrame, is_late: Column, open_hours: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each source's latest arrival and each hour's new totals, from one pass over the batch."""
+        messages = batch.select(
+            "msg_source",
+            "msg_time",
+            F.when(~is_late, F.col("hour_start")).alias("hour_start"),
+            F.lit(1).alias("order_count"),
+            F.col("total_amount").alias("revenue"),
+        )
+        tally = materialize(
+            open_hours.select(self.schema.names)
+            .unionByName(messages, allowMissingColumns=True)
+            .groupingSets([["msg_source"], ["hour_start"]], "msg_source", "hour_start")
+            .agg(
+                F.max("msg_time").alias("msg_time"),
+                F.sum("order_count").alias("order_count"),
+                total("revenue").alias("revenue"),
+            )
+        )
+        sources = tally.filter(not_null("msg_source")).select("msg_source", "msg_time")
+        return sources, tally.filter(not_null("hour_start")).select(self.schema.names)
+
+    def _note_sources(self, sources: DataFrame, names: set[str]) -> None:
         if not names <= self._sources_read:
-            self.sources.append(batch.select("msg_source").distinct())
+            self.sources.append(sources)
             self._sources_read.update(names)

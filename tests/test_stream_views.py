@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow import schemas
 from orderflow.jobs.archiving import purge_flagged
@@ -14,6 +15,7 @@ from orderflow.jobs.maintenance import maintenance_cycle
 from orderflow.sources.store import Store
 from orderflow.sources.table import Table
 from orderflow.sources.topics import FolderTopic
+from orderflow.sources.versions import Mark
 from orderflow.streaming.catalogue import VIEWS
 from orderflow.streaming.panels import AllPanels, KpiTotals, ShopTotals, TopProducts
 from orderflow.streaming.products import HotProducts
@@ -234,6 +236,45 @@ def test_a_closed_hour_is_published_once_and_never_changes(store, topic, monkeyp
     assert values(view.late_messages.read(), "msg_offset") == [3, 5]
 
 
+def test_closing_hours_takes_one_pass_for_the_totals_and_one_for_late_messages(spark, store, topic):
+    view, passes = ClosedHours(store), spark.sparkContext.accumulator(0)
+    drain(view, topic)
+    arrive(topic, placed(0, 10, 11), placed(1, 20, 180), placed(2, 70, 180))
+    (file,) = Path(topic.path).iterdir()
+    batch = view.follow(topic.read().withColumn("msg_source", F.lit(file.name)))
+
+    def counting(rows):
+        passes.add(1)
+        return rows
+
+    view.write(batch.mapInArrow(counting, batch.schema), Mark("test", 0))
+    assert values(view.read()) == [(at(0), 1, 1.0)]
+    assert values(view.late_messages.read(), "msg_offset") == [1]
+    assert values(view.sources.read(), "msg_source") == [file.name]
+    assert passes.value == 2
+
+
+def test_odd_messages_move_the_clock_but_only_timely_orders_count(store, topic):
+    view, unpriced = ClosedHours(store), order("", at(70).isoformat(), None)
+    never_arrived = message(2, order("", at(15).isoformat()), None)
+    arrive(topic, placed(0, 10, 11), placed(0, 10, 11), message(1, unpriced, at(71)), never_arrived)
+    arrive(topic)
+    drain(view, topic)
+    assert values(view.read()) == []
+
+    # The broken bytes are made up for the test.
+    arrive(topic, message(3, None, at(100)), message(4, b"{broken", at(180)))
+    drain(view, topic)
+    assert values(view.read()) == [(at(0), 2, 2.0)]
+
+    arrive(topic, placed(5, 20, 240), placed(5, 20, 240))
+    drain(view, topic)
+    assert values(view.read()) == [(at(0), 2, 2.0), (at(60), 1, 0.0)]
+    assert values(view.late_messages.read(), "msg_offset") == [5, 5]
+    assert values(view.open_hours.read()) == [(None, None, None, at(240), at(240))]
+    assert view.sources.read().count() == 3
+
+
 def test_hot_products_stand_out_of_more_products_than_the_sketch_holds(store, topic):
     frequent = {1: 20_000, 2: 600, 3: 290}
     rare = range(100, 100 + 60_000 - sum(frequent.values()))
