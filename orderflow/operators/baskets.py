@@ -7,8 +7,8 @@ products is in at least ``support - 1`` larger ones. So every product is set asi
 baskets are then checked for those candidates alone. This is prefix filtering (Chaudhuri et al.,
 2006): bulk baskets shrink to the products that bulk buyers keep ordering, and no count changes.
 
-Before that check, a bit mask of each product's bulk baskets rules out the candidates that the
-set-aside baskets can't lift to the support.
+Before that check, the candidates that the set-aside baskets can't lift to the support are ruled
+out: first by the number of each product's bulk baskets, then by a bit mask of those baskets.
 """
 
 from collections.abc import Sequence
@@ -28,6 +28,8 @@ MIN_SUPPORT = 3
 MAX_SMALL_BASKET = 16
 # The 64-bit words in a product's mask of bulk baskets.
 MASK_WORDS = 8
+# Products share this many buckets, so a row per bucket is a few megabytes for any catalogue.
+PRODUCT_BUCKETS = 2**17
 
 PAIR = ["product_a", "product_b"]
 TRIPLE = ["product_a", "product_b", "product_c"]
@@ -110,13 +112,27 @@ class Baskets:
         small = self._small.withColumn("weight", F.lit(1).cast(LONG))
         return _with_later(small, "items", "product_a").unionByName(bulk)
 
+    @cached_property
+    def _bulk_ceilings(self) -> DataFrame:
+        """Per ``bucket`` of products, the most ``bulk_baskets`` that one of them is in."""
+        counts = self._bulk_lines.groupBy("product_id").count()
+        buckets = counts.groupBy(_bucket("product_id").alias("bucket"))
+        return materialize(buckets.agg(F.max("count").alias("bulk_baskets")))
+
     def _candidates(self, seen: DataFrame, members: Sequence[str]) -> DataFrame:
         """Count the sets ``seen``, and keep those that set-aside baskets could make frequent."""
         counted = seen.groupBy(*members).agg(F.sum("weight").alias("baskets"))
+        # A set gains no more baskets than any one member has bulk baskets. The bucket's ceiling
+        # drops rare sets before they are shuffled again, the member's own number after each join.
+        in_reach = F.col("baskets") + F.coalesce("bulk_baskets", F.lit(0)) >= self.support
+        ceilings = F.broadcast(self._bulk_ceilings)
+        for name in members:
+            counted = counted.join(ceilings, _bucket(name) == F.col("bucket"), "left")
+            counted = counted.filter(in_reach).drop(*ceilings.columns)
         masks = _basket_masks(self._bulk_lines)
         for name in members:
-            own = masks.toDF(name, f"{name}_in", f"{name}_aside")
-            counted = counted.join(own, name, "left")
+            own = masks.toDF(name, "bulk_baskets", f"{name}_in", f"{name}_aside")
+            counted = counted.join(own, name, "left").filter(in_reach).drop("bulk_baskets")
 
         def may_hold_all(basket: Column) -> Column:
             bit = _mask_bit(basket)
@@ -156,19 +172,23 @@ def _hand(product: Column, tasks: int) -> Column:
     return F.pmod(F.hash(product), F.lit(tasks))
 
 
+def _bucket(product: str) -> Column:
+    return F.pmod(F.hash(product), F.lit(PRODUCT_BUCKETS))
+
+
 def _mask_bit(basket: Column | str) -> Column:
     return F.pmod(F.hash(basket), F.lit(64 * MASK_WORDS))
 
 
 def _basket_masks(lines: DataFrame) -> DataFrame:
-    """Per product, a mask with the bit of each of its baskets, and its few set-aside baskets."""
+    """Per product: how many baskets, a mask with the bit of each, and the few set-aside ones."""
     hashed = lines.withColumn("bit", _mask_bit("doc_id"))
     words = (
         F.bit_or(F.when(F.shiftright("bit", 6) == word, F.expr("shiftleft(1L, bit % 64)")))
         for word in range(MASK_WORDS)
     )
     aside = F.collect_list(F.when(F.col("set_aside"), F.col("doc_id")))
-    return hashed.groupBy("product_id").agg(F.array(*words), aside)
+    return hashed.groupBy("product_id").agg(F.count("*"), F.array(*words), aside)
 
 
 def _with_set_aside(lines: DataFrame, support: int) -> DataFrame:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -146,6 +147,28 @@ def assert_matches_sql(result, name, data_dir):
         assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"
 
 
+def rows_per_shuffle(spark, build):
+    """The rows that each shuffle writes for the result of ``build`` and for its checkpoints."""
+    kind = type(spark.range(0))
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as spy:
+        result = build()
+    result.collect()
+    computed = [*(call.args[0] for call in spy.call_args_list), result]
+    return [n for rows in computed for n in _shuffled(rows._jdf.queryExecution().executedPlan())]
+
+
+def _shuffled(plan):
+    kind = plan.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    elif kind == "AdaptiveSparkPlanExec":
+        yield from _shuffled(plan.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _shuffled(plan.plan())
+    for place in range(plan.children().size()):
+        yield from _shuffled(plan.children().apply(place))
+
+
 class SimulatedCrash(Exception):
     """Stands for a job being killed."""
 

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from orderflow.operators.baskets import Baskets
-from tests.support import line, order, orders_frame, values
+from orderflow.operators.baskets import PRODUCT_BUCKETS, Baskets, bundles
+from orderflow.operators.history import archived_orders
+from tests.support import frame, line, order, orders_frame, rows_per_shuffle, values
 
 
 def baskets_of(spark, contents, **options):
@@ -46,3 +47,32 @@ def test_overlapping_wholesale_orders_leave_few_idle_candidates(spark):
     baskets, expected = baskets_of(spark, contents), frequent(contents, 2, 3)
     assert values(baskets.pairs) == expected
     assert baskets.candidate_pairs().count() < 2 * len(expected)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(("buckets", "shuffles"), [(PRODUCT_BUCKETS, 1), (1, 2)])
+def test_pairs_out_of_reach_are_dropped_early_even_if_products_share_a_bucket(
+    spark, monkeypatch, buckets, shuffles
+):
+    monkeypatch.setattr("orderflow.operators.baskets.PRODUCT_BUCKETS", buckets)
+    rng = random.Random(1)
+    contents = [rng.sample(range(200), 6) for _ in range(300)] + [range(20), range(5, 25)]
+    baskets = baskets_of(spark, contents)
+    shuffled = rows_per_shuffle(spark, baskets.candidate_pairs)
+    assert values(baskets.pairs) == frequent(contents, 2, 3)
+    assert values(baskets.triples) == frequent(contents, 3, 3)
+    all_pairs = len(frequent(contents, 2, 1))
+    assert sum(rows > all_pairs / 2 for rows in shuffled) == shuffles
+
+
+def test_bundles_count_a_copied_or_unnamed_order_once_and_skip_empty_ones(spark):
+    documents = [
+        *[order("copied", lines=[line(3), line(1), line(None), line(2), line(1), line(4)])] * 2,
+        *[order(None, lines=map(line, range(30)))] * 2,
+        order("wholesale", lines=map(line, [1, 2, 3, *range(10, 30)])),
+        order("pair", lines=[line(1), None, line(2)]),
+        order("no products", lines=[line(None)] * 3),
+        order("no lines"),
+        {"doc_id": "blank"},
+    ]
+    assert values(bundles(Baskets(archived_orders(frame(spark, documents))))) == [(1, 2, 3, 3, 1.0)]
