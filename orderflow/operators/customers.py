@@ -54,6 +54,7 @@ def order_gaps(orders: DataFrame) -> DataFrame:
         order=["order_time", "doc_id"],
         running={"order_no": row_counter()},
         previous={"previous_doc_id": F.col("doc_id"), "previous_time": F.col("order_time")},
+        mostly_small=True,
     )
     gap = whole_units_between(F.col("previous_time"), F.col("order_time"), SECOND)
     return numbered.select(

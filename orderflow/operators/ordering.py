@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from orderflow.schemas import LONG
 from orderflow.session import materialize, shuffle_partitions
 
+# A group is small if one partition holds this many of its size, so hashing fills them evenly.
+SMALL_GROUPS_PER_PARTITION = 50
+# The share of the rows by which the sizes of groups are estimated. No result depends on it.
+SIZE_ESTIMATE_SHARE = 0.01
+
 
 def accumulate(
     rows: DataFrame,
@@ -21,14 +26,67 @@ def accumulate(
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    mostly_small: bool = False,
 ) -> DataFrame:
     """Add order-dependent columns to ``rows``, which ``order`` sorts without ties per ``group``.
 
     Each mapping names new columns. ``running``: the sum of an expression up to and including the
     row. ``totals``: its sum over the group. ``previous``: its value in the row before. Summed
     expressions must not be null. Null group keys form a group; no keys mean one group.
+
+    Ranges shuffle each row twice. With ``mostly_small``, for rows that mostly lie in small groups,
+    only the large groups are cut into ranges and all other rows are shuffled once.
     """
     totals, previous = totals or {}, previous or {}
+    if not mostly_small:
+        return _in_ranges(rows, group, order, running, totals, previous)
+    small, large = _split_by_group_size(materialize(rows), group)
+    whole = _in_whole_groups(small, group, order, running, totals, previous)
+    return whole.unionByName(_in_ranges(large, group, order, running, totals, previous))
+
+
+def _split_by_group_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of small groups, and those of large ones."""
+    key = F.struct(*group)
+    sizes = rows.sample(SIZE_ESTIMATE_SHARE, seed=0).groupBy(key.alias("_group")).count()
+    # No more groups than this can be large, however many rows there are.
+    most = SMALL_GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_large = F.col("count") * most >= sizes.agg(F.sum("count")).scalar()
+    # Stored, so that both joins see the same groups.
+    large = F.broadcast(materialize(sizes.filter(is_large).select("_group")))
+    is_member = key == F.col("_group")
+    return rows.join(large, is_member, "left_anti"), rows.join(large, is_member, "left_semi")
+
+
+def _in_whole_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """``accumulate`` by a plain window, for groups that each fit a task."""
+    whole = Window.partitionBy(*group)
+    inside = whole.orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "*",
+        *[F.sum(value).over(so_far).alias(name) for name, value in running.items()],
+        *[F.sum(value).over(whole).alias(name) for name, value in totals.items()],
+        *[F.lag(value).over(inside).alias(name) for name, value in previous.items()],
+    )
+
+
+def _in_ranges(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """``accumulate`` range by range, for groups of any size."""
     # Range bounds come from a sample, so the ranges are stored before they are used twice.
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())

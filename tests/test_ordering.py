@@ -3,14 +3,24 @@
 import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderflow.operators import ordering
+from orderflow.operators.customers import order_gaps
 from orderflow.schemas import LONG, record
-from tests.support import CLUSTER_LIKE, frame, settings, values
+from tests.support import (
+    CLUSTER_LIKE,
+    frame,
+    order,
+    orders_frame,
+    rows_per_shuffle,
+    settings,
+    values,
+)
 
 EVENT = record(owner=LONG, step=LONG, amount=LONG, note=LONG)
 
@@ -56,6 +66,37 @@ def test_accumulate_equals_a_window_without_giving_a_group_to_one_task(spark, gr
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 10
 
 
+@pytest.mark.parametrize("group", [["owner"], []])
+def test_keeping_small_groups_whole_changes_no_value_and_still_cuts_large_ones(spark, group):
+    rows, amount = frame(spark, events(), EVENT), F.col("amount")
+    running = {"number": ordering.row_counter(), "so_far": amount}
+    arguments = (rows, group, ["step"], running, {"all": amount}, {"before": F.col("note")})
+    result = ordering.accumulate(*arguments, mostly_small=True)
+    expected = ordering.accumulate(*arguments)
+    placed = values(result.withColumn("task", F.spark_partition_id()))
+    assert result.schema == expected.schema
+    assert [row[:-1] for row in placed] == values(expected)
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 10
+
+
+def test_order_gaps_shuffle_only_the_orders_of_busy_users_twice(spark):
+    users = [0] * 1_000 + [*range(1, 2_001)] * 2
+    orders = orders_frame(spark, [order(f"{n:04d}", user_id=user) for n, user in enumerate(users)])
+    assert sum(rows_per_shuffle(spark, lambda: order_gaps(orders))) < 1.3 * len(users)
+
+
+def test_order_gaps_keep_copied_and_unnamed_orders_but_need_a_user_and_a_time(spark):
+    unusable = [order("c", user_id=None), order("d", None), order("e", ""), {"doc_id": "blank"}]
+    usable = [order(None), order("a"), order("a"), order("b", "2025-04-01T12:00:01.9")]
+    assert values(order_gaps(orders_frame(spark, usable + unusable))) == [
+        (None, 1, 1, None, None),
+        ("a", 1, 2, None, 0),
+        ("a", 1, 3, "a", 0),
+        ("b", 1, 4, "a", 1),
+    ]
+    assert values(order_gaps(orders_frame(spark, unusable))) == []
+
+
 @pytest.mark.parametrize("few_values", [False, True])
 def test_quantiles_are_exact(spark, few_values):
     notes = {}
